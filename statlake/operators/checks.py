@@ -104,3 +104,19 @@ def require_empty(violations: Mapping[str, DataFrame]) -> None:
     broken = row_counts(violations, "rule").where(F.col("row_count") > 0).collect()
     if broken:
         raise ConstraintError("; ".join(f"{row.rule}: {row.row_count} violations" for row in broken))
+
+
+def key_violations(
+    tables: Mapping[str, DataFrame],
+    primary_keys: Mapping[str, Sequence[str]],
+    foreign_keys: Mapping[str, Mapping[str, str]],
+) -> dict[str, DataFrame]:
+    """A named report for every primary key, and for every column that points to its namesake in a parent table."""
+    reports = {}
+    for name, key in primary_keys.items():
+        has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+        reports[f"primary key of {name}"] = tables[name].groupBy(*key).count().where((F.col("count") > 1) | has_null)
+    for name, parents in foreign_keys.items():
+        for key, parent in parents.items():
+            reports[f"{name}.{key} in {parent}"] = dangling_keys(tables[name], F.col(key), tables[parent], F.col(key))
+    return reports

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
@@ -37,10 +37,9 @@ class LoadResult:
     changed_keys: DataFrame
 
 
-def load_dump_files(warehouse: Warehouse, path: str) -> LoadResult:
-    """Load a dump file, or all files of a folder in the order of their names."""
-    files.require(warehouse.spark, path, "dump")
-    return load_dump(warehouse, as_dump_lines(read_lines(warehouse.spark, path)))
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a dump file, or of all files of a folder in the order of their names."""
+    return as_dump_lines(read_lines(spark, files.require(spark, path, "dump")))
 
 
 def load_dump(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
