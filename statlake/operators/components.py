@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop() if passes else edges.withColumnRenamed("neighbour", "component")
     for choices in reversed(passes):
         components = _renamed(choices, "component", components)
-    return components
+    return stage(components) if passes else components
 
 
 def _proper(edges: DataFrame) -> DataFrame:

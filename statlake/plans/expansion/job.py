@@ -11,7 +11,7 @@ from statlake.concurrency import run_together
 from statlake.operators.merge import collapse, upsert
 from statlake.operators.reshape import stack_tagged
 from statlake.plans.expansion import dimensions
-from statlake.plans.expansion.catalog import TABLES
+from statlake.plans.expansion.catalog import INDICATORS, TABLES
 from statlake.plans.expansion.records import candidate_rows, read_records, skipped, with_dimension_ids
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.table import select_records
@@ -39,6 +39,12 @@ def expand_landing(
             warehouse.create(name, schema)
 
 
+def expandable_among(rows: DataFrame) -> list[str]:
+    """Those of the thirteen indicators that the rows' ``indicador`` column names."""
+    named = select_records(rows, INDICATORS).select("indicador").distinct()
+    return sorted(row.indicador for row in named.collect())
+
+
 def stage_records(
     landing: DataFrame, tables: Sequence[TableSpec], province_codes: DataFrame | None = None
 ) -> dict[TableSpec, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.sources.tables import SCHEMAS
@@ -29,11 +29,15 @@ def select_records(landing: DataFrame, indicators: Collection[str] | None = None
     return landing.where(F.col("estado") == COMPLETE) if complete_only else landing
 
 
-def extraction_status(landing: DataFrame) -> DataFrame:
-    """Per indicator, when it was last extracted and how many of its records are complete or failed."""
-    return landing.groupBy("indicador").agg(
-        F.max("fecha_extraccion").alias("ultima_extraccion"),
+def record_counts() -> list[Column]:
+    """Aggregates that count all records, the complete and the failed ones."""
+    return [
         F.count("*").alias("total_registros"),
         F.count_if(F.col("estado") == COMPLETE).alias("registros_ok"),
         F.count_if(F.col("estado") == INCOMPLETE).alias("registros_error"),
-    )
+    ]
+
+
+def extraction_status(landing: DataFrame) -> DataFrame:
+    """Per indicator, when it was last extracted and how many of its records are complete or failed."""
+    return landing.groupBy("indicador").agg(F.max("fecha_extraccion").alias("ultima_extraccion"), *record_counts())

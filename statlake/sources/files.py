@@ -65,10 +65,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Name a new folder inside ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder inside ``parent``. That folder alone goes on :meth:`remove`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/statlake-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

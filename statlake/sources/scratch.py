@@ -1,28 +1,48 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.session import is_local
-from statlake.sources import files
+from statlake.sources.files import TemporaryFolder
 
+_application_folders: dict[str, TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
-@functools.cache
-def _scratch_root(spark: SparkSession) -> str:
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return files.new_temporary_folder(spark, shared or f"file://{tempfile.gettempdir()}", "statlake")
+    return TemporaryFolder(spark, shared or f"file://{tempfile.gettempdir()}")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, good until the application ends."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``, good until the application or :func:`scratch_block` ends."""
+    application = spark.sparkContext.applicationId
+    folder = _block_folder.get() or _application_folders.get(application)
+    if folder is None:
+        folder = _application_folders.setdefault(application, _new_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged inside the block when it ends, so that a long-running stream doesn't fill the disk."""
+    folder = _new_folder(spark)
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def write_measured(frame: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
