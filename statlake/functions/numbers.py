@@ -5,14 +5,13 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statlake.functions.text import matches_trimmed, trimmed
+from statlake.functions.text import SPACE, matches_trimmed, trimmed
 
 # Stricter than Spark's casts, which also accept NaN, Infinity, 1d, hexadecimal and non-ASCII digits.
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"
 # Exact arithmetic writes out every digit that an exponent implies, so one absurd value could stall a task.
 _EXACT_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
-_WITHOUT_EXPONENT = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
 
 
 def to_double(text: Column) -> Column:
@@ -36,9 +35,10 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
     """The value cut toward zero, so ``12.0`` is 12. No double is involved, and 64-bit numbers stay exact."""
-    whole_part = F.substring_index(trimmed(text), ".", 1)
-    return F.when(matches_trimmed(text, _WITHOUT_EXPONENT), whole_part.try_cast(data_type)).otherwise(
-        to_decimal(text, 38, 19).try_cast(data_type)
+    # Places that the decimal can't hold are cut first, or they could round it up.
+    shortened = F.regexp_replace(text, rf"{SPACE}|(?<=\.[0-9]{{19}})[0-9]++(?![eE])", "")
+    return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast(data_type)).when(
+        matches_trimmed(text, _EXACT_NUMBER), shortened.try_cast("decimal(38,19)").try_cast(data_type)
     )
 
 

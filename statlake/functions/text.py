@@ -13,6 +13,7 @@ WHITE_SPACE = "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
+_BLANK = "(?i:nan)?"
 # Alphabetic scripts end here; the ideographs and syllables beyond have no accents to lose.
 _LAST_FOLDED_CODE_POINT = 0x30FF
 
@@ -29,12 +30,13 @@ def matches_trimmed(text: Column, pattern: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Null, only white space, or the word ``nan`` that exports leave in empty cells."""
-    return text.isNull() | matches_trimmed(text, "(?i:nan)?")
+    return text.isNull() | matches_trimmed(text, _BLANK)
 
 
 def clean(text: Column) -> Column:
-    """Trimmed, and null if blank."""
-    return F.when(~matches_trimmed(text, "(?i:nan)?"), trimmed(text))
+    """Trimmed, and null if blank. Most values need neither, and one match finds that out."""
+    already_clean = text.rlike(rf"(?s)\A(?!{SPACE}|(?i:nan)\z).++(?<!{SPACE})")
+    return F.when(already_clean, text).when(~matches_trimmed(text, _BLANK), trimmed(text))
 
 
 def null_if_in(text: Column, placeholders: Sequence[str]) -> Column:

@@ -1,17 +1,17 @@
 """From landing records to the rows of one typed table. Nothing here reads or writes storage."""
 
-from collections.abc import Callable
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.payload import member, member_content, member_text, with_payload
-from statlake.functions.text import folded
+from statlake.functions.text import folded, padded_code
 from statlake.operators.columns import evaluated_once
 from statlake.operators.keys import date_key, hashed_key
 from statlake.operators.merge import collapse
 from statlake.plans.expansion import readers
-from statlake.plans.expansion.readers import Member
+from statlake.plans.expansion.readers import Member, Reader
 from statlake.plans.expansion.specs import PLACE_KEY, Field, Place, Skip, TableSpec
 from statlake.plans.landing.table import select_records
 from statlake.plans.provinces import with_province_code
@@ -27,18 +27,15 @@ def read_records(landing: DataFrame, table: TableSpec, province_codes: DataFrame
 
     A record that must be skipped has the field at fault as its ``reason``, and keeps its ``datos_json``.
     """
-    fields = [*table.fields, *(_place_fields(table.place) if table.place else ())]
-    parsed = with_payload(spread(select_records(landing, table.indicators)), "datos_json")
-    opened, text_of = _with_members(parsed, [part for field in fields for part in field.reader.members])
-    values = {field.name: field.reader.convert(*map(text_of, field.reader.members)) for field in fields}
-    if table.entries:
-        values["entries"] = member(F.col("payload"), f"$.{table.entries.path}", "map<string,string>")
-    faults = [F.when(_is_faulty(field, text_of), field.name) for field in fields if field.skip != Skip.NEVER]
-    reason = F.coalesce(*faults, F.lit(None).cast("string"))
-    payload_if_skipped = F.when(reason.isNotNull(), F.col("datos_json")).alias("datos_json")
-    typed = opened.withColumns(values).select(*RECORD_ID, *values, reason.alias("reason"), payload_if_skipped)
-    records = evaluated_once(typed)
-    return _locate(records, table, province_codes) if table.place else records
+    records = with_payload(spread(select_records(landing, table.indicators)), "datos_json")
+    for columns in _reading_steps(table, landing.sparkSession.sparkContext.applicationId):
+        records = records.select(*columns)
+    records = evaluated_once(records)
+    if table.place and not table.place.province_code:
+        if province_codes is None:
+            raise ValueError(f"{table.name} knows provinces by name only, so it needs the table of province codes")
+        return with_province_code(records, province_codes).drop("folded", "matched")
+    return records
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -80,36 +77,60 @@ def with_dimension_ids(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.select(*(ids[name].alias(name) for name in table.dimension_ids), *table.columns, *origins)
 
 
-def _with_members(parsed: DataFrame, members: list[Member]) -> tuple[DataFrame, Callable[[Member], Column]]:
-    """Give every member a text column of its own, however many expressions read it."""
-    names = {part: f"_member_{index}" for index, part in enumerate(dict.fromkeys(members))}
+@functools.lru_cache(maxsize=256)
+def _reading_steps(table: TableSpec, _application: str) -> list[list[Column]]:
+    """The projections from a parsed payload to a typed record. Each computes a value once for the next to reuse.
+
+    A stream needs the same large expressions for every batch, so they are built once per Spark application.
+    """
+    fields = [*table.fields, *(_place_fields(table.place) if table.place else ())]
+    members = dict.fromkeys(part for field in fields for part in field.reader.members)
+    names = {part: f"_member_{index}" for index, part in enumerate(members)}
     payload, source = F.col("payload"), F.col("datos_json")
-    found = {name: (member if part.as_text else member_content)(payload, f"$.{part.path}") for part, name in names.items()}
-    texts = {name: member_text(F.col(name), source, f"$.{part.path}") for part, name in names.items() if part.as_text}
-    return parsed.withColumns(found).withColumns(texts), lambda part: F.col(names[part])
 
+    def inputs(field: Field) -> list[Column]:
+        return [F.col(names[part]) for part in field.reader.members]
 
-def _is_faulty(field: Field, text_of: Callable[[Member], Column]) -> Column:
-    if field.skip == Skip.IF_NULL:
-        return F.isnull(field.name)
-    return F.isnull(field.name) & F.coalesce(*map(text_of, field.reader.members)).isNotNull()
+    def is_faulty(field: Field) -> Column:
+        absent = F.isnull(field.name)
+        return absent if field.skip == Skip.IF_NULL else absent & F.coalesce(*inputs(field)).isNotNull()
+
+    found, texts = [], []
+    for part, name in names.items():
+        path = f"$.{part.path}"
+        found.append((member(payload, path) if part.as_text else member_content(payload, path)).alias(name))
+        texts.append(member_text(F.col(name), source, path).alias(name) if part.as_text else F.col(name))
+    values = {field.name: field.reader.convert(*inputs(field)) for field in fields}
+    if table.entries:
+        values["entries"] = member(payload, f"$.{table.entries.path}", "map<string,string>")
+    faults = [F.when(is_faulty(field), field.name) for field in fields if field.skip != Skip.NEVER]
+    reason = F.coalesce(*faults, F.lit(None).cast("string"))
+    record_id = list(map(F.col, RECORD_ID))
+    return [
+        [*record_id, source, payload, *found],
+        [*record_id, source, payload, *texts],
+        [*record_id, source, *map(F.col, names.values()), *(value.alias(name) for name, value in values.items())],
+        [*record_id, *map(F.col, values), reason.alias("reason"), F.when(reason.isNotNull(), source).alias("datos_json")],
+    ]
 
 
 def _place_fields(place: Place) -> list[Field]:
+    """A canton without a code goes by its folded name, so that such cantons of one province stay apart."""
+    canton = readers.text(place.canton)
     canton_code = readers.code(4, place.canton_code) if place.canton_code else readers.constant(None, "string")
+
+    def canton_key(name: Column, *code: Column) -> Column:
+        return F.coalesce(canton_code.convert(*code), folded(name), F.lit(NO_CANTON))
+
+    def province_code(code: Column) -> Column:
+        return F.coalesce(padded_code(code, 2), F.lit(NO_PROVINCE))
+
     fields = [
         Field("provincia", readers.text(place.province)),
-        Field("canton", readers.text(place.canton)),
+        Field("canton", canton),
         Field("cod_canton", canton_code),
+        Field("canton_key", Reader("string", canton.members + canton_code.members, canton_key)),
     ]
-    return [*fields, Field("cod_provincia", readers.code(2, place.province_code))] if place.province_code else fields
-
-
-def _locate(records: DataFrame, table: TableSpec, province_codes: DataFrame | None) -> DataFrame:
-    """Add the place's key. A canton without a code goes by its folded name, so that such cantons stay apart."""
-    keyed = records.withColumn("canton_key", F.coalesce("cod_canton", folded(F.col("canton")), F.lit(NO_CANTON)))
-    if table.place.province_code:
-        return keyed.withColumn("cod_provincia", F.coalesce("cod_provincia", F.lit(NO_PROVINCE)))
-    if province_codes is None:
-        raise ValueError(f"{table.name} knows provinces by name only, so it needs the table of province codes")
-    return with_province_code(keyed, province_codes).drop("folded", "matched")
+    if place.province_code:
+        fields.append(Field("cod_provincia", Reader("string", (Member(place.province_code, as_text=True),), province_code)))
+    return fields

@@ -67,7 +67,9 @@ def expectations(sheets: DataFrame) -> DataFrame:
     typed = data_rows(sheets, "iee", HEADER_ROWS["iee"], ["day", *INDEXES]).select(
         "entrega",
         to_date(F.col("day")).alias("fecha"),
-        F.struct("fila", "row_id").alias("position"),
+        "fila",
+        "row_id",
         *(within(to_double(F.col(name)), *INDEX_RANGE).alias(name) for name in INDEXES),
     )
-    return first_per_key(evaluated_once(typed).where(F.isnotnull("fecha")), ["entrega", "fecha"], "position").drop("position")
+    dated = evaluated_once(typed).where(F.isnotnull("fecha"))
+    return first_per_key(dated, ["entrega", "fecha"], "fila", "row_id").drop("fila", "row_id")
