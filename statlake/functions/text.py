@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space, as a list and as a pattern.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+_ASCII_SPACES = (*range(0x09, 0x0E), 0x20)
+_OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
 _BLANK = "(?i:nan)?"

@@ -81,6 +81,7 @@ def _centres(clusters: Sequence[Cluster], k: int) -> list[Point]:
         return [cluster.mean for cluster in clusters]
     axis = widest.extent.index(width)
     halves = [
-        tuple(value + side * width * 1e-6 * (index == axis) for index, value in enumerate(widest.mean)) for side in (-1, 1)
+        tuple(value + side * width * 1e-6 * (index == axis) for index, value in enumerate(widest.mean))
+        for side in (-1, 1)
     ]
     return [cluster.mean for cluster in clusters if cluster is not widest] + halves

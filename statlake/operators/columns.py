@@ -33,7 +33,9 @@ def select_required(frame: DataFrame, required: Sequence[str]) -> DataFrame:
     absent = missing_columns(frame, required)
     if absent:
         log.warning("required columns not found and read as null: %s", absent)
-    return frame.select([(F.lit(None).cast("string") if name in absent else column(name)).alias(name) for name in required])
+    return frame.select(
+        [(F.lit(None).cast("string") if name in absent else column(name)).alias(name) for name in required]
+    )
 
 
 def by_position(cells: str, names: Sequence[str]) -> list[Column]:

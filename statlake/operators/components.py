@@ -49,7 +49,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     ends = edges.select(
-        F.least(ranked("node"), ranked("neighbour")).alias("lower"), F.explode(F.array("node", "neighbour")).alias("node")
+        F.least(ranked("node"), ranked("neighbour")).alias("lower"),
+        F.explode(F.array("node", "neighbour")).alias("node"),
     )
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 

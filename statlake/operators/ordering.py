@@ -114,4 +114,6 @@ def _with_bands(frame: DataFrame, value: str, member: Column, bands: int) -> Dat
     band = F.col("_bucket").cast("int")
     salt = F.when(band % 2 == 1, F.pmod(F.xxhash64(member), F.lit(bands))).otherwise(0)
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-    return bucketizer.transform(frame.withColumn("_value", F.col(value) + 0.0)).withColumns({"_band": band, "_salt": salt})
+    return bucketizer.transform(frame.withColumn("_value", F.col(value) + 0.0)).withColumns(
+        {"_band": band, "_salt": salt}
+    )

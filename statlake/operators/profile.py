@@ -40,7 +40,9 @@ def profile(frame: DataFrame) -> DataFrame:
     One scan serves all columns. Cells are first grouped by value, which spreads the distinct count over the cluster
     and reduces frequent values before the shuffle.
     """
-    values = frame.select(as_rows(_cell(field) for field in frame.schema)).groupBy("column_name", "number", "text").count()
+    values = (
+        frame.select(as_rows(_cell(field) for field in frame.schema)).groupBy("column_name", "number", "text").count()
+    )
     is_null = F.isnull("number") & F.isnull("text")
     text = F.when(F.isnull("number"), F.col("text"))
     measured = values.groupBy("column_name").agg(

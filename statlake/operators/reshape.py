@@ -40,7 +40,12 @@ def listed(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> Data
 
 
 def align(
-    observations: DataFrame, key: Sequence[str], series: str, value: str, names: Mapping[str, str], slice_rows: int = SLICE_ROWS
+    observations: DataFrame,
+    key: Sequence[str],
+    series: str,
+    value: str,
+    names: Mapping[str, str],
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Set several series side by side, as a full outer join on the key would: ``names`` maps each to its column.
 
@@ -65,7 +70,9 @@ def align(
     return aligned.select(*key, *names.values())
 
 
-def _deal(observations: DataFrame, hot_keys: DataFrame, key: Sequence[str], series: str, slices: Mapping[str, str]) -> DataFrame:
+def _deal(
+    observations: DataFrame, hot_keys: DataFrame, key: Sequence[str], series: str, slices: Mapping[str, str]
+) -> DataFrame:
     """Put each observation into one slice of its own series, and copy it to every slice of the others."""
     lot = F.xxhash64(*observations.columns)
     cells = observations.join(hot_keys, list(key), "left")

@@ -31,4 +31,6 @@ def revenue_quantiles(filings: DataFrame, rank_error: float = 0.001) -> DataFram
         F.count("*").alias("filings"),
         F.percentile_approx(REVENUE, list(QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
     )
-    return sketched.select("ciiu_n6", "filings", *(F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)))
+    return sketched.select(
+        "ciiu_n6", "filings", *(F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
+    )

@@ -18,7 +18,9 @@ def status_changes(companies: DataFrame) -> DataFrame:
     by_period = Window.partitionBy("expediente").orderBy("periodo_reporte")
     return (
         companies.where((F.col("expediente") != UNKNOWN_COMPANY) & F.isnotnull("periodo_reporte"))
-        .withColumns({"periodo_anterior": F.lag("periodo_reporte").over(by_period), "before": F.lag(state).over(by_period)})
+        .withColumns(
+            {"periodo_anterior": F.lag("periodo_reporte").over(by_period), "before": F.lag(state).over(by_period)}
+        )
         .where(F.isnotnull("periodo_anterior") & ~state.eqNullSafe(F.col("before")))
         .select(
             "expediente",
@@ -40,7 +42,10 @@ def identity_groups(directory: DataFrame, companies: DataFrame) -> DataFrame:
     reported = companies.where(F.col("ruc").rlike(rf"\A{TAX_NUMBER}\z"))
     pairs = evaluated_once(directory.select("expediente", "ruc")).union(reported.select("expediente", "ruc"))
     links = stage(pairs.where(F.col("expediente") != UNKNOWN_COMPANY).distinct())
-    members = connected_components(link_by_shared_token(links, "expediente", "ruc")).withColumnRenamed("node", "expediente")
+    members = (
+        connected_components(link_by_shared_token(links, "expediente", "ruc"))
+        .withColumnRenamed("node", "expediente")
+    )
     groups = (
         links.join(members, "expediente")
         .groupBy("component")

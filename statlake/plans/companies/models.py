@@ -25,7 +25,11 @@ _LARGEST_LOG = 700.0
 def _sizes(filings: DataFrame) -> DataFrame:
     """Per company and year, the greatest revenue, assets and staff that it filed. Negative ones are null."""
     figures = (*FINANCES, STAFF)
-    return identified(filings, *figures).groupBy(*COMPANY_YEAR).agg(*(within(F.max(name), 0).alias(name) for name in figures))
+    return (
+        identified(filings, *figures)
+        .groupBy(*COMPANY_YEAR)
+        .agg(*(within(F.max(name), 0).alias(name) for name in figures))
+    )
 
 
 def impute_staff(filings: DataFrame) -> tuple[DataFrame, float | None]:
@@ -33,9 +37,13 @@ def impute_staff(filings: DataFrame) -> tuple[DataFrame, float | None]:
 
     Returns the estimates, and the root mean squared error of their logarithms on the held-out companies.
     """
-    split = F.when(F.isnull(STAFF), "missing").when(F.col("expediente") % HOLDOUT_EVERY == 0, "holdout").otherwise("train")
+    split = (
+        F.when(F.isnull(STAFF), "missing").when(F.col("expediente") % HOLDOUT_EVERY == 0, "holdout").otherwise("train")
+    )
     sizes = stage(_sizes(filings).dropna(subset=list(FINANCES)).withColumn("split", split))
-    fitted = _least_squares(sizes.where(F.col("split") == "train"), [F.log1p(name) for name in FINANCES], F.log1p(STAFF))
+    fitted = _least_squares(
+        sizes.where(F.col("split") == "train"), [F.log1p(name) for name in FINANCES], F.log1p(STAFF)
+    )
     estimate = F.expm1(F.least(F.greatest(fitted, F.lit(0.0)), F.lit(_LARGEST_LOG)))
     estimates = sizes.select(*COMPANY_YEAR, "split", STAFF, estimate.alias("predicted"))
     squared_error = F.pow(F.log1p("predicted") - F.log1p(STAFF), 2)
@@ -72,6 +80,8 @@ def size_segments(filings: DataFrame, segments: int = 5) -> tuple[DataFrame, lis
     label, clusters = k_means(ranked, axes, F.expr(f"(position - 1) * {segments} div {count}"), segments)
     clusters.sort(key=lambda cluster: cluster.mean)
     for segment, cluster in enumerate(clusters, start=1):
-        log.info("segment %d: %d company years, mean logarithms %s", segment, cluster.size, dict(zip(axes, cluster.mean)))
+        log.info(
+            "segment %d: %d company years, mean logarithms %s", segment, cluster.size, dict(zip(axes, cluster.mean))
+        )
     segment = F.array_position(F.lit([cluster.label for cluster in clusters]), label).cast("int")
     return points.select(*COMPANY_YEAR, segment.alias("segment")), clusters

@@ -19,7 +19,9 @@ def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return expand(read_table(spark, data_dir, LANDING), COMPANIES.only(*columns), read_table(spark, data_dir, "province_codes"))
+    return expand(
+        read_table(spark, data_dir, LANDING), COMPANIES.only(*columns), read_table(spark, data_dir, "province_codes")
+    )
 
 
 def revenue_concentration_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

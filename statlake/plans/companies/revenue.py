@@ -24,7 +24,9 @@ def identified(filings: DataFrame, *columns: str) -> DataFrame:
 
 def _yearly_revenue(filings: DataFrame, counts: Column, by: Sequence[str] = ()) -> DataFrame:
     """Each company's greatest revenue of a year, among the filings for which ``counts`` holds."""
-    return identified(filings, *by, REVENUE).where(counts).groupBy(*COMPANY_YEAR, *by).agg(F.max(REVENUE).alias(REVENUE))
+    return (
+        identified(filings, *by, REVENUE).where(counts).groupBy(*COMPANY_YEAR, *by).agg(F.max(REVENUE).alias(REVENUE))
+    )
 
 
 def concentration_by_province(filings: DataFrame, directory: DataFrame, top: int = 10) -> DataFrame:
@@ -35,7 +37,11 @@ def concentration_by_province(filings: DataFrame, directory: DataFrame, top: int
     """
     revenue, group = F.col(REVENUE), ["anio", "cod_provincia"]
     provinces = directory.groupBy("expediente").agg(F.min("pro_codigo").alias("cod_provincia"))
-    located = _yearly_revenue(filings, revenue > 0).join(provinces, "expediente", "left").fillna({"cod_provincia": UNASSIGNED})
+    located = (
+        _yearly_revenue(filings, revenue > 0)
+        .join(provinces, "expediente", "left")
+        .fillna({"cod_provincia": UNASSIGNED})
+    )
     companies = stage(located.select(*group, revenue))
     totals = companies.groupBy(*group).agg(
         F.count("*").alias("empresas"), F.sum(revenue).alias("ingresos"), F.sum(revenue * revenue).alias("squares")
@@ -94,7 +100,9 @@ def latest_filing(filings: DataFrame, directory: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("anio", *figures)).alias("latest"), F.count("*").alias("years_filed"))
     )
     listed = smallest_per_key(directory, ["expediente"], ["ruc", "nombre", "pro_codigo"])
-    return listed.join(histories, "expediente", "left").select(*listed.columns, "latest.*", or_zero("years_filed").alias("years_filed"))
+    return listed.join(histories, "expediente", "left").select(
+        *listed.columns, "latest.*", or_zero("years_filed").alias("years_filed")
+    )
 
 
 def activity_summary(filings: DataFrame) -> DataFrame:

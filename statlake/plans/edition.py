@@ -1,4 +1,4 @@
-"""The cut-offs of the current edition of the reports. Every job takes its own as a parameter and never reads a clock."""
+"""The cut-offs of the current edition of the reports. Jobs take theirs as parameters and never read a clock."""
 
 from datetime import date
 

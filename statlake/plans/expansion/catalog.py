@@ -7,7 +7,19 @@ from statlake.functions.dates import month_start, year_start
 from statlake.functions.measures import or_zero
 from statlake.functions.numbers import to_integer
 from statlake.functions.text import matches_trimmed, trimmed
-from statlake.plans.expansion.readers import Member, Reader, bigint, constant, date, decimal, integer, tag, text, title, year
+from statlake.plans.expansion.readers import (
+    Member,
+    Reader,
+    bigint,
+    constant,
+    date,
+    decimal,
+    integer,
+    tag,
+    text,
+    title,
+    year,
+)
 from statlake.plans.expansion.specs import PLACE_KEY, Entries, Field, Place, Skip, TableSpec
 
 CENSUS_YEAR = 2022
@@ -188,7 +200,11 @@ SCHOOLS = TableSpec(
         Field("bach3_masculino", _final_year_pupils("h")),
     ),
     place=Place(
-        "institucion.provincia", "institucion.canton", "institucion.cod_provincia", "institucion.cod_canton", refresh=False
+        "institucion.provincia",
+        "institucion.canton",
+        "institucion.cod_provincia",
+        "institucion.cod_canton",
+        refresh=False,
     ),
 )
 
@@ -213,6 +229,7 @@ COMPANIES = TableSpec(
         ),
     ),
     place=Place("ubicacion.provincia", "ubicacion.canton"),
+    large=True,
 )
 
 # Where tables spell a place differently, the one that comes first here names it.

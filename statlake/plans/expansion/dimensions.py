@@ -16,7 +16,9 @@ from statlake.sources.warehouse import Warehouse
 TIME, GEOGRAPHY = "dim_tiempo", "dim_geografia"
 SCHEMAS = {
     TIME: "id_tiempo bigint, fecha date, anio int, mes int, trimestre int",
-    GEOGRAPHY: "id_geo bigint, cod_provincia string, canton_key string, provincia string, canton string, cod_canton string",
+    GEOGRAPHY: (
+        "id_geo bigint, cod_provincia string, canton_key string, provincia string, canton string, cod_canton string"
+    ),
 }
 UNNAMED_PROVINCE = "Sin Dato"
 

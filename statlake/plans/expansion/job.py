@@ -30,11 +30,13 @@ def expand_landing(
     province_codes: DataFrame | None = None,
     indicators: Collection[str] | None = None,
     complete_only: bool = False,
+    batch_is_later: bool = True,
 ) -> None:
     """Expand all indicators or some, and create whichever of the thirteen tables doesn't exist yet."""
     affected = [table for table in TABLES if indicators is None or set(table.indicators) & set(indicators)]
+    records = stage_records(select_records(landing, indicators, complete_only), affected, province_codes)
     with warehouse.transaction():
-        upsert_records(warehouse, stage_records(select_records(landing, indicators, complete_only), affected, province_codes))
+        upsert_records(warehouse, records, batch_is_later)
         for name, schema in (dimensions.SCHEMAS | {table.name: table.stored_schema for table in TABLES}).items():
             warehouse.create(name, schema)
 
@@ -64,18 +66,22 @@ def upsert_records(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame],
     """
     if not records:
         return
+    dated = [rows for table, rows in records.items() if table.dated]
+    located = [rows for table, rows in records.items() if table.place]
     with warehouse.transaction():
         new_days, new_places, quarantined, *_ = run_together(
             warehouse.spark,
             [
-                partial(dimensions.extend_time, warehouse, [rows for table, rows in records.items() if table.dated]),
-                partial(dimensions.extend_geography, warehouse, [rows for table, rows in records.items() if table.place]),
+                partial(dimensions.extend_time, warehouse, dated),
+                partial(dimensions.extend_geography, warehouse, located),
                 partial(_quarantine, warehouse, records),
                 *(partial(_upsert_table, warehouse, table, rows, batch_is_later) for table, rows in records.items()),
             ],
         )
     names = ", ".join(table.name for table in records)
-    log.info("expanded %s: %d new dates, %d new places, %d records quarantined", names, new_days, new_places, quarantined)
+    log.info(
+        "expanded %s: %d new dates, %d new places, %d records quarantined", names, new_days, new_places, quarantined
+    )
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -92,7 +98,9 @@ def _upsert_table(warehouse: Warehouse, table: TableSpec, records: DataFrame, ba
     batch, groups = candidate_rows(records, table), list(table.merge_groups)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return with_dimension_ids(upsert(stored.select(*batch.columns), batch, table.key, groups, batch_is_later), table)
+        return with_dimension_ids(
+            upsert(stored.select(*batch.columns), batch, table.key, groups, batch_is_later), table
+        )
 
     if table.name in warehouse:
         warehouse.rewrite(table.name, batch.select(*table.key), merged)

@@ -47,7 +47,9 @@ def landing_expand_complete_only(spark: SparkSession, data_dir: str) -> DataFram
     return landing_expand_all(spark, data_dir, complete_only=True)
 
 
-def landing_expand_one_indicator(spark: SparkSession, data_dir: str, loaded_until: date = date(2026, 4, 1)) -> DataFrame:
+def landing_expand_one_indicator(
+    spark: SparkSession, data_dir: str, loaded_until: date = date(2026, 4, 1)
+) -> DataFrame:
     """Refresh country risk alone in a table that was filled earlier. Its oil prices stay as they were."""
     warehouse, landing, table = Warehouse.temporary(spark), read_table(spark, data_dir, LANDING), catalog.OIL_RISK
     expand_landing(warehouse, landing.where(_extracted_before(loaded_until)), indicators=table.indicators)
@@ -139,7 +141,9 @@ def expand_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _expand_table(spark, data_dir, catalog.COMPANIES)
 
 
-def expand_declared_source(spark: SparkSession, data_dir: str, declaration: Mapping[str, Any] | None = None) -> DataFrame:
+def expand_declared_source(
+    spark: SparkSession, data_dir: str, declaration: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Expand an indicator that has no code of its own, only a declaration: by default, that of remittances."""
     if declaration is None:
         declaration = json.loads(resources.files(__package__).joinpath("remittances.json").read_text("utf-8"))

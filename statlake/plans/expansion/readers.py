@@ -34,7 +34,11 @@ class Reader:
 
 
 def _first_of(
-    paths: Sequence[str], missing: str | None, data_type: str, convert: Callable[[Column], Column], as_text: bool = False
+    paths: Sequence[str],
+    missing: str | None,
+    data_type: str,
+    convert: Callable[[Column], Column],
+    as_text: bool = False,
 ) -> Reader:
     def read(*values: Column) -> Column:
         options = values if missing is None else (*values, F.lit(missing))

@@ -27,7 +27,8 @@ def read_records(landing: DataFrame, table: TableSpec, province_codes: DataFrame
 
     A record that must be skipped has the field at fault as its ``reason``, and keeps its ``datos_json``.
     """
-    records = with_payload(spread(select_records(landing, table.indicators)), "datos_json")
+    records = select_records(landing, table.indicators)
+    records = with_payload(spread(records) if table.large else records, "datos_json")
     for columns in _reading_steps(table, landing.sparkSession.sparkContext.applicationId):
         records = records.select(*columns)
     records = evaluated_once(records)
@@ -110,7 +111,12 @@ def _reading_steps(table: TableSpec, _application: str) -> list[list[Column]]:
         [*record_id, source, payload, *found],
         [*record_id, source, payload, *texts],
         [*record_id, source, *map(F.col, names.values()), *(value.alias(name) for name, value in values.items())],
-        [*record_id, *map(F.col, values), reason.alias("reason"), F.when(reason.isNotNull(), source).alias("datos_json")],
+        [
+            *record_id,
+            *map(F.col, values),
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), source).alias("datos_json"),
+        ],
     ]
 
 
@@ -132,5 +138,7 @@ def _place_fields(place: Place) -> list[Field]:
         Field("canton_key", Reader("string", canton.members + canton_code.members, canton_key)),
     ]
     if place.province_code:
-        fields.append(Field("cod_provincia", Reader("string", (Member(place.province_code, as_text=True),), province_code)))
+        fields.append(
+            Field("cod_provincia", Reader("string", (Member(place.province_code, as_text=True),), province_code))
+        )
     return fields

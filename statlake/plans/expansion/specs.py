@@ -62,7 +62,11 @@ class Place:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A typed table. With ``dated`` its ``fecha`` links to the time dimension, with ``place`` it links to geography."""
+    """A typed table.
+
+    With ``dated`` its ``fecha`` links to the time dimension, and with ``place`` it links to geography. ``large`` marks
+    a source that makes up much of the landing table, and is worth spreading over all cores before it is parsed.
+    """
 
     name: str
     indicators: tuple[str, ...]
@@ -71,6 +75,7 @@ class TableSpec:
     entries: Entries | None = None
     place: Place | None = None
     dated: bool = False
+    large: bool = False
 
     def __post_init__(self) -> None:
         undeclared = set(self.key) - set(self.types)

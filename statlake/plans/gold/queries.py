@@ -14,8 +14,7 @@ from statlake.plans.expansion.specs import PLACE_KEY, TableSpec
 from statlake.plans.gold import national, provincial
 from statlake.plans.gold.publish import publish_warehouse
 from statlake.plans.gold.refresh import refresh
-from statlake.plans.landing.queries import seeded_warehouse
-from statlake.plans.landing.table import LANDING, extraction_status
+from statlake.plans.landing.table import LANDING, extraction_status, seeded_warehouse
 from statlake.plans.schools.load import load_star
 from statlake.sources.database import Database
 from statlake.sources.scratch import stage
@@ -44,7 +43,9 @@ def warehouse_database_publish(
         run_together(
             spark,
             [
-                partial(expand_landing, warehouse, warehouse.read(LANDING), read_table(spark, data_dir, "province_codes")),
+                partial(
+                    expand_landing, warehouse, warehouse.read(LANDING), read_table(spark, data_dir, "province_codes")
+                ),
                 partial(load_star, warehouse, read_table(spark, data_dir, "school_history")),
             ],
         )
@@ -104,7 +105,9 @@ def gold_graduates_vs_companies(spark: SparkSession, data_dir: str) -> DataFrame
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
     records = stage_records(landing, [*earlier_namers, schools, companies], province_codes)
     return provincial.graduates_vs_companies(
-        table_rows(records[schools], schools), table_rows(records[companies], companies), dimensions.places(list(records.values()))
+        table_rows(records[schools], schools),
+        table_rows(records[companies], companies),
+        dimensions.places(list(records.values())),
     )
 
 
@@ -123,4 +126,18 @@ def province_leading_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_added_vs_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the provinces that produce most also employ most."""
     landing = read_table(spark, data_dir, LANDING)
-    return provincial.value_added_vs_employment(expand(landing, catalog.VALUE_ADDED), expand(landing, catalog.CENSUS_ACTIVITY))
+    return provincial.value_added_vs_employment(
+        expand(landing, catalog.VALUE_ADDED), expand(landing, catalog.CENSUS_ACTIVITY)
+    )
+
+
+def industry_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value added per worker in every industry and year."""
+    return national.industry_productivity(
+        expand(read_table(spark, data_dir, LANDING), catalog.EMPLOYMENT_MATRIX.only("industria", "valor"))
+    )
+
+
+def women_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of women in every occupation group and province."""
+    return provincial.women_by_occupation(expand(read_table(spark, data_dir, LANDING), catalog.CENSUS_OCCUPATION))

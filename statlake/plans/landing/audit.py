@@ -43,16 +43,23 @@ def payload_fields(landing: DataFrame) -> DataFrame:
     while True:
         members = member(F.col("value"), "$", "map<string,variant>").alias("members")
         level, found = stage_measured(
-            values.select(*_LAYOUT, "path", kind_of(F.col("value")).alias("json_type"), members), objects=F.count("members")
+            values.select(*_LAYOUT, "path", kind_of(F.col("value")).alias("json_type"), members),
+            objects=F.count("members"),
         )
         levels.append(level.drop("members"))
         if not found["objects"]:
             break
-        values = level.select(*_LAYOUT, "path", F.explode("members")).withColumn("path", F.concat_ws(".", "path", "key"))
+        values = level.select(*_LAYOUT, "path", F.explode("members")).withColumn(
+            "path", F.concat_ws(".", "path", "key")
+        )
     # A member named "a.b" and a member b inside a share one path, which a record has only once.
     return (
         stack(levels)
         .distinct()
         .groupBy("indicador", "path", "json_type")
-        .agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

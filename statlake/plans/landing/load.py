@@ -101,7 +101,9 @@ def outcomes_per_file(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _net_effects(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Per key: its counts of actions, the line that inserts it, and in ``row_id`` the last line that changes it."""
-    judged = guard_by_hash(stored, records.select("row_id", *KEY, "hash_contenido", *SET_ONCE), KEY, "hash_contenido", "row_id")
+    judged = guard_by_hash(
+        stored, records.select("row_id", *KEY, "hash_contenido", *SET_ONCE), KEY, "hash_contenido", "row_id"
+    )
     action = F.col("action")
     return judged.groupBy(*KEY).agg(
         *(F.count_if(action == name).alias(name) for name in ACTIONS),

@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statlake.plans.landing import audit, load, statements
-from statlake.plans.landing.table import LANDING, open_landing
-from statlake.sources.tables import parquet_path, read_table
+from statlake.plans.landing.table import LANDING, seeded_warehouse
+from statlake.sources.tables import read_table
 from statlake.sources.warehouse import Warehouse
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse whose landing table starts as the folder's."""
-    warehouse = Warehouse.temporary(spark)
-    open_landing(warehouse, seed=parquet_path(data_dir, LANDING))
-    return warehouse
-
-
 def dump_parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed landing record of every dump line that can be loaded."""
     return statements.accepted(statements.parse_statements(read_table(spark, data_dir, "dump_lines"))).drop("archivo")

@@ -2,10 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.sources.tables import SCHEMAS
+from statlake.sources.tables import SCHEMAS, parquet_path
 from statlake.sources.warehouse import Warehouse
 
 LANDING = "landing_records"
@@ -19,7 +19,16 @@ def open_landing(warehouse: Warehouse, seed: str | None = None) -> DataFrame:
     return warehouse.read(LANDING)
 
 
-def select_records(landing: DataFrame, indicators: Collection[str] | None = None, complete_only: bool = False) -> DataFrame:
+def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse whose landing table starts as that of a folder of raw tables."""
+    warehouse = Warehouse.temporary(spark)
+    open_landing(warehouse, seed=parquet_path(data_dir, LANDING))
+    return warehouse
+
+
+def select_records(
+    landing: DataFrame, indicators: Collection[str] | None = None, complete_only: bool = False
+) -> DataFrame:
     """The records of some or all indicators, optionally only those whose extraction finished without error.
 
     Both filters reach the Parquet scan. The stored table is sorted by indicator, so other indicators aren't read.

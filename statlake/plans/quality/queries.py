@@ -12,23 +12,31 @@ from statlake.plans.expansion import catalog, dimensions
 from statlake.plans.expansion.records import expand, read_records
 from statlake.plans.expansion.specs import PLACE_KEY
 from statlake.plans.landing.table import LANDING
-from statlake.plans.quality import places, rules
+from statlake.plans.quality import places, reconciliation, rules
 from statlake.plans.quality.rules import ForeignKey, KeyColumn
+from statlake.plans.silver.central_bank import value_added
 from statlake.plans.silver.company_registry import filings
+from statlake.plans.silver.series import observations
 from statlake.sources.tables import read_table
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[KeyColumn]] = rules.UNIQUE_KEYS) -> DataFrame:
+def check_unique_keys(
+    spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[KeyColumn]] = rules.UNIQUE_KEYS
+) -> DataFrame:
     """Business keys that occur more than once, and whether their rows conflict."""
     return rules.unique_key_report(partial(read_table, spark, data_dir), keys)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str, relations: Mapping[str, ForeignKey] = rules.FOREIGN_KEYS) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, data_dir: str, relations: Mapping[str, ForeignKey] = rules.FOREIGN_KEYS
+) -> DataFrame:
     """Values that point to no company or no province."""
     return rules.foreign_key_report(partial(read_table, spark, data_dir), relations)
 
 
-def check_required_values(spark: SparkSession, data_dir: str, tables: Sequence[str] = rules.TABULAR_SOURCES) -> DataFrame:
+def check_required_values(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = rules.TABULAR_SOURCES
+) -> DataFrame:
     """Nulls and blanks in every text column."""
     return stack_tagged({name: missing_values(read_table(spark, data_dir, name)) for name in tables}, "table_name")
 
@@ -43,7 +51,9 @@ def check_value_domains(
     return values_outside(read_table(spark, data_dir, table), domains)
 
 
-def check_text_lengths(spark: SparkSession, data_dir: str, lengths: Mapping[str, Length] = rules.COMPANY_LENGTHS) -> DataFrame:
+def check_text_lengths(
+    spark: SparkSession, data_dir: str, lengths: Mapping[str, Length] = rules.COMPANY_LENGTHS
+) -> DataFrame:
     """Values of the expanded company table that don't fit their declared length."""
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
     return length_violations(expand(landing, catalog.COMPANIES.only(*lengths), province_codes), lengths)
@@ -56,7 +66,9 @@ def ranking_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a province in the company directory, resolved to its official code."""
-    return places.province_spellings(read_table(spark, data_dir, "company_directory"), read_table(spark, data_dir, "province_codes"))
+    return places.province_spellings(
+        read_table(spark, data_dir, "company_directory"), read_table(spark, data_dir, "province_codes")
+    )
 
 
 def canton_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +76,20 @@ def canton_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
     sources = [read_records(landing, table.only(*PLACE_KEY), province_codes) for table in catalog.TABLES if table.place]
     return places.canton_groups(dimensions.places(sources))
+
+
+def expansion_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per typed table and indicator, how many landing records are used and how many are skipped for which field."""
+    return reconciliation.record_outcomes(read_table(spark, data_dir, LANDING), catalog.TABLES)
+
+
+def market_series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil prices and risk figures on which the robots and the central bank's files disagree."""
+    quotes = expand(read_table(spark, data_dir, LANDING), catalog.oil_risk(missing_value=None))
+    return reconciliation.market_series(quotes, observations(read_table(spark, data_dir, "series_lines")))
+
+
+def value_added_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value added of each province's cantons against the total that the central bank publishes for it."""
+    cantons = expand(read_table(spark, data_dir, LANDING), catalog.VALUE_ADDED)
+    return reconciliation.value_added(cantons, value_added(read_table(spark, data_dir, "sheet_rows")))

@@ -94,7 +94,9 @@ def foreign_key_report(table: Callable[[str], DataFrame], relations: Mapping[str
     """Per relation, the values that point to no row of the parent table."""
 
     def report(key: ForeignKey) -> DataFrame:
-        dangling = dangling_keys(table(key.child), key.child_column.value(), table(key.parent), key.parent_column.value())
+        dangling = dangling_keys(
+            table(key.child), key.child_column.value(), table(key.parent), key.parent_column.value()
+        )
         return dangling.withColumn("missing_key", F.col("missing_key").cast("string"))
 
     return stack_tagged({name: report(key) for name, key in relations.items()}, "relation")

@@ -21,7 +21,9 @@ def top_provinces(registry: DataFrame, top: int = 5) -> DataFrame:
     """The provinces with the most final-year pupils."""
     named = evaluated_once(registry.select("provincia", "bach3_total")).where(F.isnotnull("provincia"))
     order = (F.desc("bach3_total"), F.asc("provincia"))
-    leaders = named.groupBy("provincia").agg(or_zero(F.sum("bach3_total")).alias("bach3_total")).orderBy(*order).limit(top)
+    leaders = (
+        named.groupBy("provincia").agg(or_zero(F.sum("bach3_total")).alias("bach3_total")).orderBy(*order).limit(top)
+    )
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
@@ -35,12 +37,18 @@ def final_year_outcomes(registry: DataFrame) -> DataFrame:
     """Pass and dropout rates of final-year girls and boys per province, from the schools that report them in full."""
 
     def report(sex: str, enrolled: str, prefix: str) -> dict[str, Column]:
-        return {"sexo": F.lit(sex), "matriculados": F.col(enrolled)} | {name: F.col(f"{prefix}_{name}") for name in OUTCOMES}
+        return (
+            {"sexo": F.lit(sex), "matriculados": F.col(enrolled)}
+            | {name: F.col(f"{prefix}_{name}") for name in OUTCOMES}
+        )
 
     counts = ["matriculados", *OUTCOMES]
-    schools = _schools(registry, ["amie"], ["cod_provincia", *(name for name in registry.columns if name.startswith("bach3_"))])
+    schools = _schools(
+        registry, ["amie"], ["cod_provincia", *(name for name in registry.columns if name.startswith("bach3_"))]
+    )
     reports = schools.select(
-        "cod_provincia", as_rows([report("F", "bach3_femenino", "bach3_fem"), report("M", "bach3_masculino", "bach3_masc")])
+        "cod_provincia",
+        as_rows([report("F", "bach3_femenino", "bach3_fem"), report("M", "bach3_masculino", "bach3_masc")]),
     )
     return (
         reports.dropna(subset=counts)
@@ -71,6 +79,9 @@ def graduates_per_company(registry: DataFrame, directory: DataFrame) -> DataFram
     return (
         supply.join(demand, "cod_provincia", "full")
         .fillna(0)
-        .withColumn("ratio_bachilleres_por_empresa", rounded_ratio(F.col("total_bachilleres_3ro"), F.col("total_empresas"), 22, 2))
+        .withColumn(
+            "ratio_bachilleres_por_empresa",
+            rounded_ratio(F.col("total_bachilleres_3ro"), F.col("total_empresas"), 22, 2),
+        )
         .withColumn("demand_rank", F.when(ratio.isNotNull(), F.rank().over(Window.orderBy(ratio.desc_nulls_last()))))
     )

@@ -29,7 +29,10 @@ def gdp_real(sheets: DataFrame) -> DataFrame:
     """Yearly GDP. Rows that don't start with a year, provisional or not, are footnotes."""
     rows = data_rows(sheets, "pib_real", HEADER_ROWS["pib_real"], ["label", *GDP_FIGURES])
     return rows.where(F.col("label").rlike(r"\A[0-9]{4}(?: *\(p\))?\z")).select(
-        "row_id", "entrega", year_in(F.col("label")).alias("anio"), *(to_double(F.col(name)).alias(name) for name in GDP_FIGURES)
+        "row_id",
+        "entrega",
+        year_in(F.col("label")).alias("anio"),
+        *(to_double(F.col(name)).alias(name) for name in GDP_FIGURES),
     )
 
 
@@ -42,12 +45,21 @@ def gdp_nominal(series_lines: DataFrame) -> DataFrame:
 
 def value_added(sheets: DataFrame) -> DataFrame:
     """Provincial value added with one row per year. Each delivery's own header says which column is which year."""
-    headers = stage(header_rows(sheets, "vab", HEADER_ROWS["vab"]).select("entrega", F.transform("celdas", year_in).alias("years")))
+    headers = stage(
+        header_rows(sheets, "vab", HEADER_ROWS["vab"]).select("entrega", F.transform("celdas", year_in).alias("years"))
+    )
     rows = data_rows(sheets, "vab", HEADER_ROWS["vab"], ["code", "name"]).where(F.col("code").rlike(r"\A[0-9]++\z"))
     cells = (
-        rows.withColumns({"cod_provincia": padded_code(F.col("code"), 2), "provincia": title_case(clean(F.col("name")))})
+        rows.withColumns(
+            {"cod_provincia": padded_code(F.col("code"), 2), "provincia": title_case(clean(F.col("name")))}
+        )
         .join(headers, "entrega")
-        .select("entrega", "cod_provincia", "provincia", F.posexplode(F.arrays_zip("years", "celdas")).alias("index", "cell"))
+        .select(
+            "entrega",
+            "cod_provincia",
+            "provincia",
+            F.posexplode(F.arrays_zip("years", "celdas")).alias("index", "cell"),
+        )
         .where((F.col("index") >= 2) & F.isnotnull("cell.years"))
     )
     amount = to_double(F.col("cell.celdas")).alias("vab_miles_usd")

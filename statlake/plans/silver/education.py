@@ -68,7 +68,9 @@ def school_registry(lines: DataFrame) -> DataFrame:
         lines.where(_is_data_line())
         .join(stage(_layouts(lines)), "lote", "left")
         .withColumn("fields", split_fields(F.col("linea")))
-        .withColumn("wanted", F.transform("indexes", lambda index: null_if_in(field_at(F.col("fields"), index), NO_VALUE)))
+        .withColumn(
+            "wanted", F.transform("indexes", lambda index: null_if_in(field_at(F.col("fields"), index), NO_VALUE))
+        )
         .select("row_id", "lote", *by_position("wanted", list(HEADERS)))
     )
     typed = picked.withColumns(
@@ -88,7 +90,11 @@ def schema_check(lines: DataFrame) -> DataFrame:
     absent = [F.when(F.coalesce(F.get("indexes", index), F.lit(-1)) < 0, name) for index, name in enumerate(HEADERS)]
     missing = F.sort_array(F.array_compact(F.array(*absent)))
     described = widths.join(_layouts(lines), "lote", "left").withColumns(
-        {"header_fields": or_zero("header_fields"), "missing_count": F.size(missing), "missing_columns": F.array_join(missing, ",")}
+        {
+            "header_fields": or_zero("header_fields"),
+            "missing_count": F.size(missing),
+            "missing_columns": F.array_join(missing, ","),
+        }
     )
     return described.groupBy("lote", "header_fields", "missing_count", "missing_columns").agg(
         or_zero(F.sum(F.when(F.isnotnull("width"), F.col("count")))).alias("data_lines"),

@@ -46,7 +46,9 @@ class CleanTable:
         return f"rejected_{self.source}"
 
 
-def clean_tables(as_of: date, census_columns: Mapping[str, str] = statistics_office.CENSUS_COLUMNS) -> dict[str, CleanTable]:
+def clean_tables(
+    as_of: date, census_columns: Mapping[str, str] = statistics_office.CENSUS_COLUMNS
+) -> dict[str, CleanTable]:
     """The ten clean tables by name."""
     tables = [
         CleanTable("silver_gdp_real", CENTRAL_BANK, "sheet_rows", central_bank.gdp_real),
@@ -61,7 +63,12 @@ def clean_tables(as_of: date, census_columns: Mapping[str, str] = statistics_off
             statistics_office.labour_survey,
             figures={"indicators": "count(DISTINCT indicador)", "first_date": "min(fecha)", "last_date": "max(fecha)"},
         ),
-        CleanTable("silver_census", STATISTICS_OFFICE, "census_counts", partial(statistics_office.census, columns=census_columns)),
+        CleanTable(
+            "silver_census",
+            STATISTICS_OFFICE,
+            "census_counts",
+            partial(statistics_office.census, columns=census_columns),
+        ),
         CleanTable(
             "silver_company_ranking",
             COMPANY_REGISTRY,
@@ -116,7 +123,9 @@ def refresh_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[CleanTa
     sources = sorted({table.source for table in tables})
     raw = dict(zip(sources, run_together(spark, (partial(read_table, spark, data_dir, name) for name in sources))))
     with warehouse.transaction():
-        summaries = run_together(spark, (partial(replace_table, warehouse, table, raw[table.source]) for table in tables))
+        summaries = run_together(
+            spark, (partial(replace_table, warehouse, table, raw[table.source]) for table in tables)
+        )
     report = [
         {
             "table_name": table.name,

@@ -13,7 +13,11 @@ from statlake.sources.warehouse import Warehouse
 
 
 def _stored(
-    spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF, census_columns: Mapping[str, str] = CENSUS_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    as_of: date = AS_OF,
+    census_columns: Mapping[str, str] = CENSUS_COLUMNS,
 ) -> DataFrame:
     warehouse, table = Warehouse.temporary(spark), job.clean_tables(as_of, census_columns)[name]
     job.replace_table(warehouse, table, read_table(spark, data_dir, table.source))

@@ -16,4 +16,6 @@ def header_rows(sheets: DataFrame, sheet: str, header_row: int) -> DataFrame:
 
 def data_rows(sheets: DataFrame, sheet: str, header_row: int, names: Sequence[str]) -> DataFrame:
     """The sheet's rows below its header in all deliveries, with their first cells named by position."""
-    return sheets.where((F.col("hoja") == sheet) & (F.col("fila") > header_row)).select("*", *by_position("celdas", names))
+    return sheets.where((F.col("hoja") == sheet) & (F.col("fila") > header_row)).select(
+        "*", *by_position("celdas", names)
+    )

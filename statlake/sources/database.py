@@ -13,6 +13,7 @@ from graphlib import TopologicalSorter
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StringType
 
 from statlake.concurrency import run_together
 from statlake.session import is_local
@@ -55,7 +56,10 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"executors can't reach an embedded database; set {URL_SETTING}")
         folder = urlparse(scratch_path(spark, "database")).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+        # Nothing in a throwaway database needs to reach the disk before a commit returns.
+        settings = {"stream.error.file": f"{folder}.log", "system.durability": "test", "storage.pageCacheSize": "8000"}
+        for name, value in settings.items():
+            spark._jvm.System.setProperty(f"derby.{name}", value)
         return cls(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)
 
     def read(self, name: str) -> DataFrame:
@@ -72,7 +76,9 @@ class Database:
         staging_tables: list[str] = []
         with self._connect() as connection:
             try:
-                staged = run_together(self.spark, (partial(self._stage, relation, staging_tables) for relation in ordered))
+                staged = run_together(
+                    self.spark, (partial(self._stage, relation, staging_tables) for relation in ordered)
+                )
                 return self._swap(connection, ordered, staged)
             finally:
                 connection.rollback()
@@ -109,24 +115,28 @@ class Database:
         counts = {}
         for relation, source in zip(ordered, staged):
             columns = self._quoted(*relation.rows.columns)
-            counts[relation.name] = _update(connection, f"INSERT INTO {relation.name} ({columns}) SELECT {columns} FROM {source}")
+            counts[relation.name] = _update(
+                connection, f"INSERT INTO {relation.name} ({columns}) SELECT {columns} FROM {source}"
+            )
         connection.commit()
         return counts
 
     def _column_definitions(self, relation: Relation) -> list[str]:
-        """The column types are those that Spark's dialect for this database would choose."""
-        jvm_sql = self.spark._jvm.org.apache.spark.sql
         definitions = []
         for column in relation.rows.schema:
-            spark_type = jvm_sql.types.DataType.fromJson(column.dataType.json())
-            sql_type = jvm_sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(spark_type, self._dialect).databaseTypeDefinition()
-            if column.name in relation.primary_key:
-                sql_type = f"{KEY_TEXT_TYPE if column.dataType.typeName() == 'string' else sql_type} NOT NULL"
-            elif column.name in relation.foreign_keys and column.dataType.typeName() == "string":
-                sql_type = KEY_TEXT_TYPE
-            definitions.append(f"{self._quoted(column.name)} {sql_type}")
+            is_key = column.name in (*relation.primary_key, *relation.foreign_keys)
+            sql_type = KEY_TEXT_TYPE if is_key and column.dataType == StringType() else self._sql_type(column.dataType)
+            required = " NOT NULL" if column.name in relation.primary_key else ""
+            definitions.append(f"{self._quoted(column.name)} {sql_type}{required}")
         return definitions
 
+    def _sql_type(self, data_type: DataType) -> str:
+        """The column type that Spark's dialect for this database would choose."""
+        spark_sql = self.spark._jvm.org.apache.spark.sql
+        jvm_type = spark_sql.types.DataType.fromJson(data_type.json())
+        jdbc_type = spark_sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(jvm_type, self._dialect)
+        return jdbc_type.databaseTypeDefinition()
+
     def _key_definitions(self, relation: Relation) -> list[str]:
         primary = [f"PRIMARY KEY ({self._quoted(*relation.primary_key)})"] if relation.primary_key else []
         return primary + [
@@ -143,7 +153,7 @@ class Database:
 
     @contextmanager
     def _connect(self) -> Iterator:
-        """A connection without auto-commit, opened as Spark opens its own, so that jars given by ``--jars`` are found."""
+        """A connection without auto-commit, opened as Spark opens its own so that ``--jars`` applies."""
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "unused"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from statlake.functions.fields import field_at, split_fields
+from statlake.operators.columns import column
 from statlake.operators.ordering import block_shifts
 from statlake.sources import files
 from statlake.sources.scratch import stage
@@ -17,14 +18,14 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
     A byte order mark is dropped and undecodable bytes are replaced.
     """
-    return (
-        reader.schema("value string")
-        .text(path, recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.make_valid_utf8("value").alias("linea"),
-        )
+    lines = reader.schema("linea string").text(path, recursiveFileLookup=True)
+    return with_source(lines).withColumn("linea", F.make_valid_utf8("linea"))
+
+
+def with_source(scan: DataFrame) -> DataFrame:
+    """Add to a file scan the file and the split that each row comes from."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split_start"), "*"
     )
 
 
@@ -45,7 +46,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
     position = F.col("_tick") + F.col("_shift")
     return lines.join(stage(shifts), split).select(
-        position.alias("row_id"), "source_file", "file_number", (position - F.col("_file_first") + 1).alias("fila"), "linea"
+        position.alias("row_id"),
+        "source_file",
+        "file_number",
+        (position - F.col("_file_first") + 1).alias("fila"),
+        *(column(name) for name in scanned.columns if name not in split),
     )
 
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,10 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob, if any does."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, the greatest first."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

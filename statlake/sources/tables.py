@@ -9,11 +9,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statlake.functions.fields import split_fields, unquoted
 from statlake.operators.columns import column
 from statlake.sources import files
-from statlake.sources.delimited import read_csv, read_lines
+from statlake.sources.delimited import number_lines, read_csv, read_lines, with_source
 
 # Tables of a fixed layout. All others have whatever columns their files have, as text.
 SCHEMAS = {
@@ -30,6 +31,7 @@ SCHEMAS = {
 }
 
 SMALL_INPUT_BYTES = 32 << 20
+BYTES_WORTH_A_TASK = 64 << 10
 
 
 def _delivery() -> Column:
@@ -54,7 +56,9 @@ def as_series_lines(lines: DataFrame) -> DataFrame:
 def as_sheet_rows(lines: DataFrame) -> DataFrame:
     """Numbered lines of sheets that were exported with semicolons, in the layout of ``sheet_rows``."""
     cells = F.transform(split_fields(F.col("linea")), lambda field: F.when(field != "", unquoted(field)))
-    return lines.select("row_id", _delivery(), _file_stem().alias("hoja"), F.col("fila").cast("int"), cells.alias("celdas"))
+    return lines.select(
+        "row_id", _delivery(), _file_stem().alias("hoja"), F.col("fila").cast("int"), cells.alias("celdas")
+    )
 
 
 def as_registry_lines(lines: DataFrame) -> DataFrame:
@@ -68,6 +72,8 @@ _LINE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sheet_rows": as_sheet_rows,
     "registry_lines": as_registry_lines,
 }
+# Tables with a header in which the first of repeated rows counts, so that their order must be kept.
+_ORDERED_TABLES = ("school_history",)
 
 
 def parquet_path(folder: str, name: str) -> str:
@@ -76,25 +82,40 @@ def parquet_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table in whichever form the folder holds it."""
-    schema = SCHEMAS.get(name)
     if files.exists(spark, parquet_path(folder, name)):
-        if schema:
-            return spark.read.schema(schema).parquet(parquet_path(folder, name))
-        table = spark.read.parquet(parquet_path(folder, name))
-        typed = [field for field, data_type in table.dtypes if data_type != "string" and field != "row_id"]
-        return table.withColumns({field: column(field).cast("string") for field in typed}) if typed else table
+        return _read_parquet(spark, parquet_path(folder, name), name)
     path = files.require(spark, f"{folder}/{name}{{,.csv}}", f"raw table {name}")
-    return _LINE_TABLES[name](read_lines(spark, path)) if name in _LINE_TABLES else read_csv(spark, path)
+    if name in _LINE_TABLES:
+        return _LINE_TABLES[name](read_lines(spark, path))
+    table = read_csv(spark, path)
+    if name in SCHEMAS:
+        return table.select([column(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])
+    if name in _ORDERED_TABLES and "row_id" not in table.columns:
+        return number_lines(with_source(table)).select("row_id", *map(column, table.columns))
+    return table
+
+
+def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spread(spark.read.parquet(path))
+    typed = [field for field, data_type in table.dtypes if data_type != "string" and field != "row_id"]
+    return table.withColumns({field: column(field).cast("string") for field in typed}) if typed else table
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a small input to all cores before costly parsing.
+    """Deal the rows of a small input to several cores before costly parsing.
 
     Spark reads a few small files with as few tasks. A larger input already has enough splits and is left alone.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = frame.inputFiles()
-    if 0 < len(inputs) < cores and sum(files.size(spark, unquote(path)) for path in inputs) < SMALL_INPUT_BYTES:
-        return frame.repartition(cores)
-    return frame
+    cores, inputs = spark.sparkContext.defaultParallelism, frame.inputFiles()
+    if len(inputs) >= cores:
+        return frame
+    size = 0
+    for path in inputs:
+        size += files.size(spark, unquote(path))
+        if size > SMALL_INPUT_BYTES:
+            return frame
+    tasks = min(cores, size // BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if tasks > len(inputs) else frame

@@ -44,7 +44,7 @@ class Warehouse:
         """The table as it is now. Later commits don't affect the returned frame."""
         entry = self._entries().get(name)
         if entry is None:
-            raise LookupError(f"no table {name} in {self.root}")
+            raise FileNotFoundError(f"no table {name} in {self.root}")
         return self._scan(StructType.fromJson(entry["schema"]), entry["paths"])
 
     @contextmanager
@@ -100,16 +100,26 @@ class Warehouse:
         present = touched = set(stored.inputFiles())
         if len(present) > 1:
             located = stored.select(*keys.columns, F.input_file_name().alias("_file"))
-            touched = {row["_file"] for row in seen_in(located, keys, keys.columns).select("_file").distinct().collect()}
+            touched = {
+                row["_file"] for row in seen_in(located, keys, keys.columns).select("_file").distinct().collect()
+            }
         rows = change(self._scan(stored.schema, sorted(map(unquote, touched))))
         self._check_columns(name, rows)
         path, written = self._write(name, rows)
         if written or touched:
             self._point(name, rows.schema, [*sorted(map(unquote, present - touched)), path])
 
-    def compact(self, name: str) -> None:
-        """Gather the many small files that frequent batches leave into evenly sized ones."""
-        self.replace(name, self.read(name).hint("rebalance"))
+    def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
+        """Gather the many small files that frequent batches leave into evenly sized ones, sorted inside if asked."""
+        rows = self.read(name).hint("rebalance")
+        self.replace(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table uses any more. An operator may remove them once running jobs have ended."""
+        used = {path for entry in self._entries().values() for path in entry["paths"]}
+        names = {part for path in used for part in path.split("/")[-2:]}
+        written = files.matches(self.spark, f"{self.root}/[^_]*/{'[0-9a-f]' * 32}")
+        return sorted(path for path in written if posixpath.basename(path) not in names)
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         stored = self.read(name).dtypes
@@ -133,7 +143,7 @@ class Warehouse:
         return self._latest_commit()[1] if self._draft is None else self._draft
 
     def _latest_commit(self) -> tuple[int, dict[str, dict]]:
-        path = files.last_match(self.spark, f"{self.root}/_commits/*.json")
+        path = next(files.matches(self.spark, f"{self.root}/_commits/*.json"), None)
         if path is None:
             return 0, {}
         return int(posixpath.basename(path).removesuffix(".json")), json.loads(files.read_text(self.spark, path))

@@ -41,7 +41,12 @@ class Inbox:
         return reader.load(self.folder, self.file_format, SCHEMAS[table], recursiveFileLookup=True)
 
     def start(
-        self, name: str, stream: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        apply: Callable[[DataFrame], None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Apply every batch to the warehouse. Progress is saved beside the tables, under the stream's name."""
 

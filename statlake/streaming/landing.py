@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statlake.operators.joins import unseen_in
+from statlake.operators.joins import seen_in, unseen_in
 from statlake.plans.expansion.catalog import TABLES
 from statlake.plans.expansion.job import expand_landing, expandable_among, stage_records, upsert_records
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.load import load_dump
-from statlake.plans.landing.table import LANDING, record_counts, select_records
+from statlake.plans.landing.table import KEY, LANDING, record_counts, select_records
 from statlake.sources.delimited import number_lines
 from statlake.sources.scratch import stage
 from statlake.sources.tables import as_dump_lines
@@ -21,18 +21,27 @@ from statlake.streaming.inbox import TEXT, Inbox
 EXTRACTION_STATUS = "extraction_status"
 
 
-def watch_dumps(warehouse: Warehouse, inbox: Inbox, province_codes: DataFrame) -> StreamingQuery:
+def watch_dumps(
+    warehouse: Warehouse, inbox: Inbox, province_codes: DataFrame, changed_records_only: bool = False
+) -> StreamingQuery:
     """Load dump files as they arrive, and expand again the indicators that they change.
 
     Load and expansion commit together. Were they apart, a batch replayed after a stop between them would find its
     records unchanged and never expand them.
+
+    Once the typed tables are filled, ``changed_records_only`` makes a batch parse just its own changes. The one
+    difference is that a row which a changed record no longer gives keeps its values until the next full expansion.
     """
 
     def apply(batch: DataFrame) -> None:
         lines = as_dump_lines(number_lines(batch)) if inbox.file_format == TEXT else batch
-        changed = expandable_among(load_dump(warehouse, lines).changed_keys)
-        if changed:
-            expand_landing(warehouse, warehouse.read(LANDING), province_codes, changed)
+        changed = load_dump(warehouse, lines).changed_keys
+        landing, indicators = warehouse.read(LANDING), expandable_among(changed)
+        if changed_records_only:
+            records = stage(seen_in(select_records(landing, indicators), changed, KEY))
+            expand_landing(warehouse, records, province_codes, indicators, batch_is_later=False)
+        else:
+            expand_landing(warehouse, landing, province_codes, indicators)
 
     return inbox.start("dumps", inbox.read(warehouse.spark, "dump_lines"), warehouse, apply)
 
@@ -76,6 +85,9 @@ def watch_extraction_status(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
 
     def apply(batch: DataFrame) -> None:
         updated = stage(batch)
-        warehouse.replace(EXTRACTION_STATUS, unseen_in(warehouse.read(EXTRACTION_STATUS), updated, key).union(updated).hint("rebalance"))
+        warehouse.replace(
+            EXTRACTION_STATUS,
+            unseen_in(warehouse.read(EXTRACTION_STATUS), updated, key).union(updated).hint("rebalance"),
+        )
 
     return inbox.start("status", status, warehouse, apply, mode="update")

@@ -46,7 +46,9 @@ def requests(calls: DataFrame) -> DataFrame:
     """The indicator that each call asks for. A body that names none asks for everything."""
     name = member(F.col("payload"), "$.indicador")
     asked = F.when((kind_of(name) == "string") & (name.cast("string") != ""), name.cast("string")).otherwise(EVERYTHING)
-    return smallest_per_key(with_payload(calls, "cuerpo").withColumn("indicador", asked), ["call_id"], ["recibido", "indicador"])
+    return smallest_per_key(
+        with_payload(calls, "cuerpo").withColumn("indicador", asked), ["call_id"], ["recibido", "indicador"]
+    )
 
 
 def outcomes(calls: DataFrame, landing: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ def watch_series(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     replaces its predecessor too.
     """
     warehouse.create(EDITIONS, "archivo string, entrega bigint")
-    warehouse.create(CURRENT_SERIES, "archivo string, entrega bigint, row_id bigint, fila int, fecha date, valor double")
+    warehouse.create(
+        CURRENT_SERIES, "archivo string, entrega bigint, row_id bigint, fila int, fecha date, valor double"
+    )
 
     def apply(batch: DataFrame) -> None:
         lines = as_series_lines(number_lines(batch)) if inbox.file_format == TEXT else batch

@@ -45,7 +45,9 @@ def revenue_concentration_by_province(tables):
 
 
 def company_rank_in_activity(tables):
-    companies = best_revenue((row for row in filings(tables, "ciiu_n6", REVENUE) if row[REVENUE] >= 0), "anio", "ciiu_n6", "expediente")
+    companies = best_revenue(
+        (row for row in filings(tables, "ciiu_n6", REVENUE) if row[REVENUE] >= 0), "anio", "ciiu_n6", "expediente"
+    )
     return [
         row
         | {"revenue_rank": 1 + sum(other[REVENUE] > row[REVENUE] for other in rivals), "empresas": len(rivals)}
@@ -56,13 +58,20 @@ def company_rank_in_activity(tables):
 
 
 def company_revenue_trend(tables):
-    yearly, trend = sorted(best_revenue(filings(tables, REVENUE), "expediente", "anio"), key=lambda row: row["anio"]), []
+    yearly, trend = (
+        sorted(best_revenue(filings(tables, REVENUE), "expediente", "anio"), key=lambda row: row["anio"]),
+        [],
+    )
     for years in grouped(yearly, "expediente").values():
         for index, (before, row) in enumerate(zip([{}, *years], years)):
             change, recent = minus(row[REVENUE], before.get(REVENUE)), years[max(index - 2, 0) : index + 1]
             trend.append(
                 row
-                | {"previous_anio": before.get("anio"), "change": change, "change_pct": ratio(change, before.get(REVENUE), factor=100)}
+                | {
+                    "previous_anio": before.get("anio"),
+                    "change": change,
+                    "change_pct": ratio(change, before.get(REVENUE), factor=100),
+                }
                 | {"mean_3": total(recent, REVENUE) / len(recent), "is_latest": row is years[-1]}
             )
     return trend
@@ -74,7 +83,11 @@ def company_latest_filing(tables):
     for key, rows in grouped(silver.silver_company_directory(tables), "expediente").items():
         company = min(rows, key=lambda row: [(row[name] is None, row[name]) for name in names])
         filing = max(filed[key], key=nulls_lowest(*figures), default=dict.fromkeys(figures))
-        report.append(pick(company, "expediente", *names) | pick(filing, *figures) | {"years_filed": len(set(known(filed[key], "anio")))})
+        report.append(
+            pick(company, "expediente", *names)
+            | pick(filing, *figures)
+            | {"years_filed": len(set(known(filed[key], "anio")))}
+        )
     return report
 
 
@@ -115,7 +128,11 @@ def merged_sets(sets):
 
 def company_identity_groups(tables):
     rows = silver.silver_company_directory(tables) + expansion.expand_companies(tables)
-    links = [(row["expediente"], row["ruc"]) for row in rows if row["expediente"] and regex.fullmatch("[0-9]{13}", row["ruc"] or "")]
+    links = [
+        (row["expediente"], row["ruc"])
+        for row in rows
+        if row["expediente"] and regex.fullmatch("[0-9]{13}", row["ruc"] or "")
+    ]
     report = []
     for element, group in merged_sets(links).items():
         companies = [other for other in group if isinstance(other, int)]

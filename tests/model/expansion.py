@@ -33,7 +33,10 @@ def records(tables, *indicators):
 
 
 def only(tables, keep):
-    return {"province_codes": tables["province_codes"], "landing_records": list(filter(keep, tables["landing_records"]))}
+    return {
+        "province_codes": tables["province_codes"],
+        "landing_records": list(filter(keep, tables["landing_records"])),
+    }
 
 
 def upserted(rows, key, refreshed=None):
@@ -44,10 +47,12 @@ def upserted(rows, key, refreshed=None):
     return list(table.values())
 
 
-def oil_risk_updates(tables):
+def oil_risk_updates(tables, missing="0"):
     for indicator, payload, extracted in records(tables, "PRECIO_PETROLEO_WTI", "RIESGO_PAIS"):
-        value = member(payload, "valor", missing="0")
-        figure = {"riesgo_pais_pb": integer(value)} if indicator == "RIESGO_PAIS" else {"precio_wti": decimal(value, 10, 4)}
+        value = member(payload, "valor", missing=missing)
+        figure = (
+            {"riesgo_pais_pb": integer(value)} if indicator == "RIESGO_PAIS" else {"precio_wti": decimal(value, 10, 4)}
+        )
         if when := day(member(payload, "fecha_fiscal")):
             yield {"fecha": when} | figure | extracted
 
@@ -76,9 +81,13 @@ def by_date(tables, indicator, read_date, figures):
 
 
 def expand_expectations(tables):
-    figures = {f"iee_{name}": (f"metricas.{name}", 6, 2) for name in ("comercio", "construccion", "manufactura", "servicios")}
+    figures = {
+        f"iee_{name}": (f"metricas.{name}", 6, 2) for name in ("comercio", "construccion", "manufactura", "servicios")
+    }
     figures["iee_global"] = ("metricas.iee_global", 6, 2)
-    return by_date(tables, "BCE_IEE_GLOBAL", lambda payload: day(member(payload, "periodo_fiscal", "fecha_publicacion")), figures)
+    return by_date(
+        tables, "BCE_IEE_GLOBAL", lambda payload: day(member(payload, "periodo_fiscal", "fecha_publicacion")), figures
+    )
 
 
 def fiscal_year(payload):
@@ -96,7 +105,9 @@ def expand_gdp_real(tables):
 
 
 def expand_gdp_nominal(tables):
-    return by_date(tables, "PIB_NOMINAL_PER_CAPITA", fiscal_year, {"pib_percapita_nominal_usd": ("pib_pc_nominal_usd", 12, 2)})
+    return by_date(
+        tables, "PIB_NOMINAL_PER_CAPITA", fiscal_year, {"pib_percapita_nominal_usd": ("pib_pc_nominal_usd", 12, 2)}
+    )
 
 
 def expand_labour_survey(tables):
@@ -105,7 +116,9 @@ def expand_labour_survey(tables):
         year = new_year(member(payload, "anio_fiscal", missing="2000"))
         month = integer(member(payload, "mes_fiscal", missing="1"))
         texts = {name: member_text(payload, name) for name in ("nombre_indicador", "periodo_original")}
-        figures = {name: decimal(member(payload, f"metricas.{name}"), 14, 2) for name in (*areas, "sexo_hombre", "sexo_mujer")}
+        figures = {
+            name: decimal(member(payload, f"metricas.{name}"), 14, 2) for name in (*areas, "sexo_hombre", "sexo_mujer")
+        }
         if year and month in range(1, 13) and texts["nombre_indicador"]:
             rows.append({"fecha": year.replace(month=month)} | texts | figures | extracted)
     return upserted(rows, ["fecha", "nombre_indicador"], areas)
@@ -119,7 +132,9 @@ def expand_employment_matrix(tables):
         texts = {name: member_text(payload, name) for name in ("codigo_cie", "seccion", "industria", "unidad")}
         kind = "VAB" if indicator.endswith("VAB") else "EMPLEO_TOTAL"
         if year:
-            rows.append({"fecha": year, "tipo": kind, "valor": decimal(member(payload, "valor"), 16, 2)} | texts | extracted)
+            rows.append(
+                {"fecha": year, "tipo": kind, "valor": decimal(member(payload, "valor"), 16, 2)} | texts | extracted
+            )
     return upserted(rows, ["fecha", "codigo_cie", "tipo"], ["valor"])
 
 
@@ -147,7 +162,9 @@ def value_added_records(tables):
     for _, payload, extracted in records(tables, "VAB_CANTONAL_CIIU"):
         year = member(payload, "anio")
         if year is None or new_year(year):
-            located = place(payload, code(member_text(payload, "codigo_provincia"), 2), member_text(payload, "codigo_canton"))
+            located = place(
+                payload, code(member_text(payload, "codigo_provincia"), 2), member_text(payload, "codigo_canton")
+            )
             yield located, payload, {"fecha": new_year(year)} | extracted
 
 
@@ -193,8 +210,11 @@ def school_records(tables):
     for _, payload, extracted in records(tables, "MINEDUC_AMIE_COSTA"):
         school = member(payload, "institucion")
         located = place(school, code(member_text(school, "cod_provincia"), 2), member_text(school, "cod_canton"))
-        boys, girls = (integer(member(payload, f"estudiantes_detallado.bachillerato_3er_ano.{sex}")) or 0 for sex in "hm")
-        row = {name: member_text(school, name) for name in ("amie", "zona", "parroquia", "nivel_educacion", "sostenimiento")} | {
+        boys, girls = (
+            integer(member(payload, f"estudiantes_detallado.bachillerato_3er_ano.{sex}")) or 0 for sex in "hm"
+        )
+        texts = ("amie", "zona", "parroquia", "nivel_educacion", "sostenimiento")
+        row = {name: member_text(school, name) for name in texts} | {
             "periodo_lectivo": member_text(payload, "periodo_lectivo"),
             "anio_base": integer(member(payload, "anio_base")),
             "nombre_institucion": member_text(school, "nombre"),
@@ -220,7 +240,9 @@ def official_codes(tables):
 def company_records(tables):
     codes = official_codes(tables)
     for _, payload, extracted in records(tables, "SUPERCIAS_DIRECTORIO"):
-        company, seat, finances = (member(payload, name) for name in ("empresa_metadata", "ubicacion", "financiero_ciiu"))
+        company, seat, finances = (
+            member(payload, name) for name in ("empresa_metadata", "ubicacion", "financiero_ciiu")
+        )
         located = place(seat, codes.get(fold(member_text(seat, "provincia")), "90"))
         balance = trim(member_text(finances, "ultimo_balance_anio") or "")
         row = {
@@ -245,7 +267,8 @@ def companies_merge_batch(tables):
     batch = expand_companies(only(tables, lambda row: row["fecha_extraccion"] >= datetime(2026, 5, 4)))
     keys = {(row["expediente"], row["periodo_reporte"]) for row in stored}
     rows = [row | {"action": "kept"} for row in stored] + [
-        row | {"action": "updated" if (row["expediente"], row["periodo_reporte"]) in keys else "inserted"} for row in batch
+        row | {"action": "updated" if (row["expediente"], row["periodo_reporte"]) in keys else "inserted"}
+        for row in batch
     ]
     return upserted(rows, COMPANY_KEY, [*COMPANY_REFRESHED, "action"])
 
@@ -262,7 +285,14 @@ def expand_declared_source(tables):
 
 
 def dim_time_build(tables):
-    sources = (expand_oil_risk, expand_expectations, expand_gdp_real, expand_gdp_nominal, expand_labour_survey, expand_employment_matrix)
+    sources = (
+        expand_oil_risk,
+        expand_expectations,
+        expand_gdp_real,
+        expand_gdp_nominal,
+        expand_labour_survey,
+        expand_employment_matrix,
+    )
     days = {row["fecha"] for source in sources for row in source(tables)}
     days |= {dates["fecha"] for _, _, dates in value_added_records(tables)}
     return [

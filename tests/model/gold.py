@@ -30,7 +30,10 @@ def status_counts(rows):
 
 
 def gold_last_extraction(tables):
-    return [{"indicador": name} | status_counts(rows) for (name,), rows in grouped(tables["landing_records"], "indicador").items()]
+    return [
+        {"indicador": name} | status_counts(rows)
+        for (name,), rows in grouped(tables["landing_records"], "indicador").items()
+    ]
 
 
 def cycle(growth):
@@ -63,7 +66,9 @@ def gold_gdp_trend(tables):
 def gold_oil_moving_average(tables):
     quotes, view = expansion.expand_oil_risk(tables), []
     recent = in_order(
-        row for row in quotes if row["fecha"] >= date(2025, 7, 15) and (row["precio_wti"], row["riesgo_pais_pb"]) != (None, None)
+        row
+        for row in quotes
+        if row["fecha"] >= date(2025, 7, 15) and (row["precio_wti"], row["riesgo_pais_pb"]) != (None, None)
     )
     for index, row in enumerate(recent):
         month, before = recent[max(index - 29, 0) : index + 1], recent[index - 1]["precio_wti"] if index else None
@@ -88,7 +93,12 @@ def gold_employment_trend(tables):
             quarter = (when.month + 2) // 3
             view.append(
                 {name: value for name, value in row.items() if name != "fecha_extraccion"}
-                | {"anio": when.year, "mes": when.month, "trimestre": quarter, "periodo_label": f"{when.year}-T{quarter}"}
+                | {
+                    "anio": when.year,
+                    "mes": when.month,
+                    "trimestre": quarter,
+                    "periodo_label": f"{when.year}-T{quarter}",
+                }
                 | {"es_ultimo_dato": when == greatest(series, "fecha"), "ultima_extraccion": extracted(rows)}
             )
     return view
@@ -134,7 +144,11 @@ def gold_kpi_cards(tables):
     }
     cards = []
     for name, source in sources.items():
-        values = [(row["fecha"], rounded(row[name], 4)) for row in source(tables) if row[name] is not None and row["fecha"] <= AS_OF]
+        values = [
+            (row["fecha"], rounded(row[name], 4))
+            for row in source(tables)
+            if row[name] is not None and row["fecha"] <= AS_OF
+        ]
         if values:
             (earlier, before), (latest, value) = [(None, None), *sorted(values)][-2:]
             previous = {"fecha_anterior": earlier, "valor_anterior": before, "cambio": minus(value, before)}
@@ -148,7 +162,9 @@ def gdp_growth_from_expectations(tables):
         for lead in range(3):
             xs, ys = [], []
             for row in real:
-                values = known((month for month in expectations if month["fecha"].year + lead == row["fecha"].year), name)
+                values = known(
+                    (month for month in expectations if month["fecha"].year + lead == row["fecha"].year), name
+                )
                 if values and row["variacion_pct"] is not None:
                     xs.append(ratio(sum(values), len(values)))
                     ys.append(float(row["variacion_pct"]))
@@ -161,12 +177,19 @@ def gdp_growth_from_expectations(tables):
 
 
 def province_names(tables):
-    spellings = {key[0]: known(rows, "provincia") for key, rows in grouped(expansion.dim_geography_build(tables), "cod_provincia").items()}
+    spellings = {
+        key[0]: known(rows, "provincia")
+        for key, rows in grouped(expansion.dim_geography_build(tables), "cod_provincia").items()
+    }
     return {province: max(statistics.multimode(names)) for province, names in spellings.items()}
 
 
 def gold_graduates_vs_companies(tables):
-    schools, companies, names = expansion.expand_schools(tables), expansion.expand_companies(tables), province_names(tables)
+    schools, companies, names = (
+        expansion.expand_schools(tables),
+        expansion.expand_companies(tables),
+        province_names(tables),
+    )
     supply = grouped(schools, "cod_provincia")
     demand = grouped((row for row in companies if row["situacion_legal"] in ("ACTIVA", None)), "cod_provincia")
     view = []
@@ -213,7 +236,8 @@ def concentration(amount, national):
 
 
 def gold_value_added_by_sector(tables):
-    rows, names, view = expansion.expand_value_added(tables), province_names(tables), []
+    rows, view = expansion.expand_value_added(tables), []
+    names = province_names(expansion.only(tables, lambda row: row["indicador"] == "VAB_CANTONAL_CIIU"))
     sums, latest = sector_sums(row for row in rows if row["fecha"]), extracted(rows)
     national, of_sector, of_province = (totals_by(sums, "anio", *more) for more in ((), ["sector"], ["cod_provincia"]))
     rivals = {year: [of_province(row) for row in parts] for (year,), parts in grouped(sums, "anio").items()}
@@ -239,13 +263,21 @@ def gold_value_added_by_sector(tables):
 
 
 def province_leading_sectors(tables):
-    sums, leaders = sector_sums(row for row in expansion.expand_value_added(tables) if (row["vab_miles_usd"] or 0) > 0), []
+    sums, leaders = (
+        sector_sums(row for row in expansion.expand_value_added(tables) if (row["vab_miles_usd"] or 0) > 0),
+        [],
+    )
     national, of_sector = totals_by(sums, "anio"), totals_by(sums, "anio", "sector")
     for sectors in grouped(sums, "anio", "cod_provincia").values():
         for position, row in enumerate(sorted(sectors, key=lambda row: (-row["amount"], row["sector"]))[:3], start=1):
             share = ratio(row["amount"], total(sectors, "amount"), factor=100)
             quotient = share / ratio(of_sector(row), national(row), factor=100)
-            figures = {"position": position, "vab_miles_usd": row["amount"], "share_pct": share, "location_quotient": quotient}
+            figures = {
+                "position": position,
+                "vab_miles_usd": row["amount"],
+                "share_pct": share,
+                "location_quotient": quotient,
+            }
             leaders.append(pick(row, "anio", "cod_provincia", "sector") | figures)
     return leaders
 
@@ -269,6 +301,31 @@ def value_added_vs_employment(tables):
     return view
 
 
+def industry_productivity(tables):
+    view = []
+    for (industry,), history in grouped(in_order(expansion.expand_employment_matrix(tables)), "codigo_cie").items():
+        before = None
+        for (when,), rows in grouped(history, "fecha").items():
+            figures = {row["tipo"]: row["valor"] for row in rows}
+            per_worker = ratio(figures.get("VAB"), figures.get("EMPLEO_TOTAL"), 2, 1000)
+            view.append(
+                {"anio": when.year, "codigo_cie": industry, "industria": min(known(rows, "industria"), default=None)}
+                | {"vab_miles_usd": figures.get("VAB"), "personas": figures.get("EMPLEO_TOTAL")}
+                | {"vab_usd_per_worker": per_worker, "change_pct": ratio(minus(per_worker, before), before, 2, 100)}
+            )
+            before = per_worker
+    return view
+
+
+def women_by_occupation(tables):
+    key, view = ("cod_provincia", "grupo_ocupacion"), []
+    for rows in grouped(expansion.expand_census_occupation(tables), *key).values():
+        women, men = (total(grouped(rows, "sexo")[sex,], "personas") or 0 for sex in ("Mujer", "Hombre"))
+        counts = {"personas": total(rows, "personas") or 0, "mujeres": women, "hombres": men}
+        view.append(pick(rows[0], *key) | counts | {"pct_mujeres": ratio(women, women + men, 1, 100)})
+    return view
+
+
 VIEWS = (
     gold_last_extraction,
     gold_gdp_trend,

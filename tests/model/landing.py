@@ -8,7 +8,9 @@ import regex
 
 from tests.model.values import SPACE, Digits, Invalid, grouped, make_day, parse_json, pick, trim
 
-COLUMNS = "indicador fecha_extraccion estado necesita_respaldo detalle_error datos_json dato_clave hash_contenido".split()
+COLUMNS = (
+    "indicador fecha_extraccion estado necesita_respaldo detalle_error datos_json dato_clave hash_contenido".split()
+)
 
 
 def split_values(line):
@@ -80,7 +82,9 @@ def read_line(line):
         "flag": not regex.fullmatch("[+-]?[0-9]+", flag) or not -32768 <= int(flag) <= 32767,
         "length": any(len(record[name] or "") > limit for name, limit in limits.items()),
     }
-    return next((name for name, applies in faults.items() if applies), None) or record | {"necesita_respaldo": int(flag)}
+    return (
+        next((name for name, applies in faults.items() if applies), None) or record | {"necesita_respaldo": int(flag)}
+    )
 
 
 def dump_parse_records(tables):

@@ -5,7 +5,7 @@ from collections import Counter
 from tests.model import expansion, silver
 from tests.model.companies import merged_sets
 from tests.model.schools import school_year
-from tests.model.values import clean, code, fold, grouped, integer, known
+from tests.model.values import clean, code, fold, grouped, integer, known, ratio, total
 
 
 def check_unique_keys(tables):
@@ -16,16 +16,22 @@ def check_unique_keys(tables):
     }
     report = []
     for name, key_of in keys.items():
-        for (key,), rows in grouped((row | {"row_id": None, "key": key_of(row)} for row in tables[name]), "key").items():
+        for (key,), rows in grouped(
+            (row | {"row_id": None, "key": key_of(row)} for row in tables[name]), "key"
+        ).items():
             if None not in key and len(rows) > 1:
                 counts = {"row_count": len(rows), "variants": len({tuple(row.values()) for row in rows})}
-                report.append({"table_name": name, "key_1": str(key[0]), "key_2": str(key[1]) if key[1:] else None} | counts)
+                report.append(
+                    {"table_name": name, "key_1": str(key[0]), "key_2": str(key[1]) if key[1:] else None} | counts
+                )
     return report
 
 
 def check_foreign_keys(tables):
     provinces = set(known(tables["province_codes"], "cod_provincia"))
-    filers, listed = ([integer(row["expediente"], 64) for row in tables[name]] for name in ("company_ranking", "company_directory"))
+    filers, listed = (
+        [integer(row["expediente"], 64) for row in tables[name]] for name in ("company_ranking", "company_directory")
+    )
     relations = {
         "ranking_company": (filers, set(listed)),
         "directory_province": ([code(row["pro_codigo"], 2) for row in tables["company_directory"]], provinces),
@@ -44,7 +50,11 @@ def check_required_values(tables):
     for name in ("company_ranking", "company_directory", "school_history", "census_counts"):
         for column in set(tables.columns(name)) - {"row_id"}:
             rows, values = len(tables[name]), known(tables[name], column)
-            counts = {"row_count": rows, "null_count": rows - len(values), "blank_count": sum(not clean(value) for value in values)}
+            counts = {
+                "row_count": rows,
+                "null_count": rows - len(values),
+                "blank_count": sum(not clean(value) for value in values),
+            }
             report.append({"table_name": name, "column_name": column} | counts)
     return report
 
@@ -66,7 +76,9 @@ def check_value_domains(tables):
 
 
 def check_text_lengths(tables):
-    declared = dict(periodo_reporte=10, nombre=250, situacion_legal=20, tipo_compania=80, ciiu_nivel1=5, ciiu_nivel6=10, ruc=13)
+    declared = dict(
+        periodo_reporte=10, nombre=250, situacion_legal=20, tipo_compania=80, ciiu_nivel1=5, ciiu_nivel6=10, ruc=13
+    )
     companies, report = expansion.expand_companies(tables), []
     for name, limit in declared.items():
         lengths = [len(value) for value in known(companies, name)]
@@ -83,7 +95,12 @@ def ranking_profile(tables):
         values = known(rows, name)
         numbers, texts = ([float(value) for value in values], []) if name in numeric else ([], values)
         report.append(
-            {"column_name": name, "row_count": len(rows), "null_count": len(rows) - len(values), "distinct_count": len(set(values))}
+            {
+                "column_name": name,
+                "row_count": len(rows),
+                "null_count": len(rows) - len(values),
+                "distinct_count": len(set(values)),
+            }
             | {"min_number": min(numbers, default=None), "max_number": max(numbers, default=None)}
             | {"min_text": min(texts, default=None), "max_text": max(texts, default=None)}
         )
@@ -96,14 +113,21 @@ def province_name_lookup(tables):
         official = codes.get(fold(spelling), "90")
         conflicts = sum(code(row["pro_codigo"], 2) not in (None, official) for row in rows)
         report.append(
-            {"provincia": spelling, "folded": fold(spelling), "cod_provincia": official, "matched": fold(spelling) in codes}
+            {
+                "provincia": spelling,
+                "folded": fold(spelling),
+                "cod_provincia": official,
+                "matched": fold(spelling) in codes,
+            }
             | {"row_count": len(rows), "code_conflicts": conflicts}
         )
     return report
 
 
 def within_one_edit(first, second):
-    shared = next((index for index, pair in enumerate(zip(first, second)) if pair[0] != pair[1]), min(len(first), len(second)))
+    shared = next(
+        (index for index, pair in enumerate(zip(first, second)) if pair[0] != pair[1]), min(len(first), len(second))
+    )
     first, second = first[shared:], second[shared:]
     return first[1:] == second[1:] or first[1:] == second or first == second[1:]
 
@@ -113,9 +137,47 @@ def canton_spelling_groups(tables):
     report = []
     for (province,), rows in grouped(named, "cod_provincia").items():
         names = set(known(rows, "canton"))
-        for name, group in merged_sets([other for other in names if within_one_edit(one, other)] for one in names).items():
+        for name, group in merged_sets(
+            [other for other in names if within_one_edit(one, other)] for one in names
+        ).items():
             coded = min(known((row for row in rows if row["canton"] in group), "cod_canton"), default=None)
             report.append(
-                {"cod_provincia": province, "canton_name": name, "group_name": min(group), "group_size": len(group), "cod_canton": coded}
+                {
+                    "cod_provincia": province,
+                    "canton_name": name,
+                    "group_name": min(group),
+                    "group_size": len(group),
+                    "cod_canton": coded,
+                }
             )
     return report
+
+
+def market_series_reconciliation(tables):
+    quotes, report = expansion.oil_risk_table(expansion.oil_risk_updates(tables, missing=None)), []
+    lines = sorted(silver.observations(tables["series_lines"]), key=lambda line: line["entrega"])
+    for name, column in (("wti", "precio_wti"), ("riesgo", "riesgo_pais_pb")):
+        extracted = {row["fecha"]: float(row[column]) for row in quotes if row[column] is not None}
+        delivered = {line["fecha"]: line["valor"] for line in lines if line["archivo"] == name}
+        for when in extracted | delivered:
+            robot, file = extracted.get(when), delivered.get(when)
+            finding = "only_file" if robot is None else "only_robot" if file is None else "differs"
+            if finding != "differs" or abs(robot - file) > 0.005 * abs(file):
+                report.append(
+                    {"archivo": name, "fecha": when, "robot_valor": robot, "file_valor": file, "finding": finding}
+                )
+    return report
+
+
+def value_added_reconciliation(tables):
+    dated = (row | {"anio": row["fecha"].year} for row in expansion.expand_value_added(tables) if row["fecha"])
+    cantons, sheets = (grouped(rows, "anio", "cod_provincia") for rows in (dated, silver.silver_value_added(tables)))
+    report = []
+    for key in {*cantons, *sheets}:
+        summed = total(cantons[key], "vab_miles_usd")
+        delivery, published = max(((row["entrega"], row["vab_miles_usd"]) for row in sheets[key]), default=(None, None))
+        report.append(
+            {"anio": key[0], "cod_provincia": key[1], "cantons_miles_usd": summed, "entrega": delivery}
+            | {"published_miles_usd": published, "coverage_pct": ratio(summed, published, factor=100)}
+        )
+    return report

@@ -51,7 +51,9 @@ def latest(tables):
 
 def with_latest(tables, attribute, year=None):
     schools = latest(tables)
-    return [row | pick(schools[row["cod_amie"]], attribute) for row in kept(tables) if year in (None, row["anio_lectivo"])]
+    return [
+        row | pick(schools[row["cod_amie"]], attribute) for row in kept(tables) if year in (None, row["anio_lectivo"])
+    ]
 
 
 def location_of(row):
@@ -63,11 +65,16 @@ def location_ids(rows):
 
 
 def school_star_load(tables):
-    return [pick(row, "cod_amie", "anio_lectivo", *COUNTS, "ratio_est_docente", "inconsistente_genero") for row in kept(tables)]
+    return [
+        pick(row, "cod_amie", "anio_lectivo", *COUNTS, "ratio_est_docente", "inconsistente_genero")
+        for row in kept(tables)
+    ]
 
 
 def school_dim_location(tables):
-    return [dict(zip(LOCATION, location), id_ubicacion=number) for location, number in location_ids(kept(tables)).items()]
+    return [
+        dict(zip(LOCATION, location), id_ubicacion=number) for location, number in location_ids(kept(tables)).items()
+    ]
 
 
 def school_dim_institution(tables):
@@ -81,7 +88,8 @@ def location_keys_extend(tables):
     first = location_ids(row for row in rows if row["anio_lectivo"] < "2016-2017")
     ids = location_ids(sorted(rows, key=lambda row: row["anio_lectivo"] >= "2016-2017"))
     return [
-        dict(zip(LOCATION, location), id_ubicacion=number, first_load=1 if location in first else 2) for location, number in ids.items()
+        dict(zip(LOCATION, location), id_ubicacion=number, first_load=1 if location in first else 2)
+        for location, number in ids.items()
     ]
 
 
@@ -154,7 +162,11 @@ def gender_gap_by_level(tables):
 
 
 def enrolment_province_history(tables):
-    local = (row for row in with_latest(tables, "provincia") if row["provincia"] == "VALDORIA" and row["anio_lectivo"] >= "2009-2010")
+    local = (
+        row
+        for row in with_latest(tables, "provincia")
+        if row["provincia"] == "VALDORIA" and row["anio_lectivo"] >= "2009-2010"
+    )
     return [
         {"anio_lectivo": year, "instituciones_activas": schools_in(rows)}
         | {"pct_mujeres": share(rows, "estudiantes_f"), "ratio_est_docente": load_of(rows)}
@@ -165,7 +177,12 @@ def enrolment_province_history(tables):
 
 def enrolment_by_funding(tables):
     return [
-        {"anio_lectivo": year, "sostenimiento": funding, "instituciones": schools_in(rows), "ratio_est_docente": load_of(rows)}
+        {
+            "anio_lectivo": year,
+            "sostenimiento": funding,
+            "instituciones": schools_in(rows),
+            "ratio_est_docente": load_of(rows),
+        }
         | {"pct_matricula": ratio(total(rows, "total_estudiantes"), total(of_year, "total_estudiantes"), 1, 100)}
         | sums(rows, "total_estudiantes", "total_docentes")
         for (year,), of_year in grouped(with_latest(tables, "sostenimiento"), "anio_lectivo").items()
@@ -185,13 +202,18 @@ def school_openings_closures(tables):
         opened = [row for row in rows if year == min(years[row["cod_amie"]]) != min(all_years)]
         closed = [row for row in rows if year == max(years[row["cod_amie"]]) != max(all_years)]
         counts = {"active": len(rows), "opened": len(opened), "closed": len(closed)}
-        report.append({"provincia": province, "anio_lectivo": year, "pupils_in_closed": total(closed, "total_estudiantes") or 0} | counts)
+        report.append(
+            {"provincia": province, "anio_lectivo": year, "pupils_in_closed": total(closed, "total_estudiantes") or 0}
+            | counts
+        )
     return report
 
 
 def enrolment_trend_forecast(tables):
     forecasts = []
-    for (school,), rows in grouped((row for row in regular(kept(tables)) if row["total_estudiantes"] > 0), "cod_amie").items():
+    for (school,), rows in grouped(
+        (row for row in regular(kept(tables)) if row["total_estudiantes"] > 0), "cod_amie"
+    ).items():
         xs, ys = [int(row["anio_lectivo"][:4]) for row in rows], known(rows, "total_estudiantes")
         if len(set(xs)) >= 3:
             mean_x, mean_y = Fraction(sum(xs), len(xs)), Fraction(sum(ys), len(ys))
@@ -210,7 +232,10 @@ def registry_level_counts(tables):
 def registry_top_provinces(tables):
     provinces = grouped(silver.silver_school_registry(tables), "provincia")
     ranked = sorted((-(total(rows, "bach3_total") or 0), name) for (name,), rows in provinces.items() if name)
-    return [{"position": position, "provincia": name, "bach3_total": -pupils} for position, (pupils, name) in enumerate(ranked[:5], 1)]
+    return [
+        {"position": position, "provincia": name, "bach3_total": -pupils}
+        for position, (pupils, name) in enumerate(ranked[:5], 1)
+    ]
 
 
 def first_rows(tables, *required):
@@ -228,7 +253,10 @@ def final_year_outcomes(tables):
     return [
         {"cod_provincia": province, "sexo": sex, "instituciones": len(rows)}
         | sums(rows, "matriculados", *outcomes)
-        | {f"pct_{name}": ratio(total(rows, name), total(rows, "matriculados"), 1, 100) for name in ("promovidos", "abandono")}
+        | {
+            f"pct_{name}": ratio(total(rows, name), total(rows, "matriculados"), 1, 100)
+            for name in ("promovidos", "abandono")
+        }
         for (province, sex), rows in grouped(reports, "cod_provincia", "sexo").items()
     ]
 

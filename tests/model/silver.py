@@ -23,7 +23,10 @@ TEXT_HEADERS = {
     "Sostenimiento": "sostenimiento",
 }
 COUNT_HEADERS = {
-    **{header: header.lower() for header in ("Total_Docentes", "Total_Estudiantes", "Estudiantes_Femenino", "Estudiantes_Masculino")},
+    **{
+        header: header.lower()
+        for header in ("Total_Docentes", "Total_Estudiantes", "Estudiantes_Femenino", "Estudiantes_Masculino")
+    },
     **{f"Estudiantes{sex}TercerAñoBACH": f"bach3_{sex.lower()}" for sex in ("Femenino", "Masculino")},
     **{
         f"Estudiantes{sex}{outcome}TercerAñoBACH": f"bach3_{short}_{name}"
@@ -85,7 +88,11 @@ def silver_oil_risk(tables):
     for (delivery, when), lines in grouped(quotes, "entrega", "fecha").items():
         values = ([line["valor"] for line in lines if line["archivo"] == name] or [None] for name in files)
         for oil, crude, risk in itertools.product(*values):
-            prices = {"precio_petroleo_wti": oil, "precio_crudo": crude, "riesgo_pais_pb": None if (risk or 0) < 0 else risk}
+            prices = {
+                "precio_petroleo_wti": oil,
+                "precio_crudo": crude,
+                "riesgo_pais_pb": None if (risk or 0) < 0 else risk,
+            }
             rows.append({"entrega": delivery, "fecha": when} | prices)
     return rows
 
@@ -93,7 +100,9 @@ def silver_oil_risk(tables):
 def silver_expectations(tables):
     first = {}
     for row, cells in sheet(tables, "iee", 8):
-        indexes = numbers(cells, 2, "iee_global", "iee_comercio", "iee_construccion", "iee_manufactura", "iee_servicios")
+        indexes = numbers(
+            cells, 2, "iee_global", "iee_comercio", "iee_construccion", "iee_manufactura", "iee_servicios"
+        )
         possible = {name: value if 0 <= (value or 0) <= 200 else None for name, value in indexes.items()}
         if when := day(at(cells, 1)):
             first.setdefault((row["entrega"], when), {"entrega": row["entrega"], "fecha": when} | possible)
@@ -146,7 +155,10 @@ def silver_company_ranking(tables):
         row
         | {"expediente": integer(row["expediente"], 64), "anio": integer(row["anio"])}
         | {name: clean(row[name]) and clean(row[name]).upper() for name in ("ciiu_n1", "ciiu_n6")}
-        | {name: double(row[name]) for name in ("ingresos_ventas", "activos", "patrimonio", "utilidad_an_imp", "n_empleados")}
+        | {
+            name: double(row[name])
+            for name in ("ingresos_ventas", "activos", "patrimonio", "utilidad_an_imp", "n_empleados")
+        }
         for row in tables["company_ranking"]
         if clean(row["ingresos_ventas"]) or clean(row["activos"])
     ]
@@ -193,7 +205,10 @@ def silver_school_registry(tables):
     for _, header, lines in registry_files(tables):
         for line in lines:
             parts = fields(line["linea"])
-            row = {name: at(parts, header.index(wanted) + 1) if wanted in header else None for wanted, name in HEADERS.items()}
+            row = {
+                name: at(parts, header.index(wanted) + 1) if wanted in header else None
+                for wanted, name in HEADERS.items()
+            }
             row = {name: None if value in ("", "-") else value for name, value in row.items()}
             row |= {name: title(clean(row[name])) for name in ("provincia", "canton", "parroquia")}
             row |= {name: integer(row[name]) for name in COUNT_HEADERS.values()}
@@ -232,7 +247,9 @@ def silver_refresh_all(tables):
         for build in builders:
             rows = build(tables)
             nulls = sum(value is None for row in rows for value in row.values())
-            report.append({"table_name": build.__name__, "source_group": group, "row_count": len(rows), "null_cells": nulls})
+            report.append(
+                {"table_name": build.__name__, "source_group": group, "row_count": len(rows), "null_cells": nulls}
+            )
     return report
 
 
@@ -245,7 +262,9 @@ def series_calendar_average(tables):
     rows = []
     for series in grouped(published(tables), "entrega", "archivo").values():
         for row in series:
-            month = [other["valor"] for other in series if timedelta(0) <= row["fecha"] - other["fecha"] <= timedelta(29)]
+            month = [
+                other["valor"] for other in series if timedelta(0) <= row["fecha"] - other["fecha"] <= timedelta(29)
+            ]
             rows.append(row | {"days_with_value": len(month), "mean_30d": sum(month) / len(month)})
     return rows
 
@@ -258,6 +277,10 @@ def series_revisions(tables):
         rows.append(
             pick(editions[0], "archivo", "fecha")
             | {"deliveries": len(values), "first_valor": values[0], "last_valor": values[-1]}
-            | {"last_entrega": editions[-1]["entrega"], "revisions": len(steps), "max_revision": max(steps, default=0.0)}
+            | {
+                "last_entrega": editions[-1]["entrega"],
+                "revisions": len(steps),
+                "max_revision": max(steps, default=0.0),
+            }
         )
     return rows

@@ -11,7 +11,9 @@ EXPANDED = """
 
 
 def extraction_status(tables):
-    days = grouped((row | {"dia": row["fecha_extraccion"].date()} for row in tables["landing_records"]), "indicador", "dia")
+    days = grouped(
+        (row | {"dia": row["fecha_extraccion"].date()} for row in tables["landing_records"]), "indicador", "dia"
+    )
     return [
         {"indicador": name, "dia": day, "necesitan_respaldo": sum(row["necesita_respaldo"] != 0 for row in rows)}
         | gold.status_counts(rows)
@@ -27,8 +29,16 @@ def refresh_log(tables):
         name = member(parse_json(call["cuerpo"]), "indicador")
         name = name if type(name) is str else "TODOS"
         selected = selections.get(name, [])
-        status = "refreshed" if any(row["indicador"] in EXPANDED for row in selected) else "no_table" if selected else "no_records"
-        log.append(pick(call, "call_id", "recibido") | {"indicador": name, "records_selected": len(selected), "status": status})
+        status = (
+            "refreshed"
+            if any(row["indicador"] in EXPANDED for row in selected)
+            else "no_table"
+            if selected
+            else "no_records"
+        )
+        log.append(
+            pick(call, "call_id", "recibido") | {"indicador": name, "records_selected": len(selected), "status": status}
+        )
     return log
 
 

@@ -39,14 +39,64 @@ DATES = [
     " 2026-07-14 08:00:00\xa0",
     "2026/07/14 08:00:00",
 ]
-YEARS = [*BLANKS, "1899", "1900", "9999", "10000", "2020 (p)", "2024P", "2019-2020", "2022.0", "2022.9", " 2021 ", "2.022e3", "s/f"]
+YEARS = [
+    *BLANKS,
+    "1899",
+    "1900",
+    "9999",
+    "10000",
+    "2020 (p)",
+    "2024P",
+    "2019-2020",
+    "2022.0",
+    "2022.9",
+    " 2021 ",
+    "2.022e3",
+    "s/f",
+]
 CODES = [*BLANKS, "9", "9.0", "09", " 9 ", "901.0", "123456", ".5", "x"]
 PROVINCES = ["VALDORIA", "CAÑAVELDA", "LOS ÁLMEROS", "TORMIEL-ULTRA"]
-SPELLINGS = [*BLANKS, " valdoria\xa0", "Canavelda", "CAN\N{COMBINING TILDE}AVELDA", "los álmeros\t", "VALDORÍA", "VALDORA", "ŐRŠÉG"]
-CANTONS = ["SOLMIRA", "SOLMIRO", "SOLMIROS", "OLMIROS", "D'ALTO-SUR", "PEÑA", "PENA ", "peñas", "SOMLIRA", "A", "B", "AB"]
-TEXTS = [*BLANKS, "true", "{x}", "[1]", " d'alto-sur 3ra s.a. ", 'a "b"; c', ':1.50,"x":', "ñandú ÁGIL", "備考 𝒳", "-", "ab " * 120]
+SPELLINGS = [
+    *BLANKS,
+    " valdoria\xa0",
+    "Canavelda",
+    "CAN\N{COMBINING TILDE}AVELDA",
+    "los álmeros\t",
+    "VALDORÍA",
+    "VALDORA",
+    "ŐRŠÉG",
+]
+CANTONS = [
+    "SOLMIRA",
+    "SOLMIRO",
+    "SOLMIROS",
+    "OLMIROS",
+    "D'ALTO-SUR",
+    "PEÑA",
+    "PENA ",
+    "peñas",
+    "SOMLIRA",
+    "A",
+    "B",
+    "AB",
+]
+TEXTS = [
+    *BLANKS,
+    "true",
+    "{x}",
+    "[1]",
+    " d'alto-sur 3ra s.a. ",
+    'a "b"; c',
+    ':1.50,"x":',
+    "ñandú ÁGIL",
+    "備考 𝒳",
+    "-",
+    "ab " * 120,
+]
 WRONG_KINDS = ["true", "false", "[]", "[2024]", "{}", '{"a":1}', "null"]
-BARE_NUMBERS = "0 9 901 901.0 4807.30 2022 2022.0 1e3 -3.50 1.00499999999999999999 9007199254740993 1790012345001".split()
+BARE_NUMBERS = (
+    "0 9 901 901.0 4807.30 2022 2022.0 1e3 -3.50 1.00499999999999999999 9007199254740993 1790012345001".split()
+)
 
 
 class Maker:
@@ -85,7 +135,13 @@ class Maker:
         if self.random.random() < 0.03:
             return self.one(*WRONG_KINDS, *BARE_NUMBERS[:2])
         if not isinstance(value, dict):
-            bare = value and value.replace(".", "", 1).isdigit() and value.isascii() and value[0] not in "0." and value[-1] != "."
+            bare = (
+                value
+                and value.replace(".", "", 1).isdigit()
+                and value.isascii()
+                and value[0] not in "0."
+                and value[-1] != "."
+            )
             written = value if bare and self.one(True, False) else json.dumps(value, ensure_ascii=self.one(True, False))
             return self.mostly([written], BARE_NUMBERS, 0.04)
         members = [(name, child) for name, child in value.items() for _ in range(self.mostly([1], [0, 0, 2], 0.08))]
@@ -94,25 +150,38 @@ class Maker:
         return "{" + ",".join(f"{json.dumps(name)}{gap}:{gap}{self.json(child)}{gap}" for name, child in members) + "}"
 
     def entries(self, *names):
-        return {name: self.number() for name in self.random.sample([*names, "", "a.b", "Pesca ", "ñ"], self.random.randrange(5))}
+        return {
+            name: self.number()
+            for name in self.random.sample([*names, "", "a.b", "Pesca ", "ñ"], self.random.randrange(5))
+        }
 
     def place(self, province_code=None, canton_code=None):
-        codes = {province_code: self.mostly(["09", "03"], CODES), canton_code: self.mostly(["0901", "0902", None], CODES)}
+        codes = {
+            province_code: self.mostly(["09", "03"], CODES),
+            canton_code: self.mostly(["0901", "0902", None], CODES),
+        }
         names = {"provincia": self.province(), "canton": self.mostly(CANTONS, BLANKS, 0.1)}
         return names | {name: value for name, value in codes.items() if name}
 
     def tax_number(self):
-        return self.mostly([f"09{self.random.randrange(90):08}001"], [*BLANKS, " 0900000001001\xa0", "123", "09000000010011", "09-1", "١" * 13])
+        return self.mostly(
+            [f"09{self.random.randrange(90):08}001"],
+            [*BLANKS, " 0900000001001\xa0", "123", "09000000010011", "09-1", "١" * 13],
+        )
 
     def company(self):
         odd = [*BLANKS, "0", "0012", "12.0", "s/n", "9007199254740993", "9007199254740992", "9223372036854775808", "-5"]
         return self.mostly([str(self.random.randrange(1, 90))], odd, 0.12)
 
     def content(self, indicator):
-        census = self.place("codigo_provincia") | {"sexo": self.text("Mujer"), "rango_edad": self.mostly(["15-19"], BLANKS)}
+        census = (
+            self.place("codigo_provincia") | {"sexo": self.text("Mujer"), "rango_edad": self.mostly(["15-19"], BLANKS)}
+        )
         matrix = {name: self.text("01", "02") for name in ("codigo_cie", "seccion", "industria", "unidad")}
         gdp = ("pib_real_millones", "poblacion_total", "pib_pc_real_usd", "pib_pc_nominal_usd")
-        school = {name: self.text("A", "B") for name in ("nombre", "zona", "parroquia", "nivel_educacion", "sostenimiento")}
+        school = {
+            name: self.text("A", "B") for name in ("nombre", "zona", "parroquia", "nivel_educacion", "sostenimiento")
+        }
         match indicator.split("_")[0]:
             case "PRECIO" | "RIESGO":
                 return {"fecha_fiscal": self.day(), "valor": self.number()}
@@ -122,13 +191,28 @@ class Maker:
                 return {"periodo_fiscal": self.day(2200), "fecha_publicacion": self.day(2200), "metricas": indexes}
             case "PIB":
                 growth = {"tasa_variacion_anual": self.one("0", "2", "-1", self.number(4))}
-                return {"anio_fiscal": self.year(), "anio": self.year()} | {name: self.number() for name in gdp} | growth
+                return (
+                    {"anio_fiscal": self.year(), "anio": self.year()} | {name: self.number() for name in gdp} | growth
+                )
             case "INEC":
-                rates = {name: self.number() for name in ("nacional_total", "area_urbana", "area_rural", "sexo_hombre", "sexo_mujer")}
+                rates = {
+                    name: self.number()
+                    for name in ("nacional_total", "area_urbana", "area_rural", "sexo_hombre", "sexo_mujer")
+                }
                 period = {"anio_fiscal": self.year(), "mes_fiscal": self.mostly(["3", "12"], [*NUMBERS, "13"])}
-                return period | {"periodo_original": self.text("dic-07"), "nombre_indicador": self.text("Empleo"), "metricas": rates}
+                return (
+                    period
+                    | {
+                        "periodo_original": self.text("dic-07"),
+                        "nombre_indicador": self.text("Empleo"),
+                        "metricas": rates,
+                    }
+                )
             case "VAB":
-                return self.place("codigo_provincia", "codigo_canton") | {"anio": self.year(), "sectores": self.entries("pesca", "minas")}
+                return (
+                    self.place("codigo_provincia", "codigo_canton")
+                    | {"anio": self.year(), "sectores": self.entries("pesca", "minas")}
+                )
             case "MATRIZ":
                 return matrix | {"anio": self.year(), "valor": self.number()}
             case "CENSO":
@@ -149,19 +233,37 @@ class Maker:
                     "periodo_reporte": self.text("2026-01", "2026-02", "2026-04"),
                     "empresa_metadata": names | numbers | {"situacion_legal": self.text("ACTIVA", "ACTIVA", "Activa")},
                     "ubicacion": self.place(),
-                    "financiero_ciiu": activity | {"capital_suscrito": self.number(), "ultimo_balance_anio": self.year()},
+                    "financiero_ciiu": activity | {
+                        "capital_suscrito": self.number(),
+                        "ultimo_balance_anio": self.year(),
+                    },
                 }
             case "REMESAS":
-                return {"periodo": self.day(3), "codigo_canton": self.mostly(["0901"], CODES), "canales": self.entries("giro")}
+                return {
+                    "periodo": self.day(3),
+                    "codigo_canton": self.mostly(["0901"], CODES),
+                    "canales": self.entries("giro"),
+                }
         return {"a.b": self.text("x"), "a": {"b": self.text("y"), "": {"c": {"d": {"e": self.number()}}}}}
 
     def payload(self, indicator):
         text = self.json(self.content(indicator))
-        broken = [text[:-1], f"{text} x", f"{text},{text}", f"{text}]", text.replace('"', "'"), '{"valor":NaN}', '{"valor":01}', ""]
+        broken = [
+            text[:-1],
+            f"{text} x",
+            f"{text},{text}",
+            f"{text}]",
+            text.replace('"', "'"),
+            '{"valor":NaN}',
+            '{"valor":01}',
+            "",
+        ]
         return self.mostly([text, text, f" {text}\n"], broken, 0.05)
 
     def landing_records(self):
-        indicators = [*EXPANDED, "REMESAS_CANTONALES", "riesgo_pais"] * 40 + ["SUPERCIAS_DIRECTORIO", "VAB_CANTONAL_CIIU"] * 60
+        indicators = (
+            [*EXPANDED, "REMESAS_CANTONALES", "riesgo_pais"] * 40 + ["SUPERCIAS_DIRECTORIO", "VAB_CANTONAL_CIIU"] * 60
+        )
         self.random.shuffle(indicators)
         for number, indicator in enumerate(indicators):
             payload = self.payload(indicator)
@@ -175,7 +277,9 @@ class Maker:
                 "detalle_error": self.one(None, "sin respuesta"),
                 "datos_json": payload,
                 "dato_clave": f"k{number}" if number < 40 else f"{self.one('a', 'B', 'ñ', 'ﬁ', '𝒳', ' ')}{number}",
-                "hash_contenido": self.one("h1", "") if number < 40 else self.mostly([digest], ["", digest.upper(), "h2"]),
+                "hash_contenido": self.one("h1", "") if number < 40 else self.mostly(
+                    [digest], ["", digest.upper(), "h2"]
+                ),
             }
 
     def statement(self, indicator, key):
@@ -192,27 +296,48 @@ class Maker:
             (["'COMPLETO'", "'INCOMPLETO'", "NULL", "''"], ["'completo'", "' COMPLETO'"]),
             (["'0'", "1", "null", "'-3'"], ["'+32767'", "32768", "'1.0'", "' 1'"]),
             (["null", quoted("it's cut, (values) here")], [quoted("ñ" * 4000), quoted("e" * 4001), "'null'"]),
-            ([quoted(f'"{escaped}"'), quoted(f' \\"{escaped}\\" '), quoted(payload)], ["null", "'null'", "'\"'", "7", "'\"\"'"]),
+            (
+                [quoted(f'"{escaped}"'), quoted(f' \\"{escaped}\\" '), quoted(payload)],
+                ["null", "'null'", "'\"'", "7", "'\"\"'"],
+            ),
             ([quoted(key)], ["''", quoted("k" * 201), quoted(f" {key}")]),
             (["'h1'", "'h2'", "'H1'", "''", "null"], [quoted("f" * 33)]),
         ]
         values = [self.mostly(sound, odd, 0.05) for sound, odd in choices]
         values[2] = self.mostly([values[2]], ["TO_DATE ( '31/12/50' , 'DD/MM/RR' )"], 0.1)
         listed = self.one(",", ", ", "\t,\xa0").join(self.mostly([values], [values[:8], [*values, "'extra'"]], 0.06))
-        start = self.one("Insert into TAB_CONSOLIDADO (ID,INDICADOR) values (", " \tINSERT INTO tab_consolidado VALUES( ")
+        start = self.one(
+            "Insert into TAB_CONSOLIDADO (ID,INDICADOR) values (", " \tINSERT INTO tab_consolidado VALUES( "
+        )
         line = start + listed + self.mostly([");", ")", " ) ;\r"], ["", "); commit;", "));"], 0.06)
-        return self.mostly([line], [line[: len(line) // 2], "", "commit;", f"-- {line}", "insert into other values (1);"], 0.08)
+        return self.mostly(
+            [line], [line[: len(line) // 2], "", "commit;", f"-- {line}", "insert into other values (1);"], 0.08
+        )
 
     def dump_lines(self, landing):
-        keys = [(row["indicador"], row["dato_clave"]) for row in landing[:25]] + [(name, "new'key") for name in EXPANDED]
+        keys = (
+            [(row["indicador"], row["dato_clave"]) for row in landing[:25]] + [(name, "new'key") for name in EXPANDED]
+        )
         for number in range(300):
             line = self.statement(*self.mostly(keys, keys[:1], 0.33))
             yield {"row_id": 1000 * number - 7, "archivo": f"export_{number // 80}.sql", "linea": line}
 
     def refresh_calls(self):
-        names = ["RIESGO_PAIS", "riesgo_pais", "TODOS", "REMESAS_CANTONALES", "MATRIZ_EMPLEO_VAB", "nadie", " ", "", "7"]
+        names = [
+            "RIESGO_PAIS",
+            "riesgo_pais",
+            "TODOS",
+            "REMESAS_CANTONALES",
+            "MATRIZ_EMPLEO_VAB",
+            "nadie",
+            " ",
+            "",
+            "7",
+        ]
         for number in range(60):
-            body = self.mostly([self.json({"indicador": self.one(*names)})], [None, "", '{"indicador": ', '{"indicador":"X"} y'])
+            body = self.mostly(
+                [self.json({"indicador": self.one(*names)})], [None, "", '{"indicador": ', '{"indicador":"X"} y']
+            )
             yield {"call_id": number, "recibido": self.time(), "cuerpo": body}
 
     def sheet_cells(self, sheet):
@@ -232,9 +357,15 @@ class Maker:
                 for number in range(1, 36):
                     cells = self.sheet_cells(sheet)
                     if (sheet, number) == ("vab", 9):
-                        cells = ["COD. 2001", "Provincia", *self.random.sample(["2022", "2024 (p)", "Notas", None, "x20229", "2022"], 6)]
+                        cells = [
+                            "COD. 2001",
+                            "Provincia",
+                            *self.random.sample(["2022", "2024 (p)", "Notas", None, "x20229", "2022"], 6),
+                        ]
                     if (delivery, sheet, number) != (30, "vab", 9):
-                        rows.append({"row_id": len(rows), "entrega": delivery, "hoja": sheet, "fila": number, "celdas": cells})
+                        rows.append(
+                            {"row_id": len(rows), "entrega": delivery, "hoja": sheet, "fila": number, "celdas": cells}
+                        )
         return rows
 
     def line(self, values):
@@ -253,7 +384,9 @@ class Maker:
                 for number in range(1, length + 1):
                     value = self.one("5", (self.number() or "").replace(".", ","))
                     line = self.line([self.day(self.one(6, 60)), value])
-                    rows.append({"row_id": len(rows), "entrega": delivery, "archivo": name, "fila": number, "linea": line})
+                    rows.append(
+                        {"row_id": len(rows), "entrega": delivery, "archivo": name, "fila": number, "linea": line}
+                    )
         return rows
 
     def registry_field(self, header):
@@ -268,17 +401,37 @@ class Maker:
         for file in range(5):
             header = self.random.sample([*HEADERS, "Zona", "AMIE", "a;b", "Canton"], 28 if file % 2 else 24)
             lines = {number: "Nota;;" for number in range(1, 11)}
-            lines |= {3: {}, 4: {11: ""}}.get(file, {11: ";".join(f'"{name}"' if ";" in name or file == 2 else name for name in header)})
-            lines |= {number: self.line([self.registry_field(name) for name in header]) for number in range(12, 50 if file < 3 else 15)}
+            lines |= {3: {}, 4: {11: ""}}.get(
+                file, {11: ";".join(f'"{name}"' if ";" in name or file == 2 else name for name in header)}
+            )
+            lines |= {
+                number: self.line([self.registry_field(name) for name in header])
+                for number in range(12, 50 if file < 3 else 15)
+            }
             for number, line in lines.items():
                 rows.append({"row_id": len(rows), "lote": file, "fila": number, "linea": line})
         return rows
 
     def school_history(self):
         places = ("zona", "canton", "cod_canton", "parroquia", "cod_parroquia", "regimen_escolar")
-        coded = dict(tipo_educacion="Ordinaria", sostenimiento="Fiscal", area="Rural", modallidad="Presencial", jornada="Matutina")
+        coded = dict(
+            tipo_educacion="Ordinaria",
+            sostenimiento="Fiscal",
+            area="Rural",
+            modallidad="Presencial",
+            jornada="Matutina",
+        )
         counts = [f"{who}_{sex}" for who in ("docentes", "estudiantes") for sex in ("femenino", "masculino")]
-        periods = [*BLANKS, "2022-2023", " 2022-2023\xa0Inicio", "2022-2023Inicio", "2022-2023 Inicio ", "2022-2024", " Inicio", "2008-2009"]
+        periods = [
+            *BLANKS,
+            "2022-2023",
+            " 2022-2023\xa0Inicio",
+            "2022-2023Inicio",
+            "2022-2023 Inicio ",
+            "2022-2024",
+            " Inicio",
+            "2008-2009",
+        ]
         for number in self.random.sample(range(5000), 400):
             year = self.one(2009, 2015, 2016, 2020, 2022, 2022, 2023)
             yield {
@@ -306,25 +459,48 @@ class Maker:
                 "ingresos_ventas": self.mostly([self.number(size)], ["0", "100"]),
                 **{name: self.number(size) for name in ("activos", "patrimonio", "utilidad_an_imp")},
                 "n_empleados": self.number(size**0.4),
-                **{name: self.number() for name in ("costos_ventas", "gastos_financieros", "impuesto_renta", "inventarios")},
+                **{
+                    name: self.number()
+                    for name in ("costos_ventas", "gastos_financieros", "impuesto_renta", "inventarios")
+                },
             }
             yield from [row] * self.mostly([1], [2, 3], 0.1)
 
     def company_directory(self):
         for _ in range(110):
             row = {"expediente": self.company(), "ruc": self.tax_number(), "nombre": self.text("CASA S.A.", None)}
-            row |= {"tipo": self.text("ANÓNIMA"), "pro_codigo": self.mostly(["09", "09", "03"], CODES), "provincia": self.province()}
+            row |= {
+                "tipo": self.text("ANÓNIMA"),
+                "pro_codigo": self.mostly(["09", "09", "03"], CODES),
+                "provincia": self.province(),
+            }
             yield from self.mostly([[row]], [[row, row], [row, row | {"nombre": None, "pro_codigo": "01"}]])
 
     def census_counts(self):
         for _ in range(80):
-            row = {"provincia": self.province(), "canton": self.text(*CANTONS), "sector_censal": "1", "grupo_edad": "15-19"}
-            row |= {"sexo": self.text(" Mujer"), "rama_actividad": self.text("arte.y.ocio"), "total_personas": self.number()}
+            row = {
+                "provincia": self.province(),
+                "canton": self.text(*CANTONS),
+                "sector_censal": "1",
+                "grupo_edad": "15-19",
+            }
+            row |= {
+                "sexo": self.text(" Mujer"),
+                "rama_actividad": self.text("arte.y.ocio"),
+                "total_personas": self.number(),
+            }
             yield self.mostly([row], [dict.fromkeys(row, self.one(*BLANKS))], 0.1)
 
 
 def province_codes():
-    pairs = [("VALDORIA", "09"), ("CAÑAVELDA", "03"), ("LOS ÁLMEROS", "12"), (" Los Almeros", "11"), ("FRANJA", "90"), ("", "00")]
+    pairs = [
+        ("VALDORIA", "09"),
+        ("CAÑAVELDA", "03"),
+        ("LOS ÁLMEROS", "12"),
+        (" Los Almeros", "11"),
+        ("FRANJA", "90"),
+        ("", "00"),
+    ]
     return [{"provincia": name, "cod_provincia": code} for name, code in pairs]
 
 
@@ -337,7 +513,11 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> Path:
     """Write all eleven raw tables in shuffled order, or with ``empty`` only their schemas."""
     maker = Maker(seed)
     landing = list(maker.landing_records())
-    tables = {"province_codes": province_codes(), "landing_records": landing, "dump_lines": list(maker.dump_lines(landing))}
+    tables = {
+        "province_codes": province_codes(),
+        "landing_records": landing,
+        "dump_lines": list(maker.dump_lines(landing)),
+    }
     for name in ("refresh_calls", "sheet_rows", "series_lines", "registry_lines", "school_history", "census_counts"):
         tables[name] = list(getattr(maker, name)())
     tables |= {"company_ranking": list(maker.company_ranking()), "company_directory": list(maker.company_directory())}
