@@ -13,7 +13,7 @@ from graphlib import TopologicalSorter
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from statlake.concurrency import run_together
 from statlake.session import is_local
@@ -34,6 +34,11 @@ class Relation:
     primary_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def text_keys(self) -> set[str]:
+        texts = {name for name, data_type in self.rows.dtypes if data_type == "string"}
+        return texts & {*self.primary_key, *self.foreign_keys}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -63,7 +68,7 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=dict(self.properties))
+        return self.spark.read.jdbc(self.url, name, properties={**self.properties, "preferTimestampNTZ": "true"})
 
     def replace_all(self, relations: Sequence[Relation]) -> dict[str, int]:
         """Replace the content of all relations or of none, creating missing tables with their keys.
@@ -93,11 +98,12 @@ class Database:
         task writes again. The count shows that, and the load starts over.
         """
         expected = relation.rows.count()
+        definitions = ", ".join(self._column_definitions(Relation(relation.name, relation.rows)))
         options = {**self.properties, "numPartitions": str(self.connections_per_table), "batchsize": "10000"}
         with self._connect() as connection:
             for _ in range(STAGING_ATTEMPTS):
                 name = f"staging_{uuid.uuid4().hex}"
-                _update(connection, f"CREATE TABLE {name} ({', '.join(self._column_definitions(relation))})")
+                _update(connection, f"CREATE TABLE {name} ({definitions})")
                 connection.commit()
                 created.append(name)
                 relation.rows.write.jdbc(self.url, name, "append", options)
@@ -112,20 +118,21 @@ class Database:
                 _update(connection, f"CREATE TABLE {relation.name} ({', '.join(definitions)})")
         for relation in reversed(ordered):
             _update(connection, f"DELETE FROM {relation.name}")
-        counts = {}
-        for relation, source in zip(ordered, staged):
-            columns = self._quoted(*relation.rows.columns)
-            counts[relation.name] = _update(
-                connection, f"INSERT INTO {relation.name} ({columns}) SELECT {columns} FROM {source}"
-            )
+        counts = {
+            relation.name: _update(connection, self._copy(relation, source))
+            for relation, source in zip(ordered, staged)
+        }
         connection.commit()
         return counts
 
+    def _copy(self, relation: Relation, source: str) -> str:
+        columns = self._quoted(*relation.rows.columns)
+        return f"INSERT INTO {relation.name} ({columns}) SELECT {columns} FROM {source}"
+
     def _column_definitions(self, relation: Relation) -> list[str]:
         definitions = []
         for column in relation.rows.schema:
-            is_key = column.name in (*relation.primary_key, *relation.foreign_keys)
-            sql_type = KEY_TEXT_TYPE if is_key and column.dataType == StringType() else self._sql_type(column.dataType)
+            sql_type = KEY_TEXT_TYPE if column.name in relation.text_keys else self._sql_type(column.dataType)
             required = " NOT NULL" if column.name in relation.primary_key else ""
             definitions.append(f"{self._quoted(column.name)} {sql_type}{required}")
         return definitions

@@ -1,10 +1,17 @@
 """Loading raw tables into plain Python, and comparing a query's rows with expected ones."""
 
+import io
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 
+from statlake.concurrency import run_together
+
 
 class Dataset(dict):
     """A folder of raw tables. Indexing it by a table's name gives that table's rows as dicts."""
@@ -50,5 +57,47 @@ def assert_same_rows(actual, expected):
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         differences = {name: (found[name], wanted[name]) for name in names if not _same(found[name], wanted[name])}
-        assert not differences, f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
+        assert not differences, f"found and expected differ in {differences} of {found}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+
+
+def run_sql(statement, tables):
+    with duckdb.connect() as database:
+        for path in Path(tables.folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_equals_sql(found, statement, tables):
+    """Compare an Arrow table's columns, types and rows with what DuckDB gives for a statement."""
+    expected = run_sql(statement, tables)
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(found.to_pylist(), expected.to_pylist())
+
+
+def tuples(frame):
+    """A frame's rows as plain tuples in a fixed order, nulls first."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def snapshot(warehouse):
+    """The rows of every stored table."""
+    names = warehouse.names()
+    return dict(zip(names, run_together(warehouse.spark, (partial(tuples, warehouse.read(name)) for name in names))))
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def run_ahead(request, test_name, parameter, work):
+    """Start ``work`` for all selected cases of a parametrized test, and return their futures by parameter value.
+
+    Queries on tiny tables mostly wait for planning, so running a few at a time shortens the suite a lot.
+    """
+    pool = ThreadPoolExecutor(4)
+    request.addfinalizer(partial(pool.shutdown, cancel_futures=True))
+    values = [item.callspec.params[parameter] for item in request.session.items if item.originalname == test_name]
+    return {value: pool.submit(work, value) for value in values}
