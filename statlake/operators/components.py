@@ -10,13 +10,14 @@ def link_by_shared_token(holdings: DataFrame, item: str, token: str) -> DataFram
     """Edges ``(node, neighbour)`` that connect all items holding the same token.
 
     Each holder is linked to the token's smallest holder only, so a token that n items share gives n edges, not n².
+    The smallest holders are staged, because Spark can't split a hot key in a join directly on an aggregate.
     """
     shared = (
         holdings.groupBy(token)
         .agg(F.min(item).alias("neighbour"), F.max(item).alias("_greatest"))
         .where(F.col("neighbour") != F.col("_greatest"))
     )
-    return holdings.join(shared, token).select(F.col(item).alias("node"), "neighbour")
+    return holdings.join(stage(shared), token).select(F.col(item).alias("node"), "neighbour")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

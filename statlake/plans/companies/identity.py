@@ -58,7 +58,7 @@ def identity_groups(directory: DataFrame, companies: DataFrame) -> DataFrame:
     return (
         links.groupBy("expediente")
         .count()
-        .join(members.join(groups, "component"), "expediente", "left")
+        .join(members.join(stage(groups), "component"), "expediente", "left")
         .select(
             "expediente",
             F.coalesce("group_id", "expediente").alias("group_id"),

@@ -59,25 +59,23 @@ def stage_records(
 
 
 def upsert_records(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame], batch_is_later: bool = True) -> None:
-    """Extend the dimensions, upsert the tables and quarantine skipped records, all in one transaction.
+    """Extend the dimensions and quarantine skipped records, then upsert the tables, all in one transaction.
 
-    No reader can therefore see a fact before its dimension rows, and the writes are free to run side by side. See
-    :func:`statlake.operators.merge.upsert` for ``batch_is_later``.
+    See :func:`statlake.operators.merge.upsert` for ``batch_is_later``.
     """
     if not records:
         return
     dated = [rows for table, rows in records.items() if table.dated]
     located = [rows for table, rows in records.items() if table.place]
+    preparations = [
+        partial(dimensions.extend_time, warehouse, dated),
+        partial(dimensions.extend_geography, warehouse, located),
+        partial(_quarantine, warehouse, records),
+    ]
+    upserts = [partial(_upsert_table, warehouse, table, rows, batch_is_later) for table, rows in records.items()]
     with warehouse.transaction():
-        new_days, new_places, quarantined, *_ = run_together(
-            warehouse.spark,
-            [
-                partial(dimensions.extend_time, warehouse, dated),
-                partial(dimensions.extend_geography, warehouse, located),
-                partial(_quarantine, warehouse, records),
-                *(partial(_upsert_table, warehouse, table, rows, batch_is_later) for table, rows in records.items()),
-            ],
-        )
+        new_days, new_places, quarantined = run_together(warehouse.spark, preparations)
+        run_together(warehouse.spark, upserts)
     names = ", ".join(table.name for table in records)
     log.info(
         "expanded %s: %d new dates, %d new places, %d records quarantined", names, new_days, new_places, quarantined

@@ -88,7 +88,7 @@ _HEADLINE_SERIES = union(
 )
 KPI_CARDS = f"""
     SELECT *, lag(fecha) OVER series AS fecha_anterior, lag(valor) OVER series AS valor_anterior,
-        valor - lag(valor) OVER series AS cambio
+        (valor - lag(valor) OVER series)::DECIMAL(18,4) AS cambio
     FROM ({_HEADLINE_SERIES}) WHERE valor IS NOT NULL AND fecha <= DATE '{AS_OF}'
     WINDOW series AS (PARTITION BY serie ORDER BY fecha)
     QUALIFY fecha = max(fecha) OVER (PARTITION BY serie)

@@ -2,14 +2,16 @@
 
 Spark writes every result to a new folder. A small numbered commit file then lists the paths that make up each table,
 and readers follow the latest one. A job that stops half-way has therefore changed nothing and can simply run again.
-Nothing is overwritten or deleted here. One job writes to a warehouse at a time.
+Nothing is overwritten or deleted here. Of two jobs that change the same table at once, the second is refused.
 """
 
 import json
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,11 @@ from statlake.operators.joins import seen_in, unseen_in
 from statlake.sources import files
 from statlake.sources.scratch import scratch_path, write_measured
 
+# The schema and the paths of each table.
+Entries = dict[str, dict]
+
+_COMMITTING = threading.Lock()
+
 
 class Warehouse:
     """The tables stored under one root folder."""
@@ -27,7 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self._draft: dict[str, dict] | None = None
+        self._draft: ContextVar[Entries | None] = ContextVar("draft", default=None)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -51,19 +58,21 @@ class Warehouse:
     def transaction(self) -> Iterator[None]:
         """Make all changes inside the block visible together, or none if it fails.
 
-        This object reads its own pending changes. A block inside another one joins the outer transaction.
+        The block reads its own pending changes. A block inside another one joins the outer transaction, and so do
+        actions started by :func:`statlake.concurrency.run_together`.
         """
-        if self._draft is not None:
+        if self._draft.get() is not None:
             yield
             return
-        version, committed = self._latest_commit()
-        self._draft = dict(committed)
+        _, before = self._latest_commit()
+        draft = dict(before)
+        outside = self._draft.set(draft)
         try:
             yield
-            if self._draft != committed:
-                files.create_text(self.spark, f"{self.root}/_commits/{version + 1:012}.json", json.dumps(self._draft))
         finally:
-            self._draft = None
+            self._draft.reset(outside)
+        if changes := {name: entry for name, entry in draft.items() if entry != before.get(name)}:
+            self._commit(changes, before)
 
     def create(self, name: str, schema: str, seed: str | None = None) -> None:
         """Create a table unless it exists: empty, or from unpartitioned Parquet that is neither copied nor changed."""
@@ -128,7 +137,8 @@ class Warehouse:
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
@@ -137,12 +147,20 @@ class Warehouse:
 
     def _point(self, name: str, schema: StructType, paths: list[str]) -> None:
         with self.transaction():
-            self._draft[name] = {"schema": schema.jsonValue(), "paths": paths}
+            self._draft.get()[name] = {"schema": schema.jsonValue(), "paths": paths}
+
+    def _entries(self) -> Entries:
+        draft = self._draft.get()
+        return self._latest_commit()[1] if draft is None else draft
 
-    def _entries(self) -> dict[str, dict]:
-        return self._latest_commit()[1] if self._draft is None else self._draft
+    def _commit(self, changes: Entries, before: Entries) -> None:
+        with _COMMITTING:
+            version, current = self._latest_commit()
+            if clashes := [name for name in changes if current.get(name) != before.get(name)]:
+                raise RuntimeError(f"another job has changed {clashes} in the meantime; run this one again")
+            files.create_text(self.spark, f"{self.root}/_commits/{version + 1:012}.json", json.dumps(current | changes))
 
-    def _latest_commit(self) -> tuple[int, dict[str, dict]]:
+    def _latest_commit(self) -> tuple[int, Entries]:
         path = next(files.matches(self.spark, f"{self.root}/_commits/*.json"), None)
         if path is None:
             return 0, {}

@@ -37,11 +37,15 @@ def test_a_failed_write_undoes_the_whole_transaction(spark, warehouse):
     assert snapshot(warehouse) == {"a": [(0,)]}
 
 
-def test_of_two_writers_the_second_is_refused(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction():
+def test_writers_clash_only_over_the_same_table(spark, warehouse):
+    other_writer = Warehouse(spark, warehouse.root)
+    with warehouse.transaction():
         warehouse.create("mine", "id long")
-        Warehouse(spark, warehouse.root).create("theirs", "id long")
-    assert warehouse.names() == ["theirs"]
+        other_writer.create("theirs", "id long")
+    with pytest.raises(RuntimeError, match="another job"), warehouse.transaction():
+        warehouse.append("mine", spark.range(5))
+        other_writer.append("mine", spark.range(1))
+    assert snapshot(warehouse) == {"mine": [(0,)], "theirs": []}
 
 
 def test_a_rewrite_touches_only_the_files_of_its_keys(spark, warehouse):
