@@ -27,10 +27,13 @@ class Length:
 def repeated_keys(frame: DataFrame, key: Mapping[str, Column], compared: Sequence[str] = ()) -> DataFrame:
     """The keys without nulls that several rows hold.
 
-    ``row_count`` counts those rows, and ``variants`` how many of them differ in the compared columns.
+    ``row_count`` counts those rows, and ``variants`` how many of them differ in the compared columns. A 128-bit
+    fingerprint stands for those columns, so that only keys are shuffled and not whole rows.
     """
-    values = [column(name).alias(f"_value_{index}") for index, name in enumerate(compared)]
-    keyed = evaluated_once(frame.select(*(value.alias(name) for name, value in key.items()), *values))
+    # The hash skips nulls, so their positions go into it as well.
+    content = [part for name in compared for part in (column(name).isNull(), column(name))]
+    fingerprint = [F.xxhash64(F.lit(half), *content).alias(f"_fingerprint_{half}") for half in (1, 2)]
+    keyed = evaluated_once(frame.select(*(value.alias(name) for name, value in key.items()), *fingerprint))
     keyed = keyed.dropna(subset=list(key))
     variants = keyed.groupBy(*keyed.columns).count()
     totals = variants.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))

@@ -1,6 +1,7 @@
 """The job that replaces the clean tables from a folder of deliveries and verifies what it stored."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -104,16 +105,19 @@ def replace_table(warehouse: Warehouse, table: CleanTable, raw: DataFrame) -> Su
         if summary.rows != written:
             raise ConstraintError(f"{table.name} reads back with {summary.rows} rows, but {written} were written")
         if table.rejects:
-            replace_rejects(warehouse, table, raw)
+            summary.figures["rejected"] = replace_rejects(warehouse, table, raw)
     log.info("%s: %s", table.name, summary)
     return summary
 
 
 def replace_rejects(warehouse: Warehouse, table: CleanTable, raw: DataFrame) -> dict[str, int]:
-    """Store the raw rows that the table leaves out, and count them by reason."""
+    """Store the raw rows that the table leaves out, and count them by reason, which starts with the field at fault."""
     warehouse.replace(table.quarantine, table.rejects(raw))
     reasons = dict(warehouse.read(table.quarantine).groupBy("reason").count().collect())
-    log.info("%s: rows rejected by reason: %s", table.source, reasons)
+    fields = Counter()
+    for reason, rows in reasons.items():
+        fields[reason.partition("_")[0]] += rows
+    log.info("%s: rows with an invalid field: %s; by reason: %s", table.source, dict(fields), reasons)
     return reasons
 
 

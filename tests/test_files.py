@@ -1,6 +1,7 @@
 """Reading deliveries as files. The damaged bytes are made up for the tests."""
 
 import csv
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from statlake.plans.silver.job import clean_tables, refresh_group, replace_table
 from statlake.sources.delimited import read_lines, scan_delimited
 from statlake.sources.tables import read_table
 from tests.model import schools, silver
-from tests.model.values import grouped
+from tests.model.values import grouped, known
 from tests.support import assert_same_rows, rows_of, tuples
 
 
@@ -117,6 +118,16 @@ def test_the_census_map_may_name_columns_that_the_file_lacks(spark, warehouse, c
     assert rows_of(warehouse.read("silver_census")) == [{"provincia": "Valdoria", "personas": 7.0, "anio_censo": 2022}]
 
 
+def test_the_directory_reports_its_rejects_and_provinces(spark, warehouse, odd):
+    table = clean_tables(AS_OF)["silver_company_directory"]
+    summary = replace_table(warehouse, table, read_table(spark, odd.folder, table.source))
+    assert summary.figures == {
+        "provinces": len(set(known(silver.silver_company_directory(odd), "provincia"))),
+        "rejected": Counter(known(silver.directory_rejects(odd), "reason")),
+    }
+    assert summary.rows + warehouse.read(table.quarantine).count() == len(odd[table.source])
+
+
 def test_filings_keep_further_columns_and_report_their_years(spark, warehouse):
     raw = spark.createDataFrame(
         [("1", "2019.0", "5", None, "007")],
