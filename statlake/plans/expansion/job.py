@@ -15,7 +15,7 @@ from statlake.plans.expansion.catalog import INDICATORS, TABLES
 from statlake.plans.expansion.records import candidate_rows, read_records, skipped, with_dimension_ids
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.table import select_records
-from statlake.sources.scratch import stage
+from statlake.sources.scratch import scratch_block, stage
 from statlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,8 @@ def expand_landing(
 ) -> None:
     """Expand all indicators or some, and create whichever of the thirteen tables doesn't exist yet."""
     affected = [table for table in TABLES if indicators is None or set(table.indicators) & set(indicators)]
-    records = stage_records(select_records(landing, indicators, complete_only), affected, province_codes)
-    with warehouse.transaction():
+    with scratch_block(warehouse.spark), warehouse.transaction():
+        records = stage_records(select_records(landing, indicators, complete_only), affected, province_codes)
         upsert_records(warehouse, records, batch_is_later)
         for name, schema in (dimensions.SCHEMAS | {table.name: table.stored_schema for table in TABLES}).items():
             warehouse.create(name, schema)

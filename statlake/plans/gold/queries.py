@@ -21,10 +21,14 @@ from statlake.sources.scratch import stage
 from statlake.sources.tables import read_table
 
 
+def _staged(*frames: DataFrame) -> list[DataFrame]:
+    """Compute a view's inputs once, as they would be if stored. The views read them more than once."""
+    return run_together(frames[0].sparkSession, (partial(stage, frame) for frame in frames))
+
+
 def _typed_tables(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[DataFrame]:
-    """Expand tables once, for views that read them more than once."""
     landing = read_table(spark, data_dir, LANDING)
-    return run_together(spark, (partial(stage, expand(landing, table)) for table in tables))
+    return _staged(*(expand(landing, table) for table in tables))
 
 
 def dump_to_gold_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -39,16 +43,9 @@ def warehouse_database_publish(
     """Build the typed tables, the school star and the views, and load them into the dashboard's database."""
     database = database or Database.configured(spark)
     warehouse = seeded_warehouse(spark, data_dir)
-    with warehouse.transaction():
-        run_together(
-            spark,
-            [
-                partial(
-                    expand_landing, warehouse, warehouse.read(LANDING), read_table(spark, data_dir, "province_codes")
-                ),
-                partial(load_star, warehouse, read_table(spark, data_dir, "school_history")),
-            ],
-        )
+    province_codes, history = (read_table(spark, data_dir, name) for name in ("province_codes", "school_history"))
+    expansion = partial(expand_landing, warehouse, warehouse.read(LANDING), province_codes)
+    run_together(spark, [expansion, partial(load_star, warehouse, history)])
     return publish_warehouse(warehouse, database, as_of)
 
 
@@ -104,23 +101,20 @@ def gold_graduates_vs_companies(spark: SparkSession, data_dir: str) -> DataFrame
     earlier_namers = (catalog.VALUE_ADDED, catalog.CENSUS_OCCUPATION, catalog.CENSUS_ACTIVITY)
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
     records = stage_records(landing, [*earlier_namers, schools, companies], province_codes)
-    return provincial.graduates_vs_companies(
-        table_rows(records[schools], schools),
-        table_rows(records[companies], companies),
-        dimensions.places(list(records.values())),
-    )
+    facts = _staged(*(table_rows(records[table], table) for table in (schools, companies)))
+    return provincial.graduates_vs_companies(*facts, dimensions.places(list(records.values())))
 
 
 def gold_value_added_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value added by year, province and sector. Its records come first in naming places, so no others are read."""
     table = catalog.VALUE_ADDED
     records = stage_records(read_table(spark, data_dir, LANDING), [table])[table]
-    return provincial.value_added_by_sector(table_rows(records, table), dimensions.places([records]))
+    return provincial.value_added_by_sector(stage(table_rows(records, table)), dimensions.places([records]))
 
 
 def province_leading_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest sectors of each province and year, with their location quotients."""
-    return provincial.leading_sectors(expand(read_table(spark, data_dir, LANDING), catalog.VALUE_ADDED))
+    return provincial.leading_sectors(*_typed_tables(spark, data_dir, catalog.VALUE_ADDED))
 
 
 def value_added_vs_employment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,23 @@
 """The dashboard's views in DuckDB SQL."""
 
+from collections.abc import Sequence
+from operator import eq
+
+from statlake.functions.measures import Threshold
 from statlake.plans.edition import AS_OF
 from statlake.plans.expansion import sql as typed
+from statlake.plans.gold.national import CONTRACTION, CYCLE_CLASSES, DEEP_PESSIMISM, NO_SENTIMENT, SENTIMENT_CLASSES
+from statlake.plans.gold.provincial import CONCENTRATION_LEVELS, LOWEST_CONCENTRATION
 from statlake.plans.sql_terms import how_many, ratio, total, union
 
 _INDEXES = ("iee_global", "iee_comercio", "iee_manufactura", "iee_construccion", "iee_servicios")
 
 
+def _band(value: str, thresholds: Sequence[Threshold], otherwise: str) -> str:
+    steps = (f"WHEN {value} {'=' if test is eq else '>'} {bound} THEN '{label}'" for test, bound, label in thresholds)
+    return f"CASE {' '.join(steps)} WHEN {value} IS NOT NULL THEN '{otherwise}' END"
+
+
 def _province_names(places: str) -> str:
     return f"""
         SELECT cod_provincia, last(provincia ORDER BY places, provincia) AS provincia
@@ -23,9 +34,7 @@ LAST_EXTRACTION = f"""
 GDP_TREND = f"""
     WITH gdp AS ({typed.GDP_REAL}), nominal AS ({typed.GDP_NOMINAL})
     SELECT year(fecha)::INTEGER AS anio, fecha, pib_musd, pib_percapita, variacion_pct, pib_percapita_nominal_usd,
-        CASE WHEN variacion_pct > 2 THEN 'Crecimiento fuerte' ELSE
-            ['Contracción', 'Estancamiento', 'Crecimiento moderado'][sign(variacion_pct) + 2]
-        END AS clasificacion_ciclo,
+        {_band("variacion_pct", CYCLE_CLASSES, CONTRACTION)} AS clasificacion_ciclo,
         pib_percapita_nominal_usd - lag(pib_percapita_nominal_usd) OVER (ORDER BY fecha) AS var_percapita_usd,
         year(max(fecha) OVER ())::INTEGER AS ultimo_anio,
         (SELECT max(fecha_extraccion) FROM gdp) AS ultima_extraccion_pib,
@@ -64,12 +73,8 @@ EXPECTATIONS_VS_GDP = f"""
     )
     SELECT anio, pib_musd, variacion_pct AS variacion_pib_pct, pib_percapita, means.* EXCLUDE (anio),
         lag(iee_global_promedio) OVER (ORDER BY anio) AS iee_anio_anterior,
-        CASE sign(iee_global_promedio - 50)
-            WHEN 1 THEN if(iee_global_promedio > 55, 'Optimismo alto', 'Optimismo moderado')
-            WHEN 0 THEN 'Equilibrio'
-            WHEN -1 THEN if(iee_global_promedio > 45, 'Pesimismo moderado', 'Pesimismo alto')
-            ELSE 'Sin dato IEE'
-        END AS sentimiento_empresarial,
+        coalesce({_band("iee_global_promedio", SENTIMENT_CLASSES, DEEP_PESSIMISM)}, '{NO_SENTIMENT}')
+            AS sentimiento_empresarial,
         (SELECT max(fecha_extraccion) FROM months) AS ultima_extraccion_iee,
         max(fecha_extraccion) OVER () AS ultima_extraccion_pib
     FROM gdp LEFT JOIN means USING (anio)
@@ -127,6 +132,10 @@ def _sector_sums(condition: str) -> str:
     """
 
 
+_CONCENTRATION = " ".join(
+    f"WHEN (100 * amount - {bound} * of_nation) * sign(of_nation) > 0 THEN '{label}'"
+    for bound, label in CONCENTRATION_LEVELS.items()
+)
 VALUE_ADDED_BY_SECTOR = f"""
     SELECT anio, cod_provincia, provincia, sector,
         round(amount, 2)::DECIMAL(26,2) AS vab_miles_usd, round(of_nation, 2)::DECIMAL(26,2) AS vab_nacional_anio,
@@ -134,10 +143,7 @@ VALUE_ADDED_BY_SECTOR = f"""
         {ratio("amount", "of_sector", 26, 2, 100)} AS participacion_prov_en_sector_pct,
         rank() OVER (PARTITION BY anio ORDER BY of_province DESC NULLS LAST) AS ranking_provincia,
         {ratio("amount - previous", "previous", 26, 2, 100)} AS variacion_anual_pct,
-        CASE WHEN (5 * amount - of_nation) * sign(of_nation) > 0 THEN 'Alta concentración (>20%)'
-             WHEN (10 * amount - of_nation) * sign(of_nation) > 0 THEN 'Concentración media (10-20%)'
-             WHEN (20 * amount - of_nation) * sign(of_nation) > 0 THEN 'Concentración baja (5-10%)'
-             ELSE 'Concentración mínima (<5%)' END AS nivel_concentracion,
+        CASE {_CONCENTRATION} ELSE '{LOWEST_CONCENTRATION}' END AS nivel_concentracion,
         (SELECT max(fecha_extraccion) FROM ({typed.VALUE_ADDED})) AS ultima_extraccion
     FROM ({_sector_sums("fecha IS NOT NULL")})
     JOIN ({_province_names(typed.places(typed.VALUE_ADDED_RECORDS))}) USING (cod_provincia)

@@ -1,5 +1,6 @@
 """The clean tables in DuckDB SQL."""
 
+from statlake.functions.dates import MONTHS
 from statlake.plans.edition import AS_OF
 from statlake.plans.silver.education import COUNT_HEADERS, HEADERS
 from statlake.plans.sql_terms import clean, code, day, fields, how_many, integer, number, title, trimmed, union
@@ -61,8 +62,7 @@ _LABOUR_ROWS = rf"""
         SELECT row_id, entrega, celdas, {clean("celdas[3]")} AS indicador, {_cells(4, *_GROUPS)},
             lower({trimmed("celdas[2]")}) AS period_text,
             TRY_CAST(regexp_extract(period_text, '-(\d\d)$', 1) AS INTEGER) AS short_year,
-            list_position(string_split('ene feb mar abr may jun jul ago sep oct nov dic', ' '), period_text[:3])
-                AS month_number
+            list_position({list(MONTHS)}, period_text[:3]) AS month_number
         FROM sheet_rows WHERE hoja = 'enemdu' AND fila > 2 AND indicador IS NOT NULL
     )
 """

@@ -62,7 +62,7 @@ class Database:
             raise RuntimeError(f"executors can't reach an embedded database; set {URL_SETTING}")
         folder = urlparse(scratch_path(spark, "database")).path
         # Nothing in a throwaway database needs to reach the disk before a commit returns.
-        settings = {"stream.error.file": f"{folder}.log", "system.durability": "test", "storage.pageCacheSize": "8000"}
+        settings = {"stream.error.file": f"{folder}.log", "system.durability": "test"}
         for name, value in settings.items():
             spark._jvm.System.setProperty(f"derby.{name}", value)
         return cls(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)

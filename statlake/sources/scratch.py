@@ -13,30 +13,31 @@ from pyspark.sql import functions as F
 from statlake.session import is_local
 from statlake.sources.files import TemporaryFolder
 
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return TemporaryFolder(spark, shared or f"file://{tempfile.gettempdir()}")
+    return shared or f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, good until the application or :func:`scratch_block` ends."""
-    application = spark.sparkContext.applicationId
-    folder = _block_folder.get() or _application_folders.get(application)
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    folder = _block_folder.get() or _application_folders.get(owner)
     if folder is None:
-        folder = _application_folders.setdefault(application, _new_folder(spark))
+        folder = _application_folders.setdefault(owner, TemporaryFolder(spark, shared))
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
     """Remove whatever is staged inside the block when it ends, so that a long-running stream doesn't fill the disk."""
-    folder = _new_folder(spark)
+    folder = TemporaryFolder(spark, _shared_folder(spark))
     outer = _block_folder.set(folder)
     try:
         yield

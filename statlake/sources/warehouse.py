@@ -106,17 +106,18 @@ class Warehouse:
         All other files are carried over as they are, so a batch of new keys costs no rewrite of old rows.
         """
         stored = self.read(name)
-        present = touched = set(stored.inputFiles())
+        present = touched = set(map(unquote, stored.inputFiles()))
         if len(present) > 1:
             located = stored.select(*keys.columns, F.input_file_name().alias("_file"))
-            touched = {
-                row["_file"] for row in seen_in(located, keys, keys.columns).select("_file").distinct().collect()
-            }
-        rows = change(self._scan(stored.schema, sorted(map(unquote, touched))))
+            holders = seen_in(located, keys, keys.columns).select("_file").distinct()
+            touched = {unquote(path) for (path,) in holders.collect()}
+        if not touched <= present:
+            raise RuntimeError(f"the rows of {name} name files that its listing lacks: {sorted(touched - present)}")
+        rows = change(self._scan(stored.schema, sorted(touched)))
         self._check_columns(name, rows)
         path, written = self._write(name, rows)
         if written or touched:
-            self._point(name, rows.schema, [*sorted(map(unquote, present - touched)), path])
+            self._point(name, rows.schema, [*sorted(present - touched), path])
 
     def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
         """Gather the many small files that frequent batches leave into evenly sized ones, sorted inside if asked."""

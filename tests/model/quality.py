@@ -60,18 +60,19 @@ def check_required_values(tables):
 
 
 def check_value_domains(tables):
+    # The documented values of the coded columns.
     domains = {
-        "tipo_educacion": "Ordinaria|Especial|Popular Permanente",
-        "sostenimiento": "Fiscal|Particular|Fiscomisional|Municipal",
-        "modallidad": "Presencial|Semipresencial|A distancia",
-        "jornada": "Matutina|Vespertina|Nocturna|Completa",
-        "area": "Urbana|Rural",
+        "tipo_educacion": ("Ordinaria", "Especial", "Popular Permanente"),
+        "sostenimiento": ("Fiscal", "Particular", "Fiscomisional", "Municipal"),
+        "modallidad": ("Presencial", "Semipresencial", "A distancia"),
+        "jornada": ("Matutina", "Vespertina", "Nocturna", "Completa"),
+        "area": ("Urbana", "Rural"),
     }
     return [
         {"column_name": name, "bad_value": value, "row_count": count}
         for name, allowed in domains.items()
         for value, count in Counter(known(tables["school_history"], name)).items()
-        if value not in allowed.split("|")
+        if value not in allowed
     ]
 
 

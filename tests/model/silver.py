@@ -7,7 +7,9 @@ import regex
 
 from tests.model.values import at, clean, code, day, double, fields, grouped, integer, known, pick, title, trim
 
-MONTHS = "ene feb mar abr may jun jul ago sep oct nov dic".split()
+# Spanish month abbreviations, January first.
+MONTHS = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
+# The registry's wanted headers as the files spell them, and the names that they get.
 TEXT_HEADERS = {
     "Año_Lectivo": "ao_lectivo",
     "AMIE": "amie",
@@ -23,16 +25,18 @@ TEXT_HEADERS = {
     "Sostenimiento": "sostenimiento",
 }
 COUNT_HEADERS = {
-    **{
-        header: header.lower()
-        for header in ("Total_Docentes", "Total_Estudiantes", "Estudiantes_Femenino", "Estudiantes_Masculino")
-    },
-    **{f"Estudiantes{sex}TercerAñoBACH": f"bach3_{sex.lower()}" for sex in ("Femenino", "Masculino")},
-    **{
-        f"Estudiantes{sex}{outcome}TercerAñoBACH": f"bach3_{short}_{name}"
-        for sex, short in (("Femenino", "fem"), ("Masculino", "masc"))
-        for outcome, name in (("Promovidos", "promovidos"), ("NoPromovidos", "no_promovidos"), ("Abandono", "abandono"))
-    },
+    "Total_Docentes": "total_docentes",
+    "Total_Estudiantes": "total_estudiantes",
+    "Estudiantes_Femenino": "estudiantes_femenino",
+    "Estudiantes_Masculino": "estudiantes_masculino",
+    "EstudiantesFemeninoTercerAñoBACH": "bach3_femenino",
+    "EstudiantesMasculinoTercerAñoBACH": "bach3_masculino",
+    "EstudiantesFemeninoPromovidosTercerAñoBACH": "bach3_fem_promovidos",
+    "EstudiantesMasculinoPromovidosTercerAñoBACH": "bach3_masc_promovidos",
+    "EstudiantesFemeninoNoPromovidosTercerAñoBACH": "bach3_fem_no_promovidos",
+    "EstudiantesMasculinoNoPromovidosTercerAñoBACH": "bach3_masc_no_promovidos",
+    "EstudiantesFemeninoAbandonoTercerAñoBACH": "bach3_fem_abandono",
+    "EstudiantesMasculinoAbandonoTercerAñoBACH": "bach3_masc_abandono",
 }
 HEADERS = TEXT_HEADERS | COUNT_HEADERS
 

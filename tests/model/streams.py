@@ -1,8 +1,9 @@
 """What the streams' tables hold once all files have arrived."""
 
 from tests.model import gold, silver
-from tests.model.values import grouped, greatest, member, parse_json, pick
+from tests.model.values import greatest, grouped, member, parse_json, pick
 
+# The indicators that have a typed table.
 EXPANDED = """
     PRECIO_PETROLEO_WTI RIESGO_PAIS BCE_IEE_GLOBAL PIB_REAL_PER_CAPITA PIB_NOMINAL_PER_CAPITA INEC_ENEMDU_POBLACIONES
     VAB_CANTONAL_CIIU MATRIZ_EMPLEO_VAB MATRIZ_EMPLEO_TOTAL CENSO_RAMA_ACTIVIDAD CENSO_GRUPO_OCUPACION
