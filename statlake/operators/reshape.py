@@ -45,20 +45,22 @@ def align(
     series: str,
     value: str,
     names: Mapping[str, str],
+    row_id: str,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Set several series side by side, as a full outer join on the key would: ``names`` maps each to its column.
 
     A series that lacks a key gives null, and series that repeat one give every combination of their values. Spark
-    can't split a hot key of a full outer join. So a series' values for one key are dealt into slices of about
-    ``slice_rows``, and each combination of slices is a group of its own. The observations are read twice.
+    can't split a hot key of a full outer join. So a series' values for one key are dealt by their unique ``row_id``
+    into slices of about ``slice_rows``, and each combination of slices is a group of its own. That bounds the lists
+    collected here. The observations are read twice.
     """
     slices = {name: f"_slices_{index}" for index, name in enumerate(names)}
     counts = [F.ceil(F.count_if(F.col(series) == name) / slice_rows).alias(size) for name, size in slices.items()]
     hot_keys, any_hot = stage_counted(
         observations.groupBy(*key).agg(*counts).where(F.array_max(F.array(*slices.values())) > 1)
     )
-    cells = _deal(observations, hot_keys, key, series, slices) if any_hot else observations
+    cells = _deal(observations, hot_keys, key, series, slices, row_id) if any_hot else observations
     cell = [name for name in cells.columns if name.startswith("_slice")]
     lists = [F.collect_list(F.when(F.col(series) == name, F.struct(value))).alias(names[name]) for name in names]
     aligned = cells.groupBy(*key, *cell).agg(*lists)
@@ -71,10 +73,15 @@ def align(
 
 
 def _deal(
-    observations: DataFrame, hot_keys: DataFrame, key: Sequence[str], series: str, slices: Mapping[str, str]
+    observations: DataFrame,
+    hot_keys: DataFrame,
+    key: Sequence[str],
+    series: str,
+    slices: Mapping[str, str],
+    row_id: str,
 ) -> DataFrame:
     """Put each observation into one slice of its own series, and copy it to every slice of the others."""
-    lot = F.xxhash64(*observations.columns)
+    lot = F.xxhash64(row_id)
     cells = observations.join(hot_keys, list(key), "left")
     for index, (name, size) in enumerate(slices.items()):
         count = F.greatest(size, F.lit(1))

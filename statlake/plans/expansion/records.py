@@ -12,12 +12,11 @@ from statlake.operators.keys import date_key, hashed_key
 from statlake.operators.merge import collapse
 from statlake.plans.expansion import readers
 from statlake.plans.expansion.readers import Member, Reader
-from statlake.plans.expansion.specs import PLACE_KEY, Field, Place, Skip, TableSpec
+from statlake.plans.expansion.specs import PLACE_KEY, RECORD_ID, Field, Place, Skip, TableSpec
 from statlake.plans.landing.table import select_records
 from statlake.plans.provinces import with_province_code
 from statlake.sources.tables import spread
 
-RECORD_ID = ("id", "indicador", "dato_clave", "fecha_extraccion")
 # The codes under which records without a province or canton are filed.
 NO_PROVINCE, NO_CANTON = "00", "0000"
 
@@ -106,17 +105,13 @@ def _reading_steps(table: TableSpec, _application: str) -> list[list[Column]]:
         values["entries"] = member(payload, f"$.{table.entries.path}", "map<string,string>")
     faults = [F.when(is_faulty(field), field.name) for field in fields if field.skip != Skip.NEVER]
     reason = F.coalesce(*faults, F.lit(None).cast("string"))
+    source_if_skipped = F.when(reason.isNotNull(), source).alias("datos_json")
     record_id = list(map(F.col, RECORD_ID))
     return [
         [*record_id, source, payload, *found],
         [*record_id, source, payload, *texts],
         [*record_id, source, *map(F.col, names.values()), *(value.alias(name) for name, value in values.items())],
-        [
-            *record_id,
-            *map(F.col, values),
-            reason.alias("reason"),
-            F.when(reason.isNotNull(), source).alias("datos_json"),
-        ],
+        [*record_id, *map(F.col, values), reason.alias("reason"), source_if_skipped],
     ]
 
 

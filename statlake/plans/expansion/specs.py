@@ -11,6 +11,9 @@ from statlake.plans.expansion import readers
 from statlake.plans.expansion.readers import Reader
 
 PLACE_KEY = ("cod_provincia", "canton_key")
+# The columns that identify a landing record, and the other names that reading one takes for itself.
+RECORD_ID = ("id", "indicador", "dato_clave", "fecha_extraccion")
+_RESERVED = {*RECORD_ID, "datos_json", "payload", "entries", "reason", "first_record", "last_record"}
 
 
 class Skip(StrEnum):
@@ -78,6 +81,13 @@ class TableSpec:
     large: bool = False
 
     def __post_init__(self) -> None:
+        names = (
+            [field.name for field in self.fields] + ([self.entries.name, self.entries.value] if self.entries else [])
+        )
+        if unfit := [name for name in (self.name, *names) if not name.isidentifier() or name in _RESERVED]:
+            raise ValueError(f"{unfit} can't name a table or column")
+        if strangers := {field.fed_by for field in self.fields} - {None, *self.indicators}:
+            raise ValueError(f"{self.name} has columns fed by {strangers}, which aren't among its indicators")
         undeclared = set(self.key) - set(self.types)
         if undeclared or not self.key:
             raise ValueError(f"the key of {self.name} must be made of its columns, but is {self.key}")
@@ -146,10 +156,12 @@ class TableSpec:
 
 
 def _declared_field(field: Mapping[str, Any]) -> Field:
-    paths = field.get("members", [field["name"]])
+    if unknown := field.keys() - {"name", "type", "members", "missing", "skip", "refresh", "fed_by"}:
+        raise ValueError(f"field {field['name']} has unknown settings: {sorted(unknown)}")
+    paths, missing = field.get("members", [field["name"]]), field.get("missing")
     return Field(
         name=field["name"],
-        reader=readers.named(field["type"], *paths, missing=field.get("missing")),
+        reader=readers.named(field["type"], *paths, missing=None if missing is None else str(missing)),
         skip=Skip(field.get("skip", Skip.NEVER)),
         refresh=field.get("refresh", True),
         fed_by=field.get("fed_by"),

@@ -70,7 +70,7 @@ def value_added(sheets: DataFrame) -> DataFrame:
 def oil_risk(series_lines: DataFrame, as_of: date) -> DataFrame:
     """The three market series of each delivery side by side. A price can be negative, but a risk can't."""
     quotes = observations(series_lines.where(F.col("archivo").isin(*MARKET_SERIES))).where(F.col("fecha") <= as_of)
-    aligned = align(stage(quotes), ["entrega", "fecha"], "archivo", "valor", MARKET_SERIES)
+    aligned = align(stage(quotes), ["entrega", "fecha"], "archivo", "valor", MARKET_SERIES, "row_id")
     return aligned.withColumn("riesgo_pais_pb", within(F.col("riesgo_pais_pb"), 0))
 
 

@@ -65,7 +65,7 @@ def test_aligning_equals_full_outer_joins_however_hot_keys_are_sliced(spark, sli
     lines = [(key, name, line, line % 4) for (key, name), size in sizes.items() for line in range(size)]
     rows = spark.createDataFrame(lines, "key int, series string, line int, value int")
     a, b, c = (rows.where(rows.series == name).select("key", rows.value.alias(name)) for name in "abc")
-    aligned = reshape.align(rows, ["key"], "series", "value", {name: name for name in "abc"}, slice_rows)
+    aligned = reshape.align(rows, ["key"], "series", "value", {name: name for name in "abc"}, "line", slice_rows)
     assert tuples(aligned) == tuples(a.join(b, "key", "full").join(c, "key", "full"))
 
 
