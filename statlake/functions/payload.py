@@ -1,71 +1,128 @@
-"""Reading JSON payloads through Spark's variant type, which keeps decimals exact and knows each value's kind."""
+"""Reading JSON payloads exactly.
+
+``from_json`` passes fractions through a double, which turns ``4807.30`` into ``4807.3``, and it gives the same text for
+``true`` as for ``"true"``. So before parsing, one pattern rewrites every member that is a string or a number as a
+string with a mark in front. A *value* in this module is what then comes out: marked text, or else the JSON of an
+object, array or boolean.
+
+Spark's variant type is no alternative. It decodes strings in the JVM's default charset, which destroys accents on an
+executor that has no locale.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sorts after the first character of any other JSON value.
+_MARK = "~"
+_END = "end of payload"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+
+# Both follow JSON's grammar strictly, so that rewriting them never repairs an invalid payload.
 _STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+'
-_MEMBER_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}])"
-_END_MARK = "end of payload"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}])"
 
 
-def _up_to_member_value(first_characters: str) -> str:
-    """A pattern for the text from the previous match to the next member value that starts as given."""
-    return rf'\G(?<head>(?:[^":]++|"{_STRING_BODY}"|:(?!\s*+[{first_characters}]))*+:\s*+)'
+def with_members(frame: DataFrame, source: str, paths: Mapping[str, str], numbers_as_text: bool = True) -> DataFrame:
+    """Add the values at paths such as ``metricas.comercio`` of the JSON text in ``source``, under the given names.
 
+    A value is null if the member is absent or null, or if what should hold it is no valid object. Of repeated member
+    names the last counts. Without ``numbers_as_text`` only strings are marked.
+    """
+    steps = {name: path.split(".") for name, path in paths.items()}
+    scalar = _up_to_member('"0-9-' if numbers_as_text else '"') + f'(?:"({_STRING_BODY})"|({_NUMBER}))'
+    marked = F.regexp_replace(source, scalar, f'$1"{_MARK}$2$3"')
+    enclosed, parsed = frame.withColumn("_object", _parse_enclosed(marked, _object_of(steps))), F.col("_object")
+    checked = enclosed.withColumn("_object", F.when(_is_one_value(parsed), F.get(parsed["values"], 0)))
+    return _unpack(checked, "_object", steps)
 
-def with_payload(frame: DataFrame, source: str, name: str = "payload") -> DataFrame:
-    """Add the JSON text in column ``source`` as a variant, null unless it is exactly one valid JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed inside an array,
-    and counts only if an end mark comes right after it. The session is told to let the last of repeated member names
-    count; by default Spark takes such a payload for invalid.
-    """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = frame.withColumn(name, F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]'))))
-    ended = member(F.col(name), "$[1]", "string") == _END_MARK
-    return marked.withColumn(name, F.when(ended, member(F.col(name), "$[0]")))
+def with_root_kind(frame: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the kind of the JSON text in ``source`` as :func:`kind_of` names it, or ``invalid``."""
+    parsed = frame.withColumn(name, _parse_enclosed(F.col(source), "string"))
+    kind = kind_of(F.regexp_substr(source, F.lit(r"\S")))
+    return parsed.withColumn(name, F.when(_is_one_value(F.col(name)), kind).otherwise("invalid"))
 
 
-def member(payload: Column, path: str, data_type: str = "variant") -> Column:
-    """The member at a path such as ``$.metricas.comercio``, null if there is none or it doesn't fit the type."""
-    return F.try_variant_get(payload, path, data_type)
+def text_of(value: Column) -> Column:
+    """A string itself, or a number's digits as written. An empty string and any other kind give null."""
+    return F.when(value > _MARK, F.substr(value, F.lit(2)))
 
 
-def member_content(payload: Column, path: str) -> Column:
-    """A member of any kind as text, to be read as a number or date. Null if it is absent, null or empty."""
-    return F.nullif(member(payload, path, "string"), F.lit(""))
+def content_of(value: Column) -> Column:
+    """Like :func:`text_of`, but other kinds give their JSON: they are present, only unreadable as numbers or dates."""
+    return text_of(value).when(value < _MARK, value)
 
 
-def member_text(value: Column, source: Column, path: str) -> Column:
-    """The variant ``value``, found at ``path`` of the JSON text ``source``, as text.
+def entries_of(value: Column) -> Column:
+    """An object's members as an array of ``key`` and ``value``, null for any other kind."""
+    return F.map_entries(F.from_json(F.when(value.startswith("{"), value), "map<string,string>"))
 
-    A string gives itself and a number its digits as written; an empty string and any other kind give null. The
-    variant forgets how a fraction was written (``4807.30``), so in that rare case the source is read again with its
-    numbers in quotes.
-    """
-    quoted = F.regexp_replace(source, f"{_up_to_member_value('0-9-')}(?<digits>{_MEMBER_NUMBER})", '${head}"${digits}"')
-    kind = F.schema_of_variant(value)
-    text = F.when(kind.isin("STRING", "BIGINT"), value.cast("string")).when(
-        kind.rlike("^(DECIMAL|DOUBLE)"), member(F.try_parse_json(quoted), path, "string")
-    )
-    return F.nullif(text, F.lit(""))
+
+def last_of_each_name(entries: Column) -> Column:
+    """The entries without those whose key comes again later."""
+    names, count = entries["key"], F.size(entries)
+    last = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, count), entry["key"]))
+    return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last)
 
 
 def kind_of(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; ``invalid`` if there is no variant."""
-    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``, by the first character."""
+    first = F.substring(value, 1, 1)
     return (
-        F.when(value.isNull(), "invalid")
-        .when(name.isin("object", "array", "string", "boolean"), name)
-        .when(name == "void", "null")
+        F.when(value.isNull() | (first == "n"), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin(_MARK, '"'), "string")
+        .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
 
 
 def skeleton(text: Column) -> Column:
-    """The payload with every member's string set to ``"0"`` and every member's number to ``0``.
+    """The payload with one fixed string and one fixed number in place of those of its members.
 
     Names, kinds and syntax errors all stay, so payloads of one layout become equal.
     """
-    scalar = f'(?:(?<quote>"){_STRING_BODY}"|{_MEMBER_NUMBER})'
-    return F.regexp_replace(text, _up_to_member_value('"0-9-') + scalar, "${head}${quote}0${quote}")
+    without_strings = F.regexp_replace(text, _up_to_member('"') + f'"{_STRING_BODY}"', f'$1"{_MARK}"')
+    return F.btrim(F.regexp_replace(without_strings, _up_to_member("0-9-") + _NUMBER, r"$1\0"), F.lit(" \t\r\n"))
+
+
+def _up_to_member(first_characters: str) -> str:
+    """A group that reaches to the next member value with one of these first characters.
+
+    It goes on from the previous match and steps over whole strings, so a colon inside one is never taken for syntax.
+    """
+    return rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+[{first_characters}]))*+:\s*+)'
+
+
+def _parse_enclosed(text: Column, data_type: str) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text is parsed with an end mark after it."""
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f'],"end":"{_END}"}}'))
+    return F.from_json(enclosed, f"`values` array<{data_type}>, `end` string, _fault string", _STRICT)
+
+
+def _is_one_value(parsed: Column) -> Column:
+    return parsed["_fault"].isNull() & (parsed["end"] == _END) & (F.size(parsed["values"]) == 1)
+
+
+def _object_of(steps: Mapping[str, Sequence[str]]) -> str:
+    """Every member is read as text, so that one of an unexpected kind can't spoil its siblings."""
+    members = dict.fromkeys(path[0] for path in steps.values())
+    return f"struct<{', '.join(f'`{member}`: string' for member in members)}>"
+
+
+def _unpack(frame: DataFrame, holder: str, steps: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace the parsed object in column ``holder`` by the values at the paths below it."""
+    inner_steps: dict[str, dict[str, Sequence[str]]] = {}
+    values = {}
+    for name, (member, *rest) in steps.items():
+        if rest:
+            inner_steps.setdefault(member, {})[name] = rest
+        else:
+            values[name] = F.col(holder)[member]
+    for member, below in inner_steps.items():
+        inner = f"_inner{holder}"
+        frame = _unpack(frame.withColumn(inner, F.from_json(F.col(holder)[member], _object_of(below))), inner, below)
+    return frame.withColumns(values).drop(holder)

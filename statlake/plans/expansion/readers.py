@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from statlake.functions.dates import to_date, year_start
 from statlake.functions.numbers import to_decimal, to_double, to_integer
+from statlake.functions.payload import content_of, text_of
 from statlake.functions.text import padded_code, title_case
 
 
 @dataclass(frozen=True)
 class Member:
-    """A payload member. Read ``as_text``, only strings and numbers count, and numbers keep their written digits."""
+    """A payload member. Read ``as_text``, only strings and numbers count and any other kind is null."""
 
     path: str
     as_text: bool = False
 
+    def text(self, value: Column) -> Column:
+        return text_of(value) if self.as_text else content_of(value)
+
 
 @dataclass(frozen=True)
 class Reader:

@@ -1,11 +1,9 @@
 """From landing records to the rows of one typed table. Nothing here reads or writes storage."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlake.functions.payload import member, member_content, member_text, with_payload
+from statlake.functions.payload import entries_of, last_of_each_name, with_members
 from statlake.functions.text import folded, padded_code
 from statlake.operators.columns import evaluated_once
 from statlake.operators.keys import date_key, hashed_key
@@ -27,10 +25,7 @@ def read_records(landing: DataFrame, table: TableSpec, province_codes: DataFrame
     A record that must be skipped has the field at fault as its ``reason``, and keeps its ``datos_json``.
     """
     records = select_records(landing, table.indicators)
-    records = with_payload(spread(records) if table.large else records, "datos_json")
-    for columns in _reading_steps(table, landing.sparkSession.sparkContext.applicationId):
-        records = records.select(*columns)
-    records = evaluated_once(records)
+    records = evaluated_once(_typed(spread(records) if table.large else records, table))
     if table.place and not table.place.province_code:
         if province_codes is None:
             raise ValueError(f"{table.name} knows provinces by name only, so it needs the table of province codes")
@@ -50,8 +45,8 @@ def candidate_rows(records: DataFrame, table: TableSpec) -> DataFrame:
     """The rows that the usable records propose, keys repeating, each with the origins by which it competes."""
     rows = usable(records)
     if entries := table.entries:
-        rows = rows.select("*", F.explode("entries").alias(entries.name, entries.value))
-        rows = rows.withColumn(entries.value, entries.reader.convert(F.col(entries.value)))
+        rows = rows.select("*", F.inline(last_of_each_name(F.col("entries"))).alias(entries.name, entries.value))
+        rows = rows.withColumn(entries.value, entries.read(F.col(entries.value)))
     record = F.concat_ws("/", "indicador", "dato_clave")
     origins = [
         (F.when(F.col("indicador") == fed_by, record) if fed_by else record).alias(group.origin)
@@ -77,42 +72,28 @@ def with_dimension_ids(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.select(*(ids[name].alias(name) for name in table.dimension_ids), *table.columns, *origins)
 
 
-@functools.lru_cache(maxsize=256)
-def _reading_steps(table: TableSpec, _application: str) -> list[list[Column]]:
-    """The projections from a parsed payload to a typed record. Each computes a value once for the next to reuse.
-
-    A stream needs the same large expressions for every batch, so they are built once per Spark application.
-    """
+def _typed(records: DataFrame, table: TableSpec) -> DataFrame:
+    """Every member first gets a text column of its own, however many expressions read it."""
     fields = [*table.fields, *(_place_fields(table.place) if table.place else ())]
-    members = dict.fromkeys(part for field in fields for part in field.reader.members)
-    names = {part: f"_member_{index}" for index, part in enumerate(members)}
-    payload, source = F.col("payload"), F.col("datos_json")
+    members = dict.fromkeys(member for field in fields for member in field.reader.members)
+    names = {member: f"_member_{index}" for index, member in enumerate(members)}
+    entries = {"entries": table.entries.path} if table.entries else {}
+    texts = with_members(records, "datos_json", {name: member.path for member, name in names.items()} | entries)
+    texts = texts.withColumns({name: member.text(F.col(name)) for member, name in names.items()})
 
     def inputs(field: Field) -> list[Column]:
-        return [F.col(names[part]) for part in field.reader.members]
+        return [F.col(names[member]) for member in field.reader.members]
 
     def is_faulty(field: Field) -> Column:
         absent = F.isnull(field.name)
         return absent if field.skip == Skip.IF_NULL else absent & F.coalesce(*inputs(field)).isNotNull()
 
-    found, texts = [], []
-    for part, name in names.items():
-        path = f"$.{part.path}"
-        found.append((member(payload, path) if part.as_text else member_content(payload, path)).alias(name))
-        texts.append(member_text(F.col(name), source, path).alias(name) if part.as_text else F.col(name))
     values = {field.name: field.reader.convert(*inputs(field)) for field in fields}
-    if table.entries:
-        values["entries"] = member(payload, f"$.{table.entries.path}", "map<string,string>")
+    values |= {name: entries_of(F.col(name)) for name in entries}
     faults = [F.when(is_faulty(field), field.name) for field in fields if field.skip != Skip.NEVER]
     reason = F.coalesce(*faults, F.lit(None).cast("string"))
-    source_if_skipped = F.when(reason.isNotNull(), source).alias("datos_json")
-    record_id = list(map(F.col, RECORD_ID))
-    return [
-        [*record_id, source, payload, *found],
-        [*record_id, source, payload, *texts],
-        [*record_id, source, *map(F.col, names.values()), *(value.alias(name) for name, value in values.items())],
-        [*record_id, *map(F.col, values), reason.alias("reason"), source_if_skipped],
-    ]
+    payload_if_skipped = F.when(reason.isNotNull(), F.col("datos_json")).alias("datos_json")
+    return texts.withColumns(values).select(*RECORD_ID, *values, reason.alias("reason"), payload_if_skipped)
 
 
 def _place_fields(place: Place) -> list[Field]:

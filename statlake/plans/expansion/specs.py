@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
+from pyspark.sql import Column
+
 from statlake.operators.merge import ColumnGroup
 from statlake.plans.expansion import readers
 from statlake.plans.expansion.readers import Reader
@@ -13,7 +15,7 @@ from statlake.plans.expansion.readers import Reader
 PLACE_KEY = ("cod_provincia", "canton_key")
 # The columns that identify a landing record, and the other names that reading one takes for itself.
 RECORD_ID = ("id", "indicador", "dato_clave", "fecha_extraccion")
-_RESERVED = {*RECORD_ID, "datos_json", "payload", "entries", "reason", "first_record", "last_record"}
+_RESERVED = {*RECORD_ID, "datos_json", "entries", "reason", "first_record", "last_record"}
 
 
 class Skip(StrEnum):
@@ -51,6 +53,10 @@ class Entries:
     def reader(self) -> Reader:
         return readers.named(self.value_type, self.path)
 
+    def read(self, value: Column) -> Column:
+        (member,) = self.reader.members
+        return self.reader.convert(member.text(value))
+
 
 @dataclass(frozen=True)
 class Place:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlake.functions.payload import kind_of, member, skeleton, with_payload
+from statlake.functions.payload import entries_of, kind_of, last_of_each_name, skeleton, with_root_kind
 from statlake.operators.merge import content_hash
 from statlake.operators.reshape import stack
 from statlake.sources.scratch import stage_measured
@@ -31,26 +31,23 @@ def payload_fields(landing: DataFrame) -> DataFrame:
     """
     layouts = (
         spread(landing)
-        .groupBy("indicador", skeleton(F.col("datos_json")).alias("skeleton"))
+        .groupBy("indicador", skeleton(F.col("datos_json")).alias("value"))
         .agg(
             F.count("*").alias("records"),
             F.min("fecha_extraccion").alias("first_seen"),
             F.max("fecha_extraccion").alias("last_seen"),
         )
-        .withColumns({"layout": F.sha2("skeleton", 256), "path": F.lit("$")})
+        .withColumns({"layout": F.sha2("value", 256), "path": F.lit("$")})
     )
-    values, levels = with_payload(layouts, "skeleton", "value"), []
+    values, levels = with_root_kind(layouts, "value", "json_type"), []
     while True:
-        members = member(F.col("value"), "$", "map<string,variant>").alias("members")
-        level, found = stage_measured(
-            values.select(*_LAYOUT, "path", kind_of(F.col("value")).alias("json_type"), members),
-            objects=F.count("members"),
-        )
+        members = entries_of(F.when(F.col("json_type") == "object", F.col("value"))).alias("members")
+        level, found = stage_measured(values.select(*_LAYOUT, "path", "json_type", members), objects=F.count("members"))
         levels.append(level.drop("members"))
         if not found["objects"]:
             break
-        values = level.select(*_LAYOUT, "path", F.explode("members")).withColumn(
-            "path", F.concat_ws(".", "path", "key")
+        values = level.select(*_LAYOUT, "path", F.inline(last_of_each_name(F.col("members")))).withColumns(
+            {"path": F.concat_ws(".", "path", "key"), "json_type": kind_of(F.col("value"))}
         )
     # A member named "a.b" and a member b inside a share one path, which a record has only once.
     return (

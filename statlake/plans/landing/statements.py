@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.dates import short_date
-from statlake.functions.payload import with_payload
+from statlake.functions.payload import with_root_kind
 from statlake.functions.text import SPACE, trimmed
 from statlake.operators.columns import by_position, evaluated_once
 from statlake.plans.landing.table import COMPLETE, INCOMPLETE
@@ -65,7 +65,7 @@ def parse_statements(lines: DataFrame) -> DataFrame:
             "hash_contenido": F.coalesce(text["hash_contenido"], F.lit("")),
         }
     )
-    judged = with_payload(records, "datos_json").withColumn("reason", _reason())
+    judged = with_root_kind(records, "datos_json", "json_kind").withColumn("reason", _reason())
     line = F.when(F.isnotnull("reason"), F.col("linea")).alias("linea")
     return evaluated_once(judged.select("row_id", "archivo", line, "reason", *RECORD_COLUMNS))
 
@@ -107,7 +107,7 @@ def _reason() -> Column:
     too_long = F.greatest(*(F.length(name) > limit for name, limit in MAX_LENGTHS.items()))
     return (
         F.when(F.isnull("id"), "syntax")
-        .when(F.isnull("payload") | F.is_variant_null("payload"), "json")
+        .when(F.col("json_kind").isin("invalid", "null"), "json")
         .when(F.isnull("indicador") | F.isnull("dato_clave"), "key")
         .when(F.isnull("fecha_extraccion"), "date")
         .when(~F.col("estado").isin(COMPLETE, INCOMPLETE), "state")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlake.functions.measures import or_zero
-from statlake.functions.payload import kind_of, member, with_payload
+from statlake.functions.payload import text_of, with_members
 from statlake.operators.dedup import smallest_per_key
 from statlake.operators.joins import unseen_in
 from statlake.plans.expansion.catalog import INDICATORS
@@ -44,11 +44,9 @@ def watch_refresh_calls(warehouse: Warehouse, inbox: Inbox, province_codes: Data
 
 def requests(calls: DataFrame) -> DataFrame:
     """The indicator that each call asks for. A body that names none asks for everything."""
-    name = member(F.col("payload"), "$.indicador")
-    asked = F.when((kind_of(name) == "string") & (name.cast("string") != ""), name.cast("string")).otherwise(EVERYTHING)
-    return smallest_per_key(
-        with_payload(calls, "cuerpo").withColumn("indicador", asked), ["call_id"], ["recibido", "indicador"]
-    )
+    bodies = with_members(calls, "cuerpo", {"indicador": "indicador"}, numbers_as_text=False)
+    asked = bodies.withColumn("indicador", F.coalesce(text_of(F.col("indicador")), F.lit(EVERYTHING)))
+    return smallest_per_key(asked, ["call_id"], ["recibido", "indicador"])
 
 
 def outcomes(calls: DataFrame, landing: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.functions import dates, fields, measures, numbers, payload, text
-from tests.model.values import ratio
+from tests.model.values import Invalid, member_text, parse_json, ratio
 
 CASES = {
     "clean": (text.clean, {"\xa0 a b\t\r": "a b", " NaN ": None, "nan": None, "nano": "nano", "": None, "a\n": "a"}),
@@ -114,22 +114,37 @@ def test_only_strict_json_gives_a_payload(spark):
     )
     texts = values_frame(spark, kinds).withColumn("skeleton", payload.skeleton(F.col("value")))
     for source in ("value", "skeleton"):
-        assert dict(
-            payload.with_payload(texts, source).select("value", payload.kind_of(F.col("payload"))).collect()
-        ) == kinds
+        assert dict(payload.with_root_kind(texts, source, "kind").select("value", "kind").collect()) == kinds
 
 
 def test_text_members_keep_their_digits_and_refuse_other_kinds(spark):
     texts = {"4807.30": "4807.30", "1e3": "1e3", "9": "9", '"true"': "true", '1, "a": "last"': "last"}
     texts |= dict.fromkeys(["true", "[1]", "{}", "null", '""'])
     expected = {f'{{"note": "x\\":1.50,", "a": {written}}}': value for written, value in texts.items()}
-    parsed = payload.with_payload(values_frame(spark, expected), "value")
-    member = payload.member_text(payload.member(parsed.payload, "$.a"), parsed.value, "$.a")
-    assert dict(parsed.select("value", member).collect()) == expected
+    parsed = payload.with_members(values_frame(spark, expected), "value", {"a": "a"})
+    assert dict(parsed.select("value", payload.text_of(parsed.a)).collect()) == expected
+
+
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    sound, draw = '{"a":{"b":-1.50e1,"c":"ñ\\":2,"},"l":[":3",{"b":0}],"a2":{"b":true},"t":"x"}', random.Random(7)
+
+    def damaged(source):
+        position = draw.randrange(len(source) + 1)
+        return source[:position] + draw.choice(["", "", *'{}[]",:\\ 0.-e\t/']) + source[position + draw.randrange(2) :]
+
+    texts = {damaged(damaged(sound) if twice else sound) for twice in [False, True] * 3000}
+    frame = spark.createDataFrame([(source,) for source in texts], "value string")
+    frame = payload.with_root_kind(frame.withColumn("layout", payload.skeleton(frame.value)), "layout", "kind")
+    paths = {"b": "a.b", "c": "a.c", "t": "t"}
+    members = [payload.text_of(F.col(name)) for name in paths]
+    for source, kind, *found in payload.with_members(frame, "value", paths).select("value", "kind", *members).collect():
+        parsed = parse_json(source)
+        assert (kind == "invalid") == (parsed is Invalid), source
+        assert found == [member_text(parsed, path) for path in paths.values()], source
 
 
 def test_patterns_survive_texts_of_a_megabyte(spark):
     escaped = F.concat(F.lit('{"note":"'), F.repeat(F.lit('a\\"'), 300_000), F.lit('","n":1.50}'))
     quoted = F.concat(F.lit('"'), F.repeat(F.lit('a"";'), 300_000), F.lit('";end'))
     found = spark.range(1).select(payload.skeleton(escaped), fields.field_at(fields.split_fields(quoted), 1))
-    assert found.first() == ('{"note":"0","n":0}', "end")
+    assert found.first() == ('{"note":"~","n":0}', "end")

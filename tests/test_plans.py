@@ -34,7 +34,7 @@ def test_an_expansion_filters_in_the_scan_parses_once_and_shuffles_once(spark, o
     plan = physical_plan(expand(landing, GDP_REAL))
     assert "EqualTo(indicador,PIB_REAL_PER_CAPITA)" in plan and "EqualTo(estado,COMPLETO)" in plan
     assert "detalle_error" not in plan
-    assert (plan.count("parseJson"), nodes(plan, "Exchange")) == (1, 1)
+    assert (plan.count("from_json"), nodes(plan, "Exchange")) == (1, 1)
 
 
 def test_companies_are_reduced_before_their_shuffle_and_not_shuffled_by_province(spark, odd):
@@ -48,7 +48,7 @@ def test_companies_are_reduced_before_their_shuffle_and_not_shuffled_by_province
 
 def test_dump_lines_are_parsed_once_without_a_shuffle(spark, odd):
     plan = plan_of("dump_parse_records", spark, odd)
-    assert (plan.count("regexp_extract_all"), plan.count("parseJson"), nodes(plan, "Exchange")) == (1, 1, 0)
+    assert (plan.count("regexp_extract_all"), plan.count("from_json"), nodes(plan, "Exchange")) == (1, 1, 0)
 
 
 def test_wide_registry_lines_are_split_once_without_a_shuffle(spark, odd):
