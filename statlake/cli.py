@@ -232,7 +232,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("statlake").setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
-    except (FileNotFoundError, ConstraintError) as error:
+    except (FileNotFoundError, ValueError, ConstraintError) as error:
         print(f"statlake: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

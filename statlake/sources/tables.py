@@ -66,7 +66,8 @@ def as_registry_lines(lines: DataFrame) -> DataFrame:
     return lines.select("row_id", F.col("file_number").alias("lote"), F.col("fila").cast("int"), "linea")
 
 
-_LINE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+# Tables that are delivered as plain lines, and how numbered lines get their layout.
+LINE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dump_lines": as_dump_lines,
     "series_lines": as_series_lines,
     "sheet_rows": as_sheet_rows,
@@ -85,8 +86,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if files.exists(spark, parquet_path(folder, name)):
         return _read_parquet(spark, parquet_path(folder, name), name)
     path = files.require(spark, f"{folder}/{name}{{,.csv}}", f"raw table {name}")
-    if name in _LINE_TABLES:
-        return _LINE_TABLES[name](read_lines(spark, path))
+    if name in LINE_TABLES:
+        return LINE_TABLES[name](read_lines(spark, path))
     table = read_csv(spark, path)
     if name in SCHEMAS:
         return table.select([column(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from statlake.sources.delimited import scan_text
+from statlake.sources.delimited import number_lines, scan_text
 from statlake.sources.scratch import scratch_block
-from statlake.sources.tables import SCHEMAS
+from statlake.sources.tables import LINE_TABLES, SCHEMAS
 from statlake.sources.warehouse import Warehouse
 
 TEXT = "text"
@@ -37,9 +37,15 @@ class Inbox:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == TEXT:
+            if table not in LINE_TABLES:
+                raise ValueError(f"{table} doesn't come as lines of text; use a format such as json or parquet")
             return scan_text(reader, self.folder)
         return reader.load(self.folder, self.file_format, SCHEMAS[table], recursiveFileLookup=True)
 
+    def rows_of(self, batch: DataFrame, table: str) -> DataFrame:
+        """A batch in the layout of its raw table. Lines of text can be numbered only once the batch is known."""
+        return LINE_TABLES[table](number_lines(batch)) if self.file_format == TEXT else batch
+
     def start(
         self,
         name: str,

@@ -12,11 +12,9 @@ from statlake.plans.expansion.job import expand_landing, expandable_among, stage
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.load import load_dump
 from statlake.plans.landing.table import KEY, LANDING, record_counts, select_records
-from statlake.sources.delimited import number_lines
 from statlake.sources.scratch import stage
-from statlake.sources.tables import as_dump_lines
 from statlake.sources.warehouse import Warehouse
-from statlake.streaming.inbox import TEXT, Inbox
+from statlake.streaming.inbox import Inbox
 
 EXTRACTION_STATUS = "extraction_status"
 
@@ -34,8 +32,7 @@ def watch_dumps(
     """
 
     def apply(batch: DataFrame) -> None:
-        lines = as_dump_lines(number_lines(batch)) if inbox.file_format == TEXT else batch
-        changed = load_dump(warehouse, lines).changed_keys
+        changed = load_dump(warehouse, inbox.rows_of(batch, "dump_lines")).changed_keys
         landing, indicators = warehouse.read(LANDING), expandable_among(changed)
         if changed_records_only:
             records = stage(seen_in(select_records(landing, indicators), changed, KEY))

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlake.plans.silver.series import observations
-from statlake.sources.delimited import number_lines
-from statlake.sources.tables import as_series_lines
 from statlake.sources.warehouse import Warehouse
-from statlake.streaming.inbox import TEXT, Inbox
+from statlake.streaming.inbox import Inbox
 
 EDITIONS, CURRENT_SERIES = "series_editions", "current_series"
 _EDITION = ["archivo", "entrega"]
@@ -26,7 +24,7 @@ def watch_series(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     )
 
     def apply(batch: DataFrame) -> None:
-        lines = as_series_lines(number_lines(batch)) if inbox.file_format == TEXT else batch
+        lines = inbox.rows_of(batch, "series_lines")
         seen = warehouse.read(EDITIONS).union(lines.select(*_EDITION))
         warehouse.replace(EDITIONS, seen.groupBy("archivo").agg(F.max("entrega").alias("entrega")))
         latest = warehouse.read(EDITIONS)

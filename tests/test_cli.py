@@ -50,6 +50,11 @@ def test_missing_inputs_are_reported(run, tmp_path):
     assert "school_history not found" in run("load-schools", "--input", tmp_path, status=1)
 
 
+def test_a_format_that_does_not_suit_the_stream_is_refused(run, tmp_path):
+    arguments = ("watch", "status", "--input", tmp_path, "--inbox", tmp_path, "--format", "text")
+    assert "lines of text" in run(*arguments, status=1)
+
+
 def test_a_report_can_be_written_whole(spark, odd, tmp_path):
     assert (
         main(["report", "gold_last_extraction", "--input", odd.folder, "--output", str(tmp_path / "out")], spark) == 0
