@@ -13,14 +13,15 @@ from statlake.operators.reshape import stack_tagged
 from statlake.plans.expansion import dimensions
 from statlake.plans.expansion.catalog import INDICATORS, TABLES
 from statlake.plans.expansion.records import candidate_rows, read_records, skipped, with_dimension_ids
-from statlake.plans.expansion.specs import TableSpec
+from statlake.plans.expansion.specs import RECORD_ID, TableSpec
 from statlake.plans.landing.table import select_records
-from statlake.sources.scratch import scratch_block, stage
+from statlake.sources.scratch import scratch_block, stage, stage_partitioned
 from statlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SKIPPED_RECORDS = "skipped_records"
+MAX_SEPARATE_SCANS = 2
 TABLE_NAMES = (*dimensions.SCHEMAS, *(table.name for table in TABLES))
 
 
@@ -50,10 +51,18 @@ def expandable_among(rows: DataFrame) -> list[str]:
 def stage_records(
     landing: DataFrame, tables: Sequence[TableSpec], province_codes: DataFrame | None = None
 ) -> dict[TableSpec, DataFrame]:
-    """Parse each table's records once, for the dimensions, the table and the quarantine to share."""
+    """Parse each table's records once, for the dimensions, the table and the quarantine to share.
+
+    When many small sources are wanted, one scan first sorts them into a folder each. Otherwise every one of them would
+    read through the payloads of the large ones.
+    """
+    small, minor_records = [table for table in tables if not table.large], landing
+    if len(small) > MAX_SEPARATE_SCANS:
+        wanted = select_records(landing, [indicator for table in small for indicator in table.indicators])
+        minor_records = stage_partitioned(wanted.select(*RECORD_ID, "datos_json"), "indicador")
 
     def parse(table: TableSpec) -> DataFrame:
-        return stage(read_records(landing, table, province_codes))
+        return stage(read_records(landing if table.large else minor_records, table, province_codes))
 
     return dict(zip(tables, run_together(landing.sparkSession, (partial(parse, table) for table in tables))))
 

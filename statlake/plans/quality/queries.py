@@ -9,7 +9,8 @@ from statlake.operators.checks import Length, length_violations, missing_values,
 from statlake.operators.profile import profile
 from statlake.operators.reshape import stack_tagged
 from statlake.plans.expansion import catalog, dimensions
-from statlake.plans.expansion.records import expand, read_records
+from statlake.plans.expansion.job import stage_records
+from statlake.plans.expansion.records import expand
 from statlake.plans.expansion.specs import PLACE_KEY
 from statlake.plans.landing.table import LANDING
 from statlake.plans.quality import places, reconciliation, rules
@@ -74,13 +75,14 @@ def province_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def canton_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canton spellings of all sources in groups, with the code of each group's coded variant."""
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
-    sources = [read_records(landing, table.only(*PLACE_KEY), province_codes) for table in catalog.TABLES if table.place]
-    return places.canton_groups(dimensions.places(sources))
+    tables = [table.only(*PLACE_KEY) for table in catalog.TABLES if table.place]
+    return places.canton_groups(dimensions.places(list(stage_records(landing, tables, province_codes).values())))
 
 
 def expansion_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed table and indicator, how many landing records are used and how many are skipped for which field."""
-    return reconciliation.record_outcomes(read_table(spark, data_dir, LANDING), catalog.TABLES)
+    tables = [table.only() for table in catalog.TABLES]
+    return reconciliation.record_outcomes(stage_records(read_table(spark, data_dir, LANDING), tables))
 
 
 def market_series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

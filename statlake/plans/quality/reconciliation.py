@@ -1,6 +1,6 @@
 """Accounting for the robots' records, and comparing their figures with those in the agencies' own files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from statlake.functions.measures import percent
 from statlake.operators.dedup import greatest_per_key
 from statlake.operators.reshape import melt, stack_tagged
-from statlake.plans.expansion.records import read_records
 from statlake.plans.expansion.specs import TableSpec
 
 # The series files that the robots extract too, with their columns in the oil and risk table.
 SHARED_SERIES = {"wti": "precio_wti", "riesgo": "riesgo_pais_pb"}
 
 
-def record_outcomes(landing: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+def record_outcomes(records: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Landing records counted by table, indicator and the field for which they are skipped, null if they are used."""
-    outcomes = {table.name: read_records(landing, table.only()).select("indicador", "reason") for table in tables}
+    outcomes = {table.name: rows.select("indicador", "reason") for table, rows in records.items()}
     return (
         stack_tagged(outcomes, "table_name")
         .groupBy("table_name", "indicador", "reason")

@@ -77,3 +77,10 @@ def stage(frame: DataFrame) -> DataFrame:
     a staged frame is broadcast in a join if it is small enough and shuffled if it is not.
     """
     return stage_measured(frame)[0]
+
+
+def stage_partitioned(frame: DataFrame, column: str) -> DataFrame:
+    """Like :func:`stage`, with a folder for each of the column's few values, so that a filter on it reads no others."""
+    path = scratch_path(frame.sparkSession, "stage")
+    frame.write.parquet(path, partitionBy=column)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
