@@ -139,7 +139,7 @@ class Warehouse:
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(0).select(nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
+from statlake.operators.joins import unseen_in
 from statlake.sources import scratch
 from statlake.sources.warehouse import Warehouse
-from tests.support import snapshot, tuples
+from tests.support import physical_plan, snapshot, tuples
 
 
 def test_a_reader_keeps_its_version(spark, warehouse):
@@ -68,6 +69,11 @@ def test_inserting_again_adds_nothing_even_for_null_keys(spark, warehouse):
     assert [warehouse.insert_unseen("t", rows, ["key"]) for _ in range(2)] == [2, 0]
 
 
+def test_a_join_with_a_table_that_is_still_empty_is_optimised_away(spark, warehouse):
+    warehouse.create("t", "id long")
+    assert "Join" not in physical_plan(unseen_in(spark.range(3), warehouse.read("t"), ["id"]))
+
+
 def test_rows_of_other_types_are_refused(spark, warehouse):
     warehouse.create("t", "id string")
     with pytest.raises(ValueError, match="has the columns"):
