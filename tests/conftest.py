@@ -50,4 +50,4 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse whose path needs escaping in a URL."""
-    return Warehouse(spark, str(tmp_path / "almacén 1"))
+    return Warehouse(spark, str(tmp_path / "warehouse 100%"))
