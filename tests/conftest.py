@@ -8,24 +8,18 @@ from statlake.sources.warehouse import Warehouse
 from tests.odd_tables import write_tables
 from tests.support import Dataset
 
-JVM_OPTIONS = (
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
     # Executors often run without a locale, and accents must survive that.
-    "-Dfile.encoding=US-ASCII",
-    # The tests run thousands of tiny plans once each, which the optimising compiler only slows down.
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-)
+    "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("statlake-tests", "local[*]", settings)
+    session = build_session("statlake-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
