@@ -5,20 +5,19 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statlake.functions.text import SPACE, matches_trimmed, trimmed
+from statlake.functions.text import matches_trimmed, trimmed
 
 # Stricter than Spark's casts, which also accept NaN, Infinity, 1d, hexadecimal and non-ASCII digits.
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"
-# Exact arithmetic writes out every digit that an exponent implies, so one absurd value could stall a task.
-_EXACT_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_NUMBER = r"\A-?[0-9]{1,30}+(?:\.[0-9]{1,30}+)?\z"
+# With this many digits before the point a number fits no exact type, and with as many zeros after it, it rounds to 0.
+_BEYOND_ANY_TYPE = 39
 
 
 def to_double(text: Column) -> Column:
     """A finite double."""
     number = trimmed(text).try_cast("double")
-    surely_finite = text.rlike(r"\A-?[0-9]{1,30}+(?:\.[0-9]++)?\z")
-    return F.when(surely_finite, text.try_cast("double")).when(
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(
         matches_trimmed(text, _NUMBER) & (F.abs(number) <= sys.float_info.max), number
     )
 
@@ -30,16 +29,29 @@ def comma_to_double(text: Column) -> Column:
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:
     """The exact value, rounded half away from zero."""
-    return F.when(matches_trimmed(text, _EXACT_NUMBER), trimmed(text).try_cast(f"decimal({precision},{scale})"))
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(_cut_after(text, scale + 1))
+    return plain.try_cast(f"decimal({precision},{scale})")
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
     """The value cut toward zero, so ``12.0`` is 12. No double is involved, and 64-bit numbers stay exact."""
-    # Places that the decimal can't hold are cut first, or they could round it up.
-    shortened = F.regexp_replace(text, rf"{SPACE}|(?<=\.[0-9]{{19}})[0-9]++(?![eE])", "")
-    return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast(data_type)).when(
-        matches_trimmed(text, _EXACT_NUMBER), shortened.try_cast("decimal(38,19)").try_cast(data_type)
-    )
+    whole = _cut_after(text, 0).try_cast("decimal(20,0)").cast("string")
+    return F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1)).otherwise(whole).try_cast(data_type)
+
+
+def _cut_after(text: Column, places: int) -> Column:
+    """Any number in the form ``0.123e4``, without its digits beyond so many decimal places.
+
+    Exact arithmetic would write out every digit that an exponent implies, so one absurd value could stall a task. Here
+    the exponent only says where to cut.
+    """
+    digits = F.replace(F.regexp_extract(text, r"\A[^1-9eE]*+([0-9.]*+)", 1), F.lit("."))
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]++)", 1).try_cast("double"), F.lit(0))
+    magnitude = F.length(digits) - F.length(F.regexp_extract(text, r"\.([0-9]*+)", 1)) + exponent
+    point = F.greatest(F.least(magnitude, F.lit(_BEYOND_ANY_TYPE)), F.lit(-_BEYOND_ANY_TYPE)).cast("int")
+    sign, kept = F.regexp_extract(text, "(-?)[0-9.]", 1), F.left(digits, point + places)
+    # The two zeros keep a zero with a large exponent within the digits that Spark's cast accepts.
+    return F.when(matches_trimmed(text, _NUMBER), F.format_string("%s0.%s00e%d", sign, kept, point))
 
 
 def within(value: Column, low: float, high: float | None = None) -> Column:

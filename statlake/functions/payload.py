@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 # Sorts after the first character of any other JSON value.
 _MARK = "~"
-_END = "end of payload"
+_SEAL = "seal of the payload"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 # Both follow JSON's grammar strictly, so that rewriting them never repairs an invalid payload.
 _STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}])"
+# Spark's parser refuses a number of more characters than this. The pattern matches the surplus of a run of digits
+# outside strings, after a group with all that comes before it.
+_LONGEST_NUMBER = 1000
+_SURPLUS_DIGITS = rf'\G((?:[^"0-9]++|"{_STRING_BODY}"|[0-9]{{1,300}}+(?![0-9]))*+[0-9]{{300}})[0-9]++'
 
 
 def with_members(frame: DataFrame, source: str, paths: Mapping[str, str], numbers_as_text: bool = True) -> DataFrame:
@@ -33,16 +37,18 @@ def with_members(frame: DataFrame, source: str, paths: Mapping[str, str], number
     steps = {name: path.split(".") for name, path in paths.items()}
     scalar = _up_to_member('"0-9-' if numbers_as_text else '"') + f'(?:"({_STRING_BODY})"|({_NUMBER}))'
     marked = F.regexp_replace(source, scalar, f'$1"{_MARK}$2$3"')
-    enclosed, parsed = frame.withColumn("_object", _parse_enclosed(marked, _object_of(steps))), F.col("_object")
-    checked = enclosed.withColumn("_object", F.when(_is_one_value(parsed), F.get(parsed["values"], 0)))
-    return _unpack(checked, "_object", steps)
+    parsed, data_type = F.col("_object"), _object_of({**steps, _SEAL: [_SEAL]})
+    enclosed = frame.withColumn("_object", _parse_enclosed(source, marked, data_type))
+    is_valid = _is_one_value(parsed, parsed["values"][_SEAL], _seal(source))
+    return _unpack(enclosed.withColumn("_object", F.when(is_valid, F.get(parsed["values"], 1))), "_object", steps)
 
 
 def with_root_kind(frame: DataFrame, source: str, name: str) -> DataFrame:
     """Add the kind of the JSON text in ``source`` as :func:`kind_of` names it, or ``invalid``."""
-    parsed = frame.withColumn(name, _parse_enclosed(F.col(source), "string"))
+    parsed = frame.withColumn(name, _parse_enclosed(source, F.col(source), "string"))
     kind = kind_of(F.regexp_substr(source, F.lit(r"\S")))
-    return parsed.withColumn(name, F.when(_is_one_value(F.col(name)), kind).otherwise("invalid"))
+    is_valid = _is_one_value(F.col(name), F.col(name)["values"], _sealed_object(source))
+    return parsed.withColumn(name, F.when(is_valid, kind).otherwise("invalid"))
 
 
 def text_of(value: Column) -> Column:
@@ -97,14 +103,29 @@ def _up_to_member(first_characters: str) -> str:
     return rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+[{first_characters}]))*+:\s*+)'
 
 
-def _parse_enclosed(text: Column, data_type: str) -> Column:
-    """Spark's parser ignores whatever follows the first value, so the text is parsed with an end mark after it."""
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f'],"end":"{_END}"}}'))
-    return F.from_json(enclosed, f"`values` array<{data_type}>, `end` string, _fault string", _STRICT)
+def _seal(source: str) -> Column:
+    return F.xxhash64(source).cast("string")
 
 
-def _is_one_value(parsed: Column) -> Column:
-    return parsed["_fault"].isNull() & (parsed["end"] == _END) & (F.size(parsed["values"]) == 1)
+def _sealed_object(source: str) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(source), F.lit('"}'))
+
+
+def _parse_enclosed(source: str, text: Column, data_type: str) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text is parsed in an array, between two seals.
+
+    A seal is the text's own hash, so a text that breaks out of the array can't supply one. Numbers that are still
+    unmarked here are only checked, never read, and very long ones may therefore be shortened.
+    """
+    may_be_refused = F.octet_length(source) > _LONGEST_NUMBER
+    text = F.when(may_be_refused, F.regexp_replace(text, _SURPLUS_DIGITS, "$1")).otherwise(text)
+    seal = _sealed_object(source)
+    enclosed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(enclosed, f"`values` array<{data_type}>, _fault string", _STRICT)
+
+
+def _is_one_value(parsed: Column, seals: Column, seal: Column) -> Column:
+    return parsed["_fault"].isNull() & (F.size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
 
 
 def _object_of(steps: Mapping[str, Sequence[str]]) -> str:

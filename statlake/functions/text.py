@@ -1,6 +1,7 @@
 """Trimming, casing, code padding and accent folding."""
 
 import functools
+import sys
 import unicodedata
 from collections.abc import Sequence
 
@@ -14,8 +15,10 @@ WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
 _BLANK = "(?i:nan)?"
-# Alphabetic scripts end here; the ideographs and syllables beyond have no accents to lose.
-_LAST_FOLDED_CODE_POINT = 0x30FF
+# Hangul syllables are numbered by their leading consonant, vowel and optional trailing consonant, from these origins.
+_SYLLABLE = "[\uac00-\ud7a3]"
+_FIRST_SYLLABLE, _FIRST_LEAD, _FIRST_VOWEL, _NO_TRAIL = 0xAC00, 0x1100, 0x1161, 0x11A7
+_LEADS, _VOWELS, _TRAILS = 19, 21, 28
 
 
 def trimmed(text: Column) -> Column:
@@ -65,17 +68,33 @@ def without_ending(text: Column, word: str) -> Column:
 
 
 @functools.cache
-def _accent_table() -> tuple[str, str]:
-    """Every capital that decomposes into a base character and marks, and that base character."""
-    accented, plain = [], []
-    for character in map(chr, range(_LAST_FOLDED_CODE_POINT + 1)):
-        base = unicodedata.normalize("NFD", character)[0]
-        if base != character and character == character.upper():
-            accented.append(character)
-            plain.append(base)
-    return "".join(accented), "".join(plain)
+def _base_characters() -> tuple[str, str]:
+    """Every upper-case or caseless character that Unicode's table decomposes, and the base character that it gives."""
+    listed = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    bases = {character: unicodedata.normalize("NFD", character)[0] for character in listed}
+    changed = [character for character, base in bases.items() if base != character == character.upper()]
+    return "".join(changed), "".join(map(bases.get, changed))
+
+
+def _hangul_letters(character: Column) -> Column:
+    """A Hangul syllable as its two or three letters, and any other character as it is."""
+
+    def letter(first: int, count: int, index: Column) -> Column:
+        return F.substring(F.lit("".join(map(chr, range(first, first + count)))), index.cast("int") + 1, 1)
+
+    number = F.conv(F.hex(F.encode(character, "UTF-16BE")), 16, 10).cast("int") - _FIRST_SYLLABLE
+    letters = F.concat_ws(
+        "",
+        letter(_FIRST_LEAD, _LEADS, number / (_VOWELS * _TRAILS)),
+        letter(_FIRST_VOWEL, _VOWELS, number / _TRAILS % _VOWELS),
+        F.when(number % _TRAILS > 0, letter(_NO_TRAIL, _TRAILS, number % _TRAILS)),
+    )
+    return F.when(character.rlike(_SYLLABLE), letters).otherwise(character)
 
 
 def folded(text: Column) -> Column:
-    """The form in which names are compared: clean, upper case and without accents, composed or not."""
-    return F.regexp_replace(F.translate(F.upper(clean(text)), *_accent_table()), r"\p{M}+", "")
+    """The form in which names are compared: clean, upper case, canonically decomposed and without combining marks."""
+    capitals = F.upper(clean(text))
+    spelt_out = F.array_join(F.transform(F.split(capitals, ""), _hangul_letters), "")
+    letters = F.when(text.rlike(_SYLLABLE), spelt_out).otherwise(capitals)
+    return F.regexp_replace(F.translate(letters, *_base_characters()), r"\p{M}+", "")

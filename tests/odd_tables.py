@@ -28,6 +28,7 @@ NUMBERS = [
     *BLANKS,
     *"0 -0 -0.0 -1 -7.9 .5 -.5 3. +4 0012 12.0 1.005 2.675 -2.675 0.00005 2E+03 1e-3 25e-1 9999.995 200 200.01".split(),
     *"2147483647 2147483648 -2147483649 1e400 1,5 1.204,50 - s/d Infinity 1d 0x10 1_0 1e . --1 ١٢".split(),
+    *"1e-10000 0e10000 2019.9999999999999 9.99999999999999999999e0".split(),
     " 7 ",
     "\xa08.25\t",
     "1 2",
@@ -65,6 +66,7 @@ SPELLINGS = [
     "VALDORÍA",
     "VALDORA",
     "ŐRŠÉG",
+    "한",
 ]
 CANTONS = [
     "SOLMIRA",
@@ -298,7 +300,7 @@ class Maker:
             (["null", quoted("it's cut, (values) here")], [quoted("ñ" * 4000), quoted("e" * 4001), "'null'"]),
             (
                 [quoted(f'"{escaped}"'), quoted(f' \\"{escaped}\\" '), quoted(payload)],
-                ["null", "'null'", "'\"'", "7", "'\"\"'"],
+                ["null", "'null'", "'\"'", "7", "'\"\"'", quoted('{"a":1}],"x":[1'), quoted(f"[{'9' * 1001}]")],
             ),
             ([quoted(key)], ["''", quoted("k" * 201), quoted(f" {key}")]),
             (["'h1'", "'h2'", "'H1'", "''", "null"], [quoted("f" * 33)]),

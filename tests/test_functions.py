@@ -1,6 +1,8 @@
 """The column expressions, on hand-picked values. The damaged texts are made up for the tests."""
 
 import random
+import sys
+import unicodedata
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.functions import dates, fields, measures, numbers, payload, text
-from tests.model.values import Invalid, member_text, parse_json, ratio
+from tests.model.values import Invalid, fold, member_text, parse_json, ratio
 
 CASES = {
     "clean": (text.clean, {"\xa0 a b\t\r": "a b", " NaN ": None, "nan": None, "nano": "nano", "": None, "a\n": "a"}),
@@ -38,12 +40,19 @@ CASES = {
     "comma_to_double": (numbers.comma_to_double, {"1,5": 1.5, "1.5": 1.5, "1.204,50": None}),
     "to_decimal": (
         partial(numbers.to_decimal, precision=6, scale=2),
-        {"1.005": Decimal("1.01"), "-2.675": Decimal("-2.68"), "9999.995": None, "1e-999999999": None, "1e-999": 0},
+        {"1.005": Decimal("1.01"), "-2.675": Decimal("-2.68"), "9999.995": None, "-100.5e-2": Decimal("-1.01")}
+        | dict.fromkeys(["1e-999", "1e-10000", "0e10000", "-1e-999999999", "1e-" + "9" * 400, ".00e+" + "9" * 30], 0)
+        | {"1e10000": None, "0." + "0" * 20000 + "125e20001": Decimal("1.25"), "7" + "0" * 20000 + "e-20000": 7},
     ),
     "to_integer": (
         partial(numbers.to_integer, data_type="bigint"),
         {"0012": 12, "-7.9": -7, "25e-1": 2, "9007199254740993.0": 2**53 + 1, "0." + "9" * 30: 0, str(2**63): None},
     ),
+    "to_int": (
+        numbers.to_integer,
+        {"2019.9999999999999": 2019, "9.99999999999999999999e0": 9, " +2147483647.99999999999": 2**31 - 1, "-.5": 0}
+        | {"1e-10000": 0, "0e10000": 0, "-21474836489e-1": -(2**31), "2147483648e0": None, "1e": None, ".": None},
+    ),
     "to_date": (
         dates.to_date,
         dict.fromkeys(["2024-02-01", " 2024/02/01", "2024-02", "2024-02-01T10:00:00"], date(2024, 2, 1))
@@ -83,6 +92,15 @@ def test_reads_text(either_mode, name):
     assert dict(values_frame(either_mode, expected).select("value", function(F.col("value"))).collect()) == expected
 
 
+def test_composed_and_decomposed_names_fold_alike_in_every_script(spark):
+    letters = map(chr, range(sys.maxunicode + 1))
+    composed = [letter for letter in letters if not unicodedata.is_normalized("NFD", letter)]
+    names = [f"x{''.join(composed[start : start + 50])}😀" for start in range(0, len(composed), 50)]
+    names += [unicodedata.normalize("NFD", name) for name in names]
+    found = values_frame(spark, names).select("value", text.folded(F.col("value")))
+    assert dict(found.collect()) == {name: fold(name) for name in names}
+
+
 def test_ratios_are_rounded_once_from_the_exact_quotient(spark):
     draw = random.Random(3)
     pairs = [
@@ -112,6 +130,8 @@ def test_only_strict_json_gives_a_payload(spark):
     kinds |= dict.fromkeys(
         ['{"a":1} x', "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', "", '{"a":"\t"}'], "invalid"
     )
+    kinds |= dict.fromkeys(['{"a":1}],"x":[1', '1],"values":[2,{}', '{},{}]}', '{},{}],"x":[1'], "invalid")
+    kinds |= {"9" * 1001: "number", f'{{"a":[-1.{"5" * 3000}e{"7" * 1200}]}}': "object", f"[0{'1' * 2000}]": "invalid"}
     texts = values_frame(spark, kinds).withColumn("skeleton", payload.skeleton(F.col("value")))
     for source in ("value", "skeleton"):
         assert dict(payload.with_root_kind(texts, source, "kind").select("value", "kind").collect()) == kinds
@@ -125,6 +145,13 @@ def test_text_members_keep_their_digits_and_refuse_other_kinds(spark):
     assert dict(parsed.select("value", payload.text_of(parsed.a)).collect()) == expected
 
 
+def test_very_long_numbers_spoil_no_member_and_nothing_breaks_out_of_a_payload(spark):
+    digits = "1234567890" * 150
+    expected = {f'{{"list":[{digits}],"a":{digits}}}': digits, f'{{"a":"{digits}"}}': digits, '{"a":1}],"x":[1': None}
+    parsed = payload.with_members(values_frame(spark, expected), "value", {"a": "a"})
+    assert dict(parsed.select("value", payload.text_of(parsed.a)).collect()) == expected
+
+
 def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
     sound, draw = '{"a":{"b":-1.50e1,"c":"ñ\\":2,"},"l":[":3",{"b":0}],"a2":{"b":true},"t":"x"}', random.Random(7)
 
