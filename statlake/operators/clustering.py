@@ -1,14 +1,11 @@
 """Deterministic k-means. Spark ML's starts from random centres that depend on how the input is partitioned."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Point = tuple[float, ...]
 
 
@@ -39,7 +36,8 @@ def k_means(
 
     Every pass is one scan whose result is k rows, and none raises the summed squared distance. The passes end when
     no more than the ``tolerance`` share of points lies nearer to another cluster's mean than to its own. There are
-    fewer than k clusters only if there are fewer distinct points. ``points`` must have a row.
+    fewer than k clusters only if there are fewer distinct points. ``points`` must have a row. Clusters that
+    haven't settled after ``max_passes`` are an error, never a result.
     """
     clusters, _ = _measure(points, axes, start, start)
     label = None
@@ -52,8 +50,7 @@ def k_means(
         if len(centres) == len(clusters) and moved <= tolerance * sum(cluster.size for cluster in clusters):
             return label, clusters
         label, clusters = improved_label, improved
-    log.warning("the clusters were still moving after %d passes", max_passes)
-    return label, clusters
+    raise RuntimeError(f"the clusters were still moving after {max_passes} passes")
 
 
 def _measure(points: DataFrame, axes: Sequence[str], label: Column, before: Column) -> tuple[list[Cluster], int]:

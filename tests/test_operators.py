@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statlake.operators import checks, columns, components, dedup, joins, keys, merge, ordering, profile, reshape
+from statlake.operators.clustering import k_means
 from statlake.operators.merge import ColumnGroup
 from tests.model.companies import merged_sets
 from tests.support import physical_plan, tuples
@@ -158,3 +159,9 @@ def test_a_profile_takes_columns_of_any_type(spark):
     assert (found["day"].null_count, found["day"].min_text, found["day"].min_number) == (1, "2020-01-02", None)
     assert tuples(profile.profile(rows.limit(0)).select("row_count")) == [(0,)] * 3
     assert profile.summarize(rows) == profile.Summary(2, 3, {"day": 1}, {})
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark):
+    points = spark.range(100).select((F.col("id") ** 3).alias("x"))
+    with pytest.raises(RuntimeError, match="still moving"):
+        k_means(points, ["x"], (F.col("x") % 3).cast("int"), k=3, max_passes=2)
