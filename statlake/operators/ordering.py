@@ -61,6 +61,8 @@ def with_previous(
         (F.first(order).over(whole_block) == F.col(order)).alias("_opens"),
         F.last(value).over(whole_block).alias("_closing"),
     )
+    # The blocks' first rows and all others go different ways, and neither should compute the frame again.
+    local = stage(local)
     openers = local.where("_opens").drop(name)
     blocks = Window.partitionBy(*key).orderBy(order)
     carried = F.lag("_closing").over(blocks)

@@ -1,8 +1,8 @@
 """Reports on the enrolment fact.
 
-The fact has one row per school and year, so within a year a plain count is the number of distinct schools. ``schools``
-has one row per ``cod_amie`` with the attributes of its latest year: a school that moved or changed its funding counts
-with all its years under what it is now.
+The fact has one row per school and year, so within a year a plain count is the number of distinct schools. Reports
+by an attribute expect it on the fact's rows, as it was in the school's latest year: a school that moved or changed its
+funding counts with all its years under what it is now.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,11 +51,10 @@ def national_history(fact: DataFrame) -> DataFrame:
     )
 
 
-def teacher_load(fact: DataFrame, schools: DataFrame, school_year: str) -> DataFrame:
+def teacher_load(fact: DataFrame, school_year: str) -> DataFrame:
     """Provinces by pupils per teacher in one school year, the most burdened first."""
     return (
         _of_year(fact, school_year)
-        .join(schools, "cod_amie")
         .groupBy("provincia")
         .agg(
             _pupils_per_teacher().alias("ratio_est_docente"),
@@ -67,12 +66,11 @@ def teacher_load(fact: DataFrame, schools: DataFrame, school_year: str) -> DataF
     )
 
 
-def gender_gap(fact: DataFrame, schools: DataFrame, school_year: str) -> DataFrame:
+def gender_gap(fact: DataFrame, school_year: str) -> DataFrame:
     """The shares of girls and boys per education level, fewest girls first. Rows that don't add up are left out."""
     return (
         _of_year(fact, school_year)
         .where(F.col("inconsistente_genero") == 0)
-        .join(schools, "cod_amie")
         .groupBy("nivel_educacion")
         .agg(
             F.sum("estudiantes_f").alias("mujeres"),
@@ -85,11 +83,10 @@ def gender_gap(fact: DataFrame, schools: DataFrame, school_year: str) -> DataFra
     )
 
 
-def province_history(fact: DataFrame, schools: DataFrame, province: str, since: str) -> DataFrame:
+def province_history(fact: DataFrame, province: str, since: str) -> DataFrame:
     """Enrolment, teachers and the share of girls in one province, year by year."""
     return (
-        fact.where(F.col("anio_lectivo") >= since)
-        .join(schools.where(F.col("provincia") == province), "cod_amie")
+        fact.where((F.col("anio_lectivo") >= since) & (F.col("provincia") == province))
         .groupBy("anio_lectivo")
         .agg(
             F.count("*").alias("instituciones_activas"),
@@ -103,24 +100,20 @@ def province_history(fact: DataFrame, schools: DataFrame, province: str, since:
     )
 
 
-def by_funding(fact: DataFrame, schools: DataFrame) -> DataFrame:
+def by_funding(fact: DataFrame) -> DataFrame:
     """Enrolment and teacher load per school year and kind of funding, with each kind's share of the year's pupils."""
-    kinds = (
-        fact.join(schools, "cod_amie")
-        .groupBy("anio_lectivo", "sostenimiento")
-        .agg(
-            F.count("*").alias("instituciones"),
-            _total("total_estudiantes"),
-            _total("total_docentes"),
-            _pupils_per_teacher().alias("ratio_est_docente"),
-        )
+    kinds = fact.groupBy("anio_lectivo", "sostenimiento").agg(
+        F.count("*").alias("instituciones"),
+        _total("total_estudiantes"),
+        _total("total_docentes"),
+        _pupils_per_teacher().alias("ratio_est_docente"),
     )
     pupils = F.col("total_estudiantes")
     of_year = F.sum(pupils).over(Window.partitionBy("anio_lectivo"))
     return kinds.withColumn("pct_matricula", rounded_percent(pupils, of_year, 22, 1))
 
 
-def openings_and_closures(fact: DataFrame, schools: DataFrame) -> DataFrame:
+def openings_and_closures(fact: DataFrame) -> DataFrame:
     """Per province and year, the active schools and those that appear for the first or last time.
 
     The first and last year of the whole history say nothing about opening and closing, and count none.
@@ -128,7 +121,6 @@ def openings_and_closures(fact: DataFrame, schools: DataFrame) -> DataFrame:
     year, school, history = F.col("anio_lectivo"), Window.partitionBy("cod_amie"), Window.partitionBy()
     counted = (
         _regular_years(fact)
-        .join(schools, "cod_amie")
         .withColumns({"opens": year == F.min(year).over(school), "closes": year == F.max(year).over(school)})
         .groupBy("provincia", year)
         .agg(

@@ -19,10 +19,9 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.kept_rows(_sheet(spark, data_dir))
 
 
-def _fact_and_schools(spark: SparkSession, data_dir: str, attribute: str) -> tuple[DataFrame, DataFrame]:
-    """The fact and one attribute of the schools. A report needs no surrogate keys, so none are assigned."""
-    kept = _kept(spark, data_dir)
-    return star.enrolment(kept), star.latest_attributes(kept, [attribute])
+def _fact_with(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
+    """The fact with one attribute of the schools, from one scan. A report needs no surrogate keys."""
+    return star.enrolment(_kept(spark, data_dir), [attribute])
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,27 +72,27 @@ def enrolment_national_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teacher_load_by_province(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The provinces with the most pupils per teacher."""
-    return enrolment.teacher_load(*_fact_and_schools(spark, data_dir, "provincia"), school_year)
+    return enrolment.teacher_load(_fact_with(spark, data_dir, "provincia"), school_year)
 
 
 def gender_gap_by_level(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The shares of girls and boys per education level."""
-    return enrolment.gender_gap(*_fact_and_schools(spark, data_dir, "nivel_educacion"), school_year)
+    return enrolment.gender_gap(_fact_with(spark, data_dir, "nivel_educacion"), school_year)
 
 
 def enrolment_province_history(spark: SparkSession, data_dir: str, province: str = FEATURED_PROVINCE) -> DataFrame:
     """Enrolment, teachers and the share of girls in one province over the years."""
-    return enrolment.province_history(*_fact_and_schools(spark, data_dir, "provincia"), province, FIRST_SCHOOL_YEAR)
+    return enrolment.province_history(_fact_with(spark, data_dir, "provincia"), province, FIRST_SCHOOL_YEAR)
 
 
 def enrolment_by_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public, private and other schools compared in every school year."""
-    return enrolment.by_funding(*_fact_and_schools(spark, data_dir, "sostenimiento"))
+    return enrolment.by_funding(_fact_with(spark, data_dir, "sostenimiento"))
 
 
 def school_openings_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools that opened and closed, per province and year."""
-    return enrolment.openings_and_closures(*_fact_and_schools(spark, data_dir, "provincia"))
+    return enrolment.openings_and_closures(_fact_with(spark, data_dir, "provincia"))
 
 
 def enrolment_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
