@@ -17,19 +17,20 @@ from statlake.operators.profile import preview, profile
 from statlake.plans import edition
 from statlake.plans.companies import queries as company_queries
 from statlake.plans.expansion import queries as expansion_queries
-from statlake.plans.expansion.job import expand_landing, stage_records, table_counts, upsert_records
+from statlake.plans.expansion.job import expand_landing, routine_tables, stage_records, table_counts, upsert_records
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.gold import queries as gold_queries
 from statlake.plans.gold.publish import publish_warehouse
 from statlake.plans.gold.refresh import refresh, register_views
 from statlake.plans.landing import queries as landing_queries
 from statlake.plans.landing.load import load_dump, read_dump
-from statlake.plans.landing.table import LANDING, extraction_status, open_landing
+from statlake.plans.landing.table import LANDING_STATUS, open_landing
 from statlake.plans.quality import queries as quality_queries
 from statlake.plans.schools import queries as school_queries
 from statlake.plans.schools.load import PRIMARY_KEYS, load_star, stored_reports
 from statlake.plans.silver import queries as silver_queries
 from statlake.plans.silver.job import GROUPS, refresh_group
+from statlake.plans.silver.star import load_linked_tables, rows_by_day_and_place
 from statlake.plans.silver.statistics_office import CENSUS_COLUMNS
 from statlake.session import build_session
 from statlake.sources.database import Database
@@ -74,12 +75,14 @@ OPTIONS = {
     "--indicator": dict(action="append", help="expand only this indicator; may be repeated"),
     "--complete-only": dict(action="store_true", help="leave out records whose extraction failed"),
     "--declaration": dict(required=True, type=_json_file, help="JSON file that declares the table"),
+    "--declare": dict(action="append", default=[], help="also keep the table current that this JSON file declares"),
     "--group": dict(choices=GROUPS, help="refresh only this agency's tables"),
     "--census-columns": dict(type=_json_file, default=CENSUS_COLUMNS, help="JSON file mapping clean to raw columns"),
     "--school-year": dict(default=edition.SCHOOL_YEAR),
     "--province": dict(default=edition.FEATURED_PROVINCE),
     "--url": dict(required=True, help="JDBC URL of the database"),
     "--properties": dict(type=_json_file, default={}, help="JSON file with user, password and other JDBC properties"),
+    "--writers": dict(type=int, help="the most connections per table; by default one for each of its splits"),
     "--inbox": dict(required=True, help="folder to watch"),
     "--format": dict(default="parquet", choices=("parquet", "json", "text"), help="text is for dumps and series"),
     "--poll": dict(help="keep running and look for files at this interval, such as '1 minute'"),
@@ -101,6 +104,10 @@ def _province_codes(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.input, "province_codes")
 
 
+def _declared(args: Namespace) -> list[TableSpec]:
+    return [TableSpec.from_declaration(_json_file(path)) for path in args.declare]
+
+
 def _counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame | None:
     return row_counts({name: warehouse.read(name) for name in names}) if names else None
 
@@ -109,26 +116,26 @@ def _load_dump(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load SQL dumps into the landing table."""
     lines, warehouse = read_dump(spark, args.dump), _with_landing(spark, args)
     load_dump(warehouse, lines)
-    return extraction_status(warehouse.read(LANDING)).orderBy("indicador")
+    return warehouse.read(LANDING_STATUS).drop("id").orderBy("indicador")
 
 
 def _expand(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expand the landing table into the dimensions and typed tables."""
-    warehouse = _with_landing(spark, args)
-    expand_landing(warehouse, warehouse.read(LANDING), _province_codes(spark, args), args.indicator, args.complete_only)
-    return table_counts(warehouse)
+    warehouse, declared = _with_landing(spark, args), _declared(args)
+    expand_landing(warehouse, None, _province_codes(spark, args), args.indicator, args.complete_only, declared=declared)
+    return table_counts(warehouse, declared)
 
 
 def _expand_declared(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expand a new indicator into a table of its own, from a declaration."""
     table, warehouse = TableSpec.from_declaration(args.declaration), _with_landing(spark, args)
-    upsert_records(warehouse, stage_records(warehouse.read(LANDING), [table], _province_codes(spark, args)))
+    upsert_records(warehouse, stage_records(warehouse, [table], _province_codes(spark, args)))
     return _counts(warehouse, [table.name])
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load SQL dumps, expand them and check the dashboard's views."""
-    return refresh(_with_landing(spark, args), args.dump, _province_codes(spark, args), args.as_of)
+    return refresh(_with_landing(spark, args), args.dump, _province_codes(spark, args), args.as_of, _declared(args))
 
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,6 +143,13 @@ def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_group(Warehouse(spark, args.warehouse), args.input, args.as_of, args.group, args.census_columns)
 
 
+def _link(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Link the agencies' clean tables to the shared time and geography dimensions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_linked_tables(warehouse, args.input, args.as_of)
+    return rows_by_day_and_place(warehouse)
+
+
 def _load_schools(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the school star from the history sheet."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -154,16 +168,18 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the stored tables and the views into a relational database."""
-    return publish_warehouse(Warehouse(spark, args.warehouse), Database(spark, args.url, args.properties), args.as_of)
+    database = Database(spark, args.url, args.properties, args.writers)
+    return publish_warehouse(Warehouse(spark, args.warehouse), database, args.as_of)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Process the files that have arrived in a folder since the last run."""
     warehouse, inbox = _with_landing(spark, args), Inbox(args.inbox, args.format, args.files_per_batch, args.poll)
+    declared = _declared(args)
     streams = {
-        "dumps": lambda: watch_dumps(warehouse, inbox, _province_codes(spark, args)),
-        "records": lambda: watch_records(warehouse, inbox, _province_codes(spark, args)),
-        "calls": lambda: watch_refresh_calls(warehouse, inbox, _province_codes(spark, args)),
+        "dumps": lambda: watch_dumps(warehouse, inbox, _province_codes(spark, args), declared=declared),
+        "records": lambda: watch_records(warehouse, inbox, _province_codes(spark, args), routine_tables(declared)),
+        "calls": lambda: watch_refresh_calls(warehouse, inbox, _province_codes(spark, args), declared),
         "status": lambda: watch_extraction_status(warehouse, inbox),
         "series": lambda: watch_series(warehouse, inbox),
     }
@@ -191,20 +207,21 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Gather a table's small files, and list the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.compact(args.table, sort_by=["indicador"] if args.table == LANDING else [])
+    warehouse.compact(args.table)
     print(*warehouse.unused_folders(), sep="\n")
 
 
 COMMANDS = {
     "load-dump": (_load_dump, "--warehouse --dump --seed"),
-    "expand": (_expand, "--warehouse --input --seed --indicator --complete-only"),
+    "expand": (_expand, "--warehouse --input --seed --indicator --complete-only --declare"),
     "expand-declared": (_expand_declared, "--warehouse --input --seed --declaration"),
-    "refresh": (_refresh, "--warehouse --input --dump --seed --as-of"),
+    "refresh": (_refresh, "--warehouse --input --dump --seed --as-of --declare"),
     "clean": (_clean, "--warehouse --input --group --as-of --census-columns"),
+    "link": (_link, "--warehouse --input --as-of"),
     "load-schools": (_load_schools, "--warehouse --input"),
     "sql": (_sql, "statement --warehouse --as-of --school-year --province"),
-    "publish": (_publish, "--warehouse --url --properties --as-of"),
-    "watch": (_watch, "stream --warehouse --input --inbox --format --poll --files-per-batch --seed"),
+    "publish": (_publish, "--warehouse --url --properties --writers --as-of"),
+    "watch": (_watch, "stream --warehouse --input --inbox --format --poll --files-per-batch --seed --declare"),
     "runs": (_runs, "--warehouse"),
     "report": (_report, "report --input"),
     "profile": (_profile, "table --warehouse"),

@@ -111,15 +111,22 @@ def require_empty(violations: Mapping[str, DataFrame]) -> None:
 
 def key_violations(
     tables: Mapping[str, DataFrame],
-    primary_keys: Mapping[str, Sequence[str]],
-    foreign_keys: Mapping[str, Mapping[str, str]],
+    primary_keys: Mapping[str, Sequence[str]] | None = None,
+    foreign_keys: Mapping[str, Mapping[str, str]] | None = None,
+    unique_keys: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
-    """A named report for every primary key, and for every column that points to its namesake in a parent table."""
-    reports = {}
-    for name, key in primary_keys.items():
+    """A named report for every key. A foreign key is a column that points to its namesake in a parent table.
+
+    A unique key may hold nulls, which match each other.
+    """
+    reports = {
+        f"unique key of {name}": tables[name].groupBy(*key).count().where(F.col("count") > 1)
+        for name, key in (unique_keys or {}).items()
+    }
+    for name, key in (primary_keys or {}).items():
         has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
         reports[f"primary key of {name}"] = tables[name].groupBy(*key).count().where((F.col("count") > 1) | has_null)
-    for name, parents in foreign_keys.items():
+    for name, parents in (foreign_keys or {}).items():
         for key, parent in parents.items():
             reports[f"{name}.{key} in {parent}"] = dangling_keys(tables[name], F.col(key), tables[parent], F.col(key))
     return reports

@@ -10,6 +10,8 @@ from statlake.operators.joins import seen_in
 from statlake.operators.ordering import with_previous
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
+# Rows that stand for several runs in a row have these columns: the first and the last of the runs that hold them.
+FIRST_RUN, LAST_RUN = "first_run", "last_run"
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class ColumnGroup:
 
 def collapse(rows: DataFrame, key: Sequence[str], groups: Sequence[ColumnGroup]) -> DataFrame:
     """One row per key, nulls matching nulls, as if the rows had been upserted in the order of their origins."""
-    return _resolve(rows, key, {group: [group.origin] for group in groups})
+    return _resolve(rows, key, {group: _order(rows, group) for group in groups})
 
 
 def upsert(
@@ -38,11 +40,17 @@ def upsert(
     By default the whole batch counts as later than what is stored. Without ``batch_is_later`` the origins alone
     decide, so that the order in which batches arrive doesn't matter.
     """
-    both = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
-    orders = {group: ["_new", group.origin] if batch_is_later else [group.origin, "_new"] for group in groups}
+    old = stored.select(*batch.drop(FIRST_RUN, LAST_RUN).columns, F.lit(False).alias("_new"))
+    both = old.unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    orders = {group: ["_new", *_order(batch, group)] if batch_is_later else [group.origin, "_new"] for group in groups}
     return _resolve(both, key, orders)
 
 
+def _order(rows: DataFrame, group: ColumnGroup) -> list[str]:
+    run = LAST_RUN if group.refresh else FIRST_RUN
+    return [run, group.origin] if run in rows.columns else [group.origin]
+
+
 def _resolve(rows: DataFrame, key: Sequence[str], orders: dict[ColumnGroup, list[str]]) -> DataFrame:
     winners, columns = [], []
     for index, (group, order) in enumerate(orders.items()):

@@ -206,6 +206,7 @@ SCHOOLS = TableSpec(
         "institucion.cod_canton",
         refresh=False,
     ),
+    partitioned_by="periodo_lectivo",
 )
 
 COMPANIES = TableSpec(
@@ -230,6 +231,7 @@ COMPANIES = TableSpec(
     ),
     place=Place("ubicacion.provincia", "ubicacion.canton"),
     large=True,
+    partitioned_by="periodo_reporte",
 )
 
 # Where tables spell a place differently, the one that comes first here names it.

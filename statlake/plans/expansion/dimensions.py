@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.dates import calendar_parts
 from statlake.functions.text import clean, title_case
 from statlake.operators.keys import date_key, hashed_key
+from statlake.operators.merge import FIRST_RUN
 from statlake.operators.reshape import stack
-from statlake.plans.expansion.records import usable
 from statlake.plans.expansion.specs import PLACE_KEY
 from statlake.sources.warehouse import Warehouse
 
 TIME, GEOGRAPHY = "dim_tiempo", "dim_geografia"
+DIMENSION_OF = {"id_tiempo": TIME, "id_geo": GEOGRAPHY}
 SCHEMAS = {
     TIME: "id_tiempo bigint, fecha date, anio int, mes int, trimestre int",
     GEOGRAPHY: (
@@ -26,30 +27,33 @@ _PLACE_COLUMNS = (*PLACE_KEY, "provincia", "canton", "cod_canton")
 
 
 def days(sources: Sequence[DataFrame]) -> DataFrame:
-    """One row for every date that the usable records of the sources stand on."""
+    """One row for every ``fecha`` of the sources."""
     day = F.col("fecha")
-    dates = stack(usable(records).select(day) for records in sources).where(day.isNotNull()).distinct()
+    dates = stack(records.select(day) for records in sources).where(day.isNotNull()).distinct()
     return dates.select(date_key(day).alias("id_tiempo"), day).withColumns(calendar_parts(day))
 
 
 def places(sources: Sequence[DataFrame], known: DataFrame | None = None) -> DataFrame:
-    """One row for every place of the usable records that isn't ``known``, named by the first record to mention it.
+    """One row for every place of the sources that isn't ``known``, named by the first record to mention it.
 
-    Sources count in the given order and their records in key order. One aggregation by id picks the names, leaves out
-    known places and makes sure that no two places share an id.
+    Within a run, sources count in the given order and their records in key order. One aggregation by id picks the
+    names, leaves out known places and makes sure that no two places share an id.
     """
-    mentions = [
-        usable(records).select(F.lit(turn).alias("turn"), "dato_clave", *_PLACE_COLUMNS)
-        for turn, records in enumerate(sources, start=1)
-    ]
+
+    def mention(rows: DataFrame, turn: int, key: Column) -> DataFrame:
+        run = F.col(FIRST_RUN) if FIRST_RUN in rows.columns else F.lit(0)
+        rank = F.struct(F.lit(turn > 0).alias("new"), run.alias("run"), F.lit(turn).alias("turn"), key.alias("key"))
+        return rows.select(rank.alias("rank"), *_PLACE_COLUMNS)
+
+    mentions = [mention(records, turn, F.col("dato_clave")) for turn, records in enumerate(sources, start=1)]
     if known is not None:
-        mentions.append(known.select(F.lit(0).alias("turn"), F.lit("").alias("dato_clave"), *_PLACE_COLUMNS))
+        mentions.append(mention(known, 0, F.lit("")))
     place = F.struct(*PLACE_KEY)
-    first = F.when(F.min(place) == F.max(place), F.min(F.struct("turn", "dato_clave", *_PLACE_COLUMNS))).otherwise(
+    first = F.when(F.min(place) == F.max(place), F.min(F.struct("rank", *_PLACE_COLUMNS))).otherwise(
         F.raise_error("two places hash to the same id_geo")
     )
     named = stack(mentions).groupBy(hashed_key(*PLACE_KEY).alias("id_geo")).agg(first.alias("first"))
-    new = named.select("id_geo", "first.*").where(F.col("turn") > 0).select("id_geo", *_PLACE_COLUMNS)
+    new = named.select("id_geo", "first.*").where("rank.new").select("id_geo", *_PLACE_COLUMNS)
     return new.withColumns(
         {
             "provincia": F.coalesce(title_case(clean(F.col("provincia"))), F.lit(UNNAMED_PROVINCE)),

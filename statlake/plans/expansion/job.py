@@ -11,12 +11,12 @@ from statlake.concurrency import run_together
 from statlake.operators.merge import collapse, upsert
 from statlake.operators.reshape import stack_tagged
 from statlake.plans.expansion import dimensions
-from statlake.plans.expansion.catalog import INDICATORS, TABLES
-from statlake.plans.expansion.records import candidate_rows, read_records, skipped, with_dimension_ids
+from statlake.plans.expansion.catalog import TABLES
+from statlake.plans.expansion.records import candidate_rows, read_records, skipped, usable, with_dimension_ids
 from statlake.plans.expansion.specs import RECORD_ID, TableSpec
-from statlake.plans.landing.table import select_records
+from statlake.plans.landing.table import LANDING, LANDING_STATUS, select_records
 from statlake.sources.scratch import scratch_block, stage, stage_partitioned
-from statlake.sources.warehouse import Warehouse
+from statlake.sources.warehouse import Warehouse, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -25,46 +25,90 @@ MAX_SEPARATE_SCANS = 2
 TABLE_NAMES = (*dimensions.SCHEMAS, *(table.name for table in TABLES))
 
 
+class UpsertError(Exception):
+    """Storing the rows of one typed table failed."""
+
+    def __init__(self, table: TableSpec, cause: Exception):
+        super().__init__(f"{table.name}: {cause}")
+        self.table = table
+
+
+def routine_tables(declared: Sequence[TableSpec] = ()) -> tuple[TableSpec, ...]:
+    """The built-in tables, then the declared ones."""
+    names = [LANDING, LANDING_STATUS, SKIPPED_RECORDS, *TABLE_NAMES, *(table.name for table in declared)]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"there are tables named {repeated} already")
+    return (*TABLES, *declared)
+
+
+def indicators_of(tables: Sequence[TableSpec]) -> list[str]:
+    return [indicator for table in tables for indicator in table.indicators]
+
+
+def create_tables(warehouse: Warehouse, tables: Sequence[TableSpec] = TABLES) -> None:
+    """Create whichever of the tables and of the two dimensions doesn't exist yet, empty."""
+    with warehouse.transaction():
+        for name, schema in dimensions.SCHEMAS.items():
+            warehouse.create(name, schema)
+        for table in tables:
+            warehouse.create(table.name, table.stored_schema, partitioned_by=table.partitioned_by)
+
+
 def expand_landing(
     warehouse: Warehouse,
-    landing: DataFrame,
+    landing: DataFrame | None = None,
     province_codes: DataFrame | None = None,
     indicators: Collection[str] | None = None,
     complete_only: bool = False,
     batch_is_later: bool = True,
+    declared: Sequence[TableSpec] = (),
 ) -> None:
-    """Expand all indicators or some, and create whichever of the thirteen tables doesn't exist yet."""
-    affected = [table for table in TABLES if indicators is None or set(table.indicators) & set(indicators)]
+    """Expand all indicators or some into the built-in and the declared tables, and create those that are missing.
+
+    The records are those of the warehouse's own landing table unless others are given.
+    """
+    tables, source = routine_tables(declared), warehouse if landing is None else landing
+    affected = [table for table in tables if indicators is None or set(table.indicators) & set(indicators)]
     with scratch_block(warehouse.spark), warehouse.transaction():
-        records = stage_records(select_records(landing, indicators, complete_only), affected, province_codes)
+        records = stage_records(source, affected, province_codes, indicators, complete_only)
         upsert_records(warehouse, records, batch_is_later)
-        for name, schema in (dimensions.SCHEMAS | {table.name: table.stored_schema for table in TABLES}).items():
-            warehouse.create(name, schema)
+        create_tables(warehouse, tables)
 
 
-def expandable_among(rows: DataFrame) -> list[str]:
-    """Those of the thirteen indicators that the rows' ``indicador`` column names."""
-    named = select_records(rows, INDICATORS).select("indicador").distinct()
+def expandable_among(rows: DataFrame, tables: Sequence[TableSpec]) -> list[str]:
+    """Those of the tables' indicators that the rows' ``indicador`` column names."""
+    named = select_records(rows, indicators_of(tables)).select("indicador").distinct()
     return sorted(row.indicador for row in named.collect())
 
 
 def stage_records(
-    landing: DataFrame, tables: Sequence[TableSpec], province_codes: DataFrame | None = None
+    landing: DataFrame | Warehouse,
+    tables: Sequence[TableSpec],
+    province_codes: DataFrame | None = None,
+    indicators: Collection[str] | None = None,
+    complete_only: bool = False,
 ) -> dict[TableSpec, DataFrame]:
     """Parse each table's records once, for the dimensions, the table and the quarantine to share.
 
-    When many small sources are wanted, one scan first sorts them into a folder each. Otherwise every one of them would
-    read through the payloads of the large ones.
+    In a warehouse each table finds its records in their own partitions. When many small sources are wanted from other
+    input, one scan first sorts them into a folder each, or every one of them would read through the large ones.
     """
+
+    def selected(source: DataFrame | Warehouse, among: Sequence[TableSpec]) -> DataFrame:
+        wanted = [name for name in indicators_of(among) if indicators is None or name in indicators]
+        return select_records(source, wanted, complete_only)
+
+    is_stored = isinstance(landing, Warehouse)
     small, minor_records = [table for table in tables if not table.large], landing
-    if len(small) > MAX_SEPARATE_SCANS:
-        wanted = select_records(landing, [indicator for table in small for indicator in table.indicators])
-        minor_records = stage_partitioned(wanted.select(*RECORD_ID, "datos_json"), "indicador")
+    if not is_stored and len(small) > MAX_SEPARATE_SCANS:
+        needed = selected(landing, small).select(*RECORD_ID, "estado", "datos_json")
+        minor_records = stage_partitioned(needed, "indicador")
 
     def parse(table: TableSpec) -> DataFrame:
-        return stage(read_records(landing if table.large else minor_records, table, province_codes))
+        return stage(read_records(selected(landing if table.large else minor_records, [table]), table, province_codes))
 
-    return dict(zip(tables, run_together(landing.sparkSession, (partial(parse, table) for table in tables))))
+    spark = landing.spark if is_stored else landing.sparkSession
+    return dict(zip(tables, run_together(spark, (partial(parse, table) for table in tables))))
 
 
 def upsert_records(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame], batch_is_later: bool = True) -> None:
@@ -74,8 +118,8 @@ def upsert_records(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame],
     """
     if not records:
         return
-    dated = [rows for table, rows in records.items() if table.dated]
-    located = [rows for table, rows in records.items() if table.place]
+    dated = [usable(rows) for table, rows in records.items() if table.dated]
+    located = [usable(rows) for table, rows in records.items() if table.place]
     preparations = [
         partial(dimensions.extend_time, warehouse, dated),
         partial(dimensions.extend_geography, warehouse, located),
@@ -91,28 +135,31 @@ def upsert_records(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame],
     )
 
 
-def table_counts(warehouse: Warehouse) -> DataFrame:
+def table_counts(warehouse: Warehouse, declared: Sequence[TableSpec] = ()) -> DataFrame:
     """The number of rows and the latest extraction time of each stored dimension and typed table."""
 
     def measured(name: str) -> DataFrame:
         latest = F.lit(None).cast("timestamp_ntz") if name in dimensions.SCHEMAS else F.max("fecha_extraccion")
         return warehouse.read(name).agg(F.count("*").alias("row_count"), latest.alias("ultima_extraccion"))
 
-    return stack_tagged({name: measured(name) for name in TABLE_NAMES}, "table_name")
+    names = [*TABLE_NAMES, *(table.name for table in declared)]
+    return stack_tagged({name: measured(name) for name in names}, "table_name")
 
 
 def _upsert_table(warehouse: Warehouse, table: TableSpec, records: DataFrame, batch_is_later: bool) -> None:
     batch, groups = candidate_rows(records, table), list(table.merge_groups)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return with_dimension_ids(
-            upsert(stored.select(*batch.columns), batch, table.key, groups, batch_is_later), table
-        )
-
-    if table.name in warehouse:
-        warehouse.rewrite(table.name, batch.select(*table.key), merged)
-    else:
-        warehouse.replace(table.name, with_dimension_ids(collapse(batch, table.key, groups), table))
+        return with_dimension_ids(upsert(stored, batch, table.key, groups, batch_is_later), table)
+
+    try:
+        if table.name not in warehouse:
+            rows = with_dimension_ids(collapse(batch, table.key, groups), table)
+            warehouse.replace(table.name, rows, table.partitioned_by)
+        elif touched := batch.select(partition_of(table.partitioned_by)).distinct().collect():
+            warehouse.rewrite(table.name, {partition for (partition,) in touched}, merged)
+    except Exception as error:
+        raise UpsertError(table, error) from error
 
 
 def _quarantine(warehouse: Warehouse, records: Mapping[TableSpec, DataFrame]) -> int:

@@ -15,7 +15,8 @@ from statlake.plans.expansion import catalog, dimensions
 from statlake.plans.expansion.job import expand_landing, stage_records, table_counts, upsert_records
 from statlake.plans.expansion.records import usable
 from statlake.plans.expansion.specs import PLACE_KEY, TableSpec
-from statlake.plans.landing.table import LANDING
+from statlake.plans.landing.load import load_dump
+from statlake.plans.landing.table import LANDING, seeded_warehouse
 from statlake.sources.tables import read_table
 from statlake.sources.warehouse import Warehouse
 
@@ -24,6 +25,12 @@ def _extracted_before(day: date) -> Column:
     return F.col("fecha_extraccion") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def _declared_table(declaration: Mapping[str, Any] | None) -> TableSpec:
+    if declaration is None:
+        declaration = json.loads(resources.files(__package__).joinpath("remittances.json").read_text("utf-8"))
+    return TableSpec.from_declaration(declaration)
+
+
 def _expand_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     by_name = table.place and not table.place.province_code
     province_codes = read_table(spark, data_dir, "province_codes") if by_name else None
@@ -72,17 +79,18 @@ def companies_merge_batch(spark: SparkSession, data_dir: str, loaded_until: date
 def dim_time_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension that daily, monthly and yearly indicators share."""
     warehouse = Warehouse.temporary(spark)
-    sources = [table.only() for table in catalog.TABLES if table.dated]
-    dimensions.extend_time(warehouse, list(stage_records(read_table(spark, data_dir, LANDING), sources).values()))
+    sources = [table.only().without_entries() for table in catalog.TABLES if table.dated]
+    records = stage_records(read_table(spark, data_dir, LANDING), sources)
+    dimensions.extend_time(warehouse, list(map(usable, records.values())))
     return warehouse.read(dimensions.TIME)
 
 
 def dim_geography_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province and canton dimension that value added, census, schools and companies share."""
     warehouse = Warehouse.temporary(spark)
-    sources = [table.only(*PLACE_KEY) for table in catalog.TABLES if table.place]
+    sources = [table.only(*PLACE_KEY).without_entries() for table in catalog.TABLES if table.place]
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
-    dimensions.extend_geography(warehouse, list(stage_records(landing, sources, province_codes).values()))
+    dimensions.extend_geography(warehouse, list(map(usable, stage_records(landing, sources, province_codes).values())))
     return warehouse.read(dimensions.GEOGRAPHY)
 
 
@@ -145,6 +153,16 @@ def expand_declared_source(
     spark: SparkSession, data_dir: str, declaration: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Expand an indicator that has no code of its own, only a declaration: by default, that of remittances."""
-    if declaration is None:
-        declaration = json.loads(resources.files(__package__).joinpath("remittances.json").read_text("utf-8"))
-    return _expand_table(spark, data_dir, TableSpec.from_declaration(declaration))
+    return _expand_table(spark, data_dir, _declared_table(declaration))
+
+
+def declared_sources_refresh(
+    spark: SparkSession, data_dir: str, declaration: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """A declared table after it has taken part in a full run, and in a routine one once the dumps are loaded."""
+    warehouse, table = seeded_warehouse(spark, data_dir), _declared_table(declaration)
+    province_codes = read_table(spark, data_dir, "province_codes")
+    expand_landing(warehouse, province_codes=province_codes, declared=[table])
+    load_dump(warehouse, read_table(spark, data_dir, "dump_lines"))
+    expand_landing(warehouse, province_codes=province_codes, complete_only=True, declared=[table])
+    return warehouse.read(table.name).select(*table.columns)

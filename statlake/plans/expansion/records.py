@@ -7,13 +7,12 @@ from statlake.functions.payload import entries_of, last_of_each_name, with_membe
 from statlake.functions.text import folded, padded_code
 from statlake.operators.columns import evaluated_once
 from statlake.operators.keys import date_key, hashed_key
-from statlake.operators.merge import collapse
+from statlake.operators.merge import FIRST_RUN, LAST_RUN, collapse
 from statlake.plans.expansion import readers
 from statlake.plans.expansion.readers import Member, Reader
 from statlake.plans.expansion.specs import PLACE_KEY, RECORD_ID, Field, Place, Skip, TableSpec
-from statlake.plans.landing.table import select_records
+from statlake.plans.landing.table import COMPLETE, select_records
 from statlake.plans.provinces import with_province_code
-from statlake.sources.tables import spread
 
 # The codes under which records without a province or canton are filed.
 NO_PROVINCE, NO_CANTON = "00", "0000"
@@ -24,8 +23,8 @@ def read_records(landing: DataFrame, table: TableSpec, province_codes: DataFrame
 
     A record that must be skipped has the field at fault as its ``reason``, and keeps its ``datos_json``.
     """
-    records = select_records(landing, table.indicators)
-    records = evaluated_once(_typed(spread(records) if table.large else records, table))
+    records = select_records(landing, table.indicators).withColumn("is_complete", F.col("estado") == COMPLETE)
+    records = evaluated_once(_typed(records, table))
     if table.place and not table.place.province_code:
         if province_codes is None:
             raise ValueError(f"{table.name} knows provinces by name only, so it needs the table of province codes")
@@ -52,7 +51,7 @@ def candidate_rows(records: DataFrame, table: TableSpec) -> DataFrame:
         (F.when(F.col("indicador") == fed_by, record) if fed_by else record).alias(group.origin)
         for group, fed_by in table.merge_groups.items()
     ]
-    return rows.select(*table.columns, *origins)
+    return rows.select(*table.columns, *origins, *(run for run in (FIRST_RUN, LAST_RUN) if run in rows.columns))
 
 
 def table_rows(records: DataFrame, table: TableSpec) -> DataFrame:
@@ -93,7 +92,8 @@ def _typed(records: DataFrame, table: TableSpec) -> DataFrame:
     faults = [F.when(is_faulty(field), field.name) for field in fields if field.skip != Skip.NEVER]
     reason = F.coalesce(*faults, F.lit(None).cast("string"))
     payload_if_skipped = F.when(reason.isNotNull(), F.col("datos_json")).alias("datos_json")
-    return texts.withColumns(values).select(*RECORD_ID, *values, reason.alias("reason"), payload_if_skipped)
+    typed = texts.withColumns(values)
+    return typed.select(*RECORD_ID, "is_complete", *values, reason.alias("reason"), payload_if_skipped)
 
 
 def _place_fields(place: Place) -> list[Field]:

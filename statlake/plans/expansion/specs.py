@@ -8,14 +8,15 @@ from typing import Any
 
 from pyspark.sql import Column
 
-from statlake.operators.merge import ColumnGroup
+from statlake.operators.merge import FIRST_RUN, LAST_RUN, ColumnGroup
 from statlake.plans.expansion import readers
 from statlake.plans.expansion.readers import Reader
 
 PLACE_KEY = ("cod_provincia", "canton_key")
 # The columns that identify a landing record, and the other names that reading one takes for itself.
 RECORD_ID = ("id", "indicador", "dato_clave", "fecha_extraccion")
-_RESERVED = {*RECORD_ID, "datos_json", "entries", "reason", "first_record", "last_record"}
+_RESERVED = {*RECORD_ID, FIRST_RUN, LAST_RUN}
+_RESERVED |= {"datos_json", "entries", "reason", "is_complete", "first_record", "last_record", "partition"}
 
 
 class Skip(StrEnum):
@@ -74,7 +75,8 @@ class TableSpec:
     """A typed table.
 
     With ``dated`` its ``fecha`` links to the time dimension, and with ``place`` it links to geography. ``large`` marks
-    a source that makes up much of the landing table, and is worth spreading over all cores before it is parsed.
+    a source that makes up much of the landing table. ``partitioned_by`` is a text column of the key, such as a period,
+    of which a batch has only a few values; an upsert leaves the rows of all other values untouched.
     """
 
     name: str
@@ -85,6 +87,7 @@ class TableSpec:
     place: Place | None = None
     dated: bool = False
     large: bool = False
+    partitioned_by: str | None = None
 
     def __post_init__(self) -> None:
         names = (
@@ -99,6 +102,8 @@ class TableSpec:
             raise ValueError(f"the key of {self.name} must be made of its columns, but is {self.key}")
         if self.dated and ("fecha" not in self.key or self.types["fecha"] != "date"):
             raise ValueError(f"{self.name} links to the time dimension, so its key needs the date fecha")
+        if self.partitioned_by not in (None, *(name for name in self.key if self.types[name] == "string")):
+            raise ValueError(f"{self.name} can be partitioned only by a text column of its key")
 
     @property
     def types(self) -> dict[str, str]:
@@ -146,6 +151,11 @@ class TableSpec:
         fields = tuple(field for field in self.fields if field.name in wanted or field.skip != Skip.NEVER)
         return dataclasses.replace(self, fields=fields, place=self.place if wanted & set(PLACE_KEY) else None)
 
+    def without_entries(self) -> "TableSpec":
+        """The same records without their unfolded object, for a report on records and not on the table's rows."""
+        key = tuple(name for name in self.key if not self.entries or name != self.entries.name)
+        return dataclasses.replace(self, key=key, entries=None)
+
     @classmethod
     def from_declaration(cls, declaration: Mapping[str, Any]) -> "TableSpec":
         """Build a table from plain data, such as the content of a JSON file like ``remittances.json``."""
@@ -158,6 +168,7 @@ class TableSpec:
             entries=Entries(**entries) if entries else None,
             place=Place(**place) if place else None,
             dated=declaration.get("dated", False),
+            partitioned_by=declaration.get("partitioned_by"),
         )
 
 

@@ -4,21 +4,26 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
+from statlake.operators.reshape import stack
 from statlake.plans.edition import AS_OF
 from statlake.plans.expansion import catalog, dimensions
-from statlake.plans.expansion.job import expand_landing, stage_records
-from statlake.plans.expansion.records import expand, table_rows
+from statlake.plans.expansion.job import create_tables, expand_landing, stage_records
+from statlake.plans.expansion.records import expand, table_rows, usable
 from statlake.plans.expansion.specs import PLACE_KEY, TableSpec
 from statlake.plans.gold import national, provincial
 from statlake.plans.gold.publish import publish_warehouse
-from statlake.plans.gold.refresh import refresh
-from statlake.plans.landing.table import LANDING, extraction_status, seeded_warehouse
+from statlake.plans.gold.refresh import control_totals, refresh, register_views
+from statlake.plans.landing.load import load_dump
+from statlake.plans.landing.table import LANDING, extraction_status, open_landing, replace_landing, seeded_warehouse
 from statlake.plans.schools.load import load_star
+from statlake.session import side_session
 from statlake.sources.database import Database
 from statlake.sources.scratch import stage
 from statlake.sources.tables import read_table
+from statlake.sources.warehouse import Warehouse
 
 
 def _staged(*frames: DataFrame) -> list[DataFrame]:
@@ -37,6 +42,21 @@ def dump_to_gold_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return refresh(seeded_warehouse(spark, data_dir), dump, province_codes, as_of)
 
 
+def live_dashboard_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What views that were published just once show: over empty tables, after the first load, and after the dumps."""
+    session = side_session(spark)
+    warehouse, province_codes = Warehouse.temporary(session), read_table(session, data_dir, "province_codes")
+    open_landing(warehouse)
+    create_tables(warehouse)
+    register_views(warehouse, as_of)
+    readings = [control_totals(session, as_of)]
+    for load, source in ((replace_landing, LANDING), (load_dump, "dump_lines")):
+        load(warehouse, read_table(session, data_dir, source))
+        expand_landing(warehouse, province_codes=province_codes)
+        readings.append(control_totals(session, as_of))
+    return stack(reading.select(F.lit(number).alias("stage"), "*") for number, reading in enumerate(_staged(*readings)))
+
+
 def warehouse_database_publish(
     spark: SparkSession, data_dir: str, database: Database | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -44,7 +64,7 @@ def warehouse_database_publish(
     database = database or Database.configured(spark)
     warehouse = seeded_warehouse(spark, data_dir)
     province_codes, history = (read_table(spark, data_dir, name) for name in ("province_codes", "school_history"))
-    expansion = partial(expand_landing, warehouse, warehouse.read(LANDING), province_codes)
+    expansion = partial(expand_landing, warehouse, province_codes=province_codes)
     run_together(spark, [expansion, partial(load_star, warehouse, history)])
     return publish_warehouse(warehouse, database, as_of)
 
@@ -98,18 +118,20 @@ def gold_graduates_vs_companies(spark: SparkSession, data_dir: str) -> DataFrame
     """Final-year pupils against active companies per province."""
     schools = catalog.SCHOOLS.only(*PLACE_KEY, "bach3_total", "total_estudiantes")
     companies = catalog.COMPANIES.only(*PLACE_KEY, "situacion_legal")
-    earlier_namers = (catalog.VALUE_ADDED, catalog.CENSUS_OCCUPATION, catalog.CENSUS_ACTIVITY)
+    earlier_namers = [
+        table.without_entries() for table in (catalog.VALUE_ADDED, catalog.CENSUS_OCCUPATION, catalog.CENSUS_ACTIVITY)
+    ]
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
     records = stage_records(landing, [*earlier_namers, schools, companies], province_codes)
     facts = _staged(*(table_rows(records[table], table) for table in (schools, companies)))
-    return provincial.graduates_vs_companies(*facts, dimensions.places(list(records.values())))
+    return provincial.graduates_vs_companies(*facts, dimensions.places(list(map(usable, records.values()))))
 
 
 def gold_value_added_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value added by year, province and sector. Its records come first in naming places, so no others are read."""
     table = catalog.VALUE_ADDED
     records = stage_records(read_table(spark, data_dir, LANDING), [table])[table]
-    return provincial.value_added_by_sector(stage(table_rows(records, table)), dimensions.places([records]))
+    return provincial.value_added_by_sector(stage(table_rows(records, table)), dimensions.places([usable(records)]))
 
 
 def province_leading_sectors(spark: SparkSession, data_dir: str) -> DataFrame:

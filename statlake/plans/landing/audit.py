@@ -1,15 +1,15 @@
 """Watching the robots' output: hashes that would mislead change detection, and drift in the payloads' layout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.payload import entries_of, kind_of, last_of_each_name, skeleton, with_root_kind
 from statlake.operators.merge import content_hash
 from statlake.operators.reshape import stack
 from statlake.sources.scratch import stage_measured
-from statlake.sources.tables import spread
 
 _LAYOUT = ("layout", "indicador", "records", "first_seen", "last_seen")
+LEVELS_PER_PASS = 6
 
 
 def wrong_hashes(landing: DataFrame) -> DataFrame:
@@ -27,11 +27,10 @@ def payload_fields(landing: DataFrame) -> DataFrame:
     """Per indicator, member path and JSON kind: how many records have it, and from when to when.
 
     Records are first grouped by the skeleton of their payload, so only the few distinct layouts are parsed. Those are
-    opened one level per pass until no object is left.
+    opened several levels per pass until no object is left.
     """
     layouts = (
-        spread(landing)
-        .groupBy("indicador", skeleton(F.col("datos_json")).alias("value"))
+        landing.groupBy("indicador", skeleton(F.col("datos_json")).alias("value"))
         .agg(
             F.count("*").alias("records"),
             F.min("fecha_extraccion").alias("first_seen"),
@@ -39,16 +38,16 @@ def payload_fields(landing: DataFrame) -> DataFrame:
         )
         .withColumns({"layout": F.sha2("value", 256), "path": F.lit("$")})
     )
-    values, levels = with_root_kind(layouts, "value", "json_type"), []
+    roots = with_root_kind(layouts, "value", "json_type")
+    values, levels = roots.select(*_LAYOUT, "path", "json_type", _if_object(F.col("value"), F.col("json_type"))), []
     while True:
-        members = entries_of(F.when(F.col("json_type") == "object", F.col("value"))).alias("members")
-        level, found = stage_measured(values.select(*_LAYOUT, "path", "json_type", members), objects=F.count("members"))
-        levels.append(level.drop("members"))
+        for _ in range(LEVELS_PER_PASS):
+            values = _open_objects(values)
+        level, found = stage_measured(values, objects=F.count("unopened"))
+        levels.append(level.drop("unopened"))
         if not found["objects"]:
             break
-        values = level.select(*_LAYOUT, "path", F.inline(last_of_each_name(F.col("members")))).withColumns(
-            {"path": F.concat_ws(".", "path", "key"), "json_type": kind_of(F.col("value"))}
-        )
+        values = level.where(F.isnotnull("unopened"))
     # A member named "a.b" and a member b inside a share one path, which a record has only once.
     return (
         stack(levels)
@@ -60,3 +59,20 @@ def payload_fields(landing: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def _if_object(value: Column, kind: Column) -> Column:
+    return F.when(kind == "object", value).alias("unopened")
+
+
+def _open_objects(values: DataFrame) -> DataFrame:
+    """Keep every row, and add one for each member of an object that is still ``unopened``."""
+
+    def member(entry: Column) -> Column:
+        path, kind = F.concat_ws(".", "path", entry["key"]), kind_of(entry["value"])
+        return F.struct(path.alias("path"), kind.alias("json_type"), _if_object(entry["value"], kind))
+
+    itself = F.struct("path", "json_type", F.lit(None).cast("string").alias("unopened"))
+    members = F.transform(last_of_each_name(F.col("members")), member)
+    parsed = values.withColumn("members", entries_of(F.col("unopened")))
+    return parsed.select(*_LAYOUT, F.inline(F.coalesce(F.array_prepend(members, itself), F.array(itself))))

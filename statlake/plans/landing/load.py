@@ -10,12 +10,12 @@ from statlake.concurrency import run_together
 from statlake.operators.joins import overall
 from statlake.operators.merge import INSERTED, UNCHANGED, UPDATED, guard_by_hash
 from statlake.plans.landing.statements import accepted, is_record_line, parse_statements, rejected
-from statlake.plans.landing.table import KEY, LANDING, extraction_status, open_landing
+from statlake.plans.landing.table import KEY, LANDING, LANDING_STATUS, open_landing, store_status
 from statlake.sources import files
 from statlake.sources.delimited import read_lines
 from statlake.sources.scratch import stage, stage_measured
 from statlake.sources.tables import as_dump_lines
-from statlake.sources.warehouse import Warehouse
+from statlake.sources.warehouse import Warehouse, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -45,25 +45,39 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 def load_dump(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
     """Apply dump lines as if one after another in ``row_id`` order, and quarantine those that can't be loaded.
 
-    Lines are parsed once. Only keys and hashes are compared; a payload is fetched only if it ends up in the table.
+    Lines are parsed once. Only keys and hashes are compared; a payload is fetched only if it ends up in the table. Only
+    the partitions of the dump's indicators are read, and only those in which a record is updated are written again.
+    The status per indicator is then stored as ``landing_status``.
     """
-    statements, parsed = stage_measured(parse_statements(lines), rejected=F.count("reason"), start=F.min("row_id"))
+    partition = partition_of("indicador")
+    statements, parsed = stage_measured(
+        parse_statements(lines),
+        rejected=F.count("reason"),
+        start=F.min("row_id"),
+        partitions=F.collect_set(F.when(F.isnull("reason"), partition)),
+    )
     records = accepted(statements)
+    measures = {name: F.sum(name) for name in ACTIONS}
+    measures["outdated"] = F.collect_set(F.when(F.isnotnull("row_id") & F.isnull("inserted_at"), partition))
     with warehouse.transaction():
-        stored = open_landing(warehouse)
+        open_landing(warehouse)
+        stored = warehouse.read(LANDING, parsed["partitions"])
         (effects, counts), _ = run_together(
             warehouse.spark,
             [
-                lambda: stage_measured(_net_effects(stored, records), **{name: F.sum(name) for name in ACTIONS}),
+                lambda: stage_measured(_net_effects(stored, records), **measures),
                 lambda: quarantine_lines(warehouse, statements),
             ],
         )
         changes = effects.where(F.isnotnull("row_id"))
         if counts[INSERTED] or counts[UPDATED]:
             # Like a database sequence, ids follow the loading order and have gaps.
-            first_id = overall(stored, F.greatest(F.max("id"), F.lit(0)) + 1)
+            ids = warehouse.read(LANDING_STATUS if LANDING_STATUS in warehouse else LANDING)
+            first_id = overall(ids, F.greatest(F.max("id"), F.lit(0)) + 1)
             numbered = changes.withColumn("id", F.col("inserted_at") - parsed["start"] + first_id)
-            warehouse.rewrite(LANDING, changes.select(*KEY), lambda rows: _apply(rows, numbered, records))
+            warehouse.rewrite(LANDING, counts["outdated"], lambda rows: _apply(rows, numbered, records))
+        if counts[INSERTED] or counts[UPDATED] or LANDING_STATUS not in warehouse:
+            store_status(warehouse, parsed["partitions"])
     result = LoadResult(*(counts[name] or 0 for name in ACTIONS), parsed["rejected"], changes.select(*KEY))
     log.info(
         "dump loaded: %d inserted, %d updated, %d unchanged, %d rejected",
@@ -76,14 +90,8 @@ def load_dump(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
 
 
 def quarantine_lines(warehouse: Warehouse, statements: DataFrame) -> int:
-    """Keep the rejected lines that aren't kept yet, so that loading a file again doesn't list them twice."""
-    return warehouse.insert_unseen(REJECTED_LINES, rejected(statements), ["archivo", "linea"])
-
-
-def log_status(warehouse: Warehouse) -> None:
-    """Log one line per indicator on the state of the stored landing table."""
-    for row in sorted(extraction_status(warehouse.read(LANDING)).collect()):
-        log.info("%s: last extracted %s, %d records, %d complete, %d failed", *row)
+    """Keep the rejected lines that aren't kept yet. Their positions tell a repeated line from a repeated load."""
+    return warehouse.insert_unseen(REJECTED_LINES, rejected(statements), ["archivo", "position", "linea"])
 
 
 def outcomes_per_file(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -121,4 +129,4 @@ def _apply(stored: DataFrame, changes: DataFrame, records: DataFrame) -> DataFra
     refreshed = stored.join(updates.select(*KEY, F.struct(*REFRESHED).alias("update")), list(KEY), "left").withColumns(
         {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in REFRESHED}
     )
-    return refreshed.select(*stored.columns).union(inserts.select(*stored.columns)).sortWithinPartitions("indicador")
+    return refreshed.select(*stored.columns).union(inserts.select(*stored.columns))

@@ -17,14 +17,13 @@ def dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump lines that can't be loaded, each with its reason, and return them."""
     warehouse = Warehouse.temporary(spark)
     load.quarantine_lines(warehouse, statements.parse_statements(read_table(spark, data_dir, "dump_lines")))
-    return warehouse.read(load.REJECTED_LINES)
+    return warehouse.read(load.REJECTED_LINES).drop("position")
 
 
 def dump_load_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dumps into the landing table and return the table."""
     warehouse = seeded_warehouse(spark, data_dir)
     load.load_dump(warehouse, read_table(spark, data_dir, "dump_lines"))
-    load.log_status(warehouse)
     return warehouse.read(LANDING)
 
 

@@ -8,7 +8,6 @@ from statlake.functions.payload import with_root_kind
 from statlake.functions.text import SPACE, trimmed
 from statlake.operators.columns import by_position, evaluated_once
 from statlake.plans.landing.table import COMPLETE, INCOMPLETE
-from statlake.sources.tables import spread
 
 # The values of a statement after its leading id, in order.
 RECORD_COLUMNS = (
@@ -47,12 +46,14 @@ def parse_statements(lines: DataFrame) -> DataFrame:
     """Read every record line of ``(row_id, archivo, linea)``.
 
     A line that can be loaded has a null ``reason``. Any other has the first reason why not, and keeps its ``linea``.
+    Its ``position`` is the same whenever its file is read: the line number ``fila`` if there is one, else ``row_id``.
     """
+    position = F.col("fila" if "fila" in lines.columns else "row_id").alias("position")
     values = F.regexp_extract_all(F.regexp_extract("linea", _VALUE_LIST, 1), F.lit(f"(?i){_VALUE}"), 0)
     tokens = (
-        spread(lines.where(is_record_line()))
+        lines.where(is_record_line())
         .withColumn("values", values)
-        .select("row_id", "archivo", "linea", *by_position("values", ("id", *RECORD_COLUMNS)))
+        .select("row_id", "archivo", position, "linea", *by_position("values", ("id", *RECORD_COLUMNS)))
     )
     text = {name: _literal(F.col(name)) for name in RECORD_COLUMNS}
     records = tokens.withColumns(
@@ -67,17 +68,17 @@ def parse_statements(lines: DataFrame) -> DataFrame:
     )
     judged = with_root_kind(records, "datos_json", "json_kind").withColumn("reason", _reason())
     line = F.when(F.isnotnull("reason"), F.col("linea")).alias("linea")
-    return evaluated_once(judged.select("row_id", "archivo", line, "reason", *RECORD_COLUMNS))
+    return evaluated_once(judged.select("row_id", "archivo", "position", line, "reason", *RECORD_COLUMNS))
 
 
 def accepted(statements: DataFrame) -> DataFrame:
     """The landing records among parsed statements."""
-    return statements.where(F.isnull("reason")).drop("linea", "reason")
+    return statements.where(F.isnull("reason")).drop("position", "linea", "reason")
 
 
 def rejected(statements: DataFrame) -> DataFrame:
     """The lines among parsed statements that can't be loaded."""
-    return statements.where(F.isnotnull("reason")).select("row_id", "archivo", "linea", "reason")
+    return statements.where(F.isnotnull("reason")).select("row_id", "archivo", "position", "linea", "reason")
 
 
 def unwrapped_json(text: Column) -> Column:

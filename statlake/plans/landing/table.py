@@ -1,4 +1,4 @@
-"""The landing table: one JSON payload per indicator and record key."""
+"""The landing table: one JSON payload per indicator and record key, stored by indicator."""
 
 from collections.abc import Collection
 
@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.sources.tables import SCHEMAS, parquet_path
-from statlake.sources.warehouse import Warehouse
+from statlake.sources.warehouse import Warehouse, partition_of, partitions_of
 
-LANDING = "landing_records"
+LANDING, LANDING_STATUS = "landing_records", "landing_status"
 KEY = ("indicador", "dato_clave")
 COMPLETE, INCOMPLETE = "COMPLETO", "INCOMPLETO"
 
 
-def open_landing(warehouse: Warehouse, seed: str | None = None) -> DataFrame:
-    """The stored landing table. If there is none yet, it starts from the Parquet at ``seed``, or else empty."""
-    warehouse.create(LANDING, SCHEMAS[LANDING], seed)
-    return warehouse.read(LANDING)
+def open_landing(warehouse: Warehouse, seed: str | None = None) -> None:
+    """Make sure that there is a stored landing table. A new one starts from the Parquet at ``seed``, or else empty."""
+    warehouse.create(LANDING, SCHEMAS[LANDING], seed, partitioned_by="indicador")
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -26,13 +25,33 @@ def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def replace_landing(warehouse: Warehouse, records: DataFrame) -> None:
+    """Make the records the whole stored landing table."""
+    with warehouse.transaction():
+        warehouse.replace(LANDING, records, partitioned_by="indicador")
+        store_status(warehouse)
+
+
+def store_status(warehouse: Warehouse, partitions: Collection[int] | None = None) -> None:
+    """Store each indicator's status and greatest id. Given the partitions that changed, no others are read again."""
+    if LANDING_STATUS not in warehouse:
+        partitions = None
+    status = extraction_status(warehouse.read(LANDING, partitions), F.max("id").alias("id"))
+    if partitions is not None:
+        changed = partition_of("indicador").isin(*partitions)
+        status = status.where(changed).union(warehouse.read(LANDING_STATUS).where(~changed)).hint("rebalance")
+    warehouse.replace(LANDING_STATUS, status)
+
+
 def select_records(
-    landing: DataFrame, indicators: Collection[str] | None = None, complete_only: bool = False
+    landing: DataFrame | Warehouse, indicators: Collection[str] | None = None, complete_only: bool = False
 ) -> DataFrame:
     """The records of some or all indicators, optionally only those whose extraction finished without error.
 
-    Both filters reach the Parquet scan. The stored table is sorted by indicator, so other indicators aren't read.
+    Both filters reach the Parquet scan. Of a warehouse's landing table, only the indicators' partitions are opened.
     """
+    if isinstance(landing, Warehouse):
+        landing = landing.read(LANDING, None if indicators is None else partitions_of(indicators))
     if indicators is not None:
         landing = landing.where(F.col("indicador").isin(*indicators))
     return landing.where(F.col("estado") == COMPLETE) if complete_only else landing
@@ -47,6 +66,7 @@ def record_counts() -> list[Column]:
     ]
 
 
-def extraction_status(landing: DataFrame) -> DataFrame:
+def extraction_status(landing: DataFrame, *further: Column) -> DataFrame:
     """Per indicator, when it was last extracted and how many of its records are complete or failed."""
-    return landing.groupBy("indicador").agg(F.max("fecha_extraccion").alias("ultima_extraccion"), *record_counts())
+    latest = F.max("fecha_extraccion").alias("ultima_extraccion")
+    return landing.groupBy("indicador").agg(latest, *record_counts(), *further)

@@ -10,12 +10,12 @@ from statlake.operators.profile import profile
 from statlake.operators.reshape import stack_tagged
 from statlake.plans.expansion import catalog, dimensions
 from statlake.plans.expansion.job import stage_records
-from statlake.plans.expansion.records import expand
+from statlake.plans.expansion.records import expand, usable
 from statlake.plans.expansion.specs import PLACE_KEY
 from statlake.plans.landing.table import LANDING
 from statlake.plans.quality import places, reconciliation, rules
 from statlake.plans.quality.rules import ForeignKey, KeyColumn
-from statlake.plans.silver.central_bank import value_added
+from statlake.plans.silver.central_bank import value_added_cells
 from statlake.plans.silver.company_registry import filings
 from statlake.plans.silver.series import observations
 from statlake.sources.tables import read_table
@@ -75,13 +75,14 @@ def province_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def canton_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canton spellings of all sources in groups, with the code of each group's coded variant."""
     landing, province_codes = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, "province_codes")
-    tables = [table.only(*PLACE_KEY) for table in catalog.TABLES if table.place]
-    return places.canton_groups(dimensions.places(list(stage_records(landing, tables, province_codes).values())))
+    tables = [table.only(*PLACE_KEY).without_entries() for table in catalog.TABLES if table.place]
+    records = stage_records(landing, tables, province_codes)
+    return places.canton_groups(dimensions.places(list(map(usable, records.values()))))
 
 
 def expansion_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed table and indicator, how many landing records are used and how many are skipped for which field."""
-    tables = [table.only() for table in catalog.TABLES]
+    tables = [table.only().without_entries() for table in catalog.TABLES]
     return reconciliation.record_outcomes(stage_records(read_table(spark, data_dir, LANDING), tables))
 
 
@@ -94,4 +95,4 @@ def market_series_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def value_added_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value added of each province's cantons against the total that the central bank publishes for it."""
     cantons = expand(read_table(spark, data_dir, LANDING), catalog.VALUE_ADDED)
-    return reconciliation.value_added(cantons, value_added(read_table(spark, data_dir, "sheet_rows")))
+    return reconciliation.value_added(cantons, value_added_cells(read_table(spark, data_dir, "sheet_rows")))

@@ -45,13 +45,16 @@ def market_series(oil_risk: DataFrame, observations: DataFrame, tolerance: float
 
 
 def value_added(cantonal: DataFrame, provincial: DataFrame) -> DataFrame:
-    """Per year and province, the sum over its cantons as a percentage of the latest published provincial total."""
+    """Per year and province, the sum over its cantons as a percentage of the latest published provincial total.
+
+    Where a delivery repeats a province or a year, the later row counts, and in it the later column.
+    """
     key = ["anio", "cod_provincia"]
     summed = (
         cantonal.where(F.isnotnull("fecha"))
         .groupBy(F.year("fecha").alias("anio"), "cod_provincia")
         .agg(F.sum("vab_miles_usd").alias("cantons_miles_usd"))
     )
-    latest = greatest_per_key(provincial, key, ["entrega", "vab_miles_usd"])
+    latest = greatest_per_key(provincial, key, ["entrega", "position", "vab_miles_usd"]).drop("position")
     compared = summed.join(latest.withColumnRenamed("vab_miles_usd", "published_miles_usd"), key, "full")
     return compared.withColumn("coverage_pct", percent(F.col("cantons_miles_usd"), F.col("published_miles_usd")))

@@ -44,7 +44,12 @@ def gdp_nominal(series_lines: DataFrame) -> DataFrame:
 
 
 def value_added(sheets: DataFrame) -> DataFrame:
-    """Provincial value added with one row per year. Each delivery's own header says which column is which year."""
+    """Provincial value added with one row per year."""
+    return value_added_cells(sheets).drop("position")
+
+
+def value_added_cells(sheets: DataFrame) -> DataFrame:
+    """The same with each figure's ``position``. Each delivery's own header says which column is which year."""
     headers = stage(
         header_rows(sheets, "vab", HEADER_ROWS["vab"]).select("entrega", F.transform("celdas", year_in).alias("years"))
     )
@@ -56,6 +61,8 @@ def value_added(sheets: DataFrame) -> DataFrame:
         .join(headers, "entrega")
         .select(
             "entrega",
+            "fila",
+            "row_id",
             "cod_provincia",
             "provincia",
             F.posexplode(F.arrays_zip("years", "celdas")).alias("index", "cell"),
@@ -63,7 +70,8 @@ def value_added(sheets: DataFrame) -> DataFrame:
         .where((F.col("index") >= 2) & F.isnotnull("cell.years"))
     )
     amount = to_double(F.col("cell.celdas")).alias("vab_miles_usd")
-    amounts = cells.select("entrega", F.col("cell.years").alias("anio"), "cod_provincia", "provincia", amount)
+    position = F.struct("fila", "row_id", "index").alias("position")
+    amounts = cells.select("entrega", F.col("cell.years").alias("anio"), "cod_provincia", "provincia", amount, position)
     return amounts.where(F.isnotnull("vab_miles_usd"))
 
 

@@ -2,12 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
@@ -32,7 +32,8 @@ GROUPS = CENTRAL_BANK, STATISTICS_OFFICE, COMPANY_REGISTRY, EDUCATION = (
 class CleanTable:
     """How one clean table is made from a raw one.
 
-    ``figures`` are SQL aggregates to report beside its shape, and ``rejects`` gives the raw rows to quarantine.
+    ``figures`` are SQL aggregates to report beside its shape, and ``rejects`` gives the raw rows to quarantine. For
+    each column of ``counted_by``, a table ``<name>_by_<column>`` reports the values present and their rows.
     """
 
     name: str
@@ -41,6 +42,7 @@ class CleanTable:
     clean: Callable[[DataFrame], DataFrame | None]
     figures: Mapping[str, str] = field(default_factory=dict)
     rejects: Callable[[DataFrame], DataFrame] | None = None
+    counted_by: Sequence[str] = ()
 
     @property
     def quarantine(self) -> str:
@@ -75,10 +77,8 @@ def clean_tables(
             COMPANY_REGISTRY,
             "company_ranking",
             company_registry.filings,
-            figures={
-                "years": "sort_array(collect_set(anio) FILTER (WHERE anio BETWEEN 0 AND 9999))",
-                "impossible_years": "count_if(anio NOT BETWEEN 0 AND 9999)",
-            },
+            figures={"first_year": "min(anio)", "last_year": "max(anio)"},
+            counted_by=["anio"],
         ),
         CleanTable(
             "silver_company_directory",
@@ -104,6 +104,9 @@ def replace_table(warehouse: Warehouse, table: CleanTable, raw: DataFrame) -> Su
         summary = summarize(warehouse.read(table.name), **{name: F.expr(sql) for name, sql in table.figures.items()})
         if summary.rows != written:
             raise ConstraintError(f"{table.name} reads back with {summary.rows} rows, but {written} were written")
+        for name in table.counted_by:
+            counts = warehouse.read(table.name).groupBy(name).agg(F.count("*").alias("row_count"))
+            warehouse.replace(f"{table.name}_by_{name}", counts)
         if table.rejects:
             summary.figures["rejected"] = replace_rejects(warehouse, table, raw)
     log.info("%s: %s", table.name, summary)
@@ -121,11 +124,16 @@ def replace_rejects(warehouse: Warehouse, table: CleanTable, raw: DataFrame) ->
     return reasons
 
 
+def read_sources(spark: SparkSession, data_dir: str, tables: Iterable[CleanTable]) -> dict[str, DataFrame]:
+    """The raw tables that the clean ones are made from, by name."""
+    sources = sorted({table.source for table in tables})
+    return dict(zip(sources, run_together(spark, (partial(read_table, spark, data_dir, name) for name in sources))))
+
+
 def refresh_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[CleanTable]) -> DataFrame:
     """Replace the tables together, and report the rows and null cells that each then has."""
     spark = warehouse.spark
-    sources = sorted({table.source for table in tables})
-    raw = dict(zip(sources, run_together(spark, (partial(read_table, spark, data_dir, name) for name in sources))))
+    raw = read_sources(spark, data_dir, tables)
     with warehouse.transaction():
         summaries = run_together(
             spark, (partial(replace_table, warehouse, table, raw[table.source]) for table in tables)

@@ -6,20 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from statlake.plans.edition import AS_OF
-from statlake.plans.silver import education, job, series, statistics_office
-from statlake.plans.silver.statistics_office import CENSUS_COLUMNS
+from statlake.plans.silver import education, job, series, star, statistics_office
+from statlake.plans.silver.statistics_office import CENSUS_COLUMNS, CENSUS_SCHEMA
 from statlake.sources.tables import read_table
 from statlake.sources.warehouse import Warehouse
 
 
-def _stored(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    as_of: date = AS_OF,
-    census_columns: Mapping[str, str] = CENSUS_COLUMNS,
-) -> DataFrame:
-    warehouse, table = Warehouse.temporary(spark), job.clean_tables(as_of, census_columns)[name]
+def _stored(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
+    warehouse, table = Warehouse.temporary(spark), job.clean_tables(as_of)[name]
     job.replace_table(warehouse, table, read_table(spark, data_dir, table.source))
     return warehouse.read(name)
 
@@ -29,6 +23,13 @@ def silver_refresh_all(spark: SparkSession, data_dir: str, group: str | None = N
     return job.refresh_group(Warehouse.temporary(spark), data_dir, as_of, group)
 
 
+def silver_star_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Link the ten clean tables to the shared dimensions, and count their rows by date and place."""
+    warehouse = Warehouse.temporary(spark)
+    star.load_linked_tables(warehouse, data_dir, as_of)
+    return star.rows_by_day_and_place(warehouse)
+
+
 def silver_gdp_real(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly GDP sheet without its preamble, footnotes and provisional marks."""
     return _stored(spark, data_dir, "silver_gdp_real")
@@ -60,8 +61,11 @@ def silver_labour_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_census(spark: SparkSession, data_dir: str, columns: Mapping[str, str] = CENSUS_COLUMNS) -> DataFrame:
-    """The census file under a map from clean column to file column."""
-    return _stored(spark, data_dir, "silver_census", census_columns=columns)
+    """The census file under a map from clean column to file column. Without any of those it gives no rows."""
+    warehouse, table = Warehouse.temporary(spark), job.clean_tables(AS_OF, columns)["silver_census"]
+    if job.replace_table(warehouse, table, read_table(spark, data_dir, table.source)) is None:
+        return spark.createDataFrame([], CENSUS_SCHEMA)
+    return warehouse.read(table.name)
 
 
 def silver_company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

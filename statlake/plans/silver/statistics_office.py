@@ -25,6 +25,7 @@ CENSUS_COLUMNS = {
     "sexo": "sexo",
     "personas": "total_personas",
 }
+CENSUS_SCHEMA = "provincia string, canton string, ciiu string, sexo string, personas double, anio_censo int"
 
 
 def _labour_rows(sheets: DataFrame) -> DataFrame:

@@ -24,6 +24,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but with view names of its own."""
+    side = spark.newSession()
+    for name, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        if side.conf.isModifiable(name):
+            side.conf.set(name, value)
+    return side
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -19,7 +19,7 @@ from statlake.concurrency import run_together
 from statlake.session import is_local
 from statlake.sources.scratch import scratch_path
 
-URL_SETTING = "spark.statlake.database.url"
+URL_SETTING, WRITERS_SETTING = "spark.statlake.database.url", "spark.statlake.database.writers"
 STAGING_ATTEMPTS = 3
 # Databases index only text of a bounded length. A longer key fails the load; it is never cut.
 KEY_TEXT_TYPE = "VARCHAR(1000)"
@@ -42,18 +42,21 @@ class Relation:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``properties`` holds what the connection needs besides the URL, such as user and password."""
+    """A JDBC database. ``properties`` holds what the connection needs besides the URL, such as user and password.
+
+    Each table is written by as many tasks as it has splits, unless ``writers`` limits the connections per table.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections_per_table: int = 4
+    writers: int | None = None
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
         """The database that the session's settings name. A local session without one gets an embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.embedded(spark)
+        url, writers = spark.conf.get(URL_SETTING, None), spark.conf.get(WRITERS_SETTING, None)
+        return cls(spark, url, writers=int(writers) if writers else None) if url else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -65,7 +68,13 @@ class Database:
         settings = {"stream.error.file": f"{folder}.log", "system.durability": "test"}
         for name, value in settings.items():
             spark._jvm.System.setProperty(f"derby.{name}", value)
-        return cls(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)
+        return cls(spark, f"jdbc:derby:{folder};create=true", writers=1)
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """The options of Spark's JDBC writer. Those among the properties have the last word."""
+        limit = {"numPartitions": str(self.writers)} if self.writers else {}
+        return {"batchsize": "10000", **limit, **self.properties}
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties={**self.properties, "preferTimestampNTZ": "true"})
@@ -99,14 +108,13 @@ class Database:
         """
         expected = relation.rows.count()
         definitions = ", ".join(self._column_definitions(Relation(relation.name, relation.rows)))
-        options = {**self.properties, "numPartitions": str(self.connections_per_table), "batchsize": "10000"}
         with self._connect() as connection:
             for _ in range(STAGING_ATTEMPTS):
                 name = f"staging_{uuid.uuid4().hex}"
                 _update(connection, f"CREATE TABLE {name} ({definitions})")
                 connection.commit()
                 created.append(name)
-                relation.rows.write.jdbc(self.url, name, "append", options)
+                relation.rows.write.jdbc(self.url, name, "append", self.write_options)
                 if _count(connection, name) == expected:
                     return name
         raise RuntimeError(f"{relation.name} didn't arrive with its {expected} rows in {STAGING_ATTEMPTS} attempts")

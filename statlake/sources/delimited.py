@@ -9,9 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from statlake.functions.fields import field_at, split_fields
 from statlake.operators.columns import column
 from statlake.operators.ordering import block_shifts
+from statlake.operators.reshape import stack
 from statlake.sources import files
 from statlake.sources.scratch import stage
 
+_OPENED = '"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The UTF-8 lines under a path, as a batch or a stream, ready for :func:`number_lines`.
@@ -29,6 +33,10 @@ def with_source(scan: DataFrame) -> DataFrame:
     )
 
 
+def without_source(scanned: DataFrame) -> DataFrame:
+    return scanned.drop("source_file", "split_start")
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Number lines from 1 within their file (``fila``) and over all files in the order of their paths (``row_id``).
 
@@ -80,18 +88,21 @@ def scan_delimited(
     )
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = False) -> DataFrame:
-    """Read files whose first line is the header, all columns as text.
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read comma-separated files whose first line is the header, all columns as text, with each row's source.
 
-    Files that disagree on the header are an error. ``multi_line`` allows line breaks inside quoted values, at the
-    price that each file is read by one task.
+    Files that disagree on the header are an error. A file with a line break inside quotes can't be cut into splits, so
+    a first pass finds those files, and only they are read by one task each.
     """
-    return spark.read.csv(
-        files.require(spark, path, "delimited input"),
-        sep=separator,
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        multiLine=multi_line,
-        recursiveFileLookup=True,
-    )
+    options = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+    whole, line = spark.read.csv(files.require(spark, path, "delimited input"), **options), F.col("linea")
+    # One row per file, of which Spark's own listing holds as many.
+    has_breaks = F.bool_or(line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
+    verdicts = scan_text(spark.read, path).groupBy("source_file").agg(has_breaks).collect()
+
+    def scan(multi_line: bool) -> DataFrame:
+        paths = [files.literal(uri) for uri, breaks in verdicts if breaks == multi_line]
+        return with_source(spark.read.csv(paths, whole.schema, multiLine=multi_line, **options))
+
+    kinds = {breaks for _, breaks in verdicts}
+    return stack(map(scan, kinds)) if any(kinds) else with_source(whole)

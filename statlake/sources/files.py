@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -30,16 +32,15 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def literal(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that its readers take for just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob, the greatest first."""
+    """The paths that match a glob."""
     system, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
+    return (status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

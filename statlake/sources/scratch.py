@@ -46,13 +46,14 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_measured(frame: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+def write_measured(frame: DataFrame, path: str, partition_by: str | None = None, **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new path, and take the given aggregates in the same pass."""
     if not measures:
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
         return {}
     observation = Observation()
-    frame.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 

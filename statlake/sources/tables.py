@@ -5,7 +5,6 @@ Series and sheets lie in ``<name>/<delivery>/<series or sheet>.csv``, where the
 """
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from statlake.functions.fields import split_fields, unquoted
 from statlake.operators.columns import column
+from statlake.operators.keys import date_key
 from statlake.sources import files
-from statlake.sources.delimited import number_lines, read_csv, read_lines, with_source
+from statlake.sources.delimited import number_lines, read_lines, scan_csv, without_source
 
 # Tables of a fixed layout. All others have whatever columns their files have, as text.
 SCHEMAS = {
@@ -30,13 +30,14 @@ SCHEMAS = {
     "registry_lines": "row_id bigint, lote bigint, fila int, linea string",
 }
 
-SMALL_INPUT_BYTES = 32 << 20
-BYTES_WORTH_A_TASK = 64 << 10
-
 
 def _delivery() -> Column:
-    folder = F.regexp_extract("source_file", r"/([0-9-]+)/[^/]+\z", 1)
-    return F.coalesce(F.replace(folder, F.lit("-")).try_cast("bigint"), F.lit(0)).alias("entrega")
+    """The number of a file's folder, or its date as ``yyyymmdd``. Guessing at other names could mix deliveries."""
+    folder = F.regexp_extract("source_file", r"/([^/]+)/[^/]+\z", 1)
+    day = F.when(folder.rlike(r"\A[0-9]{4}(?:-[0-9]{1,2}){2}\z"), folder).try_cast("date")
+    number = F.when(folder.rlike(r"\A[0-9]+\z"), folder).try_cast("bigint")
+    complaint = F.format_string("%s lies in no delivery's folder, whose name is a number or a date", "source_file")
+    return F.coalesce(number, date_key(day), F.raise_error(complaint)).alias("entrega")
 
 
 def _file_stem() -> Column:
@@ -44,8 +45,8 @@ def _file_stem() -> Column:
 
 
 def as_dump_lines(lines: DataFrame) -> DataFrame:
-    """Numbered lines of SQL exports in the layout of ``dump_lines``."""
-    return lines.select("row_id", F.col("source_file").alias("archivo"), "linea")
+    """Numbered lines of SQL exports in the layout of ``dump_lines``, and their ``fila``."""
+    return lines.select("row_id", F.col("source_file").alias("archivo"), "fila", "linea")
 
 
 def as_series_lines(lines: DataFrame) -> DataFrame:
@@ -88,35 +89,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = files.require(spark, f"{folder}/{name}{{,.csv}}", f"raw table {name}")
     if name in LINE_TABLES:
         return LINE_TABLES[name](read_lines(spark, path))
-    table = read_csv(spark, path)
+    scanned = scan_csv(spark, path)
+    table = without_source(scanned)
     if name in SCHEMAS:
         return table.select([column(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])
     if name in _ORDERED_TABLES and "row_id" not in table.columns:
-        return number_lines(with_source(table)).select("row_id", *map(column, table.columns))
+        return number_lines(scanned).select("row_id", *map(column, table.columns))
     return table
 
 
 def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    table = spread(spark.read.parquet(path))
+    table = spark.read.parquet(path)
     typed = [field for field, data_type in table.dtypes if data_type != "string" and field != "row_id"]
     return table.withColumns({field: column(field).cast("string") for field in typed}) if typed else table
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a small input to several cores before costly parsing.
-
-    Spark reads a few small files with as few tasks. A larger input already has enough splits and is left alone.
-    """
-    spark = frame.sparkSession
-    cores, inputs = spark.sparkContext.defaultParallelism, frame.inputFiles()
-    if len(inputs) >= cores:
-        return frame
-    size = 0
-    for path in inputs:
-        size += files.size(spark, unquote(path))
-        if size > SMALL_INPUT_BYTES:
-            return frame
-    tasks = min(cores, size // BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > len(inputs) else frame

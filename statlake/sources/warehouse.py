@@ -1,31 +1,49 @@
 """Named Parquet tables that change wholly or not at all.
 
-Spark writes every result to a new folder. A small numbered commit file then lists the paths that make up each table,
+Spark writes every result to a new folder. A small numbered commit file then lists the folders that make up each table,
 and readers follow the latest one. A job that stops half-way has therefore changed nothing and can simply run again.
 Nothing is overwritten or deleted here. Of two jobs that change the same table at once, the second is refused.
+
+A table may be partitioned by a text column. Its values come from outside and can be null, of any length and of any
+number, so a partition's folder is named after a hash of the value and not after the value itself.
 """
 
 import json
-import posixpath
+import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections import Counter
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statlake.operators.joins import seen_in, unseen_in
+from statlake.operators.joins import unseen_in
 from statlake.sources import files
 from statlake.sources.scratch import scratch_path, write_measured
 
-# The schema and the paths of each table.
+PARTITIONS = 1021
+# Once frequent batches have left a partition with this many folders, the next one gathers them.
+MAX_FOLDERS = 32
+
+# The schema, the partition column and the folders of each table.
 Entries = dict[str, dict]
 
-_COMMITTING = threading.Lock()
+_COMMITTING = threading.RLock()
+_followers: dict[Hashable, tuple[str, Callable[[set[str]], None]]] = {}
+
+
+def partition_of(column: str | None) -> Column:
+    """The partition that each row belongs to by its value in the column, if there is one."""
+    return F.crc32(F.coalesce(F.col(column), F.lit(""))) % PARTITIONS if column else F.lit(0)
+
+
+def partitions_of(values: Iterable[str | None]) -> set[int]:
+    return {zlib.crc32((value or "").encode()) % PARTITIONS for value in values}
 
 
 class Warehouse:
@@ -35,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self._draft: ContextVar[Entries | None] = ContextVar("draft", default=None)
+        self._last_seen: tuple[int, Entries] = (0, {})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -47,108 +66,122 @@ class Warehouse:
     def names(self) -> list[str]:
         return sorted(self._entries())
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later commits don't affect the returned frame."""
-        entry = self._entries().get(name)
-        if entry is None:
-            raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self._scan(StructType.fromJson(entry["schema"]), entry["paths"])
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now. Later commits don't affect the returned frame.
+
+        With ``partitions``, only the folders that can hold their rows are opened. Those may hold other rows too.
+        """
+        entry = self._entry(name)
+        paths = entry["paths"] if partitions is None else _folders_of(partitions, entry)
+        schema = StructType.fromJson(entry["schema"])
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).where(F.lit(False))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Make all changes inside the block visible together, or none if it fails.
+    def transaction(self, rehearsal: bool = False) -> Iterator[None]:
+        """Make all changes inside the block visible together, or none if it fails or is only a ``rehearsal``.
 
-        The block reads its own pending changes. A block inside another one joins the outer transaction, and so do
-        actions started by :func:`statlake.concurrency.run_together`.
+        The block reads its own pending changes, and so do actions that it starts by
+        :func:`statlake.concurrency.run_together`. A block inside another one hands its changes to the outer one.
         """
-        if self._draft.get() is not None:
-            yield
-            return
-        _, before = self._latest_commit()
+        outer = self._draft.get()
+        before = dict(self._entries())
         draft = dict(before)
         outside = self._draft.set(draft)
         try:
             yield
         finally:
             self._draft.reset(outside)
-        if changes := {name: entry for name, entry in draft.items() if entry != before.get(name)}:
+        changes = {} if rehearsal else {name: entry for name, entry in draft.items() if entry != before.get(name)}
+        if outer is not None:
+            outer.update(changes)
+        elif changes:
             self._commit(changes, before)
 
-    def create(self, name: str, schema: str, seed: str | None = None) -> None:
-        """Create a table unless it exists: empty, or from unpartitioned Parquet that is neither copied nor changed."""
+    def follow(self, follower: Hashable, on_change: Callable[[set[str]], None]) -> None:
+        """Call ``on_change`` with the names of all tables now, and of the changed ones after each later commit.
+
+        This covers the commits that this application makes to the root. A follower follows one root at a time.
+        """
+        with _COMMITTING:
+            _followers[follower] = self.root, on_change
+            on_change(set(self.names()))
+
+    def create(self, name: str, schema: str, seed: str | None = None, partitioned_by: str | None = None) -> None:
+        """Create a table unless it exists: empty, or from unpartitioned Parquet that is read until the first change."""
         if name not in self:
             paths = [files.absolute(self.spark, files.require(self.spark, seed, name))] if seed else []
-            self._point(name, StructType.fromDDL(schema), paths)
+            self._point(name, StructType.fromDDL(schema), partitioned_by, paths)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def replace(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> int:
         """Make the rows the table's whole content, and return how many were written."""
-        path, written = self._write(name, rows)
-        self._point(name, rows.schema, [path])
+        paths, written = self._write(name, rows, partitioned_by)
+        self._point(name, rows.schema, partitioned_by, paths)
         return written
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to the table, creating it if need be, and return how many were added."""
-        if name not in self:
-            return self.replace(name, rows)
-        self._check_columns(name, rows)
-        path, written = self._write(name, rows)
-        if written:
-            self._point(name, rows.schema, [*self._entries()[name]["paths"], path])
-        return written
+        return self._exchange(name, [], rows) if name in self else self.replace(name, rows)
 
     def insert_unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key the table lacks, nulls matching nulls. Doing it again adds nothing."""
         return self.append(name, unseen_in(rows, self.read(name), key) if name in self else rows)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the files that hold one of the keys by ``change(rows)``.
+    def rewrite(self, name: str, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace what :meth:`read` gives for the partitions by ``change(rows)``. All other folders stay as they are.
 
-        All other files are carried over as they are, so a batch of new keys costs no rewrite of old rows.
+        New rows of other partitions are added to those, so new keys alone cost no rewrite of old rows.
         """
-        stored = self.read(name)
-        present = touched = set(map(unquote, stored.inputFiles()))
-        if len(present) > 1:
-            located = stored.select(*keys.columns, F.input_file_name().alias("_file"))
-            holders = seen_in(located, keys, keys.columns).select("_file").distinct()
-            touched = {unquote(path) for (path,) in holders.collect()}
-        if not touched <= present:
-            raise RuntimeError(f"the rows of {name} name files that its listing lacks: {sorted(touched - present)}")
-        rows = change(self._scan(stored.schema, sorted(touched)))
-        self._check_columns(name, rows)
-        path, written = self._write(name, rows)
-        if written or touched:
-            self._point(name, rows.schema, [*sorted(present - touched), path])
-
-    def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
-        """Gather the many small files that frequent batches leave into evenly sized ones, sorted inside if asked."""
-        rows = self.read(name).hint("rebalance")
-        self.replace(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows)
+        self._exchange(name, _folders_of(partitions, self._entry(name)), change(self.read(name, partitions)))
+
+    def compact(self, name: str, partitions: Collection[int] = range(PARTITIONS)) -> None:
+        """Gather the many small files that frequent batches leave into evenly sized ones."""
+        column = self._entry(name).get("partitioned_by")
+        self.rewrite(name, partitions, lambda rows: rows.hint("rebalance", *([column] if column else [])))
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses any more. An operator may remove them once running jobs have ended."""
         used = {path for entry in self._entries().values() for path in entry["paths"]}
-        names = {part for path in used for part in path.split("/")[-2:]}
-        written = files.matches(self.spark, f"{self.root}/[^_]*/{'[0-9a-f]' * 32}")
-        return sorted(path for path in written if posixpath.basename(path) not in names)
-
-    def _check_columns(self, name: str, rows: DataFrame) -> None:
-        stored = self.read(name).dtypes
-        if dict(rows.dtypes) != dict(stored):
-            raise ValueError(f"{name} has the columns {stored}, but the new rows have {rows.dtypes}")
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*paths)
+        partly_used = {path.rpartition("/")[0] for path in used}
+        writes = f"{self.root}/[^_]*/{'[0-9a-f]' * 32}"
+        whole = set(files.matches(self.spark, writes)) - partly_used
+        parts = {path for path in files.matches(self.spark, f"{writes}/*=*") if path.rpartition("/")[0] in partly_used}
+        return sorted((whole | parts) - used)
+
+    def _exchange(self, name: str, old_folders: Sequence[str], rows: DataFrame) -> int:
+        entry = self._entry(name)
+        schema, column = StructType.fromJson(entry["schema"]), entry.get("partitioned_by")
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"{name} has the columns {schema.simpleString()}, but the new rows have {rows.dtypes}")
+        new_folders, written = self._write(name, rows, column)
+        paths = [path for path in entry["paths"] if path not in old_folders] + new_folders
+        with self.transaction():
+            self._point(name, schema, column, paths)
+            if crowded := [number for number, count in Counter(map(_partition, paths)).items() if count > MAX_FOLDERS]:
+                self.compact(name, crowded)
+        return written
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, name: str, rows: DataFrame, partitioned_by: str | None) -> tuple[list[str], int]:
+        """Write to a new place, and return the folders that got rows and the number of those."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        return path, write_measured(rows, path, rows=F.count("*"))["rows"]
-
-    def _point(self, name: str, schema: StructType, paths: list[str]) -> None:
+        if not partitioned_by:
+            written = write_measured(rows, path, rows=F.count("*"))["rows"]
+            return [path] if written else [], written
+        placed = rows.withColumn("partition", partition_of(partitioned_by))
+        found = write_measured(placed, path, "partition", rows=F.count("*"), numbers=F.collect_set("partition"))
+        return [f"{path}/partition={number}" for number in sorted(found["numbers"])], found["rows"]
+
+    def _point(self, name: str, schema: StructType, partitioned_by: str | None, paths: list[str]) -> None:
         with self.transaction():
-            self._draft.get()[name] = {"schema": schema.jsonValue(), "paths": paths}
+            self._draft.get()[name] = {"schema": schema.jsonValue(), "partitioned_by": partitioned_by, "paths": paths}
+
+    def _entry(self, name: str) -> dict:
+        entry = self._entries().get(name)
+        if entry is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return entry
 
     def _entries(self) -> Entries:
         draft = self._draft.get()
@@ -159,10 +192,33 @@ class Warehouse:
             version, current = self._latest_commit()
             if clashes := [name for name in changes if current.get(name) != before.get(name)]:
                 raise RuntimeError(f"another job has changed {clashes} in the meantime; run this one again")
-            files.create_text(self.spark, f"{self.root}/_commits/{version + 1:012}.json", json.dumps(current | changes))
+            files.create_text(self.spark, self._commit_path(version + 1), json.dumps(current | changes))
+            for root, on_change in list(_followers.values()):
+                if root == self.root:
+                    on_change(set(changes))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012}.json"
 
     def _latest_commit(self) -> tuple[int, Entries]:
-        path = next(files.matches(self.spark, f"{self.root}/_commits/*.json"), None)
-        if path is None:
-            return 0, {}
-        return int(posixpath.basename(path).removesuffix(".json")), json.loads(files.read_text(self.spark, path))
+        """Commits are numbered without gaps, so strides from the last one seen find the latest without a listing."""
+        latest = self._last_seen
+        version, stride = latest[0], 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version > latest[0]:
+            latest = self._last_seen = version, json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return latest
+
+
+def _partition(path: str) -> int | None:
+    """The partition whose rows a folder holds, or None if it may hold any."""
+    found = re.search(r"/[0-9a-f]{32}/partition=([0-9]+)\Z", path)
+    return int(found[1]) if found else None
+
+
+def _folders_of(partitions: Collection[int], entry: dict) -> list[str]:
+    return [path for path in entry["paths"] if _partition(path) is None or _partition(path) in partitions]

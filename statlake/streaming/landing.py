@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlake.operators.joins import seen_in, unseen_in
+from statlake.plans.expansion import job
 from statlake.plans.expansion.catalog import TABLES
-from statlake.plans.expansion.job import expand_landing, expandable_among, stage_records, upsert_records
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.load import load_dump
 from statlake.plans.landing.table import KEY, LANDING, record_counts, select_records
@@ -20,7 +20,11 @@ EXTRACTION_STATUS = "extraction_status"
 
 
 def watch_dumps(
-    warehouse: Warehouse, inbox: Inbox, province_codes: DataFrame, changed_records_only: bool = False
+    warehouse: Warehouse,
+    inbox: Inbox,
+    province_codes: DataFrame,
+    changed_records_only: bool = False,
+    declared: Sequence[TableSpec] = (),
 ) -> StreamingQuery:
     """Load dump files as they arrive, and expand again the indicators that they change.
 
@@ -30,15 +34,16 @@ def watch_dumps(
     Once the typed tables are filled, ``changed_records_only`` makes a batch parse just its own changes. The one
     difference is that a row which a changed record no longer gives keeps its values until the next full expansion.
     """
+    tables = job.routine_tables(declared)
 
     def apply(batch: DataFrame) -> None:
         changed = load_dump(warehouse, inbox.rows_of(batch, "dump_lines")).changed_keys
-        landing, indicators = warehouse.read(LANDING), expandable_among(changed)
+        indicators = job.expandable_among(changed, tables)
         if changed_records_only:
-            records = stage(seen_in(select_records(landing, indicators), changed, KEY))
-            expand_landing(warehouse, records, province_codes, indicators, batch_is_later=False)
+            records = stage(seen_in(select_records(warehouse, indicators), changed, KEY))
+            job.expand_landing(warehouse, records, province_codes, indicators, batch_is_later=False, declared=declared)
         else:
-            expand_landing(warehouse, landing, province_codes, indicators)
+            job.expand_landing(warehouse, province_codes=province_codes, indicators=indicators, declared=declared)
 
     return inbox.start("dumps", inbox.read(warehouse.spark, "dump_lines"), warehouse, apply)
 
@@ -51,15 +56,13 @@ def watch_records(
     Stored rows remember which records gave their columns, so a late record takes the place that it would have had
     in a single run. No watermark is needed and no record is dropped.
     """
-    with warehouse.transaction():
-        for table in tables:
-            warehouse.create(table.name, table.stored_schema)
+    job.create_tables(warehouse, tables)
 
     def apply(batch: DataFrame) -> None:
-        upsert_records(warehouse, stage_records(batch, tables, province_codes), batch_is_later=False)
+        job.upsert_records(warehouse, job.stage_records(batch, tables, province_codes), batch_is_later=False)
 
-    indicators = [indicator for table in tables for indicator in table.indicators]
-    return inbox.start("records", select_records(inbox.read(warehouse.spark, LANDING), indicators), warehouse, apply)
+    records = select_records(inbox.read(warehouse.spark, LANDING), job.indicators_of(tables))
+    return inbox.start("records", records, warehouse, apply)
 
 
 def watch_extraction_status(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

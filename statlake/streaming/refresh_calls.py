@@ -1,5 +1,9 @@
 """Running the expansions that the robots ask for when they finish. Their notices arrive as files; no port is opened."""
 
+import logging
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,36 +12,60 @@ from statlake.functions.measures import or_zero
 from statlake.functions.payload import text_of, with_members
 from statlake.operators.dedup import smallest_per_key
 from statlake.operators.joins import unseen_in
-from statlake.plans.expansion.catalog import INDICATORS
-from statlake.plans.expansion.job import expand_landing, expandable_among
-from statlake.plans.landing.table import COMPLETE, LANDING, select_records
-from statlake.sources.scratch import stage_measured
+from statlake.operators.merge import FIRST_RUN, LAST_RUN
+from statlake.plans.expansion import job
+from statlake.plans.expansion.specs import TableSpec
+from statlake.plans.landing.table import LANDING, select_records
+from statlake.sources.scratch import stage
 from statlake.sources.warehouse import Warehouse
 from statlake.streaming.inbox import Inbox
 
-RUN_LOG = "refresh_log"
-RUN_LOG_SCHEMA = "call_id bigint, recibido timestamp_ntz, indicador string, records_selected bigint, status string"
+log = logging.getLogger(__name__)
+
+RUN_LOG, FAILED_RUNS = "refresh_log", "failed_runs"
+_CALL = "call_id bigint, recibido timestamp_ntz, indicador string"
+SCHEMAS = {RUN_LOG: f"{_CALL}, records_selected bigint, status string", FAILED_RUNS: f"{_CALL}, error string"}
 # The name by which a notice asks for the complete records of all indicators.
 EVERYTHING = "TODOS"
+MAX_ERROR_LENGTH = 200
+
+
+class Request(NamedTuple):
+    """What some calls of a batch ask for, with the first and the last of them."""
+
+    name: str
+    first_call: int
+    last_call: int
 
+    def concerns(self, table: TableSpec) -> bool:
+        return self.name in (EVERYTHING, *table.indicators)
 
-def watch_refresh_calls(warehouse: Warehouse, inbox: Inbox, province_codes: DataFrame) -> StreamingQuery:
+
+def watch_refresh_calls(
+    warehouse: Warehouse, inbox: Inbox, province_codes: DataFrame, declared: Sequence[TableSpec] = ()
+) -> StreamingQuery:
     """Expand what arriving notices ask for from the stored landing table, and log each call once.
 
-    The calls of one batch share a single run over all the records that they select.
+    A batch leaves the tables as its calls would one after another in ``call_id`` order. A call whose run raises changes
+    nothing and goes to the table of failed runs instead of the log; the other calls are served as usual.
     """
-    warehouse.create(RUN_LOG, RUN_LOG_SCHEMA)
+    tables = job.routine_tables(declared)
+    with warehouse.transaction():
+        job.create_tables(warehouse, tables)
+        for name, schema in SCHEMAS.items():
+            warehouse.create(name, schema)
+    indicators = job.indicators_of(tables)
 
     def apply(batch: DataFrame) -> None:
-        new_calls = unseen_in(requests(batch), warehouse.read(RUN_LOG), ["call_id"])
-        calls, asked = stage_measured(new_calls, everything=F.count_if(F.col("indicador") == EVERYTHING))
-        landing, named = warehouse.read(LANDING), expandable_among(calls)
-        if asked["everything"]:
-            selected = landing.where((F.col("estado") == COMPLETE) | F.col("indicador").isin(*named))
-            expand_landing(warehouse, selected, province_codes)
-        elif named:
-            expand_landing(warehouse, landing, province_codes, named)
-        warehouse.append(RUN_LOG, outcomes(calls, landing))
+        calls = stage(unseen_in(requests(batch), all_runs(warehouse), ["call_id"]))
+        asked = select_records(calls, [EVERYTHING, *indicators]).groupBy("indicador")
+        distinct = [Request(*row) for row in asked.agg(F.min("call_id"), F.max("call_id")).collect()]
+        errors = _serve(warehouse, distinct, tables, province_codes)
+        failed = F.col("indicador").isin(*errors)
+        if errors:
+            error = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values())))[F.col("indicador")]
+            warehouse.append(FAILED_RUNS, calls.where(failed).withColumn("error", error))
+        warehouse.append(RUN_LOG, outcomes(calls.where(~failed), warehouse.read(LANDING), indicators))
 
     return inbox.start("refresh_calls", inbox.read(warehouse.spark, "refresh_calls"), warehouse, apply)
 
@@ -49,9 +77,9 @@ def requests(calls: DataFrame) -> DataFrame:
     return smallest_per_key(asked, ["call_id"], ["recibido", "indicador"])
 
 
-def outcomes(calls: DataFrame, landing: DataFrame) -> DataFrame:
-    """Each call's log entry: how many records it selects, and whether any table takes them."""
-    measures = (F.count("*").alias("records"), F.bool_or(F.col("indicador").isin(*INDICATORS)).alias("has_table"))
+def outcomes(calls: DataFrame, landing: DataFrame, expandable: Collection[str]) -> DataFrame:
+    """Each call's log entry: how many records it selects, and whether any of them has an ``expandable`` indicator."""
+    measures = (F.count("*").alias("records"), F.bool_or(F.col("indicador").isin(*expandable)).alias("has_table"))
     by_name = landing.where(F.col("indicador") != EVERYTHING).groupBy("indicador").agg(*measures)
     everything = select_records(landing, complete_only=True).agg(F.lit(EVERYTHING).alias("indicador"), *measures)
     selected = or_zero("records")
@@ -61,6 +89,67 @@ def outcomes(calls: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+def all_runs(warehouse: Warehouse) -> DataFrame:
+    """The run log, together with the failed calls under the status ``failed`` and with their ``error``."""
+    failed = warehouse.read(FAILED_RUNS).withColumn("status", F.lit("failed"))
+    return warehouse.read(RUN_LOG).unionByName(failed, allowMissingColumns=True)
+
+
 def recent_runs(warehouse: Warehouse, count: int = 20) -> DataFrame:
-    """The latest entries of the run log."""
-    return warehouse.read(RUN_LOG).orderBy(F.desc("call_id")).limit(count)
+    """The latest calls and what came of them."""
+    return all_runs(warehouse).orderBy(F.desc("call_id")).limit(count)
+
+
+def _serve(
+    warehouse: Warehouse, pending: Sequence[Request], tables: Sequence[TableSpec], province_codes: DataFrame
+) -> dict[str, str]:
+    """Run all requests that can be run, and return the errors of the others by name.
+
+    If the shared run fails, each request is rehearsed alone on the tables at fault, and the run is repeated without
+    those that fail there. An error that no request causes alone gets one more try before it is charged to all.
+    """
+
+    def error_of(some: Sequence[Request], among: Sequence[TableSpec], rehearsal: bool) -> Exception | None:
+        try:
+            with warehouse.transaction(rehearsal):
+                _run(warehouse, some, among, province_codes)
+        except Exception as raised:
+            log.warning("the run for %s failed: %s", ", ".join(request.name for request in some), _describe(raised))
+            log.debug("in full", exc_info=True)
+            return raised
+        return None
+
+    errors, retried = {}, False
+    while pending and (shared := error_of(pending, tables, rehearsal=False)):
+        suspects = [shared.table] if isinstance(shared, job.UpsertError) else tables
+        found = {request: error for request in pending if (error := error_of([request], suspects, rehearsal=True))}
+        if not found and retried:
+            found = dict.fromkeys(pending, shared)
+        errors |= {request.name: _describe(error) for request, error in found.items()}
+        pending, retried = [request for request in pending if request not in found], not found
+    return errors
+
+
+def _run(
+    warehouse: Warehouse, asked: Sequence[Request], tables: Sequence[TableSpec], province_codes: DataFrame
+) -> None:
+    """One pass that stands for many runs: each record competes with the first and the last call that selects it."""
+
+    def selected(table: TableSpec, records: DataFrame) -> DataFrame:
+        selections = {
+            request: F.col("is_complete") if request.name == EVERYTHING else F.col("indicador") == request.name
+            for request in asked
+            if request.concerns(table)
+        }
+        firsts = F.array(*(F.when(selects, request.first_call) for request, selects in selections.items()))
+        lasts = F.array(*(F.when(selects, request.last_call) for request, selects in selections.items()))
+        runs = {FIRST_RUN: F.array_min(firsts), LAST_RUN: F.array_max(lasts)}
+        return records.withColumns(runs).where(F.isnotnull(FIRST_RUN))
+
+    concerned = [table for table in tables if any(request.concerns(table) for request in asked)]
+    staged = job.stage_records(warehouse, concerned, province_codes)
+    job.upsert_records(warehouse, {table: selected(table, records) for table, records in staged.items()})
+
+
+def _describe(error: Exception) -> str:
+    return " ".join(f"{type(error).__name__}: {error}".split())[:MAX_ERROR_LENGTH]

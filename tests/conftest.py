@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from statlake.session import build_session
 from statlake.sources.warehouse import Warehouse
 from tests.odd_tables import write_tables
-from tests.support import Dataset
+from tests.support import Dataset, physical_plan
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -27,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,3 +48,16 @@ def empty(tmp_path_factory):
 def warehouse(spark, tmp_path):
     """An empty warehouse whose path needs escaping in a URL."""
     return Warehouse(spark, str(tmp_path / "warehouse 100%"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that the test stages or stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import regex
 
+from tests.model import landing
 from tests.model.values import (
     clean,
     code,
@@ -28,7 +29,7 @@ COMPANY_REFRESHED = ("cod_provincia", "canton_key", "situacion_legal")
 def records(tables, *indicators):
     """Each record's indicator, payload and extraction time, in the order in which they are applied."""
     rows = [row for row in tables["landing_records"] if row["indicador"] in indicators]
-    for row in sorted(rows, key=lambda row: (row["indicador"], row["dato_clave"])):
+    for row in sorted(rows, key=lambda row: (row.get("run", 0), row["indicador"], row["dato_clave"])):
         yield row["indicador"], parse_json(row["datos_json"]), pick(row, "fecha_extraccion")
 
 
@@ -39,6 +40,12 @@ def only(tables, keep):
     }
 
 
+def in_turn(tables, *runs):
+    """Tables whose records are those of several runs, to be applied one run after the other."""
+    rows = [row | {"run": number} for number, run in enumerate(runs) for row in run]
+    return {"province_codes": tables["province_codes"], "landing_records": rows}
+
+
 def upserted(rows, key, refreshed=None):
     table = {}
     for row in rows:
@@ -284,6 +291,11 @@ def expand_declared_source(tables):
     return upserted((row for row in rows if row["fecha"] and row["cod_canton"]), ["fecha", "cod_canton", "canal"])
 
 
+def declared_sources_refresh(tables):
+    complete = [row for row in landing.loaded_without_ids(tables) if row["estado"] == "COMPLETO"]
+    return expand_declared_source(in_turn(tables, tables["landing_records"], complete))
+
+
 def dim_time_build(tables):
     sources = (
         expand_oil_risk,

@@ -1,7 +1,7 @@
 """The dashboard's views."""
 
 import statistics
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 from tests.model import expansion, landing
@@ -349,3 +349,26 @@ def dump_to_gold_refresh(tables):
         *((view.__name__, "gold", len(view(loaded))) for view in VIEWS),
     ]
     return [dict(zip(("object_name", "layer", "row_count"), values)) for values in objects]
+
+
+def live_dashboard_views(tables):
+    figures = {
+        gold_last_extraction: "total_registros",
+        gold_gdp_trend: "pib_musd",
+        gold_oil_moving_average: "precio_wti",
+        gold_employment_trend: "nacional_total",
+        gold_graduates_vs_companies: "total_empresas_activas",
+        gold_expectations_vs_gdp: "iee_global_promedio",
+        gold_value_added_by_sector: "vab_miles_usd",
+    }
+    landed, report = [[], tables["landing_records"], landing.loaded_without_ids(tables)], []
+    for stage, records in enumerate(landed):
+        expanded = expansion.in_turn(tables, *landed[: stage + 1])
+        for view, figure in figures.items():
+            rows = view({"landing_records": records} if view is gold_last_extraction else expanded)
+            stamps = [value for row in rows for value in row.values() if isinstance(value, datetime)]
+            report.append(
+                {"stage": stage, "view_name": view.__name__, "row_count": len(rows)}
+                | {"ultima_extraccion": max(stamps, default=None), "control_total": total(rows, figure)}
+            )
+    return report

@@ -1,6 +1,7 @@
 """The quality reports."""
 
 from collections import Counter
+from operator import itemgetter
 
 from tests.model import expansion, silver
 from tests.model.companies import merged_sets
@@ -172,11 +173,13 @@ def market_series_reconciliation(tables):
 
 def value_added_reconciliation(tables):
     dated = (row | {"anio": row["fecha"].year} for row in expansion.expand_value_added(tables) if row["fecha"])
-    cantons, sheets = (grouped(rows, "anio", "cod_provincia") for rows in (dated, silver.silver_value_added(tables)))
+    cells = silver.silver_value_added({"sheet_rows": sorted(tables["sheet_rows"], key=itemgetter("fila", "row_id"))})
+    cantons, sheets = (grouped(rows, "anio", "cod_provincia") for rows in (dated, cells))
     report = []
     for key in {*cantons, *sheets}:
         summed = total(cantons[key], "vab_miles_usd")
-        delivery, published = max(((row["entrega"], row["vab_miles_usd"]) for row in sheets[key]), default=(None, None))
+        figures = ((row["entrega"], position, row["vab_miles_usd"]) for position, row in enumerate(sheets[key]))
+        delivery, _, published = max(figures, default=(None, None, None))
         report.append(
             {"anio": key[0], "cod_provincia": key[1], "cantons_miles_usd": summed, "entrega": delivery}
             | {"published_miles_usd": published, "coverage_pct": ratio(summed, published, factor=100)}

@@ -1,11 +1,28 @@
 """The clean tables made from the agencies' files."""
 
 import itertools
+from collections import Counter
 from datetime import date, timedelta
 
 import regex
 
-from tests.model.values import at, clean, code, day, double, fields, grouped, integer, known, pick, title, trim
+from tests.model import expansion
+from tests.model.values import (
+    at,
+    clean,
+    code,
+    day,
+    double,
+    fields,
+    fold,
+    grouped,
+    integer,
+    known,
+    new_year,
+    pick,
+    title,
+    trim,
+)
 
 # Spanish month abbreviations, January first.
 MONTHS = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
@@ -288,3 +305,24 @@ def series_revisions(tables):
             }
         )
     return rows
+
+
+def silver_star_load(tables):
+    codes, seats = expansion.official_codes(tables), grouped(silver_company_directory(tables), "expediente")
+    provinces = {
+        silver_value_added: lambda row: row["cod_provincia"] or "00",
+        silver_school_registry: lambda row: row["cod_provincia"] or "00",
+        silver_company_directory: lambda row: row["pro_codigo"] or "90",
+        silver_company_ranking: lambda row: min(known(seats[row["expediente"],], "pro_codigo"), default="90"),
+        silver_census: lambda row: codes.get(fold(row["provincia"]), "90"),
+    }
+    yearly = (silver_gdp_real, silver_value_added)
+    counts = Counter()
+    for build in {*provinces, *yearly, silver_gdp_nominal, silver_oil_risk, silver_expectations, silver_labour_survey}:
+        for row in build(tables):
+            when = new_year(str(row["anio"])) if build in yearly else row.get("fecha")
+            canton = row.get("cod_canton") or fold(row.get("canton")) or "0000"
+            place = (provinces[build](row), canton) if build in provinces else (None, None)
+            counts[build.__name__, when, *place] += 1
+    names = ("table_name", "fecha", "cod_provincia", "canton_key", "row_count")
+    return [dict(zip(names, (*key, count))) for key, count in counts.items()]

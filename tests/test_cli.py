@@ -32,9 +32,13 @@ def test_from_a_dump_file_to_a_view(run, odd, tmp_path):
     assert "/landing_records/" in run("compact", "landing_records")
 
 
-def test_a_declared_source(run, warehouse, odd):
+@pytest.mark.parametrize(
+    "command", ["expand-declared --declaration", "expand --indicator REMESAS_CANTONALES --declare"]
+)
+def test_a_declared_source(run, warehouse, odd, command):
     declaration = resources.files("statlake.plans.expansion") / "remittances.json"
-    run("expand-declared", "--input", odd.folder, "--seed", odd.path("landing_records"), "--declaration", declaration)
+    report = run(*command.split(), declaration, "--input", odd.folder, "--seed", odd.path("landing_records"))
+    assert "remesas_cantonales" in report
     assert_same_rows(warehouse.read("remesas_cantonales").drop("last_record"), expansion.expand_declared_source(odd))
 
 

@@ -4,8 +4,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from statlake.operators.checks import ConstraintError
+from statlake.plans.edition import AS_OF
+from statlake.plans.expansion.job import create_tables
+from statlake.plans.gold.publish import publish_warehouse
 from statlake.plans.gold.queries import warehouse_database_publish
-from statlake.sources.database import Database, Relation
+from statlake.sources.database import URL_SETTING, WRITERS_SETTING, Database, Relation
 from tests.model import expansion, gold, schools
 from tests.support import assert_same_rows, tuples
 
@@ -65,3 +69,20 @@ def test_a_key_that_is_too_long_fails_instead_of_being_cut(spark, database):
     with pytest.raises(Py4JJavaError, match="truncation"):
         database.replace_all(family(spark, [("k" * 1001,)], []))
     assert table_names(database) == set()
+
+
+def test_a_repeated_business_key_stops_the_load_even_if_it_is_null(spark, database, warehouse):
+    create_tables(warehouse)
+    schema = warehouse.read("vab_cantonal").schema
+    warehouse.append("vab_cantonal", spark.createDataFrame([[None] * len(schema)] * 2, schema))
+    with pytest.raises(ConstraintError, match="unique key of vab_cantonal"):
+        publish_warehouse(warehouse, database, AS_OF)
+
+
+def test_the_user_decides_how_many_tasks_write(spark):
+    session = spark.newSession()
+    session.conf.set(URL_SETTING, "jdbc:unused")
+    assert "numPartitions" not in Database.configured(session).write_options
+    session.conf.set(WRITERS_SETTING, "48")
+    assert Database.configured(session).write_options["numPartitions"] == "48"
+    assert Database(spark, "jdbc:unused", {"numPartitions": "7"}, writers=2).write_options["numPartitions"] == "7"

@@ -4,10 +4,12 @@ import csv
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from statlake.plans.edition import AS_OF
-from statlake.plans.schools.queries import school_dim_location
+from statlake.plans.schools.queries import school_dim_institution, school_dim_location
 from statlake.plans.silver.job import clean_tables, refresh_group, replace_table
+from statlake.plans.silver.queries import directory_rejects, silver_census, silver_company_directory
 from statlake.sources.delimited import read_lines, scan_delimited
 from statlake.sources.tables import read_table
 from tests.model import schools, silver
@@ -87,6 +89,46 @@ def test_line_numbers_hold_when_files_are_read_in_many_splits(spark, tmp_path):
     assert [row[1:] for row in tuples(found)] == expected
 
 
+def test_a_line_break_in_quotes_stays_in_its_row_and_other_files_stay_splittable(spark, tmp_path):
+    header = ["expediente", "ruc", "nombre", "tipo", "pro_codigo", "provincia"]
+    names = {"[a] 100%.csv": ['ACME "A",\nHOLDING', "NEXT"], "b.csv": ['5" DISK, SA', *["PLAIN"] * 400]}
+    for file, listed in names.items():
+        rows = [["1", "0" * 13, name, "SA", "9", "VALDORIA"] for name in listed]
+        write_csv(tmp_path / "company_directory" / file, [header, *rows])
+    found = tuples(silver_company_directory(spark, str(tmp_path)).select("nombre", "provincia"))
+    assert found == sorted((name.title(), "Valdoria") for listed in names.values() for name in listed)
+    assert directory_rejects(spark, str(tmp_path)).isEmpty()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    assert read_table(session, str(tmp_path), "company_directory").rdd.getNumPartitions() > 5
+
+
+def test_the_history_sheet_keeps_its_order_around_line_breaks(spark, tmp_path):
+    header = ["codigo_institucion", "periodo", "nombre_institucion"]
+    write_csv(tmp_path / "school_history/1.csv", [header, ["a", "2020", "first"]])
+    write_csv(tmp_path / "school_history/2.csv", [header, ["b", "2020", "two\nlines"], ["a", "2020", "second"]])
+    write_csv(tmp_path / "school_history/3.csv", [header, ["b", "2020", "third"]])
+    found = school_dim_institution(spark, str(tmp_path)).select("cod_amie", "nombre_institucion")
+    assert tuples(found) == [("a", "first"), ("b", "two\nlines")]
+
+
+@pytest.mark.parametrize("unfit", ["julio", "2026-02-30"])
+def test_deliveries_are_numbers_or_real_dates(spark, tmp_path, unfit):
+    for folder in ("2026-7-1", "2026-06-30", "12"):
+        write_csv(tmp_path / f"series_lines/{folder}/wti.csv", [["Fecha"]])
+    deliveries = read_table(spark, str(tmp_path), "series_lines").select("entrega")
+    assert tuples(deliveries) == [(12,), (20260630,), (20260701,)]
+    write_csv(tmp_path / f"series_lines/{unfit}/wti.csv", [["Fecha"]])
+    with pytest.raises(PySparkException, match=f"{unfit}/wti.csv lies in no delivery"):
+        read_table(spark, str(tmp_path), "series_lines").collect()
+
+
+def test_a_census_without_any_mapped_column_only_warns(spark, odd, caplog):
+    unmapped = silver_census(spark, odd.folder, {"provincia": "absent"})
+    assert unmapped.isEmpty() and unmapped.dtypes == silver_census(spark, odd.folder).dtypes
+    assert "none of the wanted columns" in caplog.text
+
+
 def test_undecodable_bytes_are_replaced(spark, tmp_path):
     (tmp_path / "a.sql").write_bytes(b"\xef\xbb\xbffirst\r\nPe\xf1a\n")
     assert tuples(read_lines(spark, str(tmp_path / "a.sql")).select("row_id", "linea")) == [
@@ -130,9 +172,10 @@ def test_the_directory_reports_its_rejects_and_provinces(spark, warehouse, odd):
 
 def test_filings_keep_further_columns_and_report_their_years(spark, warehouse):
     raw = spark.createDataFrame(
-        [("1", "2019.0", "5", None, "007")],
+        [("1", "2019.0", "5", None, "007"), ("2", "20190", "5", "6", "x")],
         "expediente string, anio string, ingresos_ventas string, activos string, extra string",
     )
     summary = replace_table(warehouse, clean_tables(AS_OF)["silver_company_ranking"], raw)
-    assert (summary.nulls, summary.figures["years"]) == ({"activos": 1}, [2019])
-    assert tuples(warehouse.read("silver_company_ranking")) == [(1, 2019, 5.0, None, "007")]
+    assert summary.nulls == {"activos": 1}
+    assert tuples(warehouse.read("silver_company_ranking_by_anio")) == [(2019, 1), (20190, 1)]
+    assert tuples(warehouse.read("silver_company_ranking")) == [(1, 2019, 5.0, None, "007"), (2, 20190, 5, 6, "x")]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +11,19 @@ from statlake.plans.expansion.records import expand
 from statlake.plans.landing.table import select_records
 from statlake.plans.silver.education import school_registry
 from statlake.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import Dataset, physical_plan
 
 
-def plan_of(name, spark, tables):
-    return physical_plan(reports()[name](spark, tables.folder))
+@pytest.fixture
+def plan_of(spark, odd, written_plans):
+    """The plans of all that a query stages or stores, and of its result."""
+
+    def explain(name, tables=odd):
+        written_plans.clear()
+        result = physical_plan(reports()[name](spark, tables.folder))
+        return "\n".join([*written_plans, result])
+
+    return explain
 
 
 def nodes(plan, name):
@@ -25,8 +34,8 @@ def nodes(plan, name):
     "name",
     ["dump_load_report", "company_rank_in_activity", "company_latest_filing", "series_revisions", "check_unique_keys"],
 )
-def test_large_inputs_never_meet_in_one_task_or_in_python(spark, odd, name):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(name, spark, odd))
+def test_large_inputs_never_meet_in_one_task_or_in_python(plan_of, name):
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(name))
 
 
 def test_an_expansion_filters_in_the_scan_parses_once_and_shuffles_once(spark, odd):
@@ -46,8 +55,8 @@ def test_companies_are_reduced_before_their_shuffle_and_not_shuffled_by_province
     assert "partial_max" in plan and (nodes(plan, "BroadcastHashJoin"), nodes(plan, "SortMergeJoin")) == (1, 0)
 
 
-def test_dump_lines_are_parsed_once_without_a_shuffle(spark, odd):
-    plan = plan_of("dump_parse_records", spark, odd)
+def test_dump_lines_are_parsed_once_without_a_shuffle(plan_of, sample):
+    plan = plan_of("dump_parse_records", Dataset(Path(sample.folder).with_name("sf0.1")))
     assert (plan.count("regexp_extract_all"), plan.count("from_json"), nodes(plan, "Exchange")) == (1, 1, 0)
 
 
@@ -56,11 +65,31 @@ def test_wide_registry_lines_are_split_once_without_a_shuffle(spark, odd):
     assert (plan.count("regexp_extract_all"), nodes(plan, "Exchange")) == (1, 0)
 
 
-def test_reports_read_only_their_columns(spark, odd):
-    assert "nombre_institucion" not in plan_of("teacher_load_by_province", spark, odd)
-    assert "patrimonio" not in plan_of("activity_year_summary", spark, odd)
+def test_reports_read_only_their_columns(plan_of):
+    assert "nombre_institucion" not in plan_of("teacher_load_by_province")
+    assert "patrimonio" not in plan_of("activity_year_summary")
 
 
 @pytest.mark.parametrize("name", ["revenue_concentration_by_province", "enrolment_national_kpi", "final_year_outcomes"])
-def test_ranking_windows_are_cut_down_before_the_shuffle(spark, odd, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(name, spark, odd))
+def test_ranking_windows_are_cut_down_before_the_shuffle(plan_of, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("teacher_load_by_province", "school_history"),
+        ("gender_gap_by_level", "school_history"),
+        ("enrolment_province_history", "school_history"),
+        ("enrolment_by_funding", "school_history"),
+        ("school_openings_closures", "school_history"),
+        ("series_revisions", "series_lines"),
+    ],
+)
+def test_reports_scan_their_input_once(plan_of, name, table):
+    assert plan_of(name).count(f"{table}.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["gold_graduates_vs_companies", "dim_geography_build", "expansion_skip_report"])
+def test_objects_that_nobody_unfolds_are_not_parsed(plan_of, name):
+    assert not re.search("sectores|ramas_actividad|grupos_ocupacion", plan_of(name))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
 from statlake.operators.joins import unseen_in
-from statlake.sources import scratch
-from statlake.sources.warehouse import Warehouse
+from statlake.sources import files, scratch
+from statlake.sources.warehouse import Warehouse, partitions_of
 from tests.support import physical_plan, snapshot, tuples
 
 
@@ -49,19 +49,43 @@ def test_writers_clash_only_over_the_same_table(spark, warehouse):
     assert snapshot(warehouse) == {"mine": [(0,)], "theirs": []}
 
 
-def test_a_rewrite_touches_only_the_files_of_its_keys(spark, warehouse):
-    warehouse.replace("t", spark.range(40, numPartitions=4).withColumn("rewritten", F.lit(False)))
+def test_a_failed_or_rehearsed_inner_transaction_leaves_the_outer_one_as_it_was(spark, warehouse):
+    with warehouse.transaction():
+        warehouse.create("kept", "id long")
+        with pytest.raises(InterruptedError), warehouse.transaction():
+            warehouse.append("kept", spark.range(1))
+            raise InterruptedError
+        with warehouse.transaction(rehearsal=True):
+            warehouse.create("rehearsed", "id long")
+    assert snapshot(warehouse) == {"kept": []}
+
+
+def test_a_rewrite_touches_only_its_partitions_whatever_their_values(spark, warehouse):
+    values = [None, "", "2026-01", "2026-02", "../a/b=%2F", "ñ" * 5000]
+    rows = spark.createDataFrame([(value, False) for value in values], "period string, rewritten boolean")
+    warehouse.replace("t", rows.coalesce(1), partitioned_by="period")
     before = set(warehouse.read("t").inputFiles())
-    warehouse.rewrite("t", spark.range(12, 14), lambda rows: rows.withColumn("rewritten", F.lit(True)))
-    assert len(before & set(warehouse.read("t").inputFiles())) == 3
-    assert tuples(warehouse.read("t")) == [(number, 10 <= number < 20) for number in range(40)]
-    assert warehouse.unused_folders() == []
+    warehouse.rewrite("t", partitions_of(values[-2:]), lambda rows: rows.withColumn("rewritten", F.lit(True)))
+    assert len(before - set(warehouse.read("t").inputFiles())) == len(warehouse.unused_folders()) == 2
     warehouse.compact("t")
-    assert (
-        len(warehouse.read("t").inputFiles()),
-        warehouse.read("t").count(),
-        len(warehouse.unused_folders()),
-    ) == (1, 40, 2)
+    assert set(tuples(warehouse.read("t"))) == {(value, value in values[-2:]) for value in values}
+    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == ["t", "t"]
+
+
+def test_frequent_appends_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("statlake.sources.warehouse.MAX_FOLDERS", 2)
+    for number in range(4):
+        warehouse.append("t", spark.range(number, number + 1, numPartitions=1))
+    assert (len(warehouse.read("t").inputFiles()), warehouse.read("t").count()) == (2, 4)
+
+
+def test_the_latest_commit_is_found_without_listing_all(spark, warehouse, monkeypatch):
+    for number in range(70):
+        warehouse.create(f"t{number}", "id long")
+    probed, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: probed.append(path) or exists(session, path))
+    monkeypatch.delattr(files, "matches")
+    assert len(Warehouse(spark, warehouse.root).names()) == 70 and len(probed) < 25
 
 
 def test_inserting_again_adds_nothing_even_for_null_keys(spark, warehouse):
