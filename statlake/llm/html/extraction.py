@@ -38,7 +38,9 @@ def train_labeller(
     return network.fit(vectors, bounds, [label for _, labels in labelled for label in labels], width, epochs, seed)
 
 
-def extract_main_text(pages: DataFrame, labeller: network.Weights, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, labeller: network.Weights, keep: Sequence[str] = ("page_id", "url")
+) -> DataFrame:
     """The columns ``keep``, the main ``text`` of the whole ``html``, and the numbers of all and of main blocks.
 
     The text is the blocks that the network accepts, in page order and joined by one space. It is empty for null html

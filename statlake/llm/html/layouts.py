@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from statlake.llm.html.blocks import Block, leaf_blocks
 
 # Opens the text of every main block until the page has been parsed.
-MAIN = ""
+MAIN = "\ue000"
 # The parts of a page, each with the element and the class names that commonly mark it.
 PARTS = {
     "menu": ("nav", "nav menu navbar breadcrumbs"),
@@ -28,7 +28,7 @@ PARTS = {
     "column": ("main", "main content container"),
 }
 STYLES = ("elements", "names", "bare")
-FALLBACK_WORDS = "the of and to in a is that for it as was with be by on, not this are or. from at which but have.".split()
+FALLBACK_WORDS = "the of and to in a is that for it as was with be by on, not this are or. from at which.".split()
 
 
 class LayoutWriter:
@@ -56,8 +56,8 @@ class LayoutWriter:
         columns = [some(sidebar=0.2, menu=0.1), column, some(sidebar=0.5, advert=0.2, comments=0.1)]
         middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else "".join(columns)
         page = some(header=0.6, menu=0.8, notice=0.3, advert=0.3) + middle + some(footer=0.85, notice=0.2, menu=0.15)
-        frames = ["{}", "<div>{}</div>", "<div><div>{}</div></div>", "<form>{}</form>", '<div id="sidebar-left">{}</div>']
-        return self._random.choices(frames, [12, 5, 2, 1, 1])[0].format(page)
+        frames = ["", "<div>", "<div><div>", "<form>", '<div id="sidebar-left">']
+        return self._random.choices(frames, [12, 5, 2, 1, 1])[0] + page
 
     def _article(self) -> str:
         paragraph = self._random.choices(["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>"], [12, 2, 1])[0]
@@ -99,8 +99,8 @@ class LayoutWriter:
 
         def links(most: int, most_words: int, chance: float = 1.0) -> str:
             anchors = [line("a", 1, most_words) for _ in range(self._count(1, most))]
-            listed = f"<ul><li>{'<li>'.join(anchors)}</ul>" if self._chance(0.7) else f"<div>{' | '.join(anchors)}</div>"
-            return listed * self._chance(chance)
+            listed, in_line = f"<ul><li>{'<li>'.join(anchors)}</ul>", f"<div>{' | '.join(anchors)}</div>"
+            return (listed if self._chance(0.7) else in_line) * self._chance(chance)
 
         match part:
             case "menu":

@@ -53,7 +53,9 @@ def gradients(weights: Weights, vectors: np.ndarray, bounds: np.ndarray, labels:
     return found | {"embed": vectors.T @ to_embedded, "embed_bias": to_embedded.sum(axis=0)}
 
 
-def fit(vectors: np.ndarray, bounds: np.ndarray, labels: Sequence[float], width: int, epochs: int, seed: int) -> Weights:
+def fit(
+    vectors: np.ndarray, bounds: np.ndarray, labels: Sequence[float], width: int, epochs: int, seed: int
+) -> Weights:
     """Train with Adam, decoupled weight decay and a falling rate, on batches of sequences of similar length."""
     rng, lengths, labels = np.random.default_rng(seed), np.diff(bounds), np.array(labels, np.float32)
     weights = initial_weights(vectors.shape[1], width, rng)

@@ -210,7 +210,7 @@ class _PrefixIndex:
         self._list_starts = bounds_of(self._list_lengths)
 
     def candidates(self, probe: int, matches: int, own_places: np.ndarray) -> np.ndarray:
-        """The earlier sets with ``matches`` shingles in both prefixes, the first at one of the probe's ``own_places``."""
+        """The earlier sets with ``matches`` shingles in both prefixes, the first of them at one of ``own_places``."""
         overlap = self._overlaps[probe]
         prefix = self._shingles[self._bounds[probe] : self._bounds[probe + 1] - overlap + matches]
         lengths = self._list_lengths[prefix]

@@ -7,6 +7,7 @@ symbols, whose number is bounded, travel to the tasks; the full vocabulary stays
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -86,19 +87,19 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's, summed over all state paths. ``unigram_score`` is that of the smoothed counts alone. A
     null text is empty, repeated rows each get a row, ``doc_id`` is only passed on, and other columns are ignored.
     """
-    symbols, chain = model.symbols, model.chain
+    read = partial(_read, symbols=model.symbols, chain=model.chain)
     schema = "n_tokens long, n_known long, log_counts double, log_context double, rare_words array<binary>"
-    partial = map_texts(documents, "text", ["doc_id"], schema, lambda texts: _read(texts, symbols, chain), SCORING_BYTES)
-    partial = stage(partial.withColumn("row", F.monotonically_increasing_id()))
+    sums = map_texts(documents, "text", ["doc_id"], schema, read, SCORING_BYTES)
+    sums = stage(sums.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        partial.select("row", F.explode("rare_words").alias("word"))
+        sums.select("row", F.explode("rare_words").alias("word"))
         .join(model.word_counts.select("word", "count"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"))
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1)))
-    return partial.join(rare, "row", "left").select(
+    return sums.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

@@ -31,7 +31,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = KEY_PHRASES + TEMPLATES,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The columns ``keep``, then ``n_words`` of the whole ``text``, its ``matches``, and their share ``coverage`` of it.
+    """The columns ``keep``, then ``n_words`` of the whole ``text``, its ``matches``, and their ``coverage`` of it.
 
     A match has a template's ``label`` and runs from word ``start``, counted from 0, to before ``stop``. It is the
     longest from its start, and is left out if it lies inside an earlier one of its label. A null text has no words, a

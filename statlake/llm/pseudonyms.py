@@ -95,7 +95,7 @@ class Feistel:
                 return value
 
     def parts(self, values: Sequence, domains: Sequence[Sequence], tweak: str, sort: Callable = bool) -> list:
-        """Permute several values together, each within its domain, walking on until ``sort`` says what it did before."""
+        """Permute several values together, each within its domain, walking on until they are of the same ``sort``."""
         number, size, wanted = 0, 1, sort(values)
         for value, domain in zip(values, domains):
             number, size = number + size * domain.index(value), size * len(domain)

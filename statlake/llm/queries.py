@@ -66,7 +66,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's license labels, those of the key phrases also apart, and the share of it that is license text."""
+    """Every document's license labels, those of the key phrases also apart, and its share of license text."""
     phrase_labels = [label for label, _ in KEY_PHRASES]
     phrases = F.filter("matches", lambda match: match["label"].isin(phrase_labels))
 

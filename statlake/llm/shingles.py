@@ -45,7 +45,11 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
 
 
 def map_counted_sets(
-    documents: DataFrame, width: int, text_bytes: int, schema: str, work: Callable[[bytes, np.ndarray, np.ndarray], tuple]
+    documents: DataFrame,
+    width: int,
+    text_bytes: int,
+    schema: str,
+    work: Callable[[bytes, np.ndarray, np.ndarray], tuple],
 ) -> DataFrame:
     """One row for each distinct ``text``: ``work(its bytes, its shingles, how many distinct texts have each)``.
 

@@ -1,5 +1,5 @@
-import hashlib
 import itertools
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def test_digests_cover_all_turns_and_each_reply_once(spark):
     def digests(turns):
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        return len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
     found = read_back_examples(spark.createDataFrame(SIMPLE + ODD, TURNS)).drop("formatted_chars", "n_examples")
     assert tuples(found) == in_order((number, *digests(turns)) for number, turns in conversations(SIMPLE + ODD))

@@ -51,7 +51,8 @@ def test_hits_equal_a_direct_search_with_and_without_a_broadcast(spark, max_broa
 
 
 def test_documents_or_just_their_spans_are_removed(spark):
-    rows = [(1, f"(Before.) {PASSAGE}! Between, two words; after."), (1, "Clean, this."), (None, "two words"), (3, None)]
+    rows = [(1, f"(Before.) {PASSAGE}! Between, two words; after.")]
+    rows += [(1, "Clean, this."), (None, "two words"), (3, None)]
     table, benchmark = with_clashing_columns(documents(spark, rows)), spark.createDataFrame(ITEMS, BENCHMARK)
     kept, cut = drop_contaminated(table, benchmark), cut_contaminated_spans(table, benchmark)
     assert kept.columns == cut.columns == table.columns

@@ -25,7 +25,7 @@ PARAGRAPHS = [
     "bridge will keep running until the end of the summer.",
 ]
 BODY = "".join(f"\n  <p>{paragraph}</p>" for paragraph in PARAGRAPHS)
-LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a><li><a href=/us>About us</a></ul>"
+LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a><li><a href=/us>About us</a></ul>"
 COMMENT = "I cross that bridge every day and I can tell you that the repairs were needed long before anyone looked."
 COOKIES = "We use cookies to give you the best experience on our site. By going on you agree to our policy."
 LAYOUTS = {
@@ -36,8 +36,9 @@ LAYOUTS = {
     "blog": f"""<body class="single has-sidebar"><div id="page"><div class="cookie-bar"><p>{COOKIES}</p><button>OK
         </button></div><div id="mainMenu">{LINKS}</div><div id="content"><div class="post tag-social"><h2
         class="entry-title">{HEADLINE}</h2><div class="entry-content">{BODY}<div class="share">Share this story</div>
-        </div></div><ol class="commentlist"><li><div class="comment-content"><p>{COMMENT}</p></div></ol><form><label>Your
-        name</label><input><textarea>Write here</textarea></form></div><div id="footer">All rights reserved.</div></div>""",
+        </div></div><ol class="commentlist"><li><div class="comment-content"><p>{COMMENT}</p></div></ol>
+        <form><label>Your name</label><input><textarea>Write here</textarea></form></div>
+        <div id="footer">All rights reserved.</div></div>""",
     "unnamed": f"""<div class=x1>{LINKS}</div><div class=x2><h1>{HEADLINE}</h1>{BODY}</div><div class=x3><h4>Read more
         </h4><ul><li><a href=/1>Ferry fares to rise in spring</a><li><a href=/2>New cycle lanes</a></ul></div>
         <div class=x4>Copyright The Daily Tide. <a href=/p>Privacy</a></div>""",
@@ -46,6 +47,7 @@ LAYOUTS = {
         fresh every morning and sent to your door.</p></div>{BODY}</article><div role=dialog>{COOKIES}</div>""",
     "nothing else": f"<h1>{HEADLINE}</h1>{BODY}",
 }
+SOUP = [*"<>/&#;![-x9 \"'\x1c\xa0", "<p>", "</p>", "<li>", "<td>", "<tr>", "<a ", "<script>"]
 PAGES = "page_id long, url string, html string"
 ARTICLE = " ".join([HEADLINE, *PARAGRAPHS])
 
@@ -70,7 +72,7 @@ def test_blocks_hold_only_visible_decoded_text(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![-x9 \"'\x1c\xa0", "<p>", "</p>", "<li>", "<td>", "<tr>", "<a ", "<script>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_finite_vectors(pieces):
     blocks = leaf_blocks("".join(pieces))
     vectors, _ = block_vectors([blocks])

@@ -34,7 +34,7 @@ def families():
         while len(family) < size:
             child = list(generator.choice(family))
             place = generator.randrange(len(child) + 1)
-            child[place : place + generator.randint(0, 2)] = generator.choices(["x", "y", "X"], k=generator.randint(0, 2))
+            child[place : place + generator.randint(0, 2)] = generator.choices("xyX", k=generator.randint(0, 2))
             family.append(child)
         texts += map(" ".join, family)
     return list(zip(generator.sample(range(100, 10_000), len(texts)), texts))

@@ -76,7 +76,8 @@ def test_a_match_is_reported_once_with_its_place_and_share(spark):
 
 
 def test_the_automaton_accepts_what_the_same_regular_expression_does():
-    template = 'a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> <<var;words="2">> <<var;match="a b|c">>'
+    nested = "<<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>>"
+    template = f'a {nested} <<var;words="2">> <<var;match="a b|c">>'
     automaton = TemplateAutomaton([("x", template)])
     for words in itertools.product("abcz", repeat=7):
         lengths = [n for n in range(8) if re.fullmatch("a(bc?)?.{0,2}(ab|c)", "".join(words[:n]))]

@@ -13,7 +13,7 @@ from statlake.llm.tokens import default_tokenizer_path, tokenize
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 from tests.support import tuples
 
-PIECES = [*"   \n\n\t\r'.é漢😀×\x85\xa0 　\x1c\x00́", "s", "ll", "the", "12", "<|endoftext|>", "<|"]
+PIECES = [*"   \n\n\t\r'.,é漢😀×\x85\xa0 \u3000\x1c\x00\u0301", "s", "ll", "the", "12", "<|endoftext|>", "<|"]
 
 
 def encoded(tokenizer, text):

@@ -13,6 +13,7 @@ from tests.support import tuples
 
 # The key and all personal values here are made up for the tests.
 KEY = b"a key for the tests only"
+CARD = "4111111111111111"
 VALUES = {
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
@@ -57,16 +58,16 @@ def test_a_pseudonym_differs_but_has_the_same_format_and_kind(value):
 def test_pseudonyms_pass_validation():
     account = pseudonym("DE89370400440532013000")
     assert account[2:4] == iban_check_digits("DE", account[4:])
-    assert luhn_valid(pseudonym("4111111111111111")) and ssn_valid(pseudonym("219-09-9999"))
+    assert luhn_valid(pseudonym(CARD)) and ssn_valid(pseudonym("219-09-9999"))
     assert ipaddress.ip_address(pseudonym("203.0.113.255"))
     days = [date(1999, 1, 1) + timedelta(days) for days in range(500)]
     assert len({date.fromisoformat(pseudonym(day.isoformat())) for day in days}) == len(days)
 
 
 def test_one_value_stays_linked_across_its_spellings():
-    assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
-    phones = {re.sub(r"\D", "", pseudonym(phone))[-10:] for phone in ("+1 (415) 555-0100", "415-555-0100", "+14155550100")}
-    assert len(phones) == 1
+    assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym(CARD)
+    phones = ("+1 (415) 555-0100", "415-555-0100", "+14155550100")
+    assert len({re.sub(r"\D", "", pseudonym(phone))[-10:] for phone in phones}) == 1
     day = date.fromisoformat(pseudonym("2001-03-25"))
     assert pseudonym("25.03.2001, March 25, 2001, 2001-03-25T08:30") == f"{day:%d.%m.%Y, %B %d, %Y, %Y-%m-%d}T08:30"
 
@@ -92,16 +93,16 @@ def test_no_jumble_of_digits_raises(text):
 
 
 def test_documents_share_pseudonyms_and_odd_rows_pass_unchanged(spark):
-    rows = ODD_ROWS + [(100 + n, f"{prose(n, 400 * n)} 4111111111111111") for n in range(20)]
+    rows = ODD_ROWS + [(100 + n, f"{prose(n, 400 * n)} {CARD}") for n in range(20)]
     table = with_clashing_columns(documents(spark, rows))
     rewritten = pseudonymise(table, KEY)
-    expected = [(number, text and text.replace("4111111111111111", pseudonym("4111111111111111"))) for number, text in rows]
+    expected = [(number, text and text.replace(CARD, pseudonym(CARD))) for number, text in rows]
     assert tuples(rewritten.select("doc_id", "text")) == in_order(expected)
     assert tuples(pseudonymise(rewritten, KEY, reverse=True).select("doc_id", "text")) == in_order(rows)
 
 
 def test_the_key_matters_and_must_be_long():
-    assert Pseudonymiser(Feistel(KEY[::-1])).rewrite("4111111111111111")[0] != pseudonym("4111111111111111")
+    assert Pseudonymiser(Feistel(KEY[::-1])).rewrite(CARD)[0] != pseudonym(CARD)
     with pytest.raises(ValueError, match="at least"):
         Feistel(b"short")
 

@@ -45,7 +45,8 @@ def test_each_rule_rejects_and_clean_text_stays(spark):
 
 
 def test_only_a_host_that_surely_fails_is_blocked(spark):
-    hosts = {"https://WWW.spam.test/a": (30, 2), "spam.test": (25, 3), "unlucky.test": (2, 1), None: (50, 1), " ": (9, 1)}
+    hosts = {"https://WWW.spam.test/a": (30, 2), "spam.test": (25, 3), "unlucky.test": (2, 1)}
+    hosts |= {None: (50, 1), " ": (9, 1)}
     hosts |= {f"host{number}.test": (number % 4, 20) for number in range(12)}
     texts = [(text, host) for host, (bad, good) in hosts.items() for text in [JUNK] * bad + [prose(0, 30)] * good]
     judged = judge_documents(documents(spark, [(number, *row) for number, row in enumerate(texts)]))
@@ -59,7 +60,8 @@ def test_the_prior_recovers_the_distribution_of_rates(spark):
     generator = random.Random(1)
     sizes = [generator.randint(1, 60) for _ in range(6000)]
     hosts = [(size, generator.binomialvariate(size, generator.betavariate(2, 8))) for size in sizes]
-    assert fit_prior(spark.createDataFrame(hosts, "documents long, failures long")) == pytest.approx((0.2, 10), rel=0.15)
+    prior = fit_prior(spark.createDataFrame(hosts, "documents long, failures long"))
+    assert prior == pytest.approx((0.2, 10), rel=0.15)
 
 
 def test_filtering_judges_rows_that_share_an_id_apart_and_keeps_their_columns(spark):

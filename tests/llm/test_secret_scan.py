@@ -47,7 +47,8 @@ CREDENTIALS = {
     "jwt": (web_token(b'{"alg":"HS256"}'), web_token(b'{"other":"thing"}')),
     "pem": (pem(b"\x30\x82\x01\x00" + b"made up!" * 32), pem(b"\x30\x82\x01\x00" + b"made up!" * 31)),
 }
-PIECES = ["TOKEN", "api_key", "Passwd", "ſecret", "toKen", "=", " : ", '"', "AKIA", "akia", "Z" * 7, "0a1b2c3d", "é", "😀"]
+PIECES = ["TOKEN", "api_key", "Passwd", "ſecret", "toKen", "=", " : ", '"']
+PIECES += ["AKIA", "akia", "Z" * 7, "0a1b2c3d", "é", "😀"]
 
 
 def generic_spans(text):
