@@ -30,7 +30,7 @@ FURNITURE_NAMES = re.compile(
     r"|(bread)?crumbs?|masthead|(top|tool|side)bar|(site|page)?(header|footer)|hdr|ftr|foot|contentinfo|copyright|legal"
     r"|side|aside|rail|complementary|widgets?|related|recommend\w*|popular|trending|cookies?|consent|gdpr|notices?"
     r"|alert|popup|modal|dialog|newsletter|subscribe|signup|login|search|share|sharing|social|comments?|commentlist"
-    r"|repl(y|ies)|respond|responses|discussion|disqus|pagination|pager|byline|tags"
+    r"|repl(y|ies)|respond|responses|discussion|disqus|feedback|teasers?|pagination|pager|byline|tags"
 )
 ARTICLE_NAMES = re.compile(r"article|post|entry|story")
 CONTENT_NAMES = re.compile(r"content|main|text|body|prose")
@@ -40,23 +40,30 @@ INCIDENTAL_NAME = re.compile(r"\S*\b(has|with|no|tag|category)[-_]\S*")
 # A tag path is a set of bits: these marks, one bit per block tag, and hashed names.
 FURNITURE, ARTICLE, CONTENT, NEAREST_FURNITURE, LINK, UNSEEN = (1 << bit for bit in range(6))
 TAG_BITS = {tag: UNSEEN << number for number, tag in enumerate(BLOCK_TAGS, 1)}
-PATH_BITS, NAME_BITS, WORD_BUCKETS, MEASURES = 80, 32, 32, 8
+PATH_BITS, NAME_BITS, WORD_BUCKETS, MEASURES = 80, 32, 32, 15
 FEATURES = PATH_BITS + len(BLOCK_TAGS) + WORD_BUCKETS + MEASURES
 
 
 class Element(NamedTuple):
-    """An open element. ``leaf`` is the nearest block tag, and ``container`` numbers the nearest that isn't prose."""
+    """An open element. ``leaf`` is the nearest block tag; ``containers`` numbers the two nearest that aren't prose."""
 
     tag: str = ""
     path: int = 0
     leaf: str = "div"
-    container: int = 0
+    containers: tuple[int, int] = (0, 0)
     depth: int = 0
 
 
 class Block(NamedTuple):
+    """A run of text in its element, ``shared_depth`` of whose ancestors also hold the block before it.
+
+    ``has_lead`` says that the first words are set off from the rest, as the name before a comment is.
+    """
+
     text: str
     link_share: float
+    has_lead: bool
+    shared_depth: int
     element: Element
 
 
@@ -81,17 +88,26 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     cells = np.repeat(np.arange(len(blocks)) * WORD_BUCKETS, lengths) + (words.hashes() % WORD_BUCKETS).astype(int)
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
 
-    numbers = np.array([element.container for element in elements], int)
-    _, containers = np.unique(page_of << 32 | numbers, return_inverse=True)
+    def share_of_page(numbers: np.ndarray) -> np.ndarray:
+        _, groups = np.unique(page_of << 32 | numbers, return_inverse=True)
+        return np.bincount(groups, lengths)[groups] / np.bincount(page_of, lengths)[page_of]
+
+    containers = np.array([element.containers for element in elements], int).reshape(-1, 2)
+    depths = np.array([element.depth for element in elements])
+    shared = np.array([block.shared_depth for block in blocks])
+    opened, closed = depths - shared, depths - np.roll(shared, -1)
+    marked = np.array([bool(path & (ARTICLE | CONTENT)) and not path & FURNITURE for _, path, *_ in elements], bool)
+    marked_share = np.bincount(page_of, lengths * marked)[page_of] / np.bincount(page_of, lengths)[page_of]
     measures = [
+        marked,
+        marked_share * ~marked,
         np.log1p(lengths) / 2 - 1,
         [block.link_share for block in blocks],
+        [block.has_lead for block in blocks],
         [block.text[-1] in ".!?" for block in blocks],
-        [min(element.depth, 16) / 8 for element in elements],
-        np.bincount(containers, lengths)[containers] / np.bincount(page_of, lengths)[page_of],
-        np.minimum(np.bincount(containers)[containers], 8) / 8,
-        np.diff(containers, prepend=-1) == 0,
-        np.diff(containers, append=-1) == 0,
+        *map(share_of_page, [np.arange(len(blocks)), *containers.T]),
+        *(np.minimum(levels, 16) / 8 for levels in (depths, shared)),
+        *(levels > least for levels in (opened, closed) for least in (1, 2)),
     ]
     parts = [np.unpackbits(paths).reshape(-1, PATH_BITS), leaves, bags / lengths[:, np.newaxis], np.transpose(measures)]
     return np.hstack(parts, dtype=np.float32), bounds_of(counts)
@@ -103,6 +119,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._containers = [Element()], Counter(), 0
         self._runs: list[tuple[str, Element]] = []
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
@@ -113,13 +130,17 @@ class _BlockReader(HTMLParser):
             self._end_block()
             while self._open[-1].leaf in ("p", *IMPLIED_ENDS.get(tag, "").split()):
                 self.handle_endtag(self._open[-1].leaf)
-        _, path, leaf, container, depth = self._open[-1]
+        _, path, leaf, containers, depth = self._open[-1]
         if tag in TAG_BITS:
             leaf, depth, path = tag, depth + 1, _extend_path(path, tag, dict(attrs))
             if tag not in PROSE_TAGS or tag == "td":
-                container = self._containers = self._containers + 1
+                self._containers += 1
+                containers = self._containers, containers[0]
+        elif attrs and leaf not in PROSE_TAGS:
+            # Between blocks, an inline element may be a part of the page in its own right.
+            path = _extend_path(path, tag, dict(attrs))
         path |= LINK * (tag == "a") | UNSEEN * (tag in UNSEEN_TAGS or bool(attrs) and _is_hidden(dict(attrs)))
-        self._open.append(Element(tag, path, leaf, container, depth))
+        self._open.append(Element(tag, path, leaf, containers, depth))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,6 +149,7 @@ class _BlockReader(HTMLParser):
         still_open = self._open_tags[tag]
         while still_open and self._open_tags[tag] == still_open:
             self._open_tags[self._open.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].path & UNSEEN and (self._runs or data.strip()):
@@ -147,8 +169,10 @@ class _BlockReader(HTMLParser):
         if self._runs:
             raw = "".join(text for text, _ in self._runs)
             linked = sum(len(text) for text, element in self._runs if element.path & LINK)
-            self.blocks.append(Block(" ".join(raw.split()), linked / len(raw), self._runs[0][1]))
-            self._runs = []
+            first = self._runs[0][1]
+            has_lead = first.tag not in TAG_BITS and any(text.strip() for text, _ in self._runs[1:])
+            self.blocks.append(Block(" ".join(raw.split()), linked / len(raw), has_lead, self._shared_depth, first))
+            self._runs, self._shared_depth = [], first.depth
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -158,7 +182,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _extend_path(path: int, tag: str, attributes: dict[str, str | None]) -> int:
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attributes else ""
     names = [name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", INCIDENTAL_NAME.sub("", labels))]
-    path |= TAG_BITS[tag]
+    path |= TAG_BITS.get(tag, 0)
     for name in names:
         path |= 1 << (PATH_BITS - 1 - zlib.crc32(name.encode()) % NAME_BITS)
     # The header of an article holds its headline.

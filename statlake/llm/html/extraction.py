@@ -1,6 +1,8 @@
 """Train the block labeller on a bounded sample of pages, and run it over all of them."""
 
 import math
+import pickle
+from collections import Counter
 from collections.abc import Sequence
 from itertools import compress
 
@@ -18,22 +20,28 @@ PAGE_SLICE_BYTES = 1 << 20
 
 
 def train_labeller(
-    pages: DataFrame,
-    sample_pages: int = 200,
-    max_page_bytes: int = 200_000,
-    layouts: int = 1500,
-    width: int = 24,
-    epochs: int = 8,
-    seed: int = 0,
+    pages: DataFrame, sample_pages: int = 200, max_page_bytes: int = 200_000, seed: int = 0
 ) -> network.Weights:
     """Learn from at most ``sample_pages`` distinct pages of ``html`` that have at most ``max_page_bytes`` each.
 
-    No hand-made labels are needed. Blocks of the sample are labelled where their markup leaves no doubt, and the
-    sample's words are set in ``layouts`` generated pages. Without any pages, it learns from generated ones alone.
+    The sample is fitted in a task, and only the weights come back.
     """
-    sample = [blocks for html in _sample(pages, sample_pages, max_page_bytes, seed) if (blocks := leaf_blocks(html))]
-    writer = LayoutWriter([word for page in sample for block in page for word in block.text.split()], seed)
-    labelled = [(page, labels_from_markup(page)) for page in sample] + [writer.labelled_page() for _ in range(layouts)]
+    fit = F.udf(lambda sample: pickle.dumps(fit_labeller(sample, seed=seed)), "binary")
+    sample = _sample(pages, sample_pages, max_page_bytes, seed).agg(F.sort_array(F.collect_list("html")).alias("pages"))
+    return pickle.loads(sample.select(fit("pages")).first()[0])
+
+
+def fit_labeller(
+    sample: Sequence[str], layouts: int = 2500, width: int = 24, epochs: int = 6, seed: int = 0
+) -> network.Weights:
+    """Train without hand-made labels.
+
+    Blocks of the sample are labelled where their markup leaves no doubt, and the sample's words are set in ``layouts``
+    generated pages. With an empty sample, the network learns from generated pages alone.
+    """
+    parsed = [blocks for html in sample if (blocks := leaf_blocks(html))]
+    writer = LayoutWriter([word for page in parsed for block in page for word in block.text.split()], seed)
+    labelled = [(page, labels_from_markup(page)) for page in parsed] + [writer.labelled_page() for _ in range(layouts)]
     vectors, bounds = block_vectors([page for page, _ in labelled])
     return network.fit(vectors, bounds, [label for _, labels in labelled for label in labels], width, epochs, seed)
 
@@ -58,23 +66,31 @@ def extract_main_text(
 
 
 def labels_from_markup(page: Sequence[Block]) -> list[float]:
-    """1 for prose in an article, 0 for named furniture, and NaN for the rest, or for all if there is no such prose."""
+    """1 for the prose of the page's largest article, 0 for named furniture, and NaN for the rest.
+
+    Markup that shows no article may be misleading altogether, and labels nothing.
+    """
+
+    def is_article_prose(block: Block) -> bool:
+        in_article = block.element.path & (ARTICLE | FURNITURE) == ARTICLE
+        return in_article and block.element.leaf in PROSE_TAGS and block.link_share < 0.5
 
     def label(block: Block) -> float:
-        if block.element.path & FURNITURE:
-            return 0.0
-        is_prose = block.element.leaf in PROSE_TAGS and block.link_share < 0.5
-        return 1.0 if is_prose and block.element.path & ARTICLE else math.nan
+        if is_article_prose(block) and block.element.containers == largest:
+            return 1.0
+        return 0.0 if sizes and block.element.path & FURNITURE else math.nan
 
-    labels = [label(block) for block in page]
-    return labels if 1.0 in labels else [math.nan] * len(page)
+    sizes = Counter()
+    for prose in filter(is_article_prose, page):
+        sizes[prose.element.containers] += len(prose.text)
+    largest = max(sizes, key=sizes.get, default=None)
+    return [label(block) for block in page]
 
 
-def _sample(pages: DataFrame, size: int, max_bytes: int, seed: int) -> list[str]:
+def _sample(pages: DataFrame, size: int, max_bytes: int, seed: int) -> DataFrame:
     """The distinct pages that hash lowest. A cut-off that about four times as many pass keeps the shuffle small."""
     html = F.make_valid_utf8(F.col("html").cast("string"))
     eligible = pages.select(html.alias("html")).where(F.octet_length("html") <= max_bytes)
     distinct = eligible.agg(F.approx_count_distinct("html")).first()[0]
     lot = F.xxhash64(F.lit(seed), "html") / 2.0**64 + 0.5
-    drawn = eligible.where(lot * distinct <= 4 * size).distinct().orderBy(lot).limit(size)
-    return [row.html for row in drawn.collect()]
+    return eligible.where(lot * distinct <= 4 * size).distinct().orderBy(lot).limit(size)

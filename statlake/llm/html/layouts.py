@@ -8,6 +8,7 @@ import html
 import random
 import string
 from collections.abc import Sequence
+from functools import partial
 
 from statlake.llm.html.blocks import Block, leaf_blocks
 
@@ -23,10 +24,14 @@ PARTS = {
     "form": ("form", "newsletter search subscribe"),
     "comments": ("", "comments discussion comment-list responses"),
     "comment": ("article", "comment reply post item"),
+    "teasers": ("", "related recommended more"),
+    "teaser": ("article", "teaser post card"),
     "footer": ("footer", "footer site-footer legal"),
     "article": ("article", "article post entry-content story content text"),
     "column": ("main", "main content container"),
 }
+# The ways to write a paragraph, and how common each is.
+PARAGRAPHS = {"<p>{}</p>": 14, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 1}
 STYLES = ("elements", "names", "bare")
 FALLBACK_WORDS = "the of and to in a is that for it as was with be by on, not this are or. from at which.".split()
 
@@ -40,7 +45,7 @@ class LayoutWriter:
     def labelled_page(self) -> tuple[list[Block], list[float]]:
         blocks = leaf_blocks(self._page())
         labels = [float(block.text.startswith(MAIN)) for block in blocks]
-        return [block._replace(text=block.text.removeprefix(MAIN)) for block in blocks], labels
+        return [block._replace(text=block.text.replace(MAIN, "")) for block in blocks], labels
 
     def _page(self) -> str:
         self._style = self._random.choice(STYLES)
@@ -50,31 +55,46 @@ class LayoutWriter:
             parts = [self._furniture(part) for part, chance in chances.items() if self._chance(crowding * chance)]
             return "".join(self._random.sample(parts, len(parts)))
 
-        column = some(advert=0.2, menu=0.1) + self._article() + some(comments=0.5, advert=0.2, form=0.2, sidebar=0.2)
+        article = self._article() * self._chance(0.97)
+        column = some(advert=0.2, menu=0.1) + article + some(comments=0.5, advert=0.2, form=0.2, teasers=0.2)
         if self._chance(0.5):
             column = self._wrap("column", column)
         columns = [some(sidebar=0.2, menu=0.1), column, some(sidebar=0.5, advert=0.2, comments=0.1)]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else "".join(columns)
+        middle = self._layout_table(columns) if self._chance(0.12) else "".join(columns)
         page = some(header=0.6, menu=0.8, notice=0.3, advert=0.3) + middle + some(footer=0.85, notice=0.2, menu=0.15)
         frames = ["", "<div>", "<div><div>", "<form>", '<div id="sidebar-left">']
         return self._random.choices(frames, [12, 5, 2, 1, 1])[0] + page
 
+    def _layout_table(self, columns: Sequence[str]) -> str:
+        top, bottom = (f"<tr><td>{self._text(2, most)}" * self._chance(0.6) for most in (10, 30))
+        return f"<table>{top}<tr><td>{'<td>'.join(columns)}{bottom}</table>"
+
     def _article(self) -> str:
-        paragraph = self._random.choices(["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>"], [12, 2, 1])[0]
-        parts = [f"<h1>{MAIN}{self._text(1, 14)}</h1>"] * self._chance(0.85)
+        paragraph = self._random.choices(list(PARAGRAPHS), PARAGRAPHS.values())[0]
+        heading = self._random.choice(["h1", "h1", "h1", "h2"] if "<p>" in paragraph else ["h1", "h2", "div", "b"])
+        parts = [f"<{heading}>{MAIN}{self._text(1, 14)}</{heading}> "] * self._chance(0.85)
         if parts and self._style == "elements" and self._chance(0.25):
             parts = [f"<header>{parts[0]}</header>"]
-        for _ in range(self._count(1, 16)):
-            parts.append(paragraph.format(self._prose(1, 12) if self._chance(0.15) else self._prose(10, 200)))
-            if self._chance(0.25):
-                parts.append(self._inset())
-            if self._chance(0.08):
-                parts.append(self._furniture(self._random.choice(["advert", "sidebar", "form", "notice"]), named=True))
+        if self._chance(0.15):
+            parts += [f"<section>{self._passage(paragraph, 4)}</section>" for _ in range(self._count(1, 6))]
+        else:
+            parts.append(self._passage(paragraph, 16))
         if self._chance(0.25):
             parts[1:] = [self._wrap("article", "".join(parts[1:]), self._random.choice(STYLES[1:]))]
         if self._chance(0.2):
             parts.append(self._furniture(self._random.choice(["comments", "footer", "menu"]), named=True))
-        return "".join(parts) if self._chance(0.05) else self._wrap("article", "".join(parts), self._style)
+        is_loose = self._chance(0.5 if "<br>" in paragraph else 0.05)
+        return "".join(parts) if is_loose else self._wrap("article", "".join(parts), self._style)
+
+    def _passage(self, paragraph: str, most: int) -> str:
+        parts = []
+        for _ in range(self._count(1, most)):
+            parts.append(paragraph.format(self._prose(1, 12) if self._chance(0.15) else self._prose(10, 200)))
+            if self._chance(0.2):
+                parts.append(self._inset())
+            if self._chance(0.08):
+                parts.append(self._furniture(self._random.choice(["advert", "sidebar", "form", "notice"]), named=True))
+        return "".join(parts)
 
     def _inset(self) -> str:
         """A part of an article other than a paragraph."""
@@ -102,6 +122,9 @@ class LayoutWriter:
             listed, in_line = f"<ul><li>{'<li>'.join(anchors)}</ul>", f"<div>{' | '.join(anchors)}</div>"
             return (listed if self._chance(0.7) else in_line) * self._chance(chance)
 
+        def one_line_comment() -> str:
+            return f"<p>{line('b a span', 1, 3)}: {self._text(4, 120)}</p>"
+
         match part:
             case "menu":
                 inside = links(9, 2)
@@ -110,12 +133,16 @@ class LayoutWriter:
             case "notice" | "advert":
                 inside = line("p span span a", 2, 40) + line("a button", 1, 3, 0.5)
             case "sidebar":
-                inside = line("h2 h3 h4", 1, 4, 0.7) + links(6, 10, 0.7) + line("p div", 6, 60, 0.5)
+                inside = line("h2 h3 h4", 1, 4, 0.6) + links(6, 10, 0.6) + line("p p div", 10, 80, 0.6)
             case "form":
                 inside = line("p label", 2, 20) + line("button", 1, 2)
             case "comments":
-                posts = (self._furniture("comment") for _ in range(self._count(1, 6)))
-                inside = line("h2 h3 h4", 1, 3, 0.7) + "".join(posts)
+                post = one_line_comment if self._chance(0.25) else partial(self._furniture, "comment")
+                inside = line("h2 h3 h4", 1, 3, 0.7) + "".join(post() for _ in range(self._count(1, 6)))
+            case "teasers":
+                inside = line("h2 h3", 1, 3, 0.5) + "".join(self._furniture("teaser") for _ in range(self._count(1, 4)))
+            case "teaser":
+                inside = f"<h3>{line('a', 2, 10)}</h3>" + line("p p div", 8, 40)
             case "comment":
                 inside = line("div a b h4", 1, 6, 0.7) + line("p p div", 4, 120) + line("a", 1, 1, 0.4)
             case _:
@@ -125,16 +152,19 @@ class LayoutWriter:
     def _wrap(self, part: str, inside: str, style: str | None = None) -> str:
         style = style or (self._style if self._chance(0.8) else self._random.choice(STYLES))
         tag, names = PARTS[part]
-        classes = ["".join(self._random.choices(string.ascii_lowercase, k=5)) for _ in range(self._count(1, 3) - 1)]
+        # Meaningless names keep the network from trusting a hashed name that only collides with a known one.
+        classes = ["".join(self._random.choices(string.ascii_lowercase, k=5)) for _ in range(self._random.randrange(4))]
         if style != "elements" or not tag:
-            tag = self._random.choice(["div", "div", "div", "section"])
+            is_one_line = style == "names" and inside.startswith("<span>") and inside.count("<") == 2
+            tag = self._random.choice(["div", "div", "div", "p" if is_one_line else "section"])
             classes += [self._random.choice(names.split())] * (style != "bare")
         return f'<{tag} class="{" ".join(classes)}">{inside}</{tag}>'
 
     def _prose(self, least: int, most: int) -> str:
         link = f"<a>{self._text(1, 5)}</a> {self._text(least, most)}" if self._chance(0.15) else ""
         if link and self._chance(0.3):
-            return link.replace("<a>", f"<a>{MAIN}")
+            tag = self._random.choice("ab")
+            return f"<{tag}>{MAIN}{self._text(1, 5)}</{tag}> {self._text(least, most)}"
         return f"{MAIN}{self._text(least, most)} {link}"
 
     def _text(self, least: int, most: int) -> str:

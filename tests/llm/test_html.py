@@ -127,6 +127,7 @@ def test_held_out_layouts_in_other_words_are_labelled_accurately(labeller):
 def test_odd_pages_each_get_their_row(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article><h1>{HEADLINE}</h1>{BODY * 3000}</article>"
     rows = [(1, None, None), (None, "", ""), (3, "u", "<script>"), (4, "u", long_page), (4, "u", long_page)]
+    rows += [(2, "u", f"<nav>{LINKS}</nav><footer>{COOKIES}</footer>")]
     found = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)), labeller)
     long_text = " ".join([HEADLINE, *PARAGRAPHS * 3000])
-    assert tuples(found.select("page_id", "text")) == [(None, ""), (1, ""), (3, ""), (4, long_text), (4, long_text)]
+    assert tuples(found.select("page_id", "text")) == [(None, ""), (1, ""), (2, ""), (3, ""), *[(4, long_text)] * 2]
