@@ -5,7 +5,7 @@ stand in the text, in order and with nothing between them, except in these regio
 
 - ``<<beginOptional>> ... <<endOptional>>`` may be left out, and may be nested;
 - ``<<var;match="one wording|another">>`` is one of the given wordings;
-- ``<<var;words="5">>`` is any wording of up to so many words.
+- ``<<var;words="5">>`` is any wording of up to so many words, as is a wildcard such as ``<<var;match=".+">>``.
 """
 
 import re
@@ -24,6 +24,7 @@ from statlake.llm.license_templates import KEY_PHRASES, TEMPLATES
 # The symbol of all words that no template has, and the labels of the edges that take any word or none.
 OTHER_WORD, ANY_WORD, NO_WORD = 0, -1, -2
 START = 0
+WILDCARD_WORDS = 20
 
 
 def scan_licenses(
@@ -114,11 +115,11 @@ class TemplateAutomaton:
                 optional_from.append(state)
             elif part == "<<endOptional>>" and optional_from:
                 state = self._extend([state, optional_from.pop()], NO_WORD)
-            elif wordings := re.fullmatch(r'<<var;.*?\bmatch="(.*?)".*>>', part):
+            elif wordings := re.fullmatch(r'<<var;.*?\bmatch="([^"\\(\[{?*+]*)".*>>', part):
                 state = self._extend([self._spell(state, wording) for wording in wordings[1].split("|")], NO_WORD)
-            elif limit := re.fullmatch(r'<<var;.*?\bwords="([0-9]+)".*>>', part):
+            elif limit := re.fullmatch(r'<<var;.*?\b(?:words="([0-9]+)"|match="\.[+*{][0-9,}]*").*>>', part):
                 chain = [state]
-                for _ in range(int(limit[1])):
+                for _ in range(int(limit[1] or WILDCARD_WORDS)):
                     chain.append(self._extend(chain[-1:], ANY_WORD))
                 state = self._extend(chain, NO_WORD)
             elif part.startswith("<<"):

@@ -86,7 +86,16 @@ def test_the_automaton_accepts_what_the_same_regular_expression_does():
         assert not lengths or 0 in automaton.possible_starts(symbols)
 
 
-@pytest.mark.parametrize("template", ["a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", '<<var;words="3">>'])
+def test_a_wildcard_region_takes_any_few_words(spark):
+    template = 'by <<var;name="holder";original="the author";match=".{0,200}">> only'
+    texts = documents(spark, [(1, "by Example Widgets, Inc. only"), (2, f"by {prose(0, 50)} only")])
+    assert tuples(scan_licenses(texts, [("x", template)]).select("matches")) == [([],), ([("x", 0, 5)],)]
+
+
+@pytest.mark.parametrize(
+    "template",
+    ["a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", '<<var;words="3">>', 'a <<var;match="(b|c)+">>'],
+)
 def test_faulty_templates_are_refused(template):
     with pytest.raises(ValueError, match="template"):
         TemplateAutomaton([("x", template)])
