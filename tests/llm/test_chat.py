@@ -66,3 +66,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     texts = spark.createDataFrame([("".join(marks),) for marks in itertools.product("<\\|$", repeat=6)], "text string")
     escaped = escape(F.col("text"))
     assert texts.where(escaped.contains("<|") | (unescape(escaped) != F.col("text"))).isEmpty()
+
+
+def test_no_turns_give_no_examples(spark):
+    assert read_back_examples(spark.createDataFrame([], TURNS)).isEmpty()
