@@ -2,17 +2,18 @@
 
 import os
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from statlake.llm.batches import bounds_of, map_texts, pack, ranges, unpack
+from statlake.llm.batches import bounds_of, map_texts, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-ENCODING_BYTES = 8 << 20
+# How many bytes of words and their ids a task remembers.
+MEMORY_BYTES = 32 << 20
 WORDS_PER_CALL = 256
 
 
@@ -30,27 +31,27 @@ def tokenize(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    sizes = _token_sizes(tokenizer) if _encodes_words_apart(tokenizer) else None
+    encoder = _WordEncoder(tokenizer).encode if _encodes_words_apart(tokenizer) else partial(_encode, tokenizer)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        if sizes is None:
-            ids, bounds = _encode(tokenizer, texts.fill_null("").to_pylist())
-        else:
-            ids, bounds = _encode_distinct_words(tokenizer, sizes, texts)
+        ids, bounds = encoder(texts)
         return [pack(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))]
 
-    return map_texts(documents, "text", keep, "ids binary", encode, ENCODING_BYTES)
+    return map_texts(documents, "text", keep, "ids binary", encode)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # A task has one core, which a pool of threads would only fight over.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE) for text in texts]
+    ids = [
+        np.array(tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, ID_TYPE)
+        for text in texts.to_pylist()
+    ]
     return np.concatenate([np.empty(0, ID_TYPE), *ids]), bounds_of([len(part) for part in ids])
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out a text's bytes, and none reaches from a visible character over the space after it."""
+    """Whether tokens spell out a text's bytes, and none reaches over a place that :func:`_safe_cuts` marks."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -61,40 +62,54 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
     )
 
 
-def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
-    """How many bytes of text each id stands for."""
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
-
-
-def _encode_distinct_words(tokenizer: Tokenizer, sizes: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as :func:`_encode` gives, several times faster, since each distinct word is encoded only once."""
-    flat, text_bounds = unpack(texts)
-    cuts = _safe_cuts(flat)
-    cuts[text_bounds] = True
-    cuts = np.flatnonzero(cuts)
-    words = pack(flat, cuts).dictionary_encode()
-
-    letters, word_bounds = unpack(words.dictionary)
-    opens_call = ~_safe_cuts(letters)[word_bounds]
-    opens_call[::WORDS_PER_CALL] = True
-    ids, _ = _encode(tokenizer, pack(letters, word_bounds[opens_call]).cast(pa.string()).to_pylist())
-    id_bounds = np.searchsorted(bounds_of(sizes[ids]), word_bounds)
-
-    indices = words.indices.to_numpy()
-    lengths = np.diff(id_bounds)[indices]
-    return ids[ranges(id_bounds[indices], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+class _WordEncoder:
+    """Gives the same ids as :func:`_encode` several times faster, by encoding each distinct word only once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+        self._tokenizer = tokenizer
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        flat, text_bounds = unpack(texts)
+        cuts = _safe_cuts(flat)
+        cuts[text_bounds] = True
+        cuts, known = np.flatnonzero(cuts), len(self._words)
+        words = pa.concat_arrays([self._words, pack(flat, cuts)]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[known:])])
+        # Frequent words come early, so a full memory is simply kept as it is.
+        if words.dictionary.nbytes + word_ids.nbytes <= MEMORY_BYTES:
+            self._words, self._ids = words.dictionary, word_ids
+        ids, word_bounds = unpack(word_ids.take(words.indices[known:]), ID_TYPE)
+        return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words go into one call wherever they can safely stand together. The tokens' sizes part them again."""
+        letters, bounds = unpack(words)
+        opens_call = ~_safe_cuts(letters)[bounds]
+        opens_call[::WORDS_PER_CALL] = True
+        ids, _ = _encode(self._tokenizer, pack(letters, bounds[opens_call]).cast(pa.string()))
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _safe_cuts(utf8: np.ndarray) -> np.ndarray:
-    """Marks each space that follows a visible character: printable ASCII, or one from U+00C0 to U+07FF."""
-    ends_visible = (utf8 > 0x20) & (utf8 < 0x7F)
+    """Marks places at which byte-level tokenizers split a text, and split both sides as they would on their own.
+
+    Those are before a space or line break that follows a visible character, after such a line break if printable ASCII
+    goes on, and between a lower-case ASCII letter and a full stop or comma.
+    """
+    printable, line_break = (utf8 > 0x20) & (utf8 < 0x7F), utf8 == ord("\n")
+    # None of the characters from U+00C0 to U+07FF is white space.
+    ends_visible = printable.copy()
     ends_visible[1:] |= (utf8[:-1] >= 0xC3) & (utf8[:-1] <= 0xDF)
-    cuts = np.zeros(len(utf8) + 1, bool)
-    cuts[1:-1] = ends_visible[:-1] & (utf8[1:] == 0x20)
+    before, after, cuts = utf8[:-1], utf8[1:], np.zeros(len(utf8) + 1, bool)
+    cuts[1:-1] = ends_visible[:-1] & ((after == ord(" ")) | line_break[1:])
+    cuts[1:-1] |= cuts[:-2] & line_break[:-1] & printable[1:]
+    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     return cuts
