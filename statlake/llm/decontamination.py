@@ -74,21 +74,22 @@ def _hits(documents: DataFrame, benchmark: DataFrame, width: int, max_broadcast:
     if width < 1:
         raise ValueError("a window needs at least one word")
     index, lengths = _window_index(benchmark, width, max_broadcast)
-    windows = (
-        _word_starts(documents, _row_key(), width)
-        .select("*", F.explode(F.lit(lengths)).alias("length"))
-        .where(F.col("at") + F.col("length") <= F.size("words"))
-        .select("key", (F.col("first") + F.col("at")).alias("start"), _window(F.col("length")).alias("window"))
+    hashes = [_window_hash(length) for length in lengths]
+    windows = _word_starts(documents, _row_key(), width).select(
+        "key",
+        (F.col("first") + F.col("at")).alias("start"),
+        _window(width).alias("window"),
+        (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"),
     )
-    # As a join condition, the comparison would become part of the key and be hashed for every window.
-    verified = F.col("window") == F.col("item_window")
+    # As a join condition, the comparison would become part of the key, and every window would have to be spelt out.
+    verified = F.slice("window", 1, F.size("item_window")) == F.col("item_window")
     covered = F.sequence("start", F.col("start") + F.size("item_window") - 1)
 
     def union(arrays: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(verified, arrays)))))
 
     return stage(
-        windows.join(index, F.xxhash64("window") == F.col("hash"))
+        windows.join(index, "hash")
         .groupBy("key")
         .agg(union(covered).alias("hit"), union(F.col("item_ids")).alias("item_ids"))
         .where(F.size("hit") > 0)
@@ -102,9 +103,8 @@ def _window_index(benchmark: DataFrame, width: int, max_broadcast: int) -> tuple
     windows = (
         _word_starts(benchmark, F.col("item_id").cast("string"), width)
         .where(opens_item | (F.col("at") + width <= F.size("words")))
-        .groupBy(_window(F.lit(width)).alias("item_window"))
+        .groupBy(_window(width).alias("item_window"), _window_hash(width).alias("hash"))
         .agg(F.collect_set("key").alias("item_ids"))
-        .withColumn("hash", F.xxhash64("item_window"))
     )
     # In a row, a string takes at most 16 bytes beyond its own.
     strings = F.concat("item_window", "item_ids")
@@ -115,7 +115,7 @@ def _window_index(benchmark: DataFrame, width: int, max_broadcast: int) -> tuple
 
 
 def _word_starts(frame: DataFrame, key: Column, width: int) -> DataFrame:
-    """A row for every word: the ``words`` of its stretch, which begins at word ``first``, and its place ``at`` there."""
+    """A row for every word: the ``words`` of its stretch, the number of their ``first``, and its place ``at``."""
 
     def stretches(words: Column) -> Column:
         def stretch(first: Column) -> Column:
@@ -126,13 +126,20 @@ def _word_starts(frame: DataFrame, key: Column, width: int) -> DataFrame:
 
     places = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(STRETCH_WORDS)) - 1)
     cut = frame.select(key.alias("key"), F.inline(let(words_of(ascii_lower(text_of()), PUNCTUATION), stretches)))
-    return cut.select("*", F.explode(places).alias("at"))
+    hashed = cut.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return hashed.select("*", F.explode(places).alias("at"))
 
 
-def _window(length: Column) -> Column:
+def _window(length: int) -> Column:
+    """The words from a row's place on, fewer at the end of a text."""
     return F.slice("words", F.col("at") + 1, length)
 
 
+def _window_hash(length: int) -> Column:
+    """The hash of just those words, since nulls leave a hash as it is."""
+    return F.xxhash64(*(F.get("hashes", F.col("at") + step) for step in range(length)))
+
+
 def _row_key() -> Column:
     """Tells apart different texts that share a ``doc_id``."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_of()).alias("content"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What stands between words, as the inside of a character class: ASCII white space, or all ASCII but letters and digits.
-WHITE_SPACE = r"\x20\x09-\x0D"
-PUNCTUATION = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java's patterns look single characters up in a table but test ranges one by one, which is several times slower.
+WHITE_SPACE = r"\x20\x09\x0A\x0B\x0C\x0D"
+PUNCTUATION = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def text_of(name: str = "text") -> Column:
@@ -23,7 +24,8 @@ def words_of(text: Column, separators: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that the result depends on no locale or Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
