@@ -39,6 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stage(components) if passes else components
 
 
+def extended_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """What :func:`connected_components` gives with further edges, at the cost of only those between components."""
+    merges = connected_components(_renamed(_renamed(edges, "node", components), "neighbour", components))
+    return stage(_renamed(components, "component", merges).union(merges).distinct())
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     ends = ("node", "neighbour")
     between_two = edges.where(F.col("node") != F.col("neighbour"))

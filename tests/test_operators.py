@@ -165,3 +165,13 @@ def test_clusters_that_have_not_settled_are_never_returned(spark):
     points = spark.range(100).select((F.col("id") ** 3).alias("x"))
     with pytest.raises(RuntimeError, match="still moving"):
         k_means(points, ["x"], (F.col("x") % 3).cast("int"), k=3, max_passes=2)
+
+
+def test_components_can_be_extended_by_further_edges(spark):
+    def edges(*pairs):
+        return spark.createDataFrame(pairs, "node int, neighbour int")
+
+    before = components.connected_components(edges((1, 2), (3, 4), (5, 6)))
+    after = components.extended_components(before, edges((2, 3), (6, 5), (4, 7), (8, 9)))
+    groups = after.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert tuples(groups) == [([1, 2, 3, 4, 7],), ([5, 6],), ([8, 9],)]
