@@ -6,7 +6,8 @@ lengthening that makes its estimated cost of filtering and verifying least.
 
 Sets meet in cells: all sets that have a shingle in their shortest prefix go to the cell of the first of them. A pair is
 judged only in the cell of its rarest common shingle, and large cells are cut into tiles. Pairs never leave a task; it
-returns each set's number of links and one edge that keeps the classes connected.
+returns each set's number of links and one edge that keeps the classes connected. Where only the classes are wanted,
+tiles whose sets are already known to be connected are skipped.
 """
 
 import hashlib
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.batches import bounds_of, ranges, unpack
-from statlake.llm.expressions import filter_by_key, private_name, text_of
+from statlake.llm.expressions import counting, filter_by_key, private_name, text_of
 from statlake.llm.shingles import map_counted_sets
-from statlake.operators.components import connected_components
-from statlake.sources.scratch import stage, stage_measured
+from statlake.operators.components import connected_components, extended_components
+from statlake.sources.scratch import stage, stage_counted, stage_measured
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 MAX_MATCHES = 16
 # A tile has at most two chunks of a cell. A chunk weighs about this much, and a set its shingles plus a fixed amount.
 CHUNK_WEIGHT, SET_WEIGHT = 200_000, 200
+_LINKS = "node long, neighbour long, n_links long"
 
 
 def similarity_classes(
@@ -43,23 +45,27 @@ def similarity_classes(
     row. A null ``doc_id`` passes links on but names no class. Other columns are ignored. Exact copies cost no more
     than one text, while the work on a group of near copies grows with the links that there are to count.
     """
-    classes = _classes(documents, width, similarity, chunk_weight)
+    classes = _classes(documents, width, similarity, chunk_weight, all_links=True)
     return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY, chunk_weight: int = CHUNK_WEIGHT
+) -> DataFrame:
     """One row of each class of :func:`similarity_classes`, that with the smallest ``doc_id``, with all its columns.
 
-    Ties go by a hash of the text, and of rows that agree in both ``doc_id`` and text any one stays.
+    Ties go by a hash of the text, and of rows that agree in both ``doc_id`` and text any one stays. No links are
+    counted here, so a large group of close copies costs no more than its size.
     """
-    leaders = _classes(documents, width, similarity, CHUNK_WEIGHT).where(F.col("rank") == F.col("leader"))
+    classes = _classes(documents, width, similarity, chunk_weight, all_links=False)
+    leaders = classes.where(F.col("rank") == F.col("leader")).select("rank").distinct()
     key, copy = private_name("key"), private_name("copy")
     first_copies = (
         documents.withColumn(key, _rank(F.col("doc_id"), _digest()))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
     )
-    return filter_by_key(first_copies, F.col(key), leaders.select("rank"), present=True).drop(key, copy)
+    return filter_by_key(first_copies, F.col(key), leaders, present=True).drop(key, copy)
 
 
 def choose_matches(list_lengths: np.ndarray, overlap: int) -> int:
@@ -74,7 +80,7 @@ def choose_matches(list_lengths: np.ndarray, overlap: int) -> int:
     return int(matches[np.argmin(entries + size * (entries // matches))])
 
 
-def _classes(documents: DataFrame, width: int, similarity: float, chunk_weight: int) -> DataFrame:
+def _classes(documents: DataFrame, width: int, similarity: float, chunk_weight: int, all_links: bool) -> DataFrame:
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -87,8 +93,7 @@ def _classes(documents: DataFrame, width: int, similarity: float, chunk_weight:
         F.count("*").alias("copies"), F.min(_rank(F.col("doc_id"), F.col("digest"))).alias("first")
     )
     sets = stage(sets.join(copies, "digest").withColumn("node", F.monotonically_increasing_id()))
-    links = stage(_links(sets.where(F.col("shared").isNotNull()), threshold, chunk_weight))
-    components = connected_components(links.select("node", "neighbour"))
+    links, components = _link(sets.where(F.col("shared").isNotNull()), threshold, chunk_weight, all_links)
     linked = stage(
         links.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
@@ -145,34 +150,79 @@ def _ordered_sets(documents: DataFrame, width: int, threshold: Fraction, text_by
     return map_counted_sets(documents, width, text_bytes, schema, describe)
 
 
-def _links(sets: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and a ``neighbour`` in its class."""
+def _link(sets: DataFrame, threshold: Fraction, chunk_weight: int, all_links: bool) -> tuple[DataFrame, DataFrame]:
+    """Each linked ``node``'s ``n_links`` per tile, and its ``component``.
+
+    Without ``all_links``, the chunks of a large cell first meet only their neighbours. That settles most of the cell
+    into one class, and just the sets outside that class then have to meet all others.
+    """
+
+    def judge(tiles: DataFrame) -> DataFrame:
+        each = tiles.groupBy("cell", "low", "high")
+        return stage(each.applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS))
+
+    members = _cell_members(sets).withColumn("settled", F.lit(False))
+    large, n_large = stage_counted(_chunk_counts(members, chunk_weight).where(F.col("open_chunks") > 1))
+    links = judge(_tiles(members, large, sets, neighbours_only=not all_links))
+    components = connected_components(links.select("node", "neighbour"))
+    if all_links or not n_large:
+        return links, components
+    members = _settled(members.join(large, "cell", "left_semi"), components)
+    further = judge(_tiles(members, stage(_chunk_counts(members, chunk_weight)), sets, neighbours_only=False))
+    return links.union(further), extended_components(components, further.select("node", "neighbour"))
+
+
+def _cell_members(sets: DataFrame) -> DataFrame:
+    """Each ``cell`` and ``node`` in it, with the ``places`` of the prefix shingles that lead it there.
+
+    Here as elsewhere, an aggregate is staged before it is joined back, which lets Spark split a hot key of the join.
+    """
     postings = sets.select("node", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     cells = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
-    # Aggregates are staged before they are joined back, which lets Spark split a hot key of the join.
-    members = stage(
+    return stage(
         postings.join(stage(cells.where(F.col("holders") > 1).drop("holders")), "shingle")
-        .groupBy("cell", "node", "n_shingles")
+        .groupBy("cell", "node", (F.col("n_shingles") + SET_WEIGHT).alias("weight"))
         .agg(F.collect_list("place").alias("places"))
     )
-    chunks = F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / chunk_weight)
-    large = members.groupBy("cell").agg(F.least(chunks, F.count("*")).alias("chunks")).where(F.col("chunks") > 1)
-    tiles = (
-        members.drop("n_shingles")
-        .join(stage(large), "cell", "left")
-        .fillna({"chunks": 1})
+
+
+def _settled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark the members that belong to their cell's largest class."""
+    classed = stage(members.join(components, "node", "left"))
+    sizes = classed.where(F.col("component").isNotNull()).groupBy("cell", "component").count()
+    largest = stage(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("largest")))
+    settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    return stage(classed.join(largest, "cell", "left").withColumn("settled", settled).select(members.columns))
+
+
+def _chunk_counts(members: DataFrame, chunk_weight: int) -> DataFrame:
+    """Into how many chunks each cell's open members are cut, and its settled ones."""
+
+    def chunks(part: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.col("weight") * part.cast("int")) / chunk_weight), F.count_if(part))
+
+    settled = F.col("settled")
+    return members.groupBy("cell").agg(chunks(~settled).alias("open_chunks"), chunks(settled).alias("settled_chunks"))
+
+
+def _tiles(members: DataFrame, chunk_counts: DataFrame, sets: DataFrame, neighbours_only: bool) -> DataFrame:
+    """Each member's set once for every chunk that it has to meet. Open chunks are numbered before settled ones."""
+    settled, lot, chunk = F.col("settled"), F.xxhash64("node"), F.col("chunk")
+    n_open, n_settled = F.coalesce("open_chunks", F.lit(1)), F.coalesce("settled_chunks", F.lit(0))
+    start, stop = F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled)
+    if neighbours_only:
+        start, stop = F.greatest(start, chunk - 1), F.least(stop, chunk + 2)
+    return (
+        members.join(chunk_counts, "cell", "left")
         .join(sets.select("node", "n_shingles", "copies", "matches", "shared"), "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("chunk", F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)))
+        .withColumn("other", F.explode(counting(start, stop)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
     )
-    return tiles.groupBy("cell", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, threshold), "node long, neighbour long, n_links long"
-    )
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Let every set of a tile probe the smaller ones."""
+    """Let every set of a tile probe the smaller ones. A linked one gets a ``neighbour`` in its class."""
     tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
     nodes, sizes, copies, matches, chunk = (
         tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "matches", "chunk")

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from statlake.llm import jaccard_join
 from statlake.llm.jaccard_join import MAX_MATCHES, choose_matches, drop_near_duplicates, similarity_classes
 from statlake.llm.queries import jaccard_components
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, in_order, prose, spaced_words, with_clashing_columns
@@ -74,3 +75,22 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     found = drop_near_duplicates(table)
     assert found.columns == table.columns
     assert tuples(found.select("doc_id", "text")) == in_order(kept)
+
+
+def test_skipping_settled_tiles_loses_no_link(spark):
+    rows = families()
+    leaders = sorted({(leader,) for _, _, leader, _ in all_pairs_classes(rows, 5, 0.8)})
+    assert tuples(drop_near_duplicates(documents(spark, rows), chunk_weight=1000).select("doc_id")) == leaders
+
+
+def test_a_large_group_of_close_copies_is_not_compared_all_with_all(spark, monkeypatch):
+    shipped, tiles = [], jaccard_join._tiles
+
+    def counted_tiles(*arguments, **options):
+        shipped.append(tiles(*arguments, **options).count())
+        return tiles(*arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    table = documents(spark, [(number, f"{prose(0, 100)} {number}") for number in range(2000)])
+    assert tuples(drop_near_duplicates(table, chunk_weight=10_000).select("doc_id")) == [(0,)]
+    assert sum(shipped) <= 3 * 2000
