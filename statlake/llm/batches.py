@@ -19,7 +19,13 @@ from pyspark.sql.types import StructType
 
 from statlake.operators.columns import column
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,7 +34,9 @@ def slices(batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES
         starts = bounds_of(pc.binary_length(batch[name]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, last in pairwise([*cuts, batch.num_rows]):
+            release_memory()
             yield batch.slice(first, last - first)
+    release_memory()
 
 
 def map_texts(

@@ -58,9 +58,9 @@ def pseudonymise(
 
     The kinds are ``card`` (Luhn-valid), ``account`` (any other number of a card's shape), ``iban``, ``ssn``, ``phone``,
     ``ip``, ``date`` (1900 to 2099) and ``email``. A pseudonym passes the same validation as its original, and what
-    fails validation is left as it is. The format gives away country codes, mail domains, the number of digits of each
-    part, and whether a day is past the 12th. ``day_first`` says how to read 03/04/2020, and ``reverse`` restores the
-    originals.
+    fails validation is left as it is. The format gives away country codes, mail domains, letters beyond Latin-1, the
+    number of digits of each part, and whether a day is past the 12th. ``day_first`` says how to read 03/04/2020, and
+    ``reverse`` restores the originals.
 
     A null text stays null, and every row, repeated or not, gives one row.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statlake.llm.batches import bounds_of, pack, split_words, unpack
+from statlake.llm.batches import bounds_of, pack, release_memory, split_words, unpack
 from statlake.llm.expressions import WHITE_SPACE, text_of
 
 BLOCK_BYTES = 4 << 20
@@ -27,6 +27,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words. Fewer words are one shingle."""
+    release_memory()
     words = split_words(texts, WHITE_SPACE)
     hashes = words.hashes()
     rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
