@@ -14,7 +14,7 @@ from statlake.plans.expansion import dimensions
 from statlake.plans.expansion.catalog import TABLES
 from statlake.plans.expansion.records import candidate_rows, read_records, skipped, usable, with_dimension_ids
 from statlake.plans.expansion.specs import RECORD_ID, TableSpec
-from statlake.plans.landing.table import LANDING, LANDING_STATUS, select_records
+from statlake.plans.landing.table import LANDING, LANDING_STATUS, partition_seed, select_records
 from statlake.sources.scratch import scratch_block, stage, stage_partitioned
 from statlake.sources.warehouse import Warehouse, partition_of
 
@@ -70,6 +70,8 @@ def expand_landing(
     tables, source = routine_tables(declared), warehouse if landing is None else landing
     affected = [table for table in tables if indicators is None or set(table.indicators) & set(indicators)]
     with scratch_block(warehouse.spark), warehouse.transaction():
+        if landing is None:
+            partition_seed(warehouse)
         records = stage_records(source, affected, province_codes, indicators, complete_only)
         upsert_records(warehouse, records, batch_is_later)
         create_tables(warehouse, tables)

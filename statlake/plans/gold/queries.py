@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.concurrency import run_together
-from statlake.operators.reshape import stack
 from statlake.plans.edition import AS_OF
 from statlake.plans.expansion import catalog, dimensions
 from statlake.plans.expansion.job import create_tables, expand_landing, stage_records
@@ -46,15 +45,21 @@ def live_dashboard_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """What views that were published just once show: over empty tables, after the first load, and after the dumps."""
     session = side_session(spark)
     warehouse, province_codes = Warehouse.temporary(session), read_table(session, data_dir, "province_codes")
+    readings = Warehouse.temporary(spark)
+
+    def read_views(number: int) -> None:
+        readings.append("readings", control_totals(session, as_of).select(F.lit(number).alias("stage"), "*"))
+
     open_landing(warehouse)
     create_tables(warehouse)
     register_views(warehouse, as_of)
-    readings = [control_totals(session, as_of)]
-    for load, source in ((replace_landing, LANDING), (load_dump, "dump_lines")):
-        load(warehouse, read_table(session, data_dir, source))
-        expand_landing(warehouse, province_codes=province_codes)
-        readings.append(control_totals(session, as_of))
-    return stack(reading.select(F.lit(number).alias("stage"), "*") for number, reading in enumerate(_staged(*readings)))
+    read_views(0)
+    for number, (load, source) in enumerate([(replace_landing, LANDING), (load_dump, "dump_lines")], start=1):
+        with warehouse.transaction():
+            load(warehouse, read_table(session, data_dir, source))
+            expand_landing(warehouse, province_codes=province_codes)
+        read_views(number)
+    return readings.read("readings")
 
 
 def warehouse_database_publish(

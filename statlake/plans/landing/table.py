@@ -18,6 +18,11 @@ def open_landing(warehouse: Warehouse, seed: str | None = None) -> None:
     warehouse.create(LANDING, SCHEMAS[LANDING], seed, partitioned_by="indicador")
 
 
+def partition_seed(warehouse: Warehouse) -> None:
+    """If the landing table is still read from its seed, store it by indicator, as its first change would."""
+    warehouse.compact(LANDING, partitions=())
+
+
 def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse whose landing table starts as that of a folder of raw tables."""
     warehouse = Warehouse.temporary(spark)

@@ -138,8 +138,10 @@ class Warehouse:
 
     def compact(self, name: str, partitions: Collection[int] = range(PARTITIONS)) -> None:
         """Gather the many small files that frequent batches leave into evenly sized ones."""
-        column = self._entry(name).get("partitioned_by")
-        self.rewrite(name, partitions, lambda rows: rows.hint("rebalance", *([column] if column else [])))
+        entry = self._entry(name)
+        if _folders_of(partitions, entry):
+            columns = filter(None, [entry.get("partitioned_by")])
+            self.rewrite(name, partitions, lambda rows: rows.hint("rebalance", *columns))
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses any more. An operator may remove them once running jobs have ended."""

@@ -15,7 +15,7 @@ from statlake.operators.joins import unseen_in
 from statlake.operators.merge import FIRST_RUN, LAST_RUN
 from statlake.plans.expansion import job
 from statlake.plans.expansion.specs import TableSpec
-from statlake.plans.landing.table import LANDING, select_records
+from statlake.plans.landing.table import LANDING, partition_seed, select_records
 from statlake.sources.scratch import stage
 from statlake.sources.warehouse import Warehouse
 from statlake.streaming.inbox import Inbox
@@ -51,16 +51,17 @@ def watch_refresh_calls(
     """
     tables = job.routine_tables(declared)
     with warehouse.transaction():
+        partition_seed(warehouse)
         job.create_tables(warehouse, tables)
         for name, schema in SCHEMAS.items():
             warehouse.create(name, schema)
-    indicators = job.indicators_of(tables)
+    indicators, runner = job.indicators_of(tables), _Runner(warehouse, tables, province_codes)
 
     def apply(batch: DataFrame) -> None:
         calls = stage(unseen_in(requests(batch), all_runs(warehouse), ["call_id"]))
         asked = select_records(calls, [EVERYTHING, *indicators]).groupBy("indicador")
         distinct = [Request(*row) for row in asked.agg(F.min("call_id"), F.max("call_id")).collect()]
-        errors = _serve(warehouse, distinct, tables, province_codes)
+        errors = runner.serve(distinct)
         failed = F.col("indicador").isin(*errors)
         if errors:
             error = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values())))[F.col("indicador")]
@@ -100,55 +101,65 @@ def recent_runs(warehouse: Warehouse, count: int = 20) -> DataFrame:
     return all_runs(warehouse).orderBy(F.desc("call_id")).limit(count)
 
 
-def _serve(
-    warehouse: Warehouse, pending: Sequence[Request], tables: Sequence[TableSpec], province_codes: DataFrame
-) -> dict[str, str]:
-    """Run all requests that can be run, and return the errors of the others by name.
-
-    If the shared run fails, each request is rehearsed alone on the tables at fault, and the run is repeated without
-    those that fail there. An error that no request causes alone gets one more try before it is charged to all.
-    """
-
-    def error_of(some: Sequence[Request], among: Sequence[TableSpec], rehearsal: bool) -> Exception | None:
+class _Runner:
+    """Runs the requests of one batch after another, and finds out which of them are to blame for an error."""
+
+    def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec], province_codes: DataFrame):
+        self._warehouse, self._tables, self._province_codes = warehouse, tables, province_codes
+        self._parsed: dict[TableSpec, DataFrame] = {}
+        self._suspects: Sequence[TableSpec] = ()
+
+    def serve(self, pending: Sequence[Request]) -> dict[str, str]:
+        """Run all requests that can be run, and return the errors of the others by name.
+
+        When the shared run fails, each request is rehearsed alone on the tables at fault, and the run is repeated
+        without those that fail there. As outages last, the next batch starts with that rehearsal. An error that no
+        request causes alone gets one more try before it is charged to all.
+        """
+        self._parsed, unexplained = {}, 0
+        errors = self._blame(pending)
+        while pending := [request for request in pending if request not in errors]:
+            shared = self._try(pending, self._tables, rehearsal=False)
+            if not shared:
+                break
+            self._suspects = [shared.table] if isinstance(shared, job.UpsertError) else self._tables
+            found = self._blame(pending)
+            unexplained += not found
+            errors |= dict.fromkeys(pending, shared) if unexplained > 1 else found
+        return {request.name: _describe(error) for request, error in errors.items()}
+
+    def _blame(self, asked: Sequence[Request]) -> dict[Request, Exception]:
+        found = {request: error for request in asked if (error := self._try([request], self._suspects, rehearsal=True))}
+        if not found:
+            self._suspects = ()
+        return found
+
+    def _try(self, asked: Sequence[Request], tables: Sequence[TableSpec], rehearsal: bool) -> Exception | None:
+        concerned = [table for table in tables if any(request.concerns(table) for request in asked)]
         try:
-            with warehouse.transaction(rehearsal):
-                _run(warehouse, some, among, province_codes)
-        except Exception as raised:
-            log.warning("the run for %s failed: %s", ", ".join(request.name for request in some), _describe(raised))
+            unparsed = [table for table in concerned if table not in self._parsed]
+            self._parsed |= job.stage_records(self._warehouse, unparsed, self._province_codes)
+            records = {table: _selected(self._parsed[table], table, asked) for table in concerned}
+            with self._warehouse.transaction(rehearsal):
+                job.upsert_records(self._warehouse, records)
+        except Exception as error:
+            log.warning("the run for %s failed: %s", ", ".join(request.name for request in asked), _describe(error))
             log.debug("in full", exc_info=True)
-            return raised
+            return error
         return None
 
-    errors, retried = {}, False
-    while pending and (shared := error_of(pending, tables, rehearsal=False)):
-        suspects = [shared.table] if isinstance(shared, job.UpsertError) else tables
-        found = {request: error for request in pending if (error := error_of([request], suspects, rehearsal=True))}
-        if not found and retried:
-            found = dict.fromkeys(pending, shared)
-        errors |= {request.name: _describe(error) for request, error in found.items()}
-        pending, retried = [request for request in pending if request not in found], not found
-    return errors
-
-
-def _run(
-    warehouse: Warehouse, asked: Sequence[Request], tables: Sequence[TableSpec], province_codes: DataFrame
-) -> None:
-    """One pass that stands for many runs: each record competes with the first and the last call that selects it."""
-
-    def selected(table: TableSpec, records: DataFrame) -> DataFrame:
-        selections = {
-            request: F.col("is_complete") if request.name == EVERYTHING else F.col("indicador") == request.name
-            for request in asked
-            if request.concerns(table)
-        }
-        firsts = F.array(*(F.when(selects, request.first_call) for request, selects in selections.items()))
-        lasts = F.array(*(F.when(selects, request.last_call) for request, selects in selections.items()))
-        runs = {FIRST_RUN: F.array_min(firsts), LAST_RUN: F.array_max(lasts)}
-        return records.withColumns(runs).where(F.isnotnull(FIRST_RUN))
-
-    concerned = [table for table in tables if any(request.concerns(table) for request in asked)]
-    staged = job.stage_records(warehouse, concerned, province_codes)
-    job.upsert_records(warehouse, {table: selected(table, records) for table, records in staged.items()})
+
+def _selected(records: DataFrame, table: TableSpec, asked: Sequence[Request]) -> DataFrame:
+    """One pass stands for many runs: each record competes with the first and the last call that selects it."""
+    selections = {
+        request: F.col("is_complete") if request.name == EVERYTHING else F.col("indicador") == request.name
+        for request in asked
+        if request.concerns(table)
+    }
+    firsts = F.array(*(F.when(selects, request.first_call) for request, selects in selections.items()))
+    lasts = F.array(*(F.when(selects, request.last_call) for request, selects in selections.items()))
+    runs = {FIRST_RUN: F.array_min(firsts), LAST_RUN: F.array_max(lasts)}
+    return records.withColumns(runs).where(F.isnotnull(FIRST_RUN))
 
 
 def _describe(error: Exception) -> str:
