@@ -50,13 +50,33 @@ def judge_documents(documents: DataFrame, rules: Rules = Rules(), host: str = "s
     A null text is empty, and fails. A null or blank host has no rate and is never blocked. Repeated rows each count
     and each get a row, ``doc_id`` is only passed on, and other columns are ignored.
     """
-    return _judged(documents, rules, host).drop("key")
+    checked, blocked = stage(_checked(documents, rules, host)), F.coalesce("host_blocked", F.lit(False))
+    return checked.join(_host_verdicts(checked, rules), ["host", "salt"], "left").select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        (~F.col("rules_failed") & ~blocked).alias("kept"),
+        "rules_failed",
+        "host",
+        "host_rate",
+        blocked.alias("host_blocked"),
+    )
 
 
 def drop_rejected(documents: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns unchanged."""
-    rejected = _judged(documents, rules, host).where(~F.col("kept")).select("key")
-    return filter_by_key(documents, _row_key(host), stage(rejected), present=False)
+    """The rows that :func:`judge_documents` keeps, with all their columns unchanged.
+
+    The rules run a second time as a filter. Joining their outcomes back would shuffle all texts; this way only the
+    blocked hosts are joined.
+    """
+    verdicts = _host_verdicts(_checked(documents, rules, host), rules)
+    blocked = stage(verdicts.where("host_blocked").select(F.struct("host", "salt").alias("key")))
+    passing = documents.where(~_check(text_of(), rules)["rules_failed"])
+    return filter_by_key(passing, F.struct(*_salted_host(documents, host)), blocked, present=False)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -71,28 +91,8 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, max(weakest, 1 / max(correlation, 1 / (strongest + 1)) - 1))
 
 
-def _judged(documents: DataFrame, rules: Rules, host: str) -> DataFrame:
-    salts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    measured = documents.select(
-        "doc_id", _row_key(host).alias("key"), _domain(host).alias("host"), F.inline(F.array(_measures(text_of())))
-    )
-    checked = stage(measured.withColumns({**_failures(rules), "salt": F.pmod(F.xxhash64("key"), F.lit(salts))}))
-    blocked = F.coalesce("host_blocked", F.lit(False))
-    return checked.join(_host_verdicts(checked, rules), ["host", "salt"], "left").select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        (~F.col("rules_failed") & ~blocked).alias("kept"),
-        "rules_failed",
-        "host",
-        "host_rate",
-        blocked.alias("host_blocked"),
-        "key",
-    )
+def _checked(documents: DataFrame, rules: Rules, host: str) -> DataFrame:
+    return documents.select("doc_id", *_salted_host(documents, host), F.inline(F.array(_check(text_of(), rules))))
 
 
 def _host_verdicts(checked: DataFrame, rules: Rules) -> DataFrame:
@@ -118,27 +118,28 @@ def _host_verdicts(checked: DataFrame, rules: Rules) -> DataFrame:
     return tallies.select("host", "salt", rate.alias("host_rate"), blocked.alias("host_blocked"))
 
 
-def _row_key(host: str) -> Column:
-    """Tells apart rows that share a ``doc_id`` but may get different verdicts."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_of(host), text_of()).alias("content"))
+def _salted_host(documents: DataFrame, host: str) -> list[Column]:
+    given = F.trim(text_of(host))
+    name = F.regexp_replace(F.lower(F.coalesce(F.try_parse_url(given, F.lit("HOST")), given)), r"^www\.", "")
+    salts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("doc_id", text_of()), F.lit(salts))
+    return [F.nullif(name, F.lit("")).alias("host"), salt.alias("salt")]
 
 
-def _domain(host: str) -> Column:
-    given = F.trim(text_of(host))
-    name = F.lower(F.coalesce(F.try_parse_url(given, F.lit("HOST")), given))
-    return F.nullif(F.regexp_replace(name, r"^www\.", ""), F.lit(""))
-
-
-def _failures(rules: Rules) -> dict[str, Column]:
-    words = F.col("n_words")
-    shortest, longest = rules.mean_word_lengths
-    base = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    others = (
-        (100 * F.col("n_symbols") > rules.max_symbols_per_100_words * words)
-        | (100 * F.col("n_dup_lines") > rules.max_duplicate_line_percent * F.col("n_lines"))
-        | ~F.col("word_chars").between(shortest * words, longest * words)
-    )
-    return {"base_failed": base, "rules_failed": base | others}
+def _check(text: Column, rules: Rules) -> Column:
+    """A text's measures, with ``base_failed`` and ``rules_failed``."""
+
+    def with_failures(found: Column) -> Column:
+        words, (shortest, longest) = found["n_words"], rules.mean_word_lengths
+        base = (words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_percent * words)
+        others = (
+            (100 * found["n_symbols"] > rules.max_symbols_per_100_words * words)
+            | (100 * found["n_dup_lines"] > rules.max_duplicate_line_percent * found["n_lines"])
+            | ~found["word_chars"].between(shortest * words, longest * words)
+        )
+        return found.withField("base_failed", base).withField("rules_failed", base | others)
+
+    return let(_measures(text), with_failures)
 
 
 def _measures(text: Column) -> Column:
