@@ -23,6 +23,8 @@ from statlake.sources.scratch import stage, stage_measured
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
+# What a broadcast row takes beyond its strings.
+ROW_BYTES = 96
 # Texts are scanned in overlapping stretches, so that no row that is multiplied per word carries a whole text.
 STRETCH_WORDS = 256
 
@@ -55,8 +57,10 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, max_broadcast: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` hits no word, with all their columns unchanged."""
-    hits = _hits(documents, benchmark, width, max_broadcast)
-    return filter_by_key(documents, _row_key(), hits.select("key"), present=False)
+    keys = _hits(documents, benchmark, width, max_broadcast).select("key")
+    # Few documents are contaminated as a rule, and then no text has to be shuffled.
+    (size,) = keys.agg(F.sum(ROW_BYTES + F.octet_length(text_of("key.doc_id")))).first()
+    return filter_by_key(documents, _row_key(), _broadcast_if(keys, size, max_broadcast), present=False)
 
 
 def cut_contaminated_spans(
@@ -108,10 +112,13 @@ def _window_index(benchmark: DataFrame, width: int, max_broadcast: int) -> tuple
     )
     # In a row, a string takes at most 16 bytes beyond its own.
     strings = F.concat("item_window", "item_ids")
-    row_bytes = 96 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
+    row_bytes = ROW_BYTES + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
     index, found = stage_measured(windows, size=F.sum(row_bytes), lengths=F.collect_set(F.size("item_window")))
-    fits = (found["size"] or 0) <= max_broadcast
-    return F.broadcast(index) if fits else index, sorted(found["lengths"]) or [width]
+    return _broadcast_if(index, found["size"], max_broadcast), sorted(found["lengths"]) or [width]
+
+
+def _broadcast_if(frame: DataFrame, measured_bytes: int | None, limit: int) -> DataFrame:
+    return F.broadcast(frame) if (measured_bytes or 0) <= limit else frame
 
 
 def _word_starts(frame: DataFrame, key: Column, width: int) -> DataFrame:
