@@ -52,7 +52,12 @@ _CLUE_CLUSTER = re.compile(f"{_CLUE}(?:[^0-9@]{{0,{2 * _REACH}}}+{_CLUE})*+")
 
 
 def pseudonymise(
-    documents: DataFrame, key: bytes, day_first: bool = True, reverse: bool = False, keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    key: bytes,
+    day_first: bool = True,
+    accounts: bool = True,
+    reverse: bool = False,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The columns ``keep``, ``text`` with pseudonyms, and their ``spans`` in it (code points, end exclusive).
 
@@ -60,11 +65,12 @@ def pseudonymise(
     ``ip``, ``date`` (1900 to 2099) and ``email``. A pseudonym passes the same validation as its original, and what
     fails validation is left as it is. The format gives away country codes, mail domains, letters beyond Latin-1, the
     number of digits of each part, and whether a day is past the 12th. ``day_first`` says how to read 03/04/2020, and
-    ``reverse`` restores the originals.
+    ``reverse`` restores the originals. An ``account`` may be a mistyped card or just an order number; without
+    ``accounts`` it is left as it is.
 
     A null text stays null, and every row, repeated or not, gives one row.
     """
-    rewriter = Pseudonymiser(Feistel(key, reverse), day_first)
+    rewriter = Pseudonymiser(Feistel(key, reverse), day_first, accounts)
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return map_each_text(documents, "text", keep, schema, rewriter.rewrite)
 
@@ -119,8 +125,8 @@ class Feistel:
 class Pseudonymiser:
     """Rewrites texts. The method of each format's name gives a value's pseudonym, or None for an invalid value."""
 
-    def __init__(self, cipher: Feistel, day_first: bool = True):
-        self._cipher, self._day_first = cipher, day_first
+    def __init__(self, cipher: Feistel, day_first: bool = True, accounts: bool = True):
+        self._cipher, self._day_first, self._accounts = cipher, day_first, accounts
 
     def rewrite(self, text: str | None) -> tuple[str | None, list[tuple[str, int, int]]]:
         parts, spans, copied, growth = [], [], 0, 0
@@ -162,8 +168,8 @@ class Pseudonymiser:
             return None
         return country + self._cipher.characters(value.removeprefix(country), "phone")
 
-    def card(self, value: str) -> str:
-        return self._cipher.characters(value, "card", luhn_valid)
+    def card(self, value: str) -> str | None:
+        return self._cipher.characters(value, "card", luhn_valid) if self._accounts or luhn_valid(value) else None
 
     def date(self, value: str) -> str | None:
         pieces = re.split(r"(\W+|T)", value)

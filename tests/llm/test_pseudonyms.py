@@ -101,6 +101,11 @@ def test_documents_share_pseudonyms_and_odd_rows_pass_unchanged(spark):
     assert tuples(pseudonymise(rewritten, KEY, reverse=True).select("doc_id", "text")) == in_order(rows)
 
 
+def test_numbers_that_fail_the_card_check_can_be_left_alone():
+    text, _ = Pseudonymiser(Feistel(KEY), accounts=False).rewrite(f"{CARD}, 4111111111111112")
+    assert text == f"{pseudonym(CARD)}, 4111111111111112"
+
+
 def test_the_key_matters_and_must_be_long():
     assert Pseudonymiser(Feistel(KEY[::-1])).rewrite(CARD)[0] != pseudonym(CARD)
     with pytest.raises(ValueError, match="at least"):
