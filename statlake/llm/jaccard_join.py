@@ -6,8 +6,11 @@ lengthening that makes its estimated cost of filtering and verifying least.
 
 Sets meet in cells: all sets that have a shingle in their shortest prefix go to the cell of the first of them. A pair is
 judged only in the cell of its rarest common shingle, and large cells are cut into tiles. Pairs never leave a task; it
-returns each set's number of links and one edge that keeps the classes connected. Where only the classes are wanted,
-tiles whose sets are already known to be connected are skipped.
+returns each set's number of links and one edge that keeps the classes connected.
+
+Most of a large cell is settled before any tile is made, and settled sets don't meet each other. They are close copies
+whose links are verified all at once, or sets that share too little to link there, or, where only the classes are
+wanted, sets that are already connected.
 """
 
 import hashlib
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.batches import bounds_of, ranges, unpack
+from statlake.llm.cliques import consensus_cliques
 from statlake.llm.expressions import counting, filter_by_key, private_name, text_of
 from statlake.llm.shingles import map_counted_sets
 from statlake.operators.components import connected_components, extended_components
@@ -29,6 +33,8 @@ MAX_MATCHES = 16
 # A tile has at most two chunks of a cell. A chunk weighs about this much, and a set its shingles plus a fixed amount.
 CHUNK_WEIGHT, SET_WEIGHT = 200_000, 200
 _LINKS = "node long, neighbour long, n_links long"
+# The class of a cell's members that can't be linked to each other there. No node has this number.
+_DISTANT = -1
 
 
 def similarity_classes(
@@ -43,7 +49,7 @@ def similarity_classes(
 
     A text that is null or has no words is linked with nothing. Repeated rows are copies of each other and each get a
     row. A null ``doc_id`` passes links on but names no class. Other columns are ignored. Exact copies cost no more
-    than one text, while the work on a group of near copies grows with the links that there are to count.
+    than one text. Of a large group of near copies, only those far from its common wording are compared with all others.
     """
     classes = _classes(documents, width, similarity, chunk_weight, all_links=True)
     return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
@@ -93,7 +99,8 @@ def _classes(documents: DataFrame, width: int, similarity: float, chunk_weight:
         F.count("*").alias("copies"), F.min(_rank(F.col("doc_id"), F.col("digest"))).alias("first")
     )
     sets = stage(sets.join(copies, "digest").withColumn("node", F.monotonically_increasing_id()))
-    links, components = _link(sets.where(F.col("shared").isNotNull()), threshold, chunk_weight, all_links)
+    link = _count_links if all_links else _connect
+    links, components = link(sets.where(F.col("shared").isNotNull()), threshold, chunk_weight)
     linked = stage(
         links.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
@@ -130,68 +137,107 @@ def _share_of(sizes: np.ndarray | int, share: Fraction) -> np.ndarray | int:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _overlap_of_smaller(sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
+    """How many shingles a set must share with a partner that is at least as large."""
+    return _share_of(sizes, 2 * threshold / (1 + threshold))
+
+
 def _ordered_sets(documents: DataFrame, width: int, threshold: Fraction, text_bytes: int) -> DataFrame:
     """A row per distinct text. If enough of its shingles are ``shared`` to allow a link, they are listed, rarest first.
 
-    ``prefix`` has those of them that lie in the shortest prefix.
+    ``prefix`` has those of them that lie in the shortest prefix. The smaller set of a linked pair shares one of its
+    first ``lead`` already.
     """
 
     def describe(text: bytes, shingles: np.ndarray, counts: np.ndarray) -> tuple:
         digest, size = hashlib.sha256(text).digest()[:16], len(shingles)
         overlap, n_shared = _share_of(size, threshold), np.count_nonzero(counts > 1)
         if not 0 < overlap <= n_shared:
-            return digest, size, None, None, None
+            return digest, size, None, None, None, None
         order = np.argsort(counts, kind="stable")
         shared = shingles[order[size - n_shared :]].view(np.int64)
-        prefix = shared[: n_shared - overlap + 1]
-        return digest, size, shared.tobytes(), prefix, choose_matches(counts[order] - 1, overlap)
+        prefix, lead = shared[: n_shared - overlap + 1], n_shared - _overlap_of_smaller(size, threshold) + 1
+        return digest, size, shared.tobytes(), prefix, lead, choose_matches(counts[order] - 1, overlap)
 
-    schema = "digest binary, n_shingles long, shared binary, prefix array<long>, matches int"
+    schema = "digest binary, n_shingles long, shared binary, prefix array<long>, lead int, matches int"
     return map_counted_sets(documents, width, text_bytes, schema, describe)
 
 
-def _link(sets: DataFrame, threshold: Fraction, chunk_weight: int, all_links: bool) -> tuple[DataFrame, DataFrame]:
-    """Each linked ``node``'s ``n_links`` per tile, and its ``component``.
+def _count_links(sets: DataFrame, threshold: Fraction, chunk_weight: int) -> tuple[DataFrame, DataFrame]:
+    """Each linked ``node``'s ``n_links`` in parts, and its ``component``.
 
-    Without ``all_links``, the chunks of a large cell first meet only their neighbours. That settles most of the cell
-    into one class, and just the sets outside that class then have to meet all others.
+    The sets of a large cell that are close to its consensus form a clique, whose links are counted without pairs. A set
+    that is in several large cells tries the largest. Tiles then find all links that lie within no clique.
     """
-
-    def judge(tiles: DataFrame) -> DataFrame:
-        each = tiles.groupBy("cell", "low", "high")
-        return stage(each.applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS))
-
-    members = _cell_members(sets).withColumn("settled", F.lit(False))
-    large, n_large = stage_counted(_chunk_counts(members, chunk_weight).where(F.col("open_chunks") > 1))
-    links = judge(_tiles(members, large, sets, neighbours_only=not all_links))
+    members = _cell_members(sets)
+    large, n_large = _large_cells(members, chunk_weight)
+    if n_large:
+        crowded = members.join(large, "cell")
+        groups = stage(crowded.groupBy("node").agg(F.max(F.struct("open_chunks", "cell"))["cell"].alias("group")))
+        proven = stage(consensus_cliques(sets.join(groups, "node"), threshold))
+        cliques = proven.select("node", F.col("neighbour").alias("component"))
+        crowded = _settled(crowded.select(members.columns), cliques)
+        members = members.join(large, "cell", "left_anti").unionByName(crowded)
+        tiles = _tiles(members.join(cliques, "node", "left"), stage(_chunk_counts(crowded, chunk_weight)), sets)
+        links = _judge(tiles, threshold, known=F.coalesce("component", "node")).union(proven)
+    else:
+        links = _judge(_tiles(members, large, sets), threshold, known=F.col("node"))
+    return links, connected_components(links.select("node", "neighbour"))
+
+
+def _connect(sets: DataFrame, threshold: Fraction, chunk_weight: int) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`_count_links`, with only as many of the links as it takes to find the same components.
+
+    The chunks of a large cell first meet only their neighbours. That settles most of the cell into one class, and just
+    the sets outside that class then have to meet all others.
+    """
+    members = _cell_members(sets)
+    large, n_large = _large_cells(members, chunk_weight)
+    links = _judge(_tiles(members, large, sets, neighbours_only=True), threshold, known=F.col("node"))
     components = connected_components(links.select("node", "neighbour"))
-    if all_links or not n_large:
+    if not n_large:
         return links, components
     members = _settled(members.join(large, "cell", "left_semi"), components)
-    further = judge(_tiles(members, stage(_chunk_counts(members, chunk_weight)), sets, neighbours_only=False))
+    further = _judge(_tiles(members, stage(_chunk_counts(members, chunk_weight)), sets), threshold, known=F.col("node"))
     return links.union(further), extended_components(components, further.select("node", "neighbour"))
 
 
+def _judge(tiles: DataFrame, threshold: Fraction, known: Column) -> DataFrame:
+    """The links of each tile, but for those between sets with the same value of ``known``."""
+    each = tiles.withColumn("known", known).groupBy("cell", "low", "high")
+    return stage(each.applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS))
+
+
 def _cell_members(sets: DataFrame) -> DataFrame:
-    """Each ``cell`` and ``node`` in it, with the ``places`` of the prefix shingles that lead it there.
+    """Each ``cell`` and ``node`` in it, with the ``places`` of the prefix shingles that bring it there.
+
+    A member is ``distant`` if none of those is in its lead. It can't be the smaller set of a pair that the cell links,
+    so a shingle that is in no set's lead needs no cell.
 
     Here as elsewhere, an aggregate is staged before it is joined back, which lets Spark split a hot key of the join.
     """
-    postings = sets.select("node", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
-    cells = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
-    return stage(
-        postings.join(stage(cells.where(F.col("holders") > 1).drop("holders")), "shingle")
+    postings = sets.select("node", "n_shingles", "lead", F.posexplode("prefix").alias("place", "shingle"))
+    in_lead = F.bool_or(F.col("place") < F.col("lead"))
+    cells = postings.groupBy("shingle").agg(F.min("node").alias("cell"), (in_lead & (F.count("*") > 1)).alias("useful"))
+    members = stage(
+        postings.join(stage(cells.where("useful").drop("useful")), "shingle")
         .groupBy("cell", "node", (F.col("n_shingles") + SET_WEIGHT).alias("weight"))
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list("place").alias("places"), (~in_lead).alias("distant"))
     )
+    return members.withColumn("settled", F.lit(False))
+
+
+def _large_cells(members: DataFrame, chunk_weight: int) -> tuple[DataFrame, int]:
+    return stage_counted(_chunk_counts(members, chunk_weight).where(F.col("open_chunks") > 1))
 
 
 def _settled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Mark the members that belong to their cell's largest class."""
-    classed = stage(members.join(components, "node", "left"))
-    sizes = classed.where(F.col("component").isNotNull()).groupBy("cell", "component").count()
-    largest = stage(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("largest")))
-    settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    """Mark the members of each cell's largest class, or its distant members if those are more."""
+    classes = F.array_compact(F.array("component", F.when(F.col("distant"), _DISTANT)))
+    classed = stage(members.join(components, "node", "left").withColumn("classes", classes))
+    sizes = classed.select("cell", F.explode("classes").alias("class")).groupBy("cell", "class").count()
+    largest = stage(sizes.groupBy("cell").agg(F.max_by("class", "count").alias("largest")))
+    settled = F.coalesce(F.array_contains("classes", F.col("largest")), F.lit(False))
     return stage(classed.join(largest, "cell", "left").withColumn("settled", settled).select(members.columns))
 
 
@@ -205,7 +251,7 @@ def _chunk_counts(members: DataFrame, chunk_weight: int) -> DataFrame:
     return members.groupBy("cell").agg(chunks(~settled).alias("open_chunks"), chunks(settled).alias("settled_chunks"))
 
 
-def _tiles(members: DataFrame, chunk_counts: DataFrame, sets: DataFrame, neighbours_only: bool) -> DataFrame:
+def _tiles(members: DataFrame, chunk_counts: DataFrame, sets: DataFrame, neighbours_only: bool = False) -> DataFrame:
     """Each member's set once for every chunk that it has to meet. Open chunks are numbered before settled ones."""
     settled, lot, chunk = F.col("settled"), F.xxhash64("node"), F.col("chunk")
     n_open, n_settled = F.coalesce("open_chunks", F.lit(1)), F.coalesce("settled_chunks", F.lit(0))
@@ -224,15 +270,16 @@ def _tiles(members: DataFrame, chunk_counts: DataFrame, sets: DataFrame, neighbo
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Let every set of a tile probe the smaller ones. A linked one gets a ``neighbour`` in its class."""
     tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    nodes, sizes, copies, matches, chunk = (
-        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "matches", "chunk")
+    nodes, sizes, copies, matches, chunk, known = (
+        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "matches", "chunk", "known")
     )
     places, within_chunk = tile["places"].to_numpy(), tile["low"][0] == tile["high"][0]
     index = _PrefixIndex(*unpack(tile["shared"], np.int64), sizes, threshold)
     classes, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
     for probe in range(1, len(nodes)):
         candidates = index.candidates(probe, matches[probe], places[probe])
-        partners = index.verified(probe, candidates[within_chunk | (chunk[candidates] != chunk[probe])])
+        is_due = (within_chunk | (chunk[candidates] != chunk[probe])) & (known[candidates] != known[probe])
+        partners = index.verified(probe, candidates[is_due])
         if len(partners):
             n_links[partners] += copies[probe]
             n_links[probe] += copies[partners].sum()
@@ -251,7 +298,7 @@ class _PrefixIndex:
         self._overlaps = _share_of(sizes, threshold)
         owners = np.repeat(np.arange(len(sizes)), self._lengths)
         # The smaller set of a pair must share more of its shingles, so its indexed prefix can be shorter.
-        first_levels = _share_of(sizes, 2 * threshold / (1 + threshold)) - bounds[1:] + 1
+        first_levels = _overlap_of_smaller(sizes, threshold) - bounds[1:] + 1
         levels = first_levels[owners] + np.arange(len(owners))
         entries = np.flatnonzero(levels <= MAX_MATCHES)
         entries = entries[np.argsort(self._shingles[entries], kind="stable")]

@@ -83,14 +83,49 @@ def test_skipping_settled_tiles_loses_no_link(spark):
     assert tuples(drop_near_duplicates(documents(spark, rows), chunk_weight=1000).select("doc_id")) == leaders
 
 
-def test_a_large_group_of_close_copies_is_not_compared_all_with_all(spark, monkeypatch):
-    shipped, tiles = [], jaccard_join._tiles
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many sets each pass sends to its tiles."""
+    counts, judge = [], jaccard_join._judge
 
-    def counted_tiles(*arguments, **options):
-        shipped.append(tiles(*arguments, **options).count())
-        return tiles(*arguments, **options)
+    def counted(tiles, *arguments, **options):
+        counts.append(tiles.count())
+        return judge(tiles, *arguments, **options)
 
-    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    monkeypatch.setattr(jaccard_join, "_judge", counted)
+    return counts
+
+
+def test_a_large_group_of_close_copies_is_not_compared_all_with_all(spark, shipped):
     table = documents(spark, [(number, f"{prose(0, 100)} {number}") for number in range(2000)])
     assert tuples(drop_near_duplicates(table, chunk_weight=10_000).select("doc_id")) == [(0,)]
     assert sum(shipped) <= 3 * 2000
+
+
+def test_the_links_of_close_copies_and_their_strays_are_counted_without_all_pairs(spark, shipped):
+    generator, rows = random.Random(1), []
+    for number, edits in enumerate([1] * 500 + [2] * 100 + [4, 5, 6, 7] * 3):
+        words = prose(0, 300).split()
+        for place in generator.sample(range(300), edits):
+            words[place] = generator.choice("xyz")
+        rows.append((number, " ".join(words)))
+    rows += [(1000 + number, text) for number, text in rows[::50]]
+    found = similarity_classes(documents(spark, rows), 4, 0.85, chunk_weight=10_000)
+    assert tuples(found) == all_pairs_classes(rows, 4, 0.85)
+    assert sum(shipped) <= 8 * len(rows)
+
+
+@pytest.mark.parametrize("operator", [similarity_classes, drop_near_duplicates])
+def test_texts_that_share_a_long_passage_but_are_no_copies_do_not_meet(spark, shipped, operator):
+    rows = [(number, f"{prose(0, 104)} {prose(number + 1, 18)}") for number in range(1500)]
+    found = operator(documents(spark, rows), chunk_weight=10_000)
+    assert found.count() == 1500
+    assert "n_links" not in found.columns or found.where("n_links > 0").isEmpty()
+    assert sum(shipped) <= 3 * 1500
+
+
+def test_a_bare_passage_links_all_texts_that_only_add_to_it(spark):
+    rows = [(number, f"{prose(0, 104)} {prose(number + 1, 18)}") for number in range(200)] + [(200, prose(0, 104))]
+    found = similarity_classes(documents(spark, rows), chunk_weight=5000)
+    assert tuples(found) == all_pairs_classes(rows, 5, 0.8)
+    assert tuples(found.select("component_id").distinct()) == [(0,)]
