@@ -13,6 +13,7 @@ from statlake.plans.expansion.readers import Member, Reader
 from statlake.plans.expansion.specs import PLACE_KEY, RECORD_ID, Field, Place, Skip, TableSpec
 from statlake.plans.landing.table import COMPLETE, select_records
 from statlake.plans.provinces import with_province_code
+from statlake.session import spread_for_parsing
 
 # The codes under which records without a province or canton are filed.
 NO_PROVINCE, NO_CANTON = "00", "0000"
@@ -24,7 +25,7 @@ def read_records(landing: DataFrame, table: TableSpec, province_codes: DataFrame
     A record that must be skipped has the field at fault as its ``reason``, and keeps its ``datos_json``.
     """
     records = select_records(landing, table.indicators).withColumn("is_complete", F.col("estado") == COMPLETE)
-    records = evaluated_once(_typed(records, table))
+    records = evaluated_once(_typed(spread_for_parsing(records) if table.large else records, table))
     if table.place and not table.place.province_code:
         if province_codes is None:
             raise ValueError(f"{table.name} knows provinces by name only, so it needs the table of province codes")

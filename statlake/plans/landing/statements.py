@@ -7,6 +7,7 @@ from statlake.functions.dates import short_date
 from statlake.functions.payload import with_root_kind
 from statlake.functions.text import SPACE, trimmed
 from statlake.operators.columns import by_position, evaluated_once
+from statlake.session import spread_for_parsing
 from statlake.plans.landing.table import COMPLETE, INCOMPLETE
 
 # The values of a statement after its leading id, in order.
@@ -51,7 +52,7 @@ def parse_statements(lines: DataFrame) -> DataFrame:
     position = F.col("fila" if "fila" in lines.columns else "row_id").alias("position")
     values = F.regexp_extract_all(F.regexp_extract("linea", _VALUE_LIST, 1), F.lit(f"(?i){_VALUE}"), 0)
     tokens = (
-        lines.where(is_record_line())
+        spread_for_parsing(lines.where(is_record_line()))
         .withColumn("values", values)
         .select("row_id", "archivo", position, "linea", *by_position("values", ("id", *RECORD_COLUMNS)))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +14,7 @@ SETTINGS = {
     # Recording the Python call site of every expression doubles the time that building a wide plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+PARSE_TASKS_SETTING = "spark.statlake.parse.tasks"
 
 
 def build_session(
@@ -33,6 +34,15 @@ def side_session(spark: SparkSession) -> SparkSession:
     return side
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows to as many tasks as ``spark.statlake.parse.tasks`` names, or leave them in place if it is unset.
+
+    The shuffle pays for inputs that Spark can't split, such as a gzipped dump or a Parquet file of one row group.
+    """
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

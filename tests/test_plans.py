@@ -10,8 +10,9 @@ from statlake.plans.expansion.catalog import COMPANIES, GDP_REAL
 from statlake.plans.expansion.records import expand
 from statlake.plans.landing.table import select_records
 from statlake.plans.silver.education import school_registry
+from statlake.session import PARSE_TASKS_SETTING, side_session
 from statlake.sources.tables import read_table
-from tests.support import Dataset, physical_plan
+from tests.support import Dataset, physical_plan, tuples
 
 
 @pytest.fixture
@@ -60,6 +61,16 @@ def test_dump_lines_are_parsed_once_without_a_shuffle(plan_of, sample):
     assert (plan.count("regexp_extract_all"), plan.count("from_json"), nodes(plan, "Exchange")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("name", ["dump_parse_records", "expand_companies"])
+def test_a_setting_spreads_unsplittable_input_before_parsing_and_changes_no_row(spark, odd, written_plans, name):
+    spreading = side_session(spark)
+    spreading.conf.set(PARSE_TASKS_SETTING, "3")
+    spread = reports()[name](spreading, odd.folder)
+    plan = "\n".join([*written_plans, physical_plan(spread)])
+    assert plan.index("RoundRobinPartitioning(3)") < plan.index("from_json")
+    assert tuples(spread) == tuples(reports()[name](spark, odd.folder))
+
+
 def test_wide_registry_lines_are_split_once_without_a_shuffle(spark, odd):
     plan = physical_plan(school_registry(read_table(spark, odd.folder, "registry_lines")))
     assert (plan.count("regexp_extract_all"), nodes(plan, "Exchange")) == (1, 0)
