@@ -4,9 +4,12 @@ Spark's checkpoint records which files are done, and replays the last batch afte
 transaction that changes nothing when it is repeated, so every file takes effect exactly once.
 """
 
+import threading
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,3 +70,14 @@ class Inbox:
             .trigger(**trigger)
             .start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
         )
+
+
+def when_ended(stream: StreamingQuery, action: Callable[[], None]) -> None:
+    """Run the action in the background once the stream has ended. Its error, if any, is left to whoever awaits it."""
+
+    def wait() -> None:
+        with suppress(StreamingQueryException):
+            stream.awaitTermination()
+        action()
+
+    threading.Thread(target=wait, daemon=True).start()

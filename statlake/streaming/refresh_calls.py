@@ -2,23 +2,29 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from statlake.concurrency import run_together
 from statlake.functions.measures import or_zero
 from statlake.functions.payload import text_of, with_members
 from statlake.operators.dedup import smallest_per_key
 from statlake.operators.joins import unseen_in
 from statlake.operators.merge import FIRST_RUN, LAST_RUN
-from statlake.plans.expansion import job
+from statlake.plans.expansion import dimensions, job
+from statlake.plans.expansion.records import contenders
 from statlake.plans.expansion.specs import TableSpec
 from statlake.plans.landing.table import LANDING, partition_seed, select_records
-from statlake.sources.scratch import stage
+from statlake.sources import files
+from statlake.sources.scratch import kept_block, stage
 from statlake.sources.warehouse import Warehouse
-from statlake.streaming.inbox import Inbox
+from statlake.streaming.inbox import Inbox, when_ended
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +54,8 @@ def watch_refresh_calls(
 
     A batch leaves the tables as its calls would one after another in ``call_id`` order. A call whose run raises changes
     nothing and goes to the table of failed runs instead of the log; the other calls are served as usual.
+
+    Records are parsed, and their provinces looked up, when a call first needs them and again after they have changed.
     """
     tables = job.routine_tables(declared)
     with warehouse.transaction():
@@ -55,7 +63,8 @@ def watch_refresh_calls(
         job.create_tables(warehouse, tables)
         for name, schema in SCHEMAS.items():
             warehouse.create(name, schema)
-    indicators, runner = job.indicators_of(tables), _Runner(warehouse, tables, province_codes)
+    parsed = _ParsedRecords(warehouse, province_codes)
+    indicators, runner = job.indicators_of(tables), _Runner(warehouse, tables, parsed)
 
     def apply(batch: DataFrame) -> None:
         calls = stage(unseen_in(requests(batch), all_runs(warehouse), ["call_id"]))
@@ -68,7 +77,9 @@ def watch_refresh_calls(
             warehouse.append(FAILED_RUNS, calls.where(failed).withColumn("error", error))
         warehouse.append(RUN_LOG, outcomes(calls.where(~failed), warehouse.read(LANDING), indicators))
 
-    return inbox.start("refresh_calls", inbox.read(warehouse.spark, "refresh_calls"), warehouse, apply)
+    stream = inbox.start("refresh_calls", inbox.read(warehouse.spark, "refresh_calls"), warehouse, apply)
+    when_ended(stream, parsed.discard)
+    return stream
 
 
 def requests(calls: DataFrame) -> DataFrame:
@@ -101,13 +112,84 @@ def recent_runs(warehouse: Warehouse, count: int = 20) -> DataFrame:
     return all_runs(warehouse).orderBy(F.desc("call_id")).limit(count)
 
 
+@dataclass
+class _Copy:
+    """One table's parsed records, the files that they came from or went to, and the requests served from them."""
+
+    records: DataFrame
+    folders: list[files.TemporaryFolder]
+    paths: set[str]
+    served: set[str] = field(default_factory=set)
+    contenders: DataFrame | None = None
+
+
+class _ParsedRecords:
+    """Keeps one parsed copy of each table's landing records from batch to batch.
+
+    A warehouse never changes a file, so a copy holds as long as the landing partitions consist of the same files and
+    none of its own is lost.
+    """
+
+    def __init__(self, warehouse: Warehouse, province_codes: DataFrame):
+        self._warehouse, self._province_codes = warehouse, province_codes
+        self._copies: dict[TableSpec, _Copy] = {}
+
+    def to_upsert(self, tables: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
+        """The tables' current records, without those that were upserted before and can't change anything again."""
+        actions = (partial(self._to_upsert, table) for table in tables)
+        return dict(zip(tables, run_together(self._warehouse.spark, actions)))
+
+    def note_served(self, asked: Sequence[Request]) -> None:
+        for table, copy in self._copies.items():
+            copy.served |= {request.name for request in asked if request.concerns(table)}
+
+    def forget_served(self) -> None:
+        for copy in self._copies.values():
+            copy.served.clear()
+
+    def discard(self) -> None:
+        for table in list(self._copies):
+            self._discard(table)
+
+    def _to_upsert(self, table: TableSpec) -> DataFrame:
+        copy = self._current(table)
+        if not copy.served:
+            return copy.records
+        if copy.contenders is None:
+            with kept_block(self._warehouse.spark) as folder:
+                copy.contenders = stage(contenders(copy.records, table))
+            copy.folders.append(folder)
+            copy.paths = self._paths(table, copy.folders)
+        upserted = reduce(or_, map(_selects, sorted(copy.served)))
+        return copy.records.where(~upserted).unionByName(copy.contenders.where(upserted))
+
+    def _current(self, table: TableSpec) -> _Copy:
+        copy = self._copies.get(table)
+        if copy and copy.paths != self._paths(table, copy.folders):
+            self._discard(table)
+        if table not in self._copies:
+            with kept_block(self._warehouse.spark) as folder:
+                records = job.stage_records(self._warehouse, [table], self._province_codes)[table]
+                self._copies[table] = _Copy(records, [folder], self._paths(table, [folder]))
+        return self._copies[table]
+
+    def _paths(self, table: TableSpec, folders: Sequence[files.TemporaryFolder]) -> set[str]:
+        landed = select_records(self._warehouse, table.indicators).inputFiles()
+        staged = (files.matches(self._warehouse.spark, f"{folder.path}/*/*.parquet") for folder in folders)
+        return set(landed).union(*staged)
+
+    def _discard(self, table: TableSpec) -> None:
+        for folder in self._copies.pop(table).folders:
+            folder.remove()
+
+
 class _Runner:
     """Runs the requests of one batch after another, and finds out which of them are to blame for an error."""
 
-    def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec], province_codes: DataFrame):
-        self._warehouse, self._tables, self._province_codes = warehouse, tables, province_codes
-        self._parsed: dict[TableSpec, DataFrame] = {}
+    def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec], parsed: _ParsedRecords):
+        self._warehouse, self._tables, self._parsed = warehouse, tables, parsed
         self._suspects: Sequence[TableSpec] = ()
+        self._left_behind: list[list[str]] = []
 
     def serve(self, pending: Sequence[Request]) -> dict[str, str]:
         """Run all requests that can be run, and return the errors of the others by name.
@@ -116,11 +198,14 @@ class _Runner:
         without those that fail there. As outages last, the next batch starts with that rehearsal. An error that no
         request causes alone gets one more try before it is charged to all.
         """
-        self._parsed, unexplained = {}, 0
-        errors = self._blame(pending)
+        if self._written_folders() != self._left_behind:
+            self._parsed.forget_served()
+        errors, unexplained = self._blame(pending), 0
         while pending := [request for request in pending if request not in errors]:
             shared = self._try(pending, self._tables, rehearsal=False)
             if not shared:
+                self._parsed.note_served(pending)
+                self._left_behind = self._written_folders()
                 break
             self._suspects = [shared.table] if isinstance(shared, job.UpsertError) else self._tables
             found = self._blame(pending)
@@ -128,6 +213,11 @@ class _Runner:
             errors |= dict.fromkeys(pending, shared) if unexplained > 1 else found
         return {request.name: _describe(error) for request, error in errors.items()}
 
+    def _written_folders(self) -> list[list[str]]:
+        """These differ from what the last run left behind if another job has changed a table that runs write."""
+        names = [*dimensions.SCHEMAS, job.SKIPPED_RECORDS, *(table.name for table in self._tables)]
+        return [self._warehouse.folders(name) for name in names]
+
     def _blame(self, asked: Sequence[Request]) -> dict[Request, Exception]:
         found = {request: error for request in asked if (error := self._try([request], self._suspects, rehearsal=True))}
         if not found:
@@ -137,9 +227,8 @@ class _Runner:
     def _try(self, asked: Sequence[Request], tables: Sequence[TableSpec], rehearsal: bool) -> Exception | None:
         concerned = [table for table in tables if any(request.concerns(table) for request in asked)]
         try:
-            unparsed = [table for table in concerned if table not in self._parsed]
-            self._parsed |= job.stage_records(self._warehouse, unparsed, self._province_codes)
-            records = {table: _selected(self._parsed[table], table, asked) for table in concerned}
+            parsed = self._parsed.to_upsert(concerned)
+            records = {table: _selected(parsed[table], table, asked) for table in concerned}
             with self._warehouse.transaction(rehearsal):
                 job.upsert_records(self._warehouse, records)
         except Exception as error:
@@ -149,13 +238,13 @@ class _Runner:
         return None
 
 
+def _selects(name: str) -> Column:
+    return F.col("is_complete").eqNullSafe(True) if name == EVERYTHING else F.col("indicador") == name
+
+
 def _selected(records: DataFrame, table: TableSpec, asked: Sequence[Request]) -> DataFrame:
     """One pass stands for many runs: each record competes with the first and the last call that selects it."""
-    selections = {
-        request: F.col("is_complete") if request.name == EVERYTHING else F.col("indicador") == request.name
-        for request in asked
-        if request.concerns(table)
-    }
+    selections = {request: _selects(request.name) for request in asked if request.concerns(table)}
     firsts = F.array(*(F.when(selects, request.first_call) for request, selects in selections.items()))
     lasts = F.array(*(F.when(selects, request.last_call) for request, selects in selections.items()))
     runs = {FIRST_RUN: F.array_min(firsts), LAST_RUN: F.array_max(lasts)}

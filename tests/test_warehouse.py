@@ -113,3 +113,14 @@ def test_a_scratch_block_lies_in_the_shared_folder_and_removes_only_its_own(spar
         (staged,) = run_together(session, [lambda: scratch.stage(session.range(3))])
         assert tmp_path in Path(urlparse(staged.inputFiles()[0]).path).parents
     assert [path.name for path in tmp_path.iterdir()] == ["of_another_job"]
+
+
+def test_several_tasks_share_the_one_file_of_a_large_partition(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    warehouse = Warehouse(session, str(tmp_path))
+    rows = session.range(300_000, numPartitions=1).selectExpr("'a' AS kind", "sha2(string(id), 256) AS payload")
+    warehouse.replace("records", rows, partitioned_by="kind")
+    stored = warehouse.read("records")
+    shares = [size for _, size in stored.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert len(stored.inputFiles()) == 1 and sum(shares) == 300_000 and max(shares) < 150_000
